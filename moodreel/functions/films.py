@@ -29,7 +29,7 @@ _NOTES = r"\([^)]*\)"
 
 def first_year(text: Column) -> Column:
     """The first four-digit number in a text, or null."""
-    return _first_number(text, _YEAR)
+    return F.regexp_extract(text, rf"(?<!\d){_YEAR}(?!\d)", 0).try_cast("int")
 
 
 def parse_release_date(text: Column, default_year: Column) -> Column:
@@ -43,7 +43,7 @@ def parse_release_date(text: Column, default_year: Column) -> Column:
         numbered_month = F.regexp_extract(phrase, r"-(\d\d)-", 1).try_cast("int")
         year = F.coalesce(first_year(phrase), default_year)
         month = F.coalesce(named_month, numbered_month, F.lit(1))
-        day = F.coalesce(_first_number(phrase, _DAY), F.lit(1))
+        day = F.coalesce(F.regexp_extract(phrase, rf"(?<!\d){_DAY}(?![\d-])", 0).try_cast("int"), F.lit(1))
         return F.when(year > 0, F.format_string("%04d-%d-%d", year, month, day).try_cast("date"))
 
     return let(F.regexp_extract(text, _DATE_PHRASE, 0), to_date)
@@ -54,7 +54,3 @@ def title_variants(title: Column) -> Column:
     without_footnotes = trim_space(F.regexp_replace(title, _FOOTNOTES, ""))
     without_notes = trim_space(F.regexp_replace(without_footnotes, _NOTES, ""))
     return F.array_distinct(F.array(title, without_footnotes, without_notes))
-
-
-def _first_number(text: Column, digits: str) -> Column:
-    return F.regexp_extract(text, rf"(?<!\d){digits}(?!\d)", 0).try_cast("int")

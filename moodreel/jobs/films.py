@@ -82,8 +82,8 @@ def build_corpus(
     transcripts = clean_transcripts(subtitle_files, work_dir, reuse=True)
 
     def enrich() -> DataFrame:
-        linked = join_lookup(entries, links.select("film_id", "download_link"), ["film_id"], ENTRY_KEY)
-        enriched = join_lookup(linked, transcripts, ["film_id"], ENTRY_KEY)
+        linked = join_lookup(entries, links.select("film_id", "download_link"), ["film_id"])
+        enriched = join_lookup(linked, transcripts, ["film_id"])
         return enriched.select(*entries.columns, "download_link", "transcript")
 
     return stage(spark, f"{work_dir}/corpus", enrich)
@@ -114,7 +114,7 @@ def cluster_catalog(
 def name_clusters(spark: SparkSession, work_dir: str, names: Sequence[str]) -> DataFrame:
     """Replace `clustered_catalog` by one with these names for clusters 0, 1 and so on. Nothing is fitted again."""
     entries, clusters = (load_table(spark, f"{work_dir}/{name}") for name in ("ids", "clusters"))
-    named = join_lookup(entries, clusters, ["film_id"], ENTRY_KEY).select(
+    named = join_lookup(entries, clusters, ["film_id"]).select(
         *ENTRY_KEY,
         "title",
         "film_id",

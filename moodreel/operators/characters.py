@@ -115,7 +115,7 @@ def draw_next_chars(windows: DataFrame, key: str, distribution: DataFrame, seed:
         .groupBy("context")
         .agg(choices["lower_bound"].alias("lower_bounds"), choices["next_char"].alias("choices"))
     )
-    joined = join_lookup(windows, materialize(per_context, "choices"), ["context"], [key, "start_offset"])
+    joined = join_lookup(windows, materialize(per_context, "choices"), ["context"])
     drawn = compute_once(joined, "draw", uniform(seed, "next character", key, "start_offset"))
     choice_no = F.size(F.filter("lower_bounds", lambda bound: bound <= F.col("draw")))
     return drawn.select(*windows.columns, F.element_at("choices", choice_no).alias("drawn_char"))

@@ -40,7 +40,7 @@ def cross_entropy_to_class_mean(files: DataFrame, max_classes: int = MAX_CLASSES
         def class_mean(rows: pa.RecordBatch, row: int) -> np.ndarray | None:
             return shared.value.get(rows["class_name"][row].as_py())
     else:
-        files = join_lookup(files, materialize(sums, "class-sums"), ["class_name"], ["file_path"], max_classes)
+        files = join_lookup(files, materialize(sums, "class-sums"), ["class_name"], max_classes)
 
         def class_mean(rows: pa.RecordBatch, row: int) -> np.ndarray | None:
             return _mean(rows["n_pictures"][row].as_py(), rows["byte_sums"][row].as_py())

@@ -20,7 +20,7 @@ def repair_runs(metrics: DataFrame, runs: DataFrame, metric: str, divisor: float
     named = runs.select(*RUN_KEY).distinct().withColumn("is_named", F.lit(True))
     rescaled = F.when(F.col("is_named") & (F.col("metric") == metric), F.col("metric_value") / divisor)
     return (
-        join_lookup(metrics, named, RUN_KEY, ["epoch", "metric"])
+        join_lookup(metrics, named, RUN_KEY)
         .where(F.col("is_named").isNull() | (F.col("epoch") <= max_epoch))
         .withColumn("metric_value", F.coalesce(rescaled, "metric_value"))
         .select(*metrics.columns)

@@ -43,7 +43,7 @@ def resolve_ids(entries: DataFrame, candidates: DataFrame) -> DataFrame:
     is_final = gives_id | ((F.col("attempt") == 0) & F.col("has_hits"))
     outcome = F.when(gives_id, F.struct("film_id", F.col("query_text").alias("matched_text")))
     return (
-        join_lookup(attempts, hits, ["query_text"], ENTRY_KEY)
+        join_lookup(attempts, hits, ["query_text"])
         .groupBy(*ENTRY_KEY, "title", "release_date")
         .agg(F.min_by(outcome, F.when(is_final, F.col("attempt"))).alias("outcome"))
         .select(*ENTRY_KEY, "title", "release_date", "outcome.*")
@@ -61,6 +61,6 @@ def merge_links(stored: DataFrame, hits: DataFrame, language: str = "en") -> Dat
     """Extend a table made by `pick_links`: stored links stay, and only the other films are looked up in `hits`."""
     linked = stored.where(F.col("download_link").isNotNull())
     pending = stored.where(F.col("download_link").isNull()).select("film_id")
-    # Spark drops the linked films before the aggregate if it can broadcast them, and after it if it has to shuffle.
-    looked_up = pick_links(hits.unionByName(pending, allowMissingColumns=True), language)
-    return linked.unionByName(looked_up.join(linked, "film_id", "left_anti"))
+    flagged = join_lookup(hits, linked.select("film_id", F.lit(True).alias("is_linked")), ["film_id"])
+    open_hits = flagged.where(F.col("is_linked").isNull()).unionByName(pending, allowMissingColumns=True)
+    return linked.unionByName(pick_links(open_hits, language))

@@ -23,25 +23,21 @@ def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
 
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], row_key: Sequence[str], max_rows: int = BROADCAST_ROWS
-) -> DataFrame:
-    """Left-join a table that has one row per `key` to rows that, within a key, are told apart by `row_key`.
+def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Left-join a table that has one row per `key`.
 
-    A small table is broadcast. Otherwise the rows of each hot key, null included, are salted over all shuffle
-    partitions, and only those keys' table rows are repeated. Both sides are read twice, so store costly ones first.
+    A small table is broadcast. With a large one the join is split: the rows of hot keys, null included, stay where
+    they are and get their few table rows by broadcast, and only the others are shuffled. Spark's adaptive skew join
+    sees to keys that are merely warm. Both sides are read more than once, so store costly ones first.
     """
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), list(key), "left")
 
-    # The sketch returns at most 1 / HOT_KEY_SHARE keys, among them every key with that share of the rows.
     key_hash = F.xxhash64(*key)
-    (hot_hashes,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_hashes), n_partitions).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*row_key), n_salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_table, [*key, "_salt"], "left").drop("_salt")
+    is_hot = key_hash.isin(_hot_values(rows, key_hash))
+    hot_table = table.where(is_hot)
+    hot = rows.where(is_hot).join(F.broadcast(hot_table) if fits_broadcast(hot_table) else hot_table, list(key), "left")
+    return hot.unionByName(rows.where(~is_hot).join(table, list(key), "left"))
 
 
 class TokenTable:
@@ -75,8 +71,15 @@ class TokenTable:
 
     def _translate_by_join(self, rows: DataFrame, row_key: Sequence[str], tokens: Column, into: str) -> DataFrame:
         exploded = rows.select(*row_key, F.posexplode(tokens).alias("_position", "_token"))
-        found = join_lookup(exploded, self._table, ["_token"], [*row_key, "_position"], self._max_rows)
+        found = join_lookup(exploded, self._table, ["_token"], self._max_rows)
         # A group is the tokens of one row, so it is no larger than the array that it came from.
         in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
         translated = rows.join(found.groupBy(*row_key).agg(in_order.alias(into)), list(row_key), "left")
         return translated.withColumn(into, F.coalesce(into, F.array().cast(ArrayType(self._value_type))))
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    """The values that have at least HOT_KEY_SHARE of the rows, so no more than 1 / HOT_KEY_SHARE of them."""
+    counts = rows.groupBy(value.alias("value")).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_SHARE * counts.agg(F.sum("count")).scalar())
+    return [row["value"] for row in hot.collect()]

@@ -74,8 +74,9 @@ def order_groups(
     """
     is_sliced = not rows.groupBy(*group_by).count().where(F.col("count") > max_group_rows).isEmpty()
     if is_sliced:
-        ranges = rows.repartitionByRange(_slice_count(rows), *group_by, *order_by)
-        rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        n_slices = _slice_count(rows)
+        ranges = rows.repartitionByRange(n_slices, *group_by, *order_by).withColumn(_SLICE, F.spark_partition_id())
+        rows = materialize(ranges, "slices").repartitionById(n_slices, _SLICE)
     else:
         rows = rows.withColumn(_SLICE, F.lit(0))
     return rows, Ordering(tuple(group_by), tuple(order_by), is_sliced)

@@ -7,7 +7,7 @@ from moodreel.jobs import text_generation
 from moodreel.models import char_model
 from moodreel.operators import characters
 from moodreel.operators.layout import spread
-from moodreel.plans.subtitles import transcripts
+from moodreel.plans.inputs import transcripts
 from moodreel.sources.scratch import materialize, scratch_folder
 from moodreel.sources.tables import read_table
 

@@ -10,7 +10,7 @@ from moodreel.operators.layout import spread
 from moodreel.operators.post_summaries import hourly_hashtag_sentiment
 from moodreel.operators.trend import minute_trend
 from moodreel.plans.archive import BROADCAST_HOURS
-from moodreel.plans.sentiment import deployed_model, trained_model
+from moodreel.plans.inputs import deployed_model, trained_model
 from moodreel.sources.scratch import scratch_folder
 from moodreel.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
 from moodreel.streaming import dedup, listener, scoring

@@ -9,7 +9,7 @@ from moodreel.models.sparse import DocumentVectors
 from moodreel.operators.catalog import ENTRY_KEY
 from moodreel.operators.term_matrix import TermMatrix, probe_words, prune_dictionary
 from moodreel.plans.catalog import resolve_film_ids
-from moodreel.plans.subtitles import transcripts
+from moodreel.plans.inputs import transcripts
 from moodreel.sources.scratch import materialize, scratch_folder
 from moodreel.sources.tables import read_table
 

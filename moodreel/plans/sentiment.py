@@ -8,22 +8,12 @@ from moodreel.models.sentiment import SentimentModel
 from moodreel.operators import labels, vocabulary
 from moodreel.operators.layout import spread
 from moodreel.operators.word_vectors import VECTOR_DIMENSIONS, latest_vectors, parse_vector_lines
+from moodreel.plans.inputs import deployed_model, trained_model
 from moodreel.sources.scratch import scratch_folder
 from moodreel.sources.stored import save_table
 from moodreel.sources.tables import read_table
 
 
-def deployed_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
-    """The model in service, whose weights are the lexicon's polarities."""
-    return SentimentModel.from_lexicon(read_table(spark, tables_dir, "lexicon"))
-
-
-def trained_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
-    """A model newly trained on the labelled posts, as restored from its folder."""
-    work_dir = scratch_folder(spark, "sentiment")
-    return jobs.train_sentiment(_posts(spark, tables_dir), _vector_lines(spark, tables_dir), work_dir)
-
-
 def split_labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled post's class and its random, repeatable place in the train, test or unused set."""
     posts = read_table(spark, tables_dir, "labeled_posts")

@@ -5,15 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moodreel.jobs import downloads, films
 from moodreel.operators import film_search, subtitles
 from moodreel.operators.layout import spread
+from moodreel.plans.inputs import transcripts
 from moodreel.sources.scratch import scratch_folder
 from moodreel.sources.tables import read_table
 
 
-def transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each film's transcript, not stored: the starting point of the queries that only pass over them once."""
-    return subtitles.read_transcripts(_files(spark, tables_dir))
-
-
 def collect_subtitle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table of one English subtitle link per film."""
     return downloads.collect_links(read_table(spark, tables_dir, "subtitle_links"), scratch_folder(spark, "links"))

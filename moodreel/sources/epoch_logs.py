@@ -10,13 +10,15 @@ _SCHEMA = "study_id bigint, epoch int, loss double, val_loss double, time double
 
 def as_log_lines(records: DataFrame) -> DataFrame:
     """Epoch records as the fields of a line, and their experiment in a form that is safe as a folder name."""
+    # Spark reserves a name that starts with two underscores for the empty one.
+    folder_name = F.regexp_replace(F.url_encode("experiment"), "^_", "%5F")
     return records.select(
         "study_id",
         "epoch",
         "loss",
         "val_loss",
         F.col("unix_time").alias("time"),
-        F.url_encode("experiment").alias("experiment"),
+        folder_name.alias("experiment"),
     )
 
 

@@ -14,7 +14,10 @@ FIELDS = {
 
 _DIALECT = {
     "encoding": "ISO-8859-1",
+    # Left to guess the line ending, the reader would also rewrite those inside texts.
+    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

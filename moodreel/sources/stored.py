@@ -43,13 +43,15 @@ def stage(spark: SparkSession, folder: str, build: Callable[[], DataFrame], reus
     return spark.read.parquet(path) if path else save_table(build(), folder)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a Parquet folder that appears whole or not at all. If it exists, the work was done before."""
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write a Parquet folder that appears whole or not at all. Returns False, doing nothing, if it exists."""
     spark = rows.sparkSession
-    if not files.exists(spark, path):
-        draft = files.draft_path(path)
-        rows.write.parquet(draft)
-        files.publish(spark, draft, path)
+    if files.exists(spark, path):
+        return False
+    draft = files.draft_path(path)
+    rows.write.parquet(draft)
+    files.publish(spark, draft, path)
+    return True
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:

@@ -25,7 +25,9 @@ class BatchWriter:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table that is read with `read_appended`, as plain Parquet or as a stream."""
-        write_once(rows, f"{table}/batch={self.batch_no:09d}-{self.query_id}")
+        if not write_once(rows, f"{table}/batch={self.batch_no:09d}-{self.query_id}"):
+            # A replayed batch must still be computed, or the stream's state would miss it.
+            rows.write.format("noop").mode("append").save()
 
     def upsert(self, rows: DataFrame, table: str) -> None:
         """Let rows supersede those with the same key in a table that is read with `read_upserted`."""
