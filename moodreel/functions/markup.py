@@ -10,7 +10,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodreel.functions.text import character, find_all, trim_space
+from moodreel.functions.text import find_all, trim_space
 from moodreel.functions.values import let
 
 # Unicode sets these two code points aside for a program's internal use.
@@ -86,9 +86,11 @@ def _numbered_character(entity: Column) -> Column:
 
     def decode(code: Column) -> Column:
         is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        # Spark's `char` stops at 255. The decoder swallows a leading byte-order mark, so it gets one of its own.
+        character = F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32")
         return (
             F.when(code.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), code - 127, 1))
-            .when(is_character, character(code))
+            .when(is_character, character)
             .otherwise("\ufffd")
         )
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from moodreel.functions.text import find_all
+
 # What cleaning is known to leave in a transcript.
 LEFTOVER_PATTERNS = {
     "n_speakers": r"[A-Z]{2,}:",
@@ -18,6 +20,8 @@ LEFTOVER_PATTERNS = {
     "n_replaced": r"\ufffd",
 }
 
+# A line and its ending. After a final line ending, no empty line follows.
+_LINE = r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"
 # A cue number, or a time range, which is a line with exactly one arrow.
 _NO_ARROW = r"(?:[^ ]++| (?!--> ))*+"
 _CUE_LINE = rf"\A(?:\p{{Nd}}++|{_NO_ARROW} --> {_NO_ARROW})\z"
@@ -36,7 +40,7 @@ def to_transcript(content: Column) -> Column:
     Cue numbers, time ranges, dialogue dashes, italics, speaker tags and the ellipses that carry a sentence from
     one cue to the next are removed, and lines in capitals are lower-cased.
     """
-    lines = F.split(F.regexp_replace(content, r"(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
+    lines = find_all(content, _LINE, 1)
     spoken = F.filter(F.transform(lines, _without_decoration), lambda line: ~line.rlike(_CUE_LINE))
     for step in (_lower_capitals, _without_leading_ellipsis, _without_trailing_ellipsis):
         spoken = F.transform(spoken, step)

@@ -51,9 +51,3 @@ def words(text: Column) -> Column:
 def decode_utf8(data: Column) -> Column:
     """Bytes as text, with U+FFFD in place of each ill-formed sequence."""
     return F.make_valid_utf8(data.cast("string"))
-
-
-def character(code_point: Column) -> Column:
-    """The character with this code point. Spark's own `char` stops at 255."""
-    # The decoder swallows a leading byte-order mark, so it is given one of its own.
-    return F.decode(F.unhex(F.format_string("0000feff%08x", code_point)), "UTF-32")

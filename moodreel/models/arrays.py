@@ -1,4 +1,4 @@
-"""The arrays of a model: summing them across the cluster, storing them, and handing features to MLlib."""
+"""The arrays of a model: summing them across the cluster and storing them."""
 
 import io
 import math
@@ -6,11 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import load_table, save_table
 
 Arrays = dict[str, np.ndarray]
@@ -66,22 +63,6 @@ def load_arrays(spark: SparkSession, folder: str) -> Arrays:
     }
 
 
-def with_sparse_features(rows: DataFrame, keep: list[str], size: int, indices: Column, values: Column) -> DataFrame:
-    """A stored table of the columns `keep` and an MLlib vector `features`, given its ascending indices and values.
-
-    Spark has no function that builds a sparse vector, but it reads one from Parquet. An iterative fit wants its
-    input stored anyway, so the vector's parts are written in that layout and read back as a vector.
-    """
-    parts = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        indices.cast("array<int>").alias("indices"),
-        values.cast("array<double>").alias("values"),
-    )
-    schema = rows.select(*keep).schema.add("features", VectorUDT())
-    return materialize(rows.select(*keep, parts.alias("features")), "features", schema)
-
-
 def _add(contributions: Iterable[Arrays]) -> Arrays:
     totals: Arrays = {}
     for arrays in contributions:

@@ -10,12 +10,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.functions.randomness import random_bits
 from moodreel.models.experiment import Experiment
-from moodreel.operators.characters import TEMPERATURE, with_context
+from moodreel.operators.characters import TEMPERATURE
 from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import load_table, save_table, stage
 
@@ -23,7 +24,7 @@ MAX_CONTEXT_LENGTH = 6
 DISCOUNT = 0.85
 # The model's capacity in contexts times characters, which bounds its size whatever the corpus. Each length gets an
 # equal share for its most frequent contexts.
-MAX_CELLS = 2**24
+MAX_CELLS = 2**22
 # Training stops once a longer context lowers the validation loss by less than this share.
 MIN_GAIN = 0.01
 GENERATED_LENGTH = 1000
@@ -46,20 +47,23 @@ class CharModel(NamedTuple):
         """Build the model from an ascending alphabet and `(context, next_char, n)` rows of all context lengths."""
         size = len(code_points)
         model = cls(code_points, np.ones((1, size)) / size, np.full((1, size + 1), -1, np.int32), 0)
-        table = counts.to_pandas()
-        for length, level in table.groupby(table["context"].map(len)):
-            contexts, rows = np.unique(level["context"].to_numpy(), return_inverse=True)
-            seen = np.zeros((len(contexts), size))
-            seen[rows, model.encode(list(level["next_char"]), 1)[:, 0]] = level["n"]
-            model = model._with_contexts(model.encode(list(contexts), length), seen)
+        lengths = pc.utf8_length(counts["context"])
+        for length in sorted(lengths.unique().to_pylist()):
+            level = counts.filter(pc.equal(lengths, length)).combine_chunks().to_batches()[0]
+            contexts = level["context"].dictionary_encode()
+            seen = np.zeros((len(contexts.dictionary), size))
+            seen[contexts.indices, model.encode(level["next_char"], 1)[:, 0]] = level["n"]
+            model = model._with_contexts(model.encode(contexts.dictionary, length), seen)
         return model
 
-    def encode(self, texts: list[str], length: int) -> np.ndarray:
+    def encode(self, texts: pa.Array, length: int) -> np.ndarray:
         """The ids of each text's last `length` characters. Unknown and missing ones get the alphabet's size."""
-        outside = "\ud800"
-        joined = "".join(text[max(len(text) - length, 0) :].rjust(length, outside) for text in texts)
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<i4").reshape(len(texts), length)
-        return np.where(np.isin(codes, self.code_points), np.searchsorted(self.code_points, codes), len(self.code_points))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+        codes = np.append(np.frombuffer(joined.encode("utf-32-le"), "<i4"), -1)
+        sizes = pc.utf8_length(texts).to_numpy()[:, None]
+        from_end = np.arange(length, 0, -1)
+        last = codes[np.where(from_end <= sizes, sizes.cumsum(axis=0) - from_end, -1)]
+        return np.where(np.isin(last, self.code_points), np.searchsorted(self.code_points, last), len(self.code_points))
 
     def decode(self, ids: np.ndarray) -> list[str]:
         """One text per row of ids."""
@@ -93,13 +97,16 @@ def train(
     max_context_length: int = MAX_CONTEXT_LENGTH,
     max_cells: int = MAX_CELLS,
 ) -> None:
-    """Learn from the 'train' windows and validate on the 'test' windows, going on from the last logged epoch."""
+    """Learn from the 'train' rows of `(split, context, next_char)` and validate on the 'test' rows.
+
+    An experiment that has logged epochs goes on from the last one.
+    """
     spark = experiment.spark
     code_points = _code_points(stage(spark, f"{experiment.folder}/alphabet", lambda: alphabet))
     contexts_per_length = max_cells // max(len(code_points) * max_context_length, 1)
     # One pass over the windows; every epoch works from these totals.
-    totals = with_context(windows.where(F.col("split") != "unused"), max_context_length)
-    totals = materialize(totals.groupBy("split", "context", "next_char").agg(F.count("*").alias("n")), "n-grams")
+    used = windows.where(F.col("split") != "unused")
+    totals = materialize(used.groupBy("split", "context", "next_char").agg(F.count("*").alias("n")), "n-grams")
 
     first_epoch = len(experiment.history)
     counts = load_table(spark, experiment.model_folder(first_epoch - 1)) if first_epoch else None
@@ -108,7 +115,7 @@ def train(
             break
         extended = _add_length(counts, totals.where(F.col("split") == "train"), epoch, contexts_per_length)
         counts = save_table(extended, experiment.model_folder(epoch))
-        scored = predict(totals, CharModel.from_counts(code_points, counts.toArrow()), "context")
+        scored = predict(totals, CharModel.from_counts(code_points, counts.toArrow()))
         losses = dict(scored.groupBy("split").agg(F.sum(-F.log("probability") * F.col("n")) / F.sum("n")).collect())
         experiment.log_epoch(epoch, losses.get("train"), losses.get("test"))
 
@@ -120,8 +127,8 @@ def load_best(experiment: Experiment) -> CharModel:
     return CharModel.from_counts(_code_points(alphabet), counts.toArrow())
 
 
-def predict(windows: DataFrame, model: CharModel, text: str = "window_text") -> DataFrame:
-    """Add the `probability` that `next_char` follows the column `text`, and the likeliest character as `best_char`."""
+def predict(windows: DataFrame, model: CharModel) -> DataFrame:
+    """Add the `probability` that `next_char` follows `context`, and the likeliest character as `best_char`."""
     shared = windows.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("probability double, best_char string")
@@ -131,11 +138,11 @@ def predict(windows: DataFrame, model: CharModel, text: str = "window_text") ->
         best_ids = probabilities.argmax(axis=1)
         symbols = pa.array([chr(code) for code in local.code_points], pa.string())
         for contexts, next_chars in batches:
-            rows = local.find_contexts(local.encode(contexts.to_pylist(), local.context_length))
-            found = probabilities[rows, local.encode(next_chars.to_pylist(), 1)[:, 0]]
+            rows = local.find_contexts(local.encode(contexts, local.context_length))
+            found = probabilities[rows, local.encode(next_chars, 1)[:, 0]]
             yield pa.StructArray.from_arrays([pa.array(found), symbols.take(best_ids[rows])], ["probability", "best_char"])
 
-    predicted = windows.withColumn("_prediction", prediction(F.right(text, F.lit(model.context_length)), "next_char"))
+    predicted = windows.withColumn("_prediction", prediction("context", "next_char"))
     return predicted.select(*windows.columns, "_prediction.*")
 
 
@@ -153,22 +160,31 @@ def generate(
     @F.arrow_udf("string")
     def continuation(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         local = CharModel(*shared.value)
-        peaks = local.probabilities.max(axis=1, keepdims=True, initial=0)
-        cumulative = np.cumsum((local.probabilities / peaks) ** (1 / temperature), axis=1)
+        tempered = (local.probabilities / local.probabilities.max(axis=1, keepdims=True, initial=0)) ** (1 / temperature)
+        lower_bounds = (np.cumsum(tempered, axis=1) - tempered) / tempered.sum(axis=1, keepdims=True)
         span = local.context_length
         for texts, streams in batches:
             draws = np.stack([np.random.default_rng(bits % 2**64).random(length) for bits in streams.to_pylist()], 1)
             ids = np.empty((span + length, len(texts)), np.int32)
-            ids[:span] = local.encode(texts.to_pylist(), span).T
+            ids[:span] = local.encode(texts, span).T
             for step, draw in enumerate(draws):
-                bounds = cumulative[local.find_contexts(ids[step : step + span].T)]
-                ids[span + step] = (bounds > draw[:, None] * bounds[:, -1:]).argmax(axis=1)
+                ids[span + step] = _choose(lower_bounds, local.find_contexts(ids[step : step + span].T), draw)
             yield pa.array(local.decode(ids[span:].T))
 
     new_text = continuation("seed_text", random_bits(seed, "generation", key))
     return seeds.withColumn("generated_text", F.concat("seed_text", new_text))
 
 
+def _choose(lower_bounds: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each draw, the last column of its row whose bound it reaches, by binary search."""
+    last = lower_bounds.shape[1] - 1
+    choices = np.zeros(len(rows), np.intp)
+    for power in reversed(range(last.bit_length())):
+        further = np.minimum(choices + 2**power, last)
+        choices = np.where(lower_bounds[rows, further] <= draws, further, choices)
+    return choices
+
+
 def _code_points(alphabet: DataFrame) -> np.ndarray:
     return np.sort(alphabet.select("code_point").toArrow()["code_point"].to_numpy())
 

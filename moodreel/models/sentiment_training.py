@@ -3,12 +3,12 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.functions.matrices import to_lists, to_matrix
 from moodreel.functions.values import value_counts
-from moodreel.models.arrays import with_sparse_features
 from moodreel.models.sentiment import SentimentModel
 from moodreel.operators.vocabulary import VOCABULARY_SIZE, align_embeddings, encode_sequences, fit_vocabulary
 from moodreel.operators.word_vectors import VECTOR_DIMENSIONS
@@ -66,5 +66,13 @@ def _features(sequences: DataFrame, embeddings: np.ndarray) -> DataFrame:
         value_counts(F.array_remove("token_ids", 0)).alias("counts"),
         summed_vectors("token_ids").alias("summed"),
     )
-    indices = F.concat("counts.value", F.sequence(F.lit(n_ids), F.lit(n_ids + dimensions - 1)))
-    return with_sparse_features(parts, ["label"], n_ids + dimensions, indices, F.concat("counts.n", "summed"))
+    # Spark has no function that builds a sparse vector, but it reads one from Parquet. An iterative fit wants its
+    # input stored anyway, so the vector's parts are written in that layout and read back as a vector.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n_ids + dimensions).alias("size"),
+        F.concat("counts.value", F.sequence(F.lit(n_ids), F.lit(n_ids + dimensions - 1))).alias("indices"),
+        F.concat("counts.n", "summed").alias("values"),
+    )
+    schema = parts.select("label").schema.add("features", VectorUDT())
+    return materialize(parts.select("label", vector.alias("features")), "features", schema)

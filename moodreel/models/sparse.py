@@ -36,17 +36,18 @@ class SparseBatch:
 
     def __init__(self, columns: pa.Array, weights: pa.Array):
         self.n_rows = len(columns)
-        self.row = np.repeat(np.arange(self.n_rows), columns.value_lengths().to_numpy())
+        self._lengths = columns.value_lengths().to_numpy()
+        self.row = np.repeat(np.arange(self.n_rows), self._lengths)
         self.column = columns.flatten().to_numpy().astype(np.intp)
         self.weight = weights.flatten().to_numpy()
 
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """The product of each dense vector with each row, shaped (vectors, rows)."""
-        return np.stack([self._row_sums(self.weight * vector[self.column]) for vector in vectors])
+        return np.stack([self.row_sums(self.weight * vector[self.column]) for vector in vectors])
 
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         """The squared distance of each dense point from each row, shaped (points, rows)."""
-        squares = self._row_sums(self.weight**2) + np.square(points).sum(axis=1, keepdims=True)
+        squares = self.row_sums(self.weight**2) + np.square(points).sum(axis=1, keepdims=True)
         return np.maximum(squares - 2 * self.dot(points), 0)
 
     def weighted_sum(self, factors: np.ndarray, width: int) -> np.ndarray:
@@ -58,8 +59,11 @@ class SparseBatch:
         cells = groups[self.row] * width + self.column
         return np.bincount(cells, self.weight, n_groups * width).reshape(n_groups, width)
 
-    def _row_sums(self, cells: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, cells, self.n_rows)
+    def row_sums(self, cells: np.ndarray) -> np.ndarray:
+        """Add up, row by row, numbers that are given per cell along the last axis."""
+        sums, is_filled = np.zeros((*cells.shape[:-1], self.n_rows)), self._lengths > 0
+        sums[..., is_filled] = np.add.reduceat(cells, (np.cumsum(self._lengths) - self._lengths)[is_filled], axis=-1)
+        return sums
 
 
 def _folded(matrix: TermMatrix, width: int) -> DataFrame:

@@ -1,41 +1,48 @@
-"""Topics by latent Dirichlet allocation, fitted with MLlib's online optimizer to counts or TF-IDF weights."""
+"""Topics by latent Dirichlet allocation, fitted by online variational Bayes (Hoffman, Blei and Bach, 2010).
 
+In each pass the tasks infer their own documents' mixtures and sum how much of each term goes to each topic. MLlib's
+optimizer does the same on samples drawn with replacement, so one of its passes misses a third of the documents.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodreel.functions.matrices import to_lists
 from moodreel.functions.values import array_sum
-from moodreel.models.arrays import with_sparse_features
-from moodreel.models.sparse import MAX_WIDTH, DocumentVectors
+from moodreel.models.arrays import Arrays, sum_over_partitions
+from moodreel.models.sparse import MAX_WIDTH, DocumentVectors, SparseBatch
 from moodreel.operators.ordering import order_groups
 from moodreel.operators.term_matrix import TermMatrix
 
 N_TOPICS = 6
-UPDATES_PER_PASS = 2
+LEARNING_DECAY = 0.7
+# Small online steps are slow to leave the nearly uniform random start, so a few full steps come first.
+WARM_UP_PASSES = 4
+# How often a document's mixture is refined: in a pass of the fit, and when it is the result.
+FITTING_STEPS, FINAL_STEPS = 8, 40
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model with its dictionary and its documents. Without any term there is nothing to fit, and no `lda`."""
+    """The `pseudo_counts` of each topic and column, with the dictionary and the documents they were fitted to."""
 
-    lda: LDAModel | None
+    pseudo_counts: np.ndarray
     terms: DataFrame
-    documents: DataFrame
+    vectors: DocumentVectors
 
     def term_weights(self) -> DataFrame:
         """`(topic, term, weight, term_rank)`: each term's probability in each topic, ranked from 1."""
-        counts = self.lda.topicsMatrix().toArray() if self.lda else np.ones((1, 1))
-        by_column = pa.table({"column": np.arange(len(counts)), "weights": to_lists(counts / counts.sum(axis=0))})
+        probabilities = self.pseudo_counts.T / self.pseudo_counts.sum(axis=1)
+        by_column = pa.table({"column": np.arange(self.vectors.width), "weights": to_lists(probabilities)})
         # Terms that share a column divide its probability by their frequency. Usually each has one to itself.
         share = F.col("n_occurrences") / F.sum("n_occurrences").over(Window.partitionBy("column"))
         weights = (
-            self.terms.withColumn("column", F.col("term_id") % len(counts))
+            self.terms.withColumn("column", F.col("term_id") % self.vectors.width)
             .withColumn("share", share)
             .join(self.terms.sparkSession.createDataFrame(by_column), "column")
             .select("term", "share", F.posexplode("weights").alias("topic", "column_weight"))
@@ -47,42 +54,71 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """Per document its `total_weight`, topic shares as `mixture` and `main_topic`; both null without terms."""
-        if self.lda:
-            shares = F.when(F.col("total_weight") > 0, vector_to_array(F.col("topicDistribution")))
-            mixed = self.lda.transform(self.documents).withColumn("mixture", shares)
-        else:
-            mixed = self.documents.withColumn("mixture", F.lit(None).cast("array<double>"))
-        main_topic = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-        return mixed.select("film_id", "total_weight", "mixture", main_topic.alias("main_topic"))
+        shared = self.terms.sparkSession.sparkContext.broadcast(_affinities(self.pseudo_counts))
+
+        @F.arrow_udf("array<double>")
+        def infer(columns: pa.Array, weights: pa.Array) -> pa.Array:
+            topic_counts, _ = _infer(SparseBatch(columns, weights), shared.value, FINAL_STEPS)
+            return to_lists((topic_counts / topic_counts.sum(axis=0)).T)
+
+        mixed = self.vectors.rows.select(
+            "film_id",
+            array_sum(F.col("weights")).alias("total_weight"),
+            F.when(F.size("weights") > 0, infer("columns", "weights")).alias("mixture"),
+        )
+        return mixed.withColumn("main_topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))
 
 
 def fit_topics(
     matrix: TermMatrix,
     n_topics: int = N_TOPICS,
-    passes: int = 10,
+    passes: int = 2,
     learning_offset: float = 1.0,
     seed: int = 0,
     max_width: int = MAX_WIDTH,
 ) -> TopicModel:
-    """Fit topics to a document-term matrix. Weights that are not whole numbers count as fractions of a token."""
+    """Fit topics to counts, or to weights taken as fractional counts. A larger offset damps the online passes."""
     vectors = DocumentVectors.from_matrix(matrix, max_width)
-    weighed = vectors.rows.withColumn("total_weight", array_sum(F.col("weights")))
-    documents = with_sparse_features(weighed, ["film_id", "total_weight"], vectors.width, F.col("columns"), F.col("weights"))
-    if matrix.terms.isEmpty():
-        return TopicModel(None, matrix.terms, documents)
-    lda = LDA(
-        k=n_topics,
-        optimizer="online",
-        maxIter=passes * UPDATES_PER_PASS,
-        subsamplingRate=1 / UPDATES_PER_PASS,
-        learningOffset=learning_offset,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    return TopicModel(lda.fit(documents.where(F.col("total_weight") > 0)), matrix.terms, documents)
+    documents = vectors.rows.select("columns", "weights")
+    pseudo_counts = np.random.default_rng(seed).gamma(100, 1 / 100, (n_topics, vectors.width))
+    for step_size in [1.0] * WARM_UP_PASSES + [(learning_offset + n) ** -LEARNING_DECAY for n in range(passes)]:
+        totals = sum_over_partitions(documents, _assigned_weights, {"affinities": _affinities(pseudo_counts)})
+        pseudo_counts += step_size * (1 / n_topics + totals.get("assigned", 0) - pseudo_counts)
+    return TopicModel(pseudo_counts, matrix.terms, vectors)
 
 
 def heaviest_terms(term_weights: DataFrame, count: int = 10) -> DataFrame:
     """`(topic, terms)` with each topic's `count` heaviest terms in order."""
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term")))["term"]
     return term_weights.where(F.col("term_rank") <= count).groupBy("topic").agg(in_order.alias("terms"))
+
+
+def _assigned_weights(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
+    width = shared["affinities"].shape[1]
+    for batch in batches:
+        rows = SparseBatch(*batch.columns)
+        _, cell_shares = _infer(rows, shared["affinities"], FITTING_STEPS)
+        yield {"assigned": np.stack([np.bincount(rows.column, shares, width) for shares in cell_shares])}
+
+
+def _infer(rows: SparseBatch, affinities: np.ndarray, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's pseudo-count in each document, and its part of each cell's weight."""
+    cell_affinities = affinities.take(rows.column, axis=1)
+    topic_counts = np.ones((len(affinities), rows.n_rows))
+    for _ in range(n_steps):
+        cell_shares = np.exp(_digamma(topic_counts)).take(rows.row, axis=1)
+        cell_shares *= cell_affinities
+        cell_shares *= rows.weight / cell_shares.sum(axis=0)
+        topic_counts = 1 / len(affinities) + rows.row_sums(cell_shares)
+    return topic_counts, cell_shares
+
+
+def _affinities(pseudo_counts: np.ndarray) -> np.ndarray:
+    """The exponential of each term's expected log-probability in each topic."""
+    return np.exp(_digamma(pseudo_counts) - _digamma(pseudo_counts.sum(axis=1, keepdims=True)))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The asymptotic series after three steps of the recurrence, good to four decimals."""
+    shifted = x + 3
+    return np.log(shifted) - 1 / (2 * shifted) - 1 / (12 * shifted**2) - 1 / x - 1 / (x + 1) - 1 / (x + 2)

@@ -3,12 +3,14 @@
 A character is one Unicode code point. The functions take a table with a key and a column `text`.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodreel.functions.randomness import random_split, uniform
-from moodreel.functions.text import character, find_all
-from moodreel.operators.layout import compute_once
+from moodreel.functions.text import find_all
 from moodreel.operators.lookups import TokenTable, join_lookup
 from moodreel.operators.ordering import order_groups
 from moodreel.sources.scratch import materialize
@@ -18,8 +20,10 @@ WINDOW_STEP = 5
 WINDOW_SPLITS = {"train": 0.2, "test": 0.2, "unused": 0.6}
 TEMPERATURE = 0.5
 
-# `substring` walks a text from its start, so long texts are cut into short pieces before windows are taken.
-_WINDOWS_PER_PIECE = 16
+# Texts are cut into overlapping pieces before windows are taken. `substring` walks a text from its start, so text
+# pieces are very short. Encoded pieces are stored, so they are long enough for their overlap not to matter.
+_WINDOWS_PER_TEXT_PIECE = 8
+_WINDOWS_PER_ENCODED_PIECE = 64
 
 
 def join_texts(documents: DataFrame, key: str) -> DataFrame:
@@ -40,18 +44,17 @@ def join_texts(documents: DataFrame, key: str) -> DataFrame:
 
 def fit_alphabet(documents: DataFrame) -> DataFrame:
     """`(char_id, symbol, code_point)` for the distinct characters, numbered from 0 in code-point order."""
-    pieces = documents.select(F.explode(find_all(F.col("text"), "(?s).{1,4096}")).alias("piece"))
-    code_points = pieces.select(F.explode(F.split("piece", "")).alias("symbol")).select(F.ascii("symbol").alias("code_point"))
-    symbol = character(F.col("code_point"))
+    # A set per task is several times faster than exploding the texts into one row per character.
+    symbols = documents.select("text").mapInArrow(_distinct_symbols, "symbol string").distinct()
     # Unicode bounds the number of rows that this window sorts.
-    char_id = F.row_number().over(Window.orderBy("code_point")) - 1
-    return code_points.distinct().select(char_id.alias("char_id"), symbol.alias("symbol"), "code_point")
+    char_id = F.row_number().over(Window.orderBy("symbol")) - 1
+    return symbols.select(char_id.alias("char_id"), "symbol", F.ascii("symbol").alias("code_point"))
 
 
 def cut_windows(documents: DataFrame, key: str, length: int = WINDOW_LENGTH, step: int = WINDOW_STEP) -> DataFrame:
     """`(key, start_offset, window_text, next_char)` at every `step`-th offset where a character follows the window."""
-    starts = _window_starts(_pieces(documents, key, length, step), length, step)
-    return starts.select(
+    pieces = _pieces(documents, key, length, step, _WINDOWS_PER_TEXT_PIECE)
+    return _with_starts(pieces, F.length("piece"), length, step).select(
         key,
         "start_offset",
         F.substring("piece", F.col("start") + 1, length).alias("window_text"),
@@ -59,17 +62,27 @@ def cut_windows(documents: DataFrame, key: str, length: int = WINDOW_LENGTH, ste
     )
 
 
-def encode_windows(
-    documents: DataFrame, key: str, alphabet: DataFrame, length: int = WINDOW_LENGTH, step: int = WINDOW_STEP
-) -> DataFrame:
-    """The windows of `cut_windows` as the alphabet's numbers: `(key, start_offset, input_ids, target_id)`."""
+def cut_contexts(documents: DataFrame, key: str, context_length: int, window_length: int = WINDOW_LENGTH) -> DataFrame:
+    """The rows of `cut_windows` with only the last `context_length` characters of each window, as `context`."""
+    # Those are the shorter windows of a text that starts correspondingly later.
+    shifted = documents.withColumn("text", F.substr("text", F.lit(window_length - context_length + 1)))
+    return cut_windows(shifted, key, context_length).withColumnRenamed("window_text", "context")
+
+
+def encode_pieces(documents: DataFrame, key: str, alphabet: DataFrame) -> DataFrame:
+    """The texts as `(key, piece_offset, ids)` in the alphabet's numbers: the compact form of `encoded_windows`."""
+    pieces = _pieces(documents, key, WINDOW_LENGTH, WINDOW_STEP, _WINDOWS_PER_ENCODED_PIECE)
     numbers = TokenTable(alphabet.select("symbol", "char_id"))
-    pieces = numbers.translate(_pieces(documents, key, length, step), [key, "piece_no"], F.split("piece", ""), "ids")
-    return _window_starts(pieces, length, step).select(
+    return numbers.translate(pieces, [key, "piece_offset"], F.split("piece", ""), "ids").drop("piece")
+
+
+def encoded_windows(pieces: DataFrame, key: str) -> DataFrame:
+    """The windows of `cut_windows` as `(key, start_offset, input_ids, target_id)`, from encoded pieces."""
+    return _with_starts(pieces, F.size("ids"), WINDOW_LENGTH, WINDOW_STEP).select(
         key,
         "start_offset",
-        F.slice("ids", F.col("start") + 1, length).alias("input_ids"),
-        F.get("ids", F.col("start") + length).alias("target_id"),
+        F.slice("ids", F.col("start") + 1, WINDOW_LENGTH).alias("input_ids"),
+        F.get("ids", F.col("start") + WINDOW_LENGTH).alias("target_id"),
     )
 
 
@@ -87,11 +100,6 @@ def with_window_split(windows: DataFrame, key: str, seed: int = 0) -> DataFrame:
     return windows.withColumn("split", random_split(WINDOW_SPLITS, seed, key, "start_offset"))
 
 
-def with_context(windows: DataFrame, length: int) -> DataFrame:
-    """Add `context`, the last `length` characters of each window."""
-    return windows.withColumn("context", F.right("window_text", F.lit(length)))
-
-
 def tabulate_next_chars(windows: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
     """Per `context` and `next_char`: `n_windows`, their `probability`, and that sharpened or flattened as `tempered`."""
     # After the aggregate, a context has at most one row per character of the alphabet.
@@ -115,19 +123,35 @@ def draw_next_chars(windows: DataFrame, key: str, distribution: DataFrame, seed:
         .groupBy("context")
         .agg(choices["lower_bound"].alias("lower_bounds"), choices["next_char"].alias("choices"))
     )
-    joined = join_lookup(windows, materialize(per_context, "choices"), ["context"])
-    drawn = compute_once(joined, "draw", uniform(seed, "next character", key, "start_offset"))
-    choice_no = F.size(F.filter("lower_bounds", lambda bound: bound <= F.col("draw")))
-    return drawn.select(*windows.columns, F.element_at("choices", choice_no).alias("drawn_char"))
-
-
-def _pieces(documents: DataFrame, key: str, length: int, step: int) -> DataFrame:
-    # Pieces start one stride apart and reach far enough to hold their last window and the character after it.
-    stride = _WINDOWS_PER_PIECE * step
-    overlapping = f"(?s)(?=(.{{{length + 1},{stride - step + length + 1}}})).{{1,{stride}}}"
-    return documents.select(key, F.posexplode(find_all(F.col("text"), overlapping, 1)).alias("piece_no", "piece"))
-
-
-def _window_starts(pieces: DataFrame, length: int, step: int) -> DataFrame:
-    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("piece") - length - 1, F.lit(step))))
-    return starts.withColumn("start_offset", F.col("piece_no") * (_WINDOWS_PER_PIECE * step) + F.col("start"))
+    per_context = materialize(per_context, "choices")
+    most_choices = per_context.agg(F.max(F.size("choices"))).first()[0] or 1
+
+    # A binary search, unrolled into plain columns because a lambda would take the stage out of generated code.
+    start = {"draw": uniform(seed, "next character", key, "start_offset"), "choice": F.lit(0)}
+    drawn = join_lookup(windows, per_context, ["context"]).withColumns(start)
+    for power in reversed(range((most_choices - 1).bit_length())):
+        further = F.col("choice") + 2**power
+        is_reached = F.get("lower_bounds", further) <= F.col("draw")
+        drawn = drawn.withColumn("choice", F.when(is_reached, further).otherwise(F.col("choice")))
+    return drawn.select(*windows.columns, F.get("choices", "choice").alias("drawn_char"))
+
+
+def _distinct_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    symbols: set[str] = set()
+    for batch in batches:
+        symbols.update(*batch["text"].drop_null().to_pylist())
+    yield pa.record_batch({"symbol": pa.array(symbols, pa.string())})
+
+
+def _pieces(documents: DataFrame, key: str, length: int, step: int, n_windows: int) -> DataFrame:
+    # A piece reaches far enough into the next to hold its last window and the character after it.
+    stride = n_windows * step
+    overlapping = rf"(?s)\G(?=(.{{{length + 1},{stride - step + length + 1}}})).{{1,{stride}}}"
+    numbered = documents.select(key, F.posexplode(find_all(F.col("text"), overlapping, 1)).alias("piece_no", "piece"))
+    return numbered.select(key, (F.col("piece_no") * stride).alias("piece_offset"), "piece")
+
+
+def _with_starts(pieces: DataFrame, piece_length: Column, length: int, step: int) -> DataFrame:
+    """One row per window, with its `start` in the piece and its `start_offset` in the text."""
+    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), piece_length - length - 1, F.lit(step))))
+    return starts.withColumn("start_offset", F.col("piece_offset") + F.col("start"))

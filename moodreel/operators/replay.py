@@ -5,9 +5,11 @@ epochs is sequential, but only an epoch that beats all earlier ones can be one.
 picks the candidates, a fold walks through them in blocks of bounded size, and running aggregates do the rest.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from moodreel.sources.scratch import materialize
 MIN_DELTA = 0.005
 BLOCK_EPOCHS = 500_000
 
+# Whether a cost beats the best so far by enough to replace it.
+Rule = Callable[[float, float], bool]
+
 
 def early_stops(
     epochs: DataFrame,
@@ -55,7 +60,7 @@ def plateau_rates(
 
 
 def _with_waits(
-    epochs: DataFrame, cost: Column, beats: Callable[[Column, Column], Column], block_epochs: int
+    epochs: DataFrame, cost: Column, beats: Rule, block_epochs: int
 ) -> tuple[DataFrame, Ordering]:
     """Each epoch with the `best` one so far and the number of epochs since then, as `wait`."""
     costs = materialize(epochs.select(*RUN_KEY, "epoch", cost.alias("cost")), "costs")
@@ -71,7 +76,7 @@ def _with_waits(
     return with_best.withColumn("wait", F.col("position") - F.coalesce("best.position", F.lit(-1))), ordering
 
 
-def _improvements(records: DataFrame, beats: Callable[[Column, Column], Column], block_epochs: int) -> DataFrame:
+def _improvements(records: DataFrame, beats: Rule, block_epochs: int) -> DataFrame:
     """The run and epoch of the records that move the best. All runs take their n-th block in the same turn."""
     blocks = materialize(
         records.groupBy(*RUN_KEY, F.floor(F.col("epoch") / block_epochs).alias("block"))
@@ -80,15 +85,25 @@ def _improvements(records: DataFrame, beats: Callable[[Column, Column], Column],
         "records",
     )
 
-    def take_if_better(taken: Column, record: Column) -> Column:
-        improves = F.coalesce(beats(record["cost"], F.try_element_at(taken, F.lit(-1))["cost"]), F.lit(True))
-        return F.when(improves, F.array_append(taken, record)).otherwise(taken)
+    @F.arrow_udf("array<struct<epoch: bigint, cost: double>>")
+    def walk_blocks(block_records: pa.Array, bests: pa.Array) -> pa.Array:
+        pairs = zip(block_records.to_pylist(), bests.to_pylist())
+        return pa.array([list(_walk(block, best, beats)) for block, best in pairs], block_records.type)
 
-    def walk(rows: DataFrame, start: Column) -> DataFrame:
-        return rows.select(*RUN_KEY, F.aggregate("records", start, take_if_better).alias("taken"))
+    def take_turn(rows: DataFrame) -> DataFrame:
+        walked = rows.withColumn("taken", walk_blocks("records", "best"))
+        return walked.select(*RUN_KEY, "taken", F.least("best", F.array_min("taken.cost")).alias("best"))
 
-    turns = [walk(blocks.where(F.col("turn") == 1), F.slice("records", 1, 0))]
+    turns = [take_turn(blocks.where(F.col("turn") == 1).withColumn("best", F.lit(math.inf)))]
     for turn in range(2, (blocks.agg(F.max("turn")).first()[0] or 1) + 1):
         continued = blocks.where(F.col("turn") == turn).join(turns[-1], list(RUN_KEY))
-        turns.append(materialize(walk(continued, F.slice("taken", -1, 1)), "improvements"))
-    return reduce(DataFrame.unionByName, turns).select(*RUN_KEY, F.explode("taken.epoch").alias("epoch")).distinct()
+        turns.append(materialize(take_turn(continued), "improvements"))
+    taken = reduce(DataFrame.unionByName, turns)
+    return taken.select(*RUN_KEY, F.explode_outer("taken.epoch").alias("epoch"))
+
+
+def _walk(records: list[dict], best: float, beats: Rule) -> Iterator[dict]:
+    for record in records:
+        if beats(record["cost"], best):
+            best = record["cost"]
+            yield record

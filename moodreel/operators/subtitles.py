@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodreel.functions.subtitles import LEFTOVER_PATTERNS, gunzip, to_transcript
 from moodreel.functions.text import decode_utf8
-from moodreel.operators.layout import compute_once
+from moodreel.operators.layout import compute_once, spread
 from moodreel.operators.ordering import order_groups
 from moodreel.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def read_contents(files: DataFrame) -> DataFrame:
 
 def clean_contents(files: DataFrame) -> DataFrame:
     """`read_contents` with each content cleaned into a `transcript`."""
-    return compute_once(read_contents(files), "transcript", to_transcript(F.col("content"))).drop("content")
+    return compute_once(spread(read_contents(files)), "transcript", to_transcript(F.col("content"))).drop("content")
 
 
 def read_transcripts(files: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def film_corpus_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         _pages(spark, tables_dir),
         read_table(spark, tables_dir, "title_candidates"),
         read_table(spark, tables_dir, "subtitle_links"),
-        spread(read_table(spark, tables_dir, "subtitle_files")),
+        read_table(spark, tables_dir, "subtitle_files"),
         scratch_folder(spark, "films"),
     )
 
@@ -54,7 +54,7 @@ def cluster_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.cluster_catalog(
         _pages(spark, tables_dir),
         read_table(spark, tables_dir, "title_candidates"),
-        spread(read_table(spark, tables_dir, "subtitle_files")),
+        read_table(spark, tables_dir, "subtitle_files"),
         read_table(spark, tables_dir, "lexicon"),
         scratch_folder(spark, "films"),
     )

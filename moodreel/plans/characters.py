@@ -16,7 +16,8 @@ CONTEXT_LENGTH = 3
 
 def join_corpus_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as one lower-case running text, in ordered pieces with their offsets."""
-    return characters.join_texts(_documents(spark, tables_dir), "doc_id")
+    documents = read_table(spark, tables_dir, "documents").withColumn("text", F.lower("text"))
+    return characters.join_texts(documents, "doc_id")
 
 
 def corpus_alphabet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,14 +43,16 @@ def sample_next_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_char_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored data set of the transcripts' windows: character ids, target and split."""
-    return text_generation.build_dataset(_transcript_texts(spark, tables_dir), scratch_folder(spark, "windows"))
+    folder = scratch_folder(spark, "windows")
+    text_generation.save_dataset(_transcript_texts(spark, tables_dir), folder)
+    return text_generation.load_dataset(spark, folder)
 
 
 def train_char_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the character model, then let the restored best model predict every window's next character."""
     texts = _transcript_texts(spark, tables_dir)
     model = char_model.load_best(text_generation.train_model(texts, scratch_folder(spark, "experiment")))
-    return char_model.predict(text_generation.split_windows(texts), model).drop("window_text")
+    return char_model.predict(text_generation.split_contexts(texts), model).drop("context")
 
 
 def generate_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return characters.with_context(char_windows(spark, tables_dir), CONTEXT_LENGTH)
+    return characters.cut_contexts(_documents(spark, tables_dir), "doc_id", CONTEXT_LENGTH)
 
 
 def _transcript_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

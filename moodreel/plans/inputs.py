@@ -24,4 +24,4 @@ def trained_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
 
 def transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each film's transcript, without storing it."""
-    return read_transcripts(spread(read_table(spark, tables_dir, "subtitle_files")))
+    return read_transcripts(read_table(spark, tables_dir, "subtitle_files"))

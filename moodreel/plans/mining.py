@@ -58,7 +58,7 @@ def lda_count_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lda_tfidf_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six topics learned from TF-IDF weights, with cautious first updates."""
-    model = topics.fit_topics(_tfidf(spark, tables_dir), learning_offset=50.0)
+    model = topics.fit_topics(_tfidf(spark, tables_dir), passes=10, learning_offset=50.0)
     return films.report_topics(model, scratch_folder(spark, "topics"))
 
 

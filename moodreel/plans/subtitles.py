@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodreel.jobs import downloads, films
 from moodreel.operators import film_search, subtitles
-from moodreel.operators.layout import spread
 from moodreel.plans.inputs import transcripts
 from moodreel.sources.scratch import scratch_folder
 from moodreel.sources.tables import read_table
@@ -18,17 +17,17 @@ def collect_subtitle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_subtitle_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered work list of films that have a link but no text file."""
     links = film_search.pick_links(read_table(spark, tables_dir, "subtitle_links"))
-    return subtitles.pending_downloads(links, read_table(spark, tables_dir, "subtitle_files"))
+    return subtitles.pending_downloads(links, _files(spark, tables_dir))
 
 
 def unpack_subtitle_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the fetched archives, and say of each whether it was unpacked, skipped or bad."""
-    return downloads.unpack_archives(read_table(spark, tables_dir, "subtitle_files"), scratch_folder(spark, "unpack"))
+    return downloads.unpack_archives(_files(spark, tables_dir), scratch_folder(spark, "unpack"))
 
 
 def read_subtitle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole decoded content of each film's plain or gzipped file."""
-    return downloads.read_subtitles(read_table(spark, tables_dir, "subtitle_files"), scratch_folder(spark, "subtitles"))
+    return downloads.read_subtitles(_files(spark, tables_dir), scratch_folder(spark, "subtitles"))
 
 
 def clean_subtitles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,4 +41,4 @@ def subtitle_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "subtitle_files"))
+    return read_table(spark, tables_dir, "subtitle_files")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from moodreel.jobs import training_logs as jobs
 from moodreel.operators import experiments, replay, run_logs
 from moodreel.operators.experiments import experiment_name
+from moodreel.operators.layout import spread
 from moodreel.sources.epoch_logs import read_collected_logs
-from moodreel.sources.scratch import scratch_folder
+from moodreel.sources.scratch import materialize, scratch_folder
 from moodreel.sources.tables import read_table, stream_table
 from moodreel.streaming.log_collector import start_log_collector
 
@@ -41,7 +42,7 @@ def experiment_loss_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkpoint_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records at which best-so-far and periodic checkpoints fall."""
-    return experiments.mark_checkpoints(_epoch_records(spark, tables_dir))
+    return experiments.mark_checkpoints(materialize(_epoch_records(spark, tables_dir), "records"))
 
 
 def mean_epoch_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def plateau_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "run_log_lines")
+    return spread(read_table(spark, tables_dir, "run_log_lines"))
 
 
 def _epoch_records(spark: SparkSession, tables_dir: str) -> DataFrame:

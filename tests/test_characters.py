@@ -86,7 +86,7 @@ def test_draws_follow_the_tempered_distribution(spark, tables_dir):
 
 def test_draws_do_not_depend_on_partitioning(rhymes):
     def draw(texts):
-        windows = characters.with_context(characters.cut_windows(texts, "film_id"), 1)
+        windows = characters.cut_contexts(texts, "film_id", 1)
         return sorted(tuples_of(characters.draw_next_chars(windows, "film_id", characters.tabulate_next_chars(windows))))
 
     assert draw(rhymes.coalesce(1)) == draw(rhymes.repartition(5))
@@ -134,7 +134,7 @@ def test_generated_text_resembles_the_corpus(spark, tables_dir, corpus):
 def test_smoothing_and_fallback_to_shorter_contexts():
     counts = pa.table({"context": ["", "", "a"], "next_char": ["a", "b", "b"], "n": [3, 1, 2]})
     model = char_model.CharModel.from_counts(np.array([ord(symbol) for symbol in "abc"]), counts)
-    after_a, after_b, after_unknown, at_start = model.probabilities[model.find_contexts(model.encode(["ca", "b", "?", ""], 1))]
+    after_a, after_b, after_unknown, at_start = model.probabilities[model.find_contexts(model.encode(pa.array(["ca", "b", "?", ""]), 1))]
     discount = char_model.DISCOUNT
     assert after_b == pytest.approx(np.array([3 - discount, 1 - discount, 0]) / 4 + discount / 6)
     assert after_a == pytest.approx(np.array([0, 1 - discount / 2, 0]) + discount / 2 * after_b)
@@ -143,7 +143,7 @@ def test_smoothing_and_fallback_to_shorter_contexts():
 
 def test_training_resumes_and_logs_each_epoch(spark, rhymes, tmp_path):
     unbroken = text_generation.train_model(rhymes, f"{tmp_path}/unbroken")
-    windows, alphabet = text_generation.split_windows(rhymes), characters.fit_alphabet(rhymes)
+    windows, alphabet = text_generation.split_contexts(rhymes), characters.fit_alphabet(rhymes)
     stopped = Experiment(spark, f"{tmp_path}/stopped")
     char_model.train(stopped, windows, alphabet, max_context_length=1)
     resumed = text_generation.train_model(rhymes, stopped.folder)
@@ -159,7 +159,7 @@ def test_training_resumes_and_logs_each_epoch(spark, rhymes, tmp_path):
 
 def test_model_learns_only_from_train_windows_and_stays_within_its_capacity(spark, rhymes, tmp_path):
     is_train = F.col("split") == "train"
-    windows = text_generation.split_windows(rhymes).withColumn("next_char", F.when(is_train, "a").otherwise("t"))
+    windows = text_generation.split_contexts(rhymes).withColumn("next_char", F.when(is_train, "a").otherwise("t"))
     experiment = Experiment(spark, str(tmp_path))
     char_model.train(experiment, windows, characters.fit_alphabet(rhymes), max_context_length=1, max_cells=100)
     assert all(record.loss < 0.01 and record.val_loss > 5 for record in experiment.history)
