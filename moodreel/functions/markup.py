@@ -77,7 +77,11 @@ def decode_entities(text: Column) -> Column:
         entity = F.when(piece.startswith("&#"), _numbered_character(piece)).when(piece.startswith("&"), named[piece])
         return F.coalesce(entity, piece)
 
-    return F.array_join(F.transform(find_all(text, _ENTITY_OR_TEXT), decode), "")
+    def decode_all(whole: Column) -> Column:
+        decoded = F.array_join(F.transform(find_all(whole, _ENTITY_OR_TEXT), decode), "")
+        return F.when(whole.contains("&"), decoded).otherwise(whole)
+
+    return let(text, decode_all)
 
 
 def _numbered_character(entity: Column) -> Column:

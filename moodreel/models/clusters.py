@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodreel.functions.values import array_sum
 from moodreel.models.arrays import Arrays, sum_over_partitions
 from moodreel.models.sparse import DocumentVectors, SparseBatch
 from moodreel.operators.term_matrix import TermMatrix
@@ -66,9 +67,10 @@ def theme_members(matrix: TermMatrix, term: str, n_clusters: int = N_CLUSTERS, s
 
     The lowest cluster number wins a tie.
     """
-    weights = matrix.long_form().where(F.col("term") == term).select("film_id", "weight")
-    clustered = cluster_documents(DocumentVectors.from_matrix(matrix), n_clusters, seed).join(weights, "film_id", "left")
-    members = materialize(clustered.select("film_id", "cluster", F.zeroifnull("weight").alias("theme_weight")), "members")
+    weight = array_sum(F.filter("cells", lambda cell: cell["term"] == term)["weight"])
+    vectors = DocumentVectors.from_matrix(TermMatrix(matrix.terms, matrix.documents.withColumn("theme_weight", weight)))
+    clustered = cluster_documents(vectors, n_clusters, seed)
+    members = materialize(clustered.select("film_id", "cluster", "theme_weight"), "members")
     means = members.groupBy("cluster").agg(F.avg("theme_weight").alias("mean")).where(F.col("mean") > 0)
     winner = means.agg(F.min_by("cluster", F.struct(-F.col("mean"), "cluster")))
     return members.where(F.col("cluster") == winner.scalar())

@@ -24,10 +24,13 @@ class DocumentVectors:
 
     @classmethod
     def from_matrix(cls, matrix: TermMatrix, max_width: int = MAX_WIDTH) -> Self:
-        """A term's column is its id. Beyond `max_width` terms, the rarer ones share columns, as in feature hashing."""
+        """A term's column is its id. Beyond `max_width` terms, the rarer ones share columns, as in feature hashing.
+
+        Any further columns of the matrix's documents are carried along.
+        """
         n_terms = matrix.terms.count()
-        documents = matrix.documents if n_terms <= max_width else _folded(matrix, max_width)
-        rows = documents.select("film_id", F.col("cells.term_id").alias("columns"), F.col("cells.weight").alias("weights"))
+        documents = matrix.documents if n_terms <= max_width else _folded(matrix.documents, max_width)
+        rows = documents.withColumns({"columns": F.col("cells.term_id"), "weights": F.col("cells.weight")}).drop("cells")
         return cls(materialize(rows, "vectors"), min(max(n_terms, 1), max_width))
 
 
@@ -66,12 +69,13 @@ class SparseBatch:
         return sums
 
 
-def _folded(matrix: TermMatrix, width: int) -> DataFrame:
+def _folded(documents: DataFrame, width: int) -> DataFrame:
+    document = documents.drop("cells").columns
     cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
     return (
-        matrix.documents.select("film_id", F.inline_outer("cells"))
-        .groupBy("film_id", (F.col("term_id") % width).alias("term_id"))
+        documents.select(*document, F.inline_outer("cells"))
+        .groupBy(*document, (F.col("term_id") % width).alias("term_id"))
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("film_id")
+        .groupBy(*document)
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )

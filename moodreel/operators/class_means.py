@@ -1,5 +1,6 @@
 """The mean training picture of each class, as a baseline reconstruction that any autoencoder should beat."""
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -23,11 +24,15 @@ _SUMS_SCHEMA = "class_name string, n_pictures bigint, byte_sums binary"
 def class_sums(files: DataFrame) -> DataFrame:
     """Per class, its number of training pictures and their exact sum by position, as packed 64-bit integers.
 
-    Each task first adds up its own pictures, so the shuffle carries sums rather than pictures.
+    Each task first adds up its own pictures, so only sums are shuffled. Classes are few and tasks many, so the sums
+    are merged in two steps, the first of which salts each class over several tasks.
     """
     training = files.where(F.col("split") == TRAINING).select("class_name", *pixels.PICTURE_COLUMNS)
-    partial = training.mapInArrow(_sum_pictures, _SUMS_SCHEMA)
-    return partial.repartition("class_name").sortWithinPartitions("class_name").mapInArrow(_merge_sums, _SUMS_SCHEMA)
+    sums = training.mapInArrow(_sum_pictures, _SUMS_SCHEMA)
+    salt = F.pmod(F.xxhash64("byte_sums"), math.isqrt(files.sparkSession.sparkContext.defaultParallelism))
+    for key in (["class_name", salt], ["class_name"]):
+        sums = sums.repartition(*key).sortWithinPartitions("class_name").mapInArrow(_merge_sums, _SUMS_SCHEMA)
+    return sums
 
 
 def cross_entropy_to_class_mean(files: DataFrame, max_classes: int = MAX_CLASSES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 INLINE_BYTES = 8 * 2**20
 HOT_KEY_SHARE = 0.01
@@ -18,9 +18,8 @@ HOT_KEY_SHARE = 0.01
 
 def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether a table is within both bounds. Reading stops as soon as it has too many rows."""
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("n_bytes")).limit(max_rows + 1)
-    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("n_bytes")).first()
-    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
+    row_sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
+    return len(row_sizes) <= max_rows and sum(size for (size,) in row_sizes) <= max_bytes
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:

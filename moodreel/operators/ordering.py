@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodreel.sources.scratch import materialize
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 250_000
 
 _SLICE = "_slice"
 
@@ -96,5 +96,5 @@ def _slice_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _earlier_rows(partition_by: Sequence[str], order_by: Sequence[Column | str]):
+def _earlier_rows(partition_by: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,6 @@
 """Dashboard summaries of posts: by minute, by word and by hashtag."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodreel.functions.text import clean_post_text, post_tokens
@@ -19,7 +19,7 @@ def minute_summary(posts: DataFrame) -> DataFrame:
     Only small, mergeable sketches are shuffled, however busy a minute is.
     """
 
-    def estimate_distinct(name: str):
+    def estimate_distinct(name: str) -> Column:
         # Hashing first makes the empty string count; the sketch would skip it.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodreel.operators.envelopes import RUN_KEY
-from moodreel.operators.ordering import Ordering, order_groups
+from moodreel.operators.ordering import MAX_GROUP_ROWS, Ordering, order_groups
 from moodreel.sources.scratch import materialize
 
 MIN_DELTA = 0.005
-BLOCK_EPOCHS = 500_000
+BLOCK_EPOCHS = MAX_GROUP_ROWS
 
 # Whether a cost beats the best so far by enough to replace it.
 Rule = Callable[[float, float], bool]

@@ -7,7 +7,7 @@ from moodreel.jobs import training_logs as jobs
 from moodreel.operators import experiments, replay, run_logs
 from moodreel.operators.experiments import experiment_name
 from moodreel.operators.layout import spread
-from moodreel.sources.epoch_logs import read_collected_logs
+from moodreel.sources.epoch_logs import append_epoch_logs, read_collected_logs
 from moodreel.sources.scratch import materialize, scratch_folder
 from moodreel.sources.tables import read_table, stream_table
 from moodreel.streaming.log_collector import start_log_collector
@@ -27,6 +27,13 @@ def read_epoch_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_epoch_records(_lines(spark, tables_dir), scratch_folder(spark, "logs"))
 
 
+def append_jsonl_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all epoch records to one JSON-lines folder per experiment in a single batch, and read them back."""
+    folder = scratch_folder(spark, "logs")
+    append_epoch_logs(_epoch_records(spark, tables_dir), folder)
+    return read_collected_logs(spark, folder)
+
+
 def stream_append_epoch_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collect the epoch records from a stream into one folder per experiment, and read those folders back."""
     work_dir = scratch_folder(spark, "collector")

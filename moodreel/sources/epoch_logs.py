@@ -24,7 +24,9 @@ def as_log_lines(records: DataFrame) -> DataFrame:
 
 def append_epoch_logs(records: DataFrame, folder: str) -> None:
     """Append epoch records to their experiments' folders, which are created if missing."""
-    as_log_lines(records).write.mode("append").options(**WRITE_OPTIONS).partitionBy("experiment").json(folder)
+    # Rebalancing gives a small experiment one file rather than one per task, and still splits a large one.
+    lines = as_log_lines(records).hint("rebalance", "experiment")
+    lines.write.mode("append").options(**WRITE_OPTIONS).partitionBy("experiment").json(folder)
 
 
 def read_collected_logs(spark: SparkSession, folder: str) -> DataFrame:

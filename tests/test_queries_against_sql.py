@@ -38,6 +38,7 @@ QUERIES = [
     characters.char_windows,
     characters.next_char_distribution,
     training_logs.read_epoch_logs,
+    training_logs.append_jsonl_log,
     training_logs.stream_append_epoch_logs,
     training_logs.experiment_loss_curves,
     training_logs.checkpoint_epochs,
