@@ -36,7 +36,7 @@ def unpack_archives(subtitle_files: DataFrame, work_dir: str) -> DataFrame:
     )
     write_once(described, f"{work_dir}/unpacked/run={uuid.uuid4().hex}")
 
-    texts = subtitles.files_ending(subtitle_files, subtitles.TEXT_ENDING).select("film_id", F.lit(True).alias("has_text"))
+    texts = subtitles.films_with(subtitle_files, subtitles.TEXT_ENDING, "has_text")
     status = F.when(F.col("has_text"), "skipped").when(F.col("sha256").isNotNull(), "unpacked").otherwise("failed")
     outcomes = (
         subtitles.files_ending(subtitle_files, subtitles.ARCHIVE_ENDING)

@@ -51,6 +51,7 @@ def pair_sweeps(lines: DataFrame, work_dir: str) -> DataFrame:
 
 def _set_broken_aside(parsed: DataFrame, work_dir: str) -> DataFrame:
     # Each line is parsed once. Only a broken one still needs its text afterwards.
-    stored = materialize(parsed.withColumn("line_text", F.when(F.col("defect").isNotNull(), F.col("line_text"))), "lines")
+    text_if_broken = F.when(F.col("defect").isNotNull(), F.col("line_text"))
+    stored = materialize(parsed.withColumn("line_text", text_if_broken), "lines")
     save_table(run_logs.broken_lines(stored), f"{work_dir}/quarantine")
     return stored

@@ -67,7 +67,10 @@ def train(
     spark = experiment.spark
     pictures = files.select("split", *pixels.PICTURE_COLUMNS)
     finished = len(experiment.history)
-    state = load_arrays(spark, experiment.model_folder(finished)) if finished else _first_guess(pictures, code_size, seed)
+    if finished:
+        state = load_arrays(spark, experiment.model_folder(finished))
+    else:
+        state = _first_guess(pictures, code_size, seed)
     for epoch in range(finished + 1, max_epochs + 1):
         if experiment.has_stalled("loss", MIN_GAIN):
             break
@@ -79,7 +82,8 @@ def train(
         save_arrays(spark, state, experiment.model_folder(epoch))
         if after_epoch:
             after_epoch(epoch, model)
-        experiment.log_epoch(epoch, *(_mean_loss(model, basis, totals, split, variational) for split in (TRAINING, TEST)))
+        loss, val_loss = (_mean_loss(model, basis, totals, split, variational) for split in (TRAINING, TEST))
+        experiment.log_epoch(epoch, loss, val_loss)
 
 
 def load_best(experiment: Experiment) -> Autoencoder:

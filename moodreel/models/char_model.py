@@ -140,7 +140,8 @@ def predict(windows: DataFrame, model: CharModel) -> DataFrame:
         for contexts, next_chars in batches:
             rows = local.find_contexts(local.encode(contexts, local.context_length))
             found = probabilities[rows, local.encode(next_chars, 1)[:, 0]]
-            yield pa.StructArray.from_arrays([pa.array(found), symbols.take(best_ids[rows])], ["probability", "best_char"])
+            best = symbols.take(best_ids[rows])
+            yield pa.StructArray.from_arrays([pa.array(found), best], ["probability", "best_char"])
 
     predicted = windows.withColumn("_prediction", prediction("context", "next_char"))
     return predicted.select(*windows.columns, "_prediction.*")
@@ -160,7 +161,8 @@ def generate(
     @F.arrow_udf("string")
     def continuation(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         local = CharModel(*shared.value)
-        tempered = (local.probabilities / local.probabilities.max(axis=1, keepdims=True, initial=0)) ** (1 / temperature)
+        peaks = local.probabilities.max(axis=1, keepdims=True, initial=0)
+        tempered = (local.probabilities / peaks) ** (1 / temperature)
         lower_bounds = (np.cumsum(tempered, axis=1) - tempered) / tempered.sum(axis=1, keepdims=True)
         span = local.context_length
         for texts, streams in batches:
@@ -194,7 +196,9 @@ def _add_length(known: DataFrame | None, totals: DataFrame, length: int, max_con
     if known is None:
         return counts
     # A context has at most one row per character, and is only of use if the model knows its ending.
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next_char", "n")).alias("next"))
+    contexts = counts.groupBy("context").agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("next_char", "n")).alias("next")
+    )
     endings = known.select(F.col("context").alias("ending"))
     reachable = contexts.join(endings, F.substr("context", F.lit(2)) == F.col("ending"), "left_semi")
     frequent = reachable.orderBy(F.desc("total"), "context").limit(max_contexts)

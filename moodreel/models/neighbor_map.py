@@ -50,7 +50,9 @@ def place_documents(rows: DataFrame, landmarks: Arrays, seed: int = 0) -> DataFr
         return pa.StructArray.from_arrays(list(points.T), ["x", "y"])
 
     placed = rows.select(
-        "film_id", place("columns", "weights").alias("point"), standard_normals(2, seed, "jitter", "film_id").alias("noise")
+        "film_id",
+        place("columns", "weights").alias("point"),
+        standard_normals(2, seed, "jitter", "film_id").alias("noise"),
     )
     coordinates = [(F.col("point")[axis] + JITTER * F.col("noise")[i]).alias(axis) for i, axis in enumerate("xy")]
     return placed.select("film_id", *coordinates)

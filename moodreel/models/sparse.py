@@ -30,7 +30,8 @@ class DocumentVectors:
         """
         n_terms = matrix.terms.count()
         documents = matrix.documents if n_terms <= max_width else _folded(matrix.documents, max_width)
-        rows = documents.withColumns({"columns": F.col("cells.term_id"), "weights": F.col("cells.weight")}).drop("cells")
+        arrays = {"columns": F.col("cells.term_id"), "weights": F.col("cells.weight")}
+        rows = documents.withColumns(arrays).drop("cells")
         return cls(materialize(rows, "vectors"), min(max(n_terms, 1), max_width))
 
 

@@ -32,7 +32,8 @@ def join_texts(documents: DataFrame, key: str) -> DataFrame:
     The joined text never exists in one place, and only the lengths take part in the running sum.
     """
     present = documents.where(F.col("text").isNotNull())
-    lengths, ordering = order_groups(materialize(present.select(key, F.length("text").alias("n")), "lengths"), [], [key])
+    measured = materialize(present.select(key, F.length("text").alias("n")), "lengths")
+    lengths, ordering = order_groups(measured, [], [key])
     starts = ordering.sum_before(lengths, "text_start", F.col("n") + 1).select(key, "text_start")
     is_first = F.col("text_start") == 0
     return present.join(starts, key).select(
@@ -101,7 +102,7 @@ def with_window_split(windows: DataFrame, key: str, seed: int = 0) -> DataFrame:
 
 
 def tabulate_next_chars(windows: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-    """Per `context` and `next_char`: `n_windows`, their `probability`, and that sharpened or flattened as `tempered`."""
+    """Per `context` and `next_char`: `n_windows`, their `probability`, and that at a temperature as `tempered`."""
     # After the aggregate, a context has at most one row per character of the alphabet.
     context = Window.partitionBy("context")
     return (

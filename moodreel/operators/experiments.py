@@ -30,7 +30,9 @@ def loss_curves(records: DataFrame, analyses: Mapping[str, Sequence[str]]) -> Da
     )
 
 
-def mark_checkpoints(records: DataFrame, period: int = CHECKPOINT_PERIOD, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def mark_checkpoints(
+    records: DataFrame, period: int = CHECKPOINT_PERIOD, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Flag each record that sets a strictly better validation loss, and every `period`-th record."""
     numbered, ordering = _numbered(records, max_group_rows)
     beats_earlier = F.coalesce(F.col("val_loss") < F.col("earlier_best"), F.col("val_loss").isNotNull())
@@ -57,7 +59,9 @@ def epoch_durations(records: DataFrame) -> DataFrame:
     )
 
 
-def grid_results(records: DataFrame, units: Sequence[int], dropouts: Sequence[float], layers: Sequence[int]) -> DataFrame:
+def grid_results(
+    records: DataFrame, units: Sequence[int], dropouts: Sequence[float], layers: Sequence[int]
+) -> DataFrame:
     """For each study and each setting of a grid: how many records it has, and its best validation loss and epoch."""
     settings = list(product(units, dropouts, layers))
     names = [experiment_name(*setting) for setting in settings]
@@ -66,7 +70,8 @@ def grid_results(records: DataFrame, units: Sequence[int], dropouts: Sequence[fl
     best = F.min(F.when(F.col("val_loss").isNotNull(), F.struct("val_loss", "epoch")))
     # Experiments outside the grid fall into one nameless group, so a study's map is no larger than the grid.
     per_study = (
-        records.groupBy("study_id", F.when(F.col("experiment").isin(names), F.col("experiment")).otherwise("").alias("name"))
+        records.withColumn("name", F.when(F.col("experiment").isin(names), F.col("experiment")).otherwise(""))
+        .groupBy("study_id", "name")
         .agg(F.struct(F.count("*").alias("n_records"), best.alias("best")).alias("result"))
         .groupBy("study_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "result"))).alias("results"))

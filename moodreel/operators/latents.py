@@ -28,5 +28,6 @@ def variational_totals(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 def with_codes(rows: DataFrame, key: str, seed: int = 0) -> DataFrame:
     """From `mu` and `logvar`, add the `eval_code`, repeatable standard normal `noise` and the noisy `train_code`."""
-    noisy = rows.withColumns({"eval_code": F.col("mu"), "noise": standard_normals(F.size("mu"), seed, "latent noise", key)})
+    noise = standard_normals(F.size("mu"), seed, "latent noise", key)
+    noisy = rows.withColumns({"eval_code": F.col("mu"), "noise": noise})
     return noisy.withColumn("train_code", losses.reparameterize(F.col("mu"), F.col("logvar"), F.col("noise")))

@@ -33,7 +33,9 @@ def lemmatize(
     return compute_once(looked_up, into, lemmas).select(*rows.columns, into)
 
 
-def remove_stop_words(rows: DataFrame, row_key: Sequence[str], tokens: Column, lexicon: DataFrame, into: str) -> DataFrame:
+def remove_stop_words(
+    rows: DataFrame, row_key: Sequence[str], tokens: Column, lexicon: DataFrame, into: str
+) -> DataFrame:
     """Add those of the `tokens` that are not stop words, compared case-sensitively."""
     stop_list = TokenTable(stop_words(lexicon).withColumn("is_stop", F.lit(True)))
     flagged = stop_list.translate(rows.withColumn("_tokens", tokens), row_key, F.col("_tokens"), "_is_stop")

@@ -69,7 +69,10 @@ def _year_headings(page: Column) -> Column:
     def is_single_year(found: Column) -> Column:
         return found["anchor"].rlike(f"^({LIST_DECADE}|{TABLE_DECADE})") & ~found["heading"].contains("\N{EN DASH}")
 
-    spans = F.filter(elements(page, "span"), lambda span: attribute(span, "class").rlike(rf"(?<!\S){HEADING_CLASS}(?!\S)"))
+    def is_heading(span: Column) -> Column:
+        return attribute(span, "class").rlike(rf"(?<!\S){HEADING_CLASS}(?!\S)")
+
+    spans = F.filter(elements(page, "span"), is_heading)
     return F.filter(F.transform(spans, describe), is_single_year)
 
 

@@ -31,7 +31,7 @@ def early_stops(
     patience: int = 5,
     block_epochs: int = BLOCK_EPOCHS,
 ) -> DataFrame:
-    """Per run: the epoch at which `metric` has not fallen for `patience` epochs, if any, and the best one until then."""
+    """Per run: where `metric` has first not fallen for `patience` epochs, if ever, and the best epoch until then."""
     waits, _ = _with_waits(epochs, F.col("metrics")[metric], lambda loss, best: loss + min_delta < best, block_epochs)
     stop = F.min(F.when(F.col("wait") == patience, F.struct("epoch", "best")))
     best = F.when(stop.isNotNull(), stop["best"]).otherwise(F.max("best"))
@@ -52,8 +52,9 @@ def plateau_rates(
     factor: float = 0.5,
     block_epochs: int = BLOCK_EPOCHS,
 ) -> DataFrame:
-    """Per epoch: the `learning_rate` in force, and `is_cut` whenever `metric` has not risen for `patience` more epochs."""
-    waits, ordering = _with_waits(epochs, -F.col("metrics")[metric], lambda cost, best: cost < best - min_delta, block_epochs)
+    """Per epoch: the `learning_rate` in force, and `is_cut` each time `metric` has not risen for `patience` epochs."""
+    negated = -F.col("metrics")[metric]
+    waits, ordering = _with_waits(epochs, negated, lambda cost, best: cost < best - min_delta, block_epochs)
     marked = waits.withColumn("is_cut", (F.col("wait") > 0) & (F.col("wait") % patience == 0))
     counted = ordering.sum_before(marked, "n_cuts", F.col("is_cut").cast("int"))
     return counted.select(*RUN_KEY, "epoch", (initial_rate * F.pow(factor, "n_cuts")).alias("learning_rate"), "is_cut")

@@ -18,6 +18,11 @@ def files_ending(files: DataFrame, ending: str) -> DataFrame:
     return files.where(F.col("file_name").endswith(ending)).select(film_id.alias("film_id"), "file_name", "file_bytes")
 
 
+def films_with(files: DataFrame, ending: str, flag: str) -> DataFrame:
+    """The ids of the films that have a file with this ending, and a column `flag` that is true for all of them."""
+    return files_ending(files, ending).select("film_id", F.lit(True).alias(flag))
+
+
 def archives_to_unpack(files: DataFrame) -> DataFrame:
     """The archives of films that have no text file."""
     return files_ending(files, ARCHIVE_ENDING).join(files_ending(files, TEXT_ENDING), "film_id", "left_anti")
@@ -54,11 +59,10 @@ def count_leftovers(transcripts: DataFrame) -> DataFrame:
 
 def pending_downloads(links: DataFrame, files: DataFrame) -> DataFrame:
     """The films with a link but no text file, with `has_archive` and a `queue_position` from 1 in order of id."""
-    archived = files_ending(files, ARCHIVE_ENDING).select("film_id", F.lit(True).alias("has_archive"))
     pending = (
         links.where(F.col("download_link").isNotNull())
         .join(files_ending(files, TEXT_ENDING), "film_id", "left_anti")
-        .join(archived, "film_id", "left")
+        .join(films_with(files, ARCHIVE_ENDING, "has_archive"), "film_id", "left")
         .select("film_id", "download_link", F.col("has_archive").isNotNull().alias("has_archive"))
     )
     rows, ordering = order_groups(materialize(pending, "pending"), [], ["film_id"])

@@ -80,7 +80,11 @@ def tfidf_matrix(documents: DataFrame, tokens: str, dictionary: DataFrame) -> Te
     terms = materialize(dictionary, "dictionary")
     idf = F.log((1 + documents.count()) / (1 + F.col("n_documents"))) + 1
     length = F.sqrt(array_sum(F.transform("cells.weight", lambda weight: weight * weight)))
-    scaled = let(length, lambda norm: F.transform("cells", lambda cell: cell.withField("weight", cell["weight"] / norm)))
+
+    def divided(norm: Column) -> Column:
+        return F.transform("cells", lambda cell: cell.withField("weight", cell["weight"] / norm))
+
+    scaled = let(length, divided)
     return TermMatrix(terms, _weighted_counts(documents, tokens, terms, idf).withColumn("cells", scaled))
 
 
@@ -102,7 +106,9 @@ def _weighted_counts(documents: DataFrame, tokens: str, terms: DataFrame, factor
 
     def cell(count: Column, entry: Column) -> Column:
         weight = (count["n"] * entry["factor"]).alias("weight")
-        return F.when(entry.isNotNull(), F.struct(entry["term_id"].alias("term_id"), count["value"].alias("term"), weight))
+        fields = F.struct(entry["term_id"].alias("term_id"), count["value"].alias("term"), weight)
+        return F.when(entry.isNotNull(), fields)
 
     looked_up = entries.translate(counted, ["film_id"], F.col("counts.value"), "entries")
-    return looked_up.select("film_id", F.sort_array(F.array_compact(F.zip_with("counts", "entries", cell))).alias("cells"))
+    cells = F.sort_array(F.array_compact(F.zip_with("counts", "entries", cell)))
+    return looked_up.select("film_id", cells.alias("cells"))

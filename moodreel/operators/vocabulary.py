@@ -69,5 +69,8 @@ def align_embeddings(
     )
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
     return ids.join(word_vectors.select(F.col("word").alias("token"), "vector"), "token", "left").select(
-        "token_id", "token", F.col("vector").isNotNull().alias("has_vector"), F.coalesce("vector", zeros).alias("vector")
+        "token_id",
+        "token",
+        F.col("vector").isNotNull().alias("has_vector"),
+        F.coalesce("vector", zeros).alias("vector"),
     )

@@ -63,7 +63,8 @@ def cluster_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_keyword_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formulaic titles: those with at least two of the stock keywords."""
     titles = _entries(spark, tables_dir).select(*ENTRY_KEY, "title")
-    return catalog.keyword_matches(lemmas.with_title_lemmas(titles, ENTRY_KEY, read_table(spark, tables_dir, "lexicon")))
+    with_lemmas = lemmas.with_title_lemmas(titles, ENTRY_KEY, read_table(spark, tables_dir, "lexicon"))
+    return catalog.keyword_matches(with_lemmas)
 
 
 def top_title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def select_theme_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lower-cased transcripts of the cluster that leans most towards Christmas: the corpus for text generation."""
     texts = materialize(transcripts(spark, tables_dir), "transcripts")
     members = clusters.theme_members(films.lemma_tfidf(_lemmatize(texts, tables_dir)), THEME_TERM)
-    return members.join(texts, "film_id").select("film_id", "cluster", F.lower("transcript").alias("transcript"), "theme_weight")
+    lowered = texts.withColumn("transcript", F.lower("transcript"))
+    return members.join(lowered, "film_id").select("film_id", "cluster", "transcript", "theme_weight")
 
 
 def project_transcripts_2d(spark: SparkSession, tables_dir: str) -> DataFrame:

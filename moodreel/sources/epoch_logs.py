@@ -33,4 +33,6 @@ def read_collected_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read collected logs back. The declared schema keeps an experiment named '512.0' from becoming a number."""
     experiment = F.coalesce(F.url_decode("experiment"), F.lit(""))
     lines = spark.read.schema(_SCHEMA).json(folder)
-    return lines.select("study_id", experiment.alias("experiment"), "epoch", "loss", "val_loss", F.col("time").alias("unix_time"))
+    return lines.select(
+        "study_id", experiment.alias("experiment"), "epoch", "loss", "val_loss", F.col("time").alias("unix_time")
+    )

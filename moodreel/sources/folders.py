@@ -32,7 +32,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.make_valid_utf8("value").alias("line_text"),
     )
     rows, ordering = order_groups(lines, ["file_path"], ["split_start", "place"])
-    return ordering.position(rows, "position").select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
+    numbered = ordering.position(rows, "position")
+    return numbered.select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
 def read_log_tree(spark: SparkSession, root: str, study_id: int | None = None) -> DataFrame:
@@ -44,7 +45,11 @@ def read_log_tree(spark: SparkSession, root: str, study_id: int | None = None) -
     path = F.col("file_path") if study_id is None else F.concat(F.lit(f"{study_id}/"), "file_path")
     study, folder, file_name = (F.regexp_extract(path, r"(?s)\A(-?\d+)/(.+)/([^/]+)\z", group) for group in (1, 2, 3))
     return lines.select(
-        study.try_cast("bigint").alias("study_id"), folder.alias("folder"), file_name.alias("file_name"), "line_no", "line_text"
+        study.try_cast("bigint").alias("study_id"),
+        folder.alias("folder"),
+        file_name.alias("file_name"),
+        "line_no",
+        "line_text",
     ).where(F.col("study_id").isNotNull())
 
 
@@ -62,7 +67,8 @@ def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
         image["nChannels"].alias("channels"),
         F.arrow_udf(_red_first, BinaryType())(image["data"], image["nChannels"]).alias("pixel_bytes"),
     )
-    return _with_empty_files(found, "file_path", spark.read.format("binaryFile").load(root, recursiveFileLookup=True), root)
+    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return _with_empty_files(found, "file_path", listing, root)
 
 
 def _red_first(pictures: pa.Array, channel_counts: pa.Array) -> pa.Array:

@@ -15,7 +15,12 @@ from tests.support import table_rows
 
 MONTHS = [date(2000, month, 1).strftime("%B") for month in range(1, 13)]
 DATE_FORMS = ["{M} {d}, {y}", "{d} {M} {y}", "{y}-{m}-{d}", "{M} {y}", "{M} {d}"]
-DATE_PARTS = {"M": f"(?P<m>{'|'.join(MONTHS)})", "m": "(?P<m>[0-9]{2})", "d": "(?P<d>[0-9]{1,2})", "y": "(?P<y>[0-9]{4})"}
+DATE_PARTS = {
+    "M": f"(?P<m>{'|'.join(MONTHS)})",
+    "m": "(?P<m>[0-9]{2})",
+    "d": "(?P<d>[0-9]{1,2})",
+    "y": "(?P<y>[0-9]{4})",
+}
 
 
 @dataclass
@@ -144,7 +149,8 @@ def catalog(tables_dir):
 def resolved_catalog(tables_dir):
     hits = {}
     for hit in table_rows(tables_dir, "title_candidates"):
-        hits.setdefault(hit["query_text"], set()).add((hit["hit_rank"], hit["film_id"], hit["release_year"], hit["title"]))
+        fields = pick(hit, "hit_rank", "film_id", "release_year", "title")
+        hits.setdefault(hit["query_text"], set()).add(tuple(fields.values()))
 
     def search(text, released):
         found = sorted(hits.get(text, ()), key=lambda hit: [(part is None, part) for part in hit])

@@ -51,6 +51,11 @@ def tuples_of(frame, *order_by):
     return [tuple(row.values()) for row in rows_of(frame, *order_by)]
 
 
+def column_of(frame, name, *order_by):
+    """One column's values."""
+    return [row[name] for row in rows_of(frame, *order_by)]
+
+
 def table_rows(tables_dir, name):
     """An input table's rows as dictionaries, read without Spark."""
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
@@ -59,7 +64,8 @@ def table_rows(tables_dir, name):
 def arrow_table(name, rows):
     """Rows of an input table, given as tuples or as dictionaries that leave out null columns."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def make_table(spark, name, rows):
@@ -80,7 +86,7 @@ def deliver(folder, name, rows):
 def apply(spark, function, values, data_type="string"):
     """The results of a column function for a list of values."""
     frame = spark.createDataFrame(list(enumerate(values)), f"number int, value {data_type}")
-    return [result for _, result in tuples_of(frame.select("number", function(frame["value"]).alias("result")), "number")]
+    return column_of(frame.withColumn("result", function(frame["value"])), "result", "number")
 
 
 def write_damaged_copy(tables_dir, folder):

@@ -104,7 +104,8 @@ def test_keyword_matches(spark, any_dir):
         lemmas = brute_force.title_lemmas(any_dir, entry["title"])
         keywords = [keyword for keyword in STOCK_KEYWORDS if keyword in lemmas]
         if len(keywords) > 1:
-            expected.append({**pick(entry, "page_id", "entry_no", "title"), "title_lemmas": lemmas, "keywords": keywords})
+            titled = pick(entry, "page_id", "entry_no", "title")
+            expected.append({**titled, "title_lemmas": lemmas, "keywords": keywords})
     assert_same_rows(rows_of(catalog.title_keyword_matches(spark, any_dir)), expected)
 
 

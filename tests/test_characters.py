@@ -44,7 +44,8 @@ def test_windows_cover_texts_of_every_length(spark):
     symbols = "".join(chr(0x1F600 + n) + "\n" + chr(0x100 + n) + "\N{COMBINING ACUTE ACCENT}" for n in range(80))
     texts = [symbols[:length] for length in range(300)]
     windows = characters.cut_windows(texts_table(spark, [*texts, None]), "film_id")
-    assert tuples_of(windows, "film_id", "start_offset") == windows_of({f"{n:03d}": text for n, text in enumerate(texts)})
+    expected = windows_of({f"{n:03d}": text for n, text in enumerate(texts)})
+    assert tuples_of(windows, "film_id", "start_offset") == expected
 
 
 def test_windows_of_another_length_and_step(spark):
@@ -80,14 +81,16 @@ def test_draws_follow_the_tempered_distribution(spark, tables_dir):
     assert sum(drawn.values()) == totals.total()
     for row in distribution:
         mean = totals[row["context"]] * row["tempered"]
-        assert abs(drawn.pop((row["context"], row["next_char"]), 0) - mean) <= 6 * math.sqrt(mean * (1 - row["tempered"])) + 5
+        deviation = math.sqrt(mean * (1 - row["tempered"]))
+        assert abs(drawn.pop((row["context"], row["next_char"]), 0) - mean) <= 6 * deviation + 5
     assert not drawn
 
 
 def test_draws_do_not_depend_on_partitioning(rhymes):
     def draw(texts):
         windows = characters.cut_contexts(texts, "film_id", 1)
-        return sorted(tuples_of(characters.draw_next_chars(windows, "film_id", characters.tabulate_next_chars(windows))))
+        distribution = characters.tabulate_next_chars(windows)
+        return sorted(tuples_of(characters.draw_next_chars(windows, "film_id", distribution)))
 
     assert draw(rhymes.coalesce(1)) == draw(rhymes.repartition(5))
 
@@ -109,7 +112,8 @@ def test_one_hot_form(spark):
 def test_model_predicts_held_out_characters(spark, tables_dir, corpus):
     rows = rows_of(queries.train_char_model(spark, tables_dir), "film_id", "start_offset")
     windows = windows_of(corpus)
-    assert [(row["film_id"], row["start_offset"], row["next_char"]) for row in rows] == [(w[0], w[1], w[3]) for w in windows]
+    targets = [(film_id, start, next_char) for film_id, start, _, next_char in windows]
+    assert [(row["film_id"], row["start_offset"], row["next_char"]) for row in rows] == targets
     assert all(0 < row["probability"] <= 1 for row in rows)
     assert len({(window[2], row["best_char"]) for window, row in zip(windows, rows)}) == len({w[2] for w in windows})
     assert_shares((row["split"] for row in rows), characters.WINDOW_SPLITS)
@@ -134,7 +138,8 @@ def test_generated_text_resembles_the_corpus(spark, tables_dir, corpus):
 def test_smoothing_and_fallback_to_shorter_contexts():
     counts = pa.table({"context": ["", "", "a"], "next_char": ["a", "b", "b"], "n": [3, 1, 2]})
     model = char_model.CharModel.from_counts(np.array([ord(symbol) for symbol in "abc"]), counts)
-    after_a, after_b, after_unknown, at_start = model.probabilities[model.find_contexts(model.encode(pa.array(["ca", "b", "?", ""]), 1))]
+    contexts = model.find_contexts(model.encode(pa.array(["ca", "b", "?", ""]), 1))
+    after_a, after_b, after_unknown, at_start = model.probabilities[contexts]
     discount = char_model.DISCOUNT
     assert after_b == pytest.approx(np.array([3 - discount, 1 - discount, 0]) / 4 + discount / 6)
     assert after_a == pytest.approx(np.array([0, 1 - discount / 2, 0]) + discount / 2 * after_b)
@@ -149,12 +154,13 @@ def test_training_resumes_and_logs_each_epoch(spark, rhymes, tmp_path):
     resumed = text_generation.train_model(rhymes, stopped.folder)
 
     assert resumed.history[:2] == stopped.history
-    assert [record.val_loss for record in resumed.history] == pytest.approx([record.val_loss for record in unbroken.history])
+    losses = [record.val_loss for record in resumed.history]
+    assert losses == pytest.approx([record.val_loss for record in unbroken.history])
     logged = [json.loads(path.read_text()) for path in sorted((tmp_path / "stopped").glob("*.json"))]
     assert [list(line) for line in logged] == [["epoch", "loss", "val_loss", "time"]] * len(resumed.history)
 
     scored = char_model.predict(windows.where(F.col("split") == "test"), char_model.load_best(resumed))
-    assert scored.agg(F.avg(-F.log("probability"))).first()[0] == pytest.approx(min(line["val_loss"] for line in logged))
+    assert scored.agg(F.avg(-F.log("probability"))).first()[0] == pytest.approx(min(losses))
 
 
 def test_model_learns_only_from_train_windows_and_stays_within_its_capacity(spark, rhymes, tmp_path):
@@ -170,7 +176,8 @@ def test_model_learns_only_from_train_windows_and_stays_within_its_capacity(spar
 def test_generation_is_repeatable_and_survives_unseen_contexts(spark, rhymes, tmp_path):
     text_generation.train_model(rhymes, str(tmp_path))
     seeds = texts_table(spark, ["§" * 40] * 6 + ["too short"])
-    once, again = (tuples_of(text_generation.continue_openings(seeds.repartition(n), str(tmp_path)), "film_id") for n in (1, 4))
+    results = (text_generation.continue_openings(seeds.repartition(n), str(tmp_path)) for n in (1, 4))
+    once, again = (tuples_of(result, "film_id") for result in results)
     assert once == again
     assert len({text for *_, text in once}) == 6
 

@@ -43,7 +43,8 @@ def tfidf(tables_dir):
 
 
 def small_matrix(spark, texts):
-    documents = spark.createDataFrame([(str(n), text.split()) for n, text in enumerate(texts)], "film_id string, t array<string>")
+    rows = [(str(n), text.split()) for n, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "film_id string, t array<string>")
     return tfidf_matrix(documents, "t", prune_dictionary(documents, "t", size=None, min_documents=1))
 
 
@@ -105,7 +106,8 @@ def test_vocabulary_probe(spark, tables_dir, counts, tfidf):
 
 
 @pytest.mark.parametrize(
-    ("query", "matrix", "least_gain"), [(mining.lda_count_topics, "counts", 0.2), (mining.lda_tfidf_topics, "tfidf", 0.12)]
+    ("query", "matrix", "least_gain"),
+    [(mining.lda_count_topics, "counts", 0.2), (mining.lda_tfidf_topics, "tfidf", 0.12)],
 )
 def test_topics_explain_the_corpus(spark, tables_dir, request, query, matrix, least_gain):
     dense = request.getfixturevalue(matrix)

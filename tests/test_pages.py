@@ -26,7 +26,8 @@ HEADING = '<span class="mw-headline" id="2004">2004</span>'
 class PageMaker:
     """Makes up well-formed pages in awkward markup."""
 
-    TEXTS = ("Snow", " (May 2, 2009) ", "a < b", "c > d", "&amp;", "&#x41;&nbsp;", "&ndash;", "\n", "31 June 2011", "é😀")
+    TEXTS = ("Snow", " (May 2, 2009) ", "a < b", "c > d", "&amp;", "&#x41;&nbsp;", "&ndash;", "\n", "31 June 2011")
+    TEXTS += ("é😀",)
     ASIDES = ("<!-- <li><i>no</i></li> -->", "<script>x = '</li><ol><i>'</script>", "<br>", "<img alt='<i>'/>")
 
     def __init__(self, seed):
@@ -34,7 +35,8 @@ class PageMaker:
 
     def element(self, name, content, **attributes):
         written = [self.attribute(*pair) for pair in attributes.items()]
-        written += self.random.sample(["title='a > b id=\"2001\"'", 'data-id="2002"', "hidden"], self.random.randint(0, 2))
+        decoys = ["title='a > b id=\"2001\"'", 'data-id="2002"', "hidden"]
+        written += self.random.sample(decoys, self.random.randint(0, 2))
         self.random.shuffle(written)
         return f"<{' '.join([self.any_case(name), *written])}>{content}</{self.any_case(name)}>"
 
@@ -85,7 +87,8 @@ class PageMaker:
     ],
 )
 def test_sample_pages(spark, any_dir, query, expected):
-    assert_same_rows(rows_of(query(spark, any_dir)), brute_force.per_page(table_rows(any_dir, "listing_pages"), expected))
+    wanted = brute_force.per_page(table_rows(any_dir, "listing_pages"), expected)
+    assert_same_rows(rows_of(query(spark, any_dir)), wanted)
 
 
 @pytest.mark.parametrize(("extract", "expected"), EXTRACTORS)
@@ -109,8 +112,8 @@ def test_a_very_long_page_is_read_to_its_end(spark):
 
 
 def test_entities_decode_as_in_python(spark):
-    texts = ["&amp;lt;", "&#39;&#X1F600;", "&apos;&nosuch;", "R&D &copy 2", "&#150;&#129;", "&#0;&#xD800;&#99999999999;"]
-    texts += ["&#xfeff;", "&", "&#;", "&#65", "&NotEqualTilde;", ""]
+    texts = ["&amp;lt;", "&#39;&#X1F600;", "&apos;&nosuch;", "R&D &copy 2", "&#150;&#129;"]
+    texts += ["&#0;&#xD800;&#99999999999;", "&#xfeff;", "&", "&#;", "&#65", "&NotEqualTilde;", ""]
     assert apply(spark, decode_entities, texts) == [html.unescape(text) for text in texts]
 
 

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,7 +83,8 @@ def test_prepared_pixels(spark, tables_dir, prepared):
 
 
 def test_channels_first_layout(spark):
-    files = picture_index.usable_files(make_table(spark, "image_files", [("Test/a/1", 1, 1, 4, bytes([255, 0, 255, 9]))]))
+    magenta = ("Test/a/1", 1, 1, 4, bytes([255, 0, 255, 9]))
+    files = picture_index.usable_files(make_table(spark, "image_files", [magenta]))
     (row,) = rows_of(pictures.with_pixels(files, channels_first=True))
     assert row["pixels"] == [1.0] * 10_000 + [0.0] * 10_000 + [1.0] * 10_000
 
@@ -124,7 +124,8 @@ def test_cross_entropy_against_class_means(spark, tables_dir, image_files, prepa
     expected = [cross_entropy(values, means[path.split("/")[1]]) for path, values in prepared.items()]
     by_join = cross_entropy_to_class_mean(picture_index.usable_files(image_files), max_classes=2)
     for result in (queries.reconstruction_cross_entropy(spark, tables_dir), by_join):
-        assert np.allclose(to_pandas(result, "file_path")["cross_entropy"], expected, rtol=1e-12, atol=0, equal_nan=True)
+        scores = to_pandas(result, "file_path")["cross_entropy"]
+        assert np.allclose(scores, expected, rtol=1e-12, atol=0, equal_nan=True)
 
 
 def test_a_class_without_training_pictures_has_no_cross_entropy(spark):
@@ -146,7 +147,8 @@ def test_autoencoder_job_stores_pairs_that_match_its_scores(spark, image_files,
     pairs = to_pandas(load_table(spark, f"{tmp_path}/pairs").join(scores, ["file_path", "split", "class_name"]), "slot")
     assert list(pairs["file_path"]) == list(prepared)[:10]
     for pair in pairs.itertuples():
-        assert pair.squared_error == pytest.approx(np.square(pair.reconstruction - prepared[pair.file_path]).sum(), 1e-4)
+        difference = pair.reconstruction - prepared[pair.file_path]
+        assert pair.squared_error == pytest.approx(difference @ difference, 1e-4)
         assert pair.cross_entropy == pytest.approx(cross_entropy(prepared[pair.file_path], pair.reconstruction), 1e-3)
 
     training = in_folder(prepared, "Training")
@@ -192,7 +194,8 @@ def test_previews_of_each_epoch(spark, tables_dir, prepared):
 def test_writing_an_epoch_again_replaces_only_that_epoch(spark, image_files, tmp_path):
     no_originals = picture_index.usable_files(image_files).limit(0).withColumn("slot", F.lit(0))
     for epoch, shade in ((1, 0.25), (2, 0.5), (1, 0.75)):
-        flat = autoencoder.Autoencoder(np.full(30_000, shade, np.float32), np.zeros((1, 30_000), np.float32), *np.ones((3, 1)))
+        mean, axes = np.full(30_000, shade, np.float32), np.zeros((1, 30_000), np.float32)
+        flat = autoencoder.Autoencoder(mean, axes, *np.ones((3, 1)))
         jobs.save_previews(no_originals, flat, epoch, str(tmp_path))
     shades = jobs.describe_previews(jobs.read_previews(spark, str(tmp_path))).groupBy("epoch", "mean_value").count()
     assert tuples_of(shades, "epoch") == [(1, 0.75, 64), (2, 0.5, 64)]
@@ -217,7 +220,8 @@ def test_convolution_gradient_matches_finite_differences():
     for part in np.array_split(np.arange(len(weights)), 60):
         nudge = np.zeros_like(weights)
         nudge[part] = random.normal(scale=1e-7, size=len(part))
-        higher, lower = (cross_entropy(batch, conv_network.reconstruct(weights + sign * nudge, batch)) for sign in (1, -1))
+        outputs = (conv_network.reconstruct(weights + sign * nudge, batch) for sign in (1, -1))
+        higher, lower = (cross_entropy(batch, output) for output in outputs)
         assert (higher - lower) / 2 == pytest.approx(gradient @ nudge, rel=1e-3, abs=1e-15)
 
 
@@ -225,7 +229,8 @@ def test_convolutional_autoencoder_learns(spark, tables_dir, prepared):
     history = to_pandas(queries.train_convolutional_autoencoder(spark, tables_dir), "epoch")
     assert list(history["epoch"]) == list(range(1, len(history) + 1))
     assert list(history[history["is_best"]]["val_loss"]) == [history["val_loss"].min()]
-    assert history["val_loss"].min() < cross_entropy(in_folder(prepared, "Test"), in_folder(prepared, "Training").mean(axis=0))
+    mean_picture = in_folder(prepared, "Training").mean(axis=0)
+    assert history["val_loss"].min() < cross_entropy(in_folder(prepared, "Test"), mean_picture)
 
 
 def test_convolutional_training_resumes_and_keeps_its_best_weights(spark, image_files, tmp_path):

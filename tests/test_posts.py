@@ -16,14 +16,13 @@ from tests.support import apply, at, make_table, physical_plan, rows_of, table_r
 
 
 def archive_of(spark, rows):
-    return make_table(spark, "post_archive", [{"id": key, "sentiment": score, "posted_at": at(clock)} for key, score, clock in rows])
+    return make_table(spark, "post_archive", [(key, None, None, score, at(clock)) for key, score, clock in rows])
 
 
 def test_feed_times_must_be_real_and_exactly_in_form(spark):
     good = ["Mon May 20 03:00:01 +0000 2019", "Fri May 20 03:00:01 +0000 2019"]
-    bad = [None, "", good[0] + "\n", *(good[0].replace(*change) for change in [
-        ("May 20", "Feb 29"), ("May", "MAY"), ("03:00:01", "24:00:00"), (":01", ":60"), ("+0000", "+0100"), ("2019", "0000")
-    ])]
+    changes = {"May 20": "Feb 29", "May": "MAY", "03:00:01": "24:00:00", ":01": ":60", "+00": "+01", "2019": "0000"}
+    bad = [None, "", good[0] + "\n", *(good[0].replace(*change) for change in changes.items())]
     assert apply(spark, times.parse_feed_time, good + bad) == [at("03:00:01")] * 2 + [None] * len(bad)
 
 
@@ -50,7 +49,8 @@ def test_flattening_of_sparse_objects(spark):
     assert row["hashtags"] == [{"text": None, "startindex": None}, {"text": "GoT", "startindex": None}]
     assert row["usermentions"] == []
     (message,) = rows_of(posts.encode_messages(flat))
-    assert json.loads(message["body"]) == {"text": "", "user_id": None, "id": 2**60 + 1, "posted_at": "2019-05-20 03:00:01"}
+    body = {"text": "", "user_id": None, "id": 2**60 + 1, "posted_at": "2019-05-20 03:00:01"}
+    assert json.loads(message["body"]) == body
 
 
 def test_bodies_are_decoded_strictly(spark):
@@ -68,7 +68,7 @@ def test_bodies_are_decoded_strictly(spark):
         "{'text': 'a'}": ("bad_json", None, None),
         None: ("bad_json", None, None),
     }
-    deliveries = make_table(spark, "post_messages", [{"delivery_id": n, "body": body} for n, body in enumerate(expected)])
+    deliveries = make_table(spark, "post_messages", [(n, None, body) for n, body in enumerate(expected)])
     decoded = rows_of(posts.decode_bodies(deliveries), "delivery_id")
     assert [(row["status"], row["id"], row["text"]) for row in decoded] == list(expected.values())
 
@@ -97,7 +97,7 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
 
 
 def test_trend_uses_statistics_of_the_whole_table(spark):
-    rows = [("1", 0, "03:00:05"), ("1", 0, "03:00:45"), ("2", 1, "03:00:40"), ("3", 1, "03:01:10"), ("4", 0.5, "07:00:00")]
+    rows = [("1", 0, "03:00:05"), ("1", 0, "03:00:45"), ("2", 1, "03:00:40"), ("3", 1, "03:01:10"), ("4", 0.5, "07:00")]
     rows += [("5", math.nan, "03:02:00"), ("5", math.inf, "03:02:00")]
     assert tuples_of(trend.minute_trend(archive_of(spark, rows), [at("03:00")])) == [
         (at("03:00"), 2, 0.0, 0.0),
@@ -112,7 +112,8 @@ def test_equal_scores_have_no_z_score(spark):
 
 
 def test_moving_mean_needs_a_full_frame(spark):
-    smoothed = apply(spark, lambda value: trend.moving_mean(value, F.col("number"), 5), [1, 2, 3, 4, 5, 6, None, 8], "int")
+    values = [1, 2, 3, 4, 5, 6, None, 8]
+    smoothed = apply(spark, lambda value: trend.moving_mean(value, F.col("number"), 5), values, "int")
     assert smoothed == [1, 2, 3, 4, 3, 4, None, 8]
 
 
@@ -138,12 +139,14 @@ def test_minute_summary_is_within_its_error_bounds(spark, any_dir):
         if post["posted_at"]:
             minutes[post["posted_at"].replace(second=0)].append(post)
     summaries = rows_of(archive.approx_minute_summary(spark, any_dir))
-    assert {row["minute_start"]: row["n_rows"] for row in summaries} == {start: len(rows) for start, rows in minutes.items()}
+    sizes = {start: len(rows) for start, rows in minutes.items()}
+    assert {row["minute_start"]: row["n_rows"] for row in summaries} == sizes
     for row in summaries:
         rows = minutes[row["minute_start"]]
         for estimate, column in (("approx_posts", "id"), ("approx_users", "user_id")):
             assert row[estimate] == pytest.approx(len({post[column] for post in rows} - {None}), rel=0.1)
         scores = sorted(post["sentiment"] for post in rows if post["sentiment"] is not None)
         for name, share in (("p10", 0.1), ("median", 0.5), ("p90", 0.9)):
-            near = [score for n, score in enumerate(scores, 1) if abs(n - share * len(scores)) <= 0.01 * len(scores) + 1]
+            slack = 0.01 * len(scores) + 1
+            near = [score for n, score in enumerate(scores, 1) if abs(n - share * len(scores)) <= slack]
             assert row[name] in (near or [None])

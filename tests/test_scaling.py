@@ -12,7 +12,7 @@ from moodreel.functions.values import value_counts
 from moodreel.models.arrays import FAN_IN, sum_over_partitions
 from moodreel.operators.lookups import TokenTable, fits_broadcast, join_lookup
 from moodreel.operators.ordering import order_groups
-from tests.support import apply, physical_plan, rows_of, tuples_of
+from tests.support import apply, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -52,7 +52,8 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark):
 @pytest.mark.parametrize("max_rows", [1000, 10])
 def test_token_table_translates_alike_inline_and_by_join(spark, max_rows):
     known = {token: n / 7 for n, token in enumerate(["", '"', "\\", "é😀", "A", "a", "null", *map(str, range(200))])}
-    table = spark.createDataFrame([(token, (value, None)) for token, value in known.items()], "t string, v struct<x double, y string>")
+    entries = [(token, (value, None)) for token, value in known.items()]
+    table = spark.createDataFrame(entries, "token string, value struct<x double, y string>")
     generator = random.Random(0)
     texts = [[], *(generator.choices([*known, "missing"], k=30) for _ in range(50))]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, tokens array<string>")

@@ -17,7 +17,17 @@ from moodreel.plans import feed, sentiment
 from moodreel.plans.sql import statement
 from moodreel.sources.stored import load_table
 from moodreel.sources.tables import read_table
-from tests.support import apply, assert_shares, make_table, physical_plan, rows_of, run_sql, table_rows, tuples_of
+from tests.support import (
+    apply,
+    assert_shares,
+    column_of,
+    make_table,
+    physical_plan,
+    rows_of,
+    run_sql,
+    table_rows,
+    tuples_of,
+)
 
 
 def posts_table(spark, texts):
@@ -54,7 +64,7 @@ def test_vocabulary_ranks_by_count_then_first_appearance(spark):
     posts = spark.createDataFrame(rows, "line_no bigint, text string")
     words = vocabulary.fit_vocabulary(posts, size=4)
     assert tuples_of(words, "token_id") == [("top", 1, 2), ("zed", 2, 1), ("amy", 3, 1)]
-    assert [row["token"] for row in rows_of(vocabulary.fit_vocabulary(posts, clean=True), "token_id")] == ["top", "amy", "late"]
+    assert column_of(vocabulary.fit_vocabulary(posts, clean=True), "token", "token_id") == ["top", "amy", "late"]
     encoded = vocabulary.encode_sequences(posts, ["line_no"], words, length=3)
     assert [row[2:] for row in tuples_of(encoded, "line_no")] == [(2, [0, 3, 1]), (0, [0, 0, 0]), (1, [0, 0, 1])]
 
@@ -74,9 +84,10 @@ def test_an_invalid_vector_line_never_replaces_a_valid_one(spark, tmp_path):
     rest = " 0" * 49
     valid = [f"null 1{rest}", f"\tnull  -.5E+1{rest} "]
     invalid = ["", f"null{rest}", *(f"null {value}{rest}" for value in ("1 2", "nan", "1e999", "1f", "0x1p0", "1,5"))]
-    vectors = jobs.import_word_vectors(make_table(spark, "word_vector_lines", enumerate(valid + invalid)), str(tmp_path))
+    lines = make_table(spark, "word_vector_lines", enumerate(valid + invalid))
+    vectors = jobs.import_word_vectors(lines, str(tmp_path))
     assert tuples_of(vectors) == [("null", 1, [-5.0] + [0.0] * 49)]
-    assert [row["line_text"] for row in rows_of(load_table(spark, f"{tmp_path}/vector_quarantine"), "line_no")] == invalid
+    assert column_of(load_table(spark, f"{tmp_path}/vector_quarantine"), "line_text", "line_no") == invalid
 
 
 def test_scores_use_the_last_fifty_known_tokens(spark, weights):
@@ -95,7 +106,8 @@ def test_scores_use_the_last_fifty_known_tokens(spark, weights):
 def test_a_restored_model_keeps_its_preprocessing(spark, weights, tmp_path):
     model = SentimentModel(weights, 0.25, Preprocessing(noise=["xx"], separators="|", max_tokens=1))
     model.save(f"{tmp_path}/model")
-    (row,) = rows_of(SentimentModel.load(spark, f"{tmp_path}/model").predict(posts_table(spark, ["hate|loxxve|a meh"]), ["line_no"]))
+    restored = SentimentModel.load(spark, f"{tmp_path}/model")
+    (row,) = rows_of(restored.predict(posts_table(spark, ["hate|loxxve|a meh"]), ["line_no"]))
     assert row["probability"] == pytest.approx(1 / (1 + math.exp(-2.25)))
     with pytest.raises(FileExistsError):
         model.save(f"{tmp_path}/model")
@@ -112,7 +124,8 @@ def test_a_callers_own_model_gets_batches_of_texts(spark):
 
 
 def test_split_has_its_shares_for_each_label_whatever_the_row_order(spark, tables_dir, damaged_dir):
-    rows, reordered = (rows_of(sentiment.split_labeled_posts(spark, folder), "line_no") for folder in (tables_dir, damaged_dir))
+    rows = rows_of(sentiment.split_labeled_posts(spark, tables_dir), "line_no")
+    reordered = rows_of(sentiment.split_labeled_posts(spark, damaged_dir), "line_no")
     assert len(rows) == len(table_rows(tables_dir, "labeled_posts"))
     assert [row["split"] for row in rows] == [row["split"] for row in reordered]
     for kept in ({0}, {1}, {0, 1, None}):
@@ -121,8 +134,9 @@ def test_split_has_its_shares_for_each_label_whatever_the_row_order(spark, table
 
 def test_trained_model_is_accurate_on_held_out_posts(spark, any_dir):
     result = pd.DataFrame(rows_of(sentiment.train_sentiment_model(spark, any_dir), "line_no"))
-    usable = [post for post in table_rows(any_dir, "labeled_posts") if post["text"] is not None and post["sentiment"] in (0, 4)]
-    assert list(zip(result["line_no"], result["label"])) == sorted((post["line_no"], post["sentiment"] // 4) for post in usable)
+    with_text = [post for post in table_rows(any_dir, "labeled_posts") if post["text"] is not None]
+    usable = sorted((post["line_no"], post["sentiment"] // 4) for post in with_text if post["sentiment"] in (0, 4))
+    assert list(zip(result["line_no"], result["label"])) == usable
     assert_shares(result["split"], labels.POST_SPLITS)
     test = result[result["split"] == "test"]
     assert (test["predicted"] == test["label"]).mean() >= 0.70

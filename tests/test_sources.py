@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodreel.operators.subtitles import read_contents
 from moodreel.sources import folders, scratch, stored
 from moodreel.sources.labeled_csv import read_labeled_csv, write_labeled_csv
-from tests.support import make_table, rows_of, tuples_of
+from tests.support import column_of, make_table, tuples_of
 
 
 def write_files(root, contents):
@@ -28,22 +28,25 @@ def one_row_png(channels, data):
         return struct.pack(">I", len(payload)) + kind + payload + struct.pack(">I", zlib.crc32(kind + payload))
 
     header = struct.pack(">IIBBBBB", len(data) // channels, 1, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(b"\0" + data)) + chunk(b"IEND", b"")
+    chunks = [chunk(b"IHDR", header), chunk(b"IDAT", zlib.compress(b"\0" + data)), chunk(b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunks)
 
 
 def test_labeled_csv_gives_back_any_latin1_text(spark, tmp_path):
     generator = random.Random(0)
     texts = ["".join(generator.choices('a,"\\ \t\n\r#é\xa0\0\x85', k=generator.randint(1, 6))) for _ in range(3000)]
-    posts = make_table(spark, "labeled_posts", [{"id": n, "text": text} for n, text in enumerate([*texts, "", None, "a😀€"])])
+    rows = [{"id": n, "text": text} for n, text in enumerate([*texts, "", None, "a😀€"])]
+    posts = make_table(spark, "labeled_posts", rows)
     write_labeled_csv(posts.repartition(40), f"{tmp_path}/csv")
-    assert [row["text"] for row in rows_of(read_labeled_csv(spark, f"{tmp_path}/csv"), "id")] == [*texts, None, None, "a??"]
+    assert column_of(read_labeled_csv(spark, f"{tmp_path}/csv"), "text", "id") == [*texts, None, None, "a??"]
 
 
 @pytest.mark.parametrize("ending", [b"\n", b"\r\n"])
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_labeled_csv_dialect(spark, tmp_path, line_breaks, ending):
     line = '"4","7","","","ann","caf\xe9, ""ok"""\n'.encode("latin-1")
-    posts = read_labeled_csv(spark, write_files(tmp_path / "in", {"posts.csv": line.replace(b"\n", ending)}), line_breaks)
+    folder = write_files(tmp_path / "in", {"posts.csv": line.replace(b"\n", ending)})
+    posts = read_labeled_csv(spark, folder, line_breaks)
     assert tuples_of(posts) == [(4, 7, None, None, "ann", 'café, "ok"')]
     write_labeled_csv(posts, f"{tmp_path}/out")
     assert [path.read_bytes() for path in (tmp_path / "out").glob("*.csv")] == [line]
@@ -69,7 +72,8 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 
 def test_log_tree_of_many_studies_or_of_one(spark, tmp_path):
     root = write_files(tmp_path, {"3/training_files/512.0/loss copy.json": b"{}\n\r\nlast", "readme.txt": b"x"})
-    expected = [(3, "training_files/512.0", "loss copy.json", no, text) for no, text in enumerate(["{}", "", "last"], 1)]
+    lines = enumerate(["{}", "", "last"], 1)
+    expected = [(3, "training_files/512.0", "loss copy.json", *line) for line in lines]
     assert tuples_of(folders.read_log_tree(spark, root), "line_no") == expected
     assert tuples_of(folders.read_log_tree(spark, f"file://{root}/3/", study_id=3), "line_no") == expected
 

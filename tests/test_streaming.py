@@ -14,7 +14,7 @@ from moodreel.sources.tables import SCHEMAS, stream_folder
 from moodreel.streaming import dedup, listener, live_trend, scoring
 from moodreel.streaming.batches import BatchWriter, read_appended
 from moodreel.streaming.log_collector import start_log_collector
-from tests.support import assert_same_rows, at, deliver, rows_of, run_sql, table_rows, tuples_of
+from tests.support import assert_same_rows, at, column_of, deliver, rows_of, run_sql, table_rows, tuples_of
 
 TEXT_IS_THE_SCORE = BatchModel(lambda: lambda texts: [float(text) for text in texts])
 
@@ -53,10 +53,12 @@ def test_listener_and_its_monitor_resume(spark, tables_dir, tmp_path):
         listener.start_listener(feed, f"{tmp_path}/queue", f"{tmp_path}/listener").awaitTermination()
         listener.start_feed_counts(feed, f"{tmp_path}/counts", f"{tmp_path}/monitor").awaitTermination()
 
-    in_three_runs(spark, tmp_path, "raw_posts", in_arrival_order(tables_dir, "raw_posts", "received_at", "capture_id"), run)
+    objects = in_arrival_order(tables_dir, "raw_posts", "received_at", "capture_id")
+    in_three_runs(spark, tmp_path, "raw_posts", objects, run)
     counts = run_sql(tables_dir, statement("stream_feed_counts"))
     assert_same_rows(rows_of(listener.read_feed_counts(spark, f"{tmp_path}/counts")), counts)
-    published = sorted((row["capture_id"], row["body"]) for row in run_sql(tables_dir, statement("stream_ingest_posts")))
+    messages = run_sql(tables_dir, statement("stream_ingest_posts"))
+    published = sorted((row["capture_id"], row["body"]) for row in messages)
     assert tuples_of(spark.read.parquet(f"{tmp_path}/queue").select("delivery_id", "body"), "delivery_id") == published
     assert spark.read.parquet(f"{tmp_path}/listener/quarantine").count() == sum(row["n_invalid"] for row in counts)
     tracked = spark.read.parquet(f"{tmp_path}/listener/tracked").agg(F.sum("n_tracked"))
@@ -67,7 +69,11 @@ def test_scoring_and_windows_resume(spark, tables_dir, tmp_path):
     model = deployed_model(spark, tables_dir)
     folders = f"{tmp_path}/posts", f"{tmp_path}/means", f"{tmp_path}/work"
     deliveries = in_arrival_order(tables_dir, "post_messages", "delivered_at", "delivery_id")
-    in_three_runs(spark, tmp_path, "post_messages", deliveries, lambda stream: scoring.score_backlog(stream, model, *folders))
+
+    def run(stream):
+        scoring.score_backlog(stream, model, *folders)
+
+    in_three_runs(spark, tmp_path, "post_messages", deliveries, run)
     expected = run_sql(tables_dir, statement("stream_window_sentiment"))
     assert 0 < scoring.read_windows(spark, folders[1]).count() < len(expected)
 
@@ -123,7 +129,7 @@ def test_late_messages_are_stored_but_join_no_window(spark, tmp_path, monkeypatc
     deliver(tmp_path / "source", "post_messages", runs[1])
     scoring.score_backlog(stream, TEXT_IS_THE_SCORE, *folders, is_final=True)
 
-    assert [row["delivery_id"] for row in rows_of(scoring.read_scored_posts(spark, folders[0]), "delivery_id")] == [1, 3, 4, 5, 6]
+    assert column_of(scoring.read_scored_posts(spark, folders[0]), "delivery_id", "delivery_id") == [1, 3, 4, 5, 6]
     assert tuples_of(scoring.read_windows(spark, folders[1]), "window_start") == [
         (at("03:00:00"), at("02:59:58"), 0.5, 2),
         (at("03:00:10"), at("03:00:09"), 0.9, 1),

@@ -27,7 +27,8 @@ FILES = [
 
 
 def test_contents_of_sample_files(spark, tables_dir):
-    assert_same_rows(rows_of(subtitles.read_subtitle_files(spark, tables_dir)), brute_force.subtitle_contents(tables_dir))
+    contents = rows_of(subtitles.read_subtitle_files(spark, tables_dir))
+    assert_same_rows(contents, brute_force.subtitle_contents(tables_dir))
 
 
 def test_transcripts_of_sample_files(spark, tables_dir):
@@ -79,7 +80,8 @@ def test_cleaning_of_random_scraps(spark):
 
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     generator = random.Random(0)
-    samples = [bytes(generator.choices(b"A\0\x80\x90\xa0\xbb\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xff", k=5)) for _ in range(5000)]
+    edge_bytes = b"A\0\x80\x90\xa0\xbb\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xff"
+    samples = [bytes(generator.choices(edge_bytes, k=5)) for _ in range(5000)]
     assert apply(spark, decode_utf8, samples, "binary") == [sample.decode(errors="replace") for sample in samples]
 
 
@@ -89,7 +91,8 @@ def test_text_files_win_and_bad_archives_are_reported(spark, tmp_path):
     assert tuples_of(downloads.read_subtitles(files, f"{tmp_path}/read").drop("file_name"), "film_id") == expected
     assert tuples_of(films.clean_transcripts(files, f"{tmp_path}/clean"), "film_id") == expected
     for job in ("read", "clean"):
-        assert tuples_of(load_table(spark, f"{tmp_path}/{job}/unreadable_files"), "file_name") == [("003.gz",), ("004.gz",)]
+        reported = load_table(spark, f"{tmp_path}/{job}/unreadable_files")
+        assert tuples_of(reported, "file_name") == [("003.gz",), ("004.gz",)]
 
 
 def test_unpacking_resumes_and_stores_nothing_of_bad_archives(spark, tmp_path):
@@ -104,7 +107,8 @@ def test_unpacking_resumes_and_stores_nothing_of_bad_archives(spark, tmp_path):
 
 
 def test_later_link_runs_look_up_only_pending_films(spark, tmp_path):
-    first = [("01", 1, "en", "a"), ("01", 2, "en", "b"), ("01", 2, "en", "c"), ("02", 1, "EN", "d"), ("03", 1, "en", None)]
+    first = [("01", 1, "en", "a"), ("01", 2, "en", "b"), ("01", 2, "en", "c")]
+    first += [("02", 1, "EN", "d"), ("03", 1, "en", None)]
     second = [("01", 9, "en", "newer"), ("02", 2, "en", "e"), ("1", 1, "en", "f")]
     stored = downloads.collect_links(make_table(spark, "subtitle_links", first), str(tmp_path))
     assert tuples_of(stored, "film_id") == [("01", "c", 2), ("02", None, None), ("03", None, None)]
