@@ -1,6 +1,7 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,3 +39,16 @@ def damaged_dir(tables_dir, tmp_path_factory):
 def any_dir(request):
     """The sample tables, as they are and with extra nulls and repeated rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def start_all(request):
+    """Starts `work(query)` for each selected `query` parameter of a module, several at a time, and gives the futures.
+
+    Small queries spend most of their time being planned, so running them side by side saves minutes.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {query: pool.submit(work, query) for query in selected}
+    pool.shutdown(cancel_futures=True)

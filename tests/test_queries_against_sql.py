@@ -56,9 +56,13 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, start_all, any_dir):
+    return start_all(lambda query: (rows_of(query(spark, any_dir)), run_sql(any_dir, statement(query.__name__))))
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_statement(spark, any_dir, query):
-    expected = run_sql(any_dir, statement(query.__name__))
-    result = query(spark, any_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+def test_query_matches_its_statement(results, query):
+    actual, expected = results.pop(query).result()
+    assert list(actual[0]) == list(expected[0])
+    assert_same_rows(actual, expected)
