@@ -15,6 +15,9 @@ BROADCAST_BYTES = 32 * 2**20
 INLINE_BYTES = 8 * 2**20
 HOT_KEY_SHARE = 0.01
 
+# A limit of Spark's JSON parser, through which an inlined table passes.
+_LONGEST_JSON_NAME = 50_000
+
 
 def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether a table is within both bounds. Reading stops as soon as it has too many rows."""
@@ -60,13 +63,17 @@ class TokenTable:
         values = F.transform(tokens, lambda token: buckets[F.pmod(F.hash(token), F.size(buckets))][token])
         return rows.withColumn(into, values)
 
-    def _hash_buckets(self) -> Column:
+    def _hash_buckets(self) -> Column | None:
         # Spark searches a map from start to end, so the entries are spread over many tiny maps by their hash.
-        entries = self._table.select(F.hash("_token"), F.to_json(F.create_map("_token", "_value"))).toArrow()
+        entry = F.to_json(F.create_map("_token", "_value"))
+        entries = self._table.select(F.hash("_token"), F.octet_length("_token"), entry).toArrow()
         buckets: list[dict] = [{} for _ in range(entries.num_rows // 4 + 1)]
-        for code, entry in zip(*(column.to_pylist() for column in entries.columns)):
-            buckets[code % len(buckets)].update(json.loads(entry))
-        return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), self._value_type)))
+        for code, token_bytes, entry_json in zip(*(column.to_pylist() for column in entries.columns)):
+            if token_bytes > _LONGEST_JSON_NAME:
+                return None
+            buckets[code % len(buckets)].update(json.loads(entry_json))
+        data_type = ArrayType(MapType(StringType(), self._value_type))
+        return F.from_json(F.lit(json.dumps(buckets)), data_type, {"mode": "FAILFAST"})
 
     def _translate_by_join(self, rows: DataFrame, row_key: Sequence[str], tokens: Column, into: str) -> DataFrame:
         exploded = rows.select(*row_key, F.posexplode(tokens).alias("_position", "_token"))

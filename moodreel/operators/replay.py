@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.operators.envelopes import RUN_KEY
@@ -68,7 +68,7 @@ def _with_waits(
     rows, ordering = order_groups(costs, RUN_KEY, ["epoch"], block_epochs)
 
     is_record = F.coalesce(F.col("cost") < F.col("lowest"), F.col("cost").isNotNull())
-    records = ordering.min_before(rows, "lowest", F.col("cost")).where(is_record)
+    records = ordering.position(ordering.min_before(rows, "lowest", F.col("cost")).where(is_record), "record_no")
     improvements = _improvements(records, beats, block_epochs).withColumn("improves", F.lit(True))
 
     marked = ordering.position(rows.join(improvements, [*RUN_KEY, "epoch"], "left"), "position")
@@ -79,12 +79,9 @@ def _with_waits(
 
 def _improvements(records: DataFrame, beats: Rule, block_epochs: int) -> DataFrame:
     """The run and epoch of the records that move the best. All runs take their n-th block in the same turn."""
-    blocks = materialize(
-        records.groupBy(*RUN_KEY, F.floor(F.col("epoch") / block_epochs).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("epoch", "cost"))).alias("records"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy("block"))),
-        "records",
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("epoch", "cost"))).alias("records")
+    blocks = records.groupBy(*RUN_KEY, F.floor(F.col("record_no") / block_epochs).alias("turn")).agg(in_order)
+    blocks = materialize(blocks, "records")
 
     @F.arrow_udf("array<struct<epoch: bigint, cost: double>>")
     def walk_blocks(block_records: pa.Array, bests: pa.Array) -> pa.Array:
@@ -95,8 +92,8 @@ def _improvements(records: DataFrame, beats: Rule, block_epochs: int) -> DataFra
         walked = rows.withColumn("taken", walk_blocks("records", "best"))
         return walked.select(*RUN_KEY, "taken", F.least("best", F.array_min("taken.cost")).alias("best"))
 
-    turns = [take_turn(blocks.where(F.col("turn") == 1).withColumn("best", F.lit(math.inf)))]
-    for turn in range(2, (blocks.agg(F.max("turn")).first()[0] or 1) + 1):
+    turns = [take_turn(blocks.where(F.col("turn") == 0).withColumn("best", F.lit(math.inf)))]
+    for turn in range(1, (blocks.agg(F.max("turn")).first()[0] or 0) + 1):
         continued = blocks.where(F.col("turn") == turn).join(turns[-1], list(RUN_KEY))
         turns.append(materialize(take_turn(continued), "improvements"))
     taken = reduce(DataFrame.unionByName, turns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodreel.functions.times import MINUTE, floor_time
 from moodreel.operators import posts
 from moodreel.sources.tables import SCHEMAS
 from moodreel.streaming.batches import BatchWriter, cached, create_table, read_upserted, start_batches
@@ -48,23 +49,20 @@ def start_feed_counts(
 ) -> StreamingQuery:
     """Keep `table` current with the objects received, refused, tracked and published in each minute of arrival.
 
-    The feed comes in order of arrival, so a minute's counters can safely be forgotten after a day.
+    The state is four counters per minute, little enough to keep for good, so no object is ever too late to count.
     """
     create_table(feed.sparkSession, table, FEED_COUNTS_SCHEMA)
     is_valid = F.col("defect").isNull()
-    is_tracked = is_valid & posts.is_tracked(tags)
     counts = (
         posts.flatten_feed(feed)
-        .select("received_at", "lang", is_valid.alias("is_valid"), is_tracked.alias("is_tracked"))
-        .withWatermark("received_at", "1 day")
-        .groupBy(F.window("received_at", "1 minute"))
+        .withColumn("is_tracked", is_valid & posts.is_tracked(tags))
+        .groupBy(floor_time(F.col("received_at"), MINUTE).alias("minute_start"))
         .agg(
             F.count("*").alias("n_received"),
-            F.count_if(~F.col("is_valid")).alias("n_invalid"),
+            F.count_if(~is_valid).alias("n_invalid"),
             F.count_if("is_tracked").alias("n_tracked"),
             F.count_if(F.col("is_tracked") & (F.col("lang") == language)).alias("n_published"),
         )
-        .select(F.col("window.start").alias("minute_start"), "n_received", "n_invalid", "n_tracked", "n_published")
     )
     return start_batches(counts, lambda changed, writer: writer.upsert(changed, table), work_dir, interval)
 

@@ -31,7 +31,8 @@ def start_live_trend(posts: DataFrame, table: str, work_dir: str, interval: str
     create_table(posts.sparkSession, table, MINUTES_SCHEMA)
     rows = posts.select(
         floor_time(F.col("posted_at"), MINUTE).alias("posted_at"),
-        finite(F.col("sentiment")).alias("score"),
+        # The state store compares bytes. Adding zero turns -0.0 into 0.0.
+        (finite(F.col("sentiment")) + 0.0).alias("score"),
         F.unhex(F.sha2(F.to_json(F.struct("id", "text")), 256)).alias("fingerprint"),
     )
     distinct = rows.mapInArrow(_drop_nearby_copies, rows.schema).dropDuplicates()

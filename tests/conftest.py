@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with an odd offset, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

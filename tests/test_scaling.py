@@ -49,9 +49,10 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark):
     assert largest_share(result) < 0.17
 
 
-@pytest.mark.parametrize("max_rows", [1000, 10])
-def test_token_table_translates_alike_inline_and_by_join(spark, max_rows):
-    known = {token: n / 7 for n, token in enumerate(["", '"', "\\", "é😀", "A", "a", "null", *map(str, range(200))])}
+@pytest.mark.parametrize(("max_rows", "longest"), [(1000, 50_000), (1000, 50_001), (10, 2)])
+def test_token_table_translates_alike_inline_and_by_join(spark, max_rows, longest):
+    tokens = ["", '"', "\\", "é😀", "A", "a", "null", "x" * longest, *map(str, range(200))]
+    known = {token: n / 7 for n, token in enumerate(tokens)}
     entries = [(token, (value, None)) for token, value in known.items()]
     table = spark.createDataFrame(entries, "token string, value struct<x double, y string>")
     generator = random.Random(0)
