@@ -41,7 +41,7 @@ def pad_left(ids: Column, length: int) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -length, length)
 
 
-def value_counts(items: Column | str) -> Column:
+def value_counts(items: Column) -> Column:
     """The distinct items of an array without nulls, as `(value, n)` structs in ascending order of value."""
 
     def count_runs(ordered: Column) -> Column:

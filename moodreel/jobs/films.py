@@ -18,7 +18,7 @@ from moodreel.operators.catalog import ENTRY_KEY
 from moodreel.operators.lemmas import transcript_lemmas
 from moodreel.operators.lookups import join_lookup
 from moodreel.operators.pages import catalog_entries
-from moodreel.operators.term_matrix import TermMatrix, count_matrix, prune_dictionary, tfidf_matrix
+from moodreel.operators.term_matrix import TermMatrix, count_matrix, prune_dictionary, tfidf_matrix, to_bags
 from moodreel.sources.stored import load_table, save_table, stage
 
 # The names that clusters 0 to 6 get until someone has looked at them and calls `name_clusters`.
@@ -56,12 +56,14 @@ def lemmatize(transcripts: DataFrame, lexicon: DataFrame, work_dir: str, reuse:
 
 def lemma_counts(lemmas: DataFrame) -> TermMatrix:
     """The matrix for count-based models: unfiltered lemmas, in a dictionary of limited size."""
-    return count_matrix(lemmas, "lemmas", prune_dictionary(lemmas, "lemmas"))
+    bags = to_bags(lemmas, "lemmas")
+    return count_matrix(bags, prune_dictionary(bags))
 
 
 def lemma_tfidf(lemmas: DataFrame) -> TermMatrix:
     """The matrix for weight-based models: filtered lemmas, with every term that is neither rare nor ubiquitous."""
-    return tfidf_matrix(lemmas, "filtered_lemmas", prune_dictionary(lemmas, "filtered_lemmas", size=None))
+    bags = to_bags(lemmas, "filtered_lemmas")
+    return tfidf_matrix(bags, prune_dictionary(bags, size=None))
 
 
 def report_topics(model: TopicModel, work_dir: str) -> DataFrame:

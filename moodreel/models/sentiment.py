@@ -1,8 +1,10 @@
 """Sentiment models: storing, restoring and applying them. Scoring is the same in batch and on a stream."""
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Protocol, Self
 
 import numpy as np
@@ -11,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from moodreel.functions.text import POST_NOISE, POST_SEPARATORS, clean_post_text, post_tokens
+from moodreel.functions.text import POST_NOISE, POST_SEPARATORS, WHITE_SPACE, clean_post_text, post_tokens
 from moodreel.functions.values import array_sum, last_items
-from moodreel.operators.lookups import TokenTable
+from moodreel.operators.lookups import TokenTable, fits_broadcast
 from moodreel.operators.vocabulary import SEQUENCE_LENGTH
 from moodreel.sources import files
 
+# A function from texts to the probability that each is positive.
+TextScorer = Callable[[list[str]], Sequence[float]]
+
 
 class Scorer(Protocol):
     """Anything that the batch and stream jobs can score texts with."""
@@ -37,6 +42,11 @@ class Preprocessing:
         """The tokens of a raw text."""
         return post_tokens(clean_post_text(text, self.noise), self.separators)
 
+    def split(self, text: str) -> list[str]:
+        """The same tokens for one Python string."""
+        cleaned = reduce(lambda rest, pattern: re.sub(pattern.removeprefix("(?U)"), "", rest), self.noise, text)
+        return re.findall(f"[^{re.escape(self.separators)}]+", cleaned.lower().strip(WHITE_SPACE))
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -78,6 +88,18 @@ class SentimentModel:
             .drop("_weights", "_log_odds")
         )
 
+    def to_function(self) -> TextScorer:
+        """The model as a plain Python function, for answering single requests. A large one only has `predict`."""
+        if not fits_broadcast(self.weights):
+            raise ValueError("The model has too many weights to hold in one process")
+        weights, bias, preprocessing = dict(self.weights.collect()), self.bias, self.preprocessing
+
+        def probability(text: str) -> float:
+            known = [weights[token] for token in preprocessing.split(text) if token in weights]
+            return (1 + math.tanh((sum(known[-preprocessing.max_tokens :]) + bias) / 2)) / 2
+
+        return lambda texts: [probability(text) for text in texts]
+
     @cached_property
     def _token_weights(self) -> TokenTable:
         return TokenTable(self.weights)
@@ -85,9 +107,9 @@ class SentimentModel:
 
 @dataclass(frozen=True)
 class BatchModel:
-    """A caller's own model. `load()` runs once per Python worker and returns a function from texts to probabilities."""
+    """A caller's own model. `load()` runs once per Python worker, and its result scores one batch at a time."""
 
-    load: Callable[[], Callable[[list[str]], Sequence[float]]]
+    load: Callable[[], TextScorer]
     batch_size: int = 50
 
     def predict(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:

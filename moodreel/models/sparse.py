@@ -17,7 +17,7 @@ MAX_WIDTH = 2**16
 
 @dataclass(frozen=True)
 class DocumentVectors:
-    """A stored table of `(film_id, columns, weights)`, with ascending columns below `width`."""
+    """A stored table of `(film_id, columns, weights)`, with distinct columns below `width`."""
 
     rows: DataFrame
     width: int

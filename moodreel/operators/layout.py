@@ -1,16 +1,26 @@
 """Control over where, and how often, costly row-level work runs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodreel.sources import files
+
+# A Parquet file is only split between row groups, which are usually about this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that has fewer files than there are cores.
+    """Give every core a share of a table whose few, small files would leave some of them idle.
 
-    Meant for scans that feed costly row-level work. A large table has many files and is left unshuffled.
+    Meant for scans that feed costly row-level work. A large table is left unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(paths) < cores and len(paths) * files.size(spark, unquote(paths[0])) < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

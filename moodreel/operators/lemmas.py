@@ -40,7 +40,7 @@ def remove_stop_words(
     stop_list = TokenTable(stop_words(lexicon).withColumn("is_stop", F.lit(True)))
     flagged = stop_list.translate(rows.withColumn("_tokens", tokens), row_key, F.col("_tokens"), "_is_stop")
     kept = F.zip_with("_tokens", "_is_stop", lambda token, is_stop: F.when(is_stop.isNull(), token))
-    return compute_once(flagged, into, F.array_compact(kept)).select(*rows.columns, into)
+    return flagged.select(*rows.columns, F.array_compact(kept).alias(into))
 
 
 def with_title_lemmas(entries: DataFrame, row_key: Sequence[str], lexicon: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class TermMatrix:
     """A sparse matrix with a row for every document, even an empty one.
 
     `terms` is the dictionary, with `term_id` from 0. `documents` has `film_id` and `cells`, an array of
-    `(term_id, term, weight)` in order of id.
+    `(term_id, term, weight)`.
     """
 
     terms: DataFrame
@@ -38,25 +38,28 @@ class TermMatrix:
         return cells.select("film_id", "term", "term_id", "weight")
 
 
-def term_statistics(documents: DataFrame, tokens: Column | str) -> DataFrame:
-    """`(term, n_documents, n_occurrences)` for every term of the array column `tokens`."""
-    per_document = documents.select(F.inline(value_counts(tokens)))
-    return per_document.groupBy(F.col("value").alias("term")).agg(
-        F.count("*").alias("n_documents"), F.sum("n").alias("n_occurrences")
+def to_bags(documents: DataFrame, tokens: str) -> DataFrame:
+    """A stored table of each film's `bag`: the distinct values of its array `tokens`, as `(value, n)`."""
+    return materialize(documents.select("film_id", value_counts(F.col(tokens)).alias("bag")), "bags")
+
+
+def term_statistics(bags: DataFrame) -> DataFrame:
+    """`(term, n_documents, n_occurrences)` for every term."""
+    return (
+        bags.select(F.inline("bag"))
+        .groupBy(F.col("value").alias("term"))
+        .agg(F.count("*").alias("n_documents"), F.sum("n").alias("n_occurrences"))
     )
 
 
 def prune_dictionary(
-    documents: DataFrame,
-    tokens: str,
+    bags: DataFrame,
     size: int | None = DICTIONARY_SIZE,
     min_documents: int = MIN_DOCUMENTS,
     max_share: float = MAX_DOCUMENT_SHARE,
 ) -> DataFrame:
     """The terms that are neither rare nor ubiquitous, numbered by falling document count: `size` of them, or all."""
-    kept = term_statistics(documents, tokens).where(
-        F.col("n_documents").between(min_documents, max_share * documents.count())
-    )
+    kept = term_statistics(bags).where(F.col("n_documents").between(min_documents, max_share * bags.count()))
     order_by = [F.desc("n_documents"), "term"]
     if size is None:
         rows, ordering = order_groups(materialize(kept, "terms"), [], order_by)
@@ -66,49 +69,44 @@ def prune_dictionary(
     return numbered.select("term", F.col("term_id").cast("int"), "n_documents", "n_occurrences")
 
 
-def count_matrix(documents: DataFrame, tokens: str, dictionary: DataFrame) -> TermMatrix:
+def count_matrix(bags: DataFrame, dictionary: DataFrame) -> TermMatrix:
     """How often each dictionary term occurs in each document."""
     terms = materialize(dictionary, "dictionary")
-    return TermMatrix(terms, _weighted_counts(documents, tokens, terms, F.lit(1.0)))
+    return TermMatrix(terms, _weighted_counts(bags, terms, F.lit(1.0)))
 
 
-def tfidf_matrix(documents: DataFrame, tokens: str, dictionary: DataFrame) -> TermMatrix:
+def tfidf_matrix(bags: DataFrame, dictionary: DataFrame) -> TermMatrix:
     """Counts times ln((1 + N) / (1 + document count)) + 1, scaled to unit length per document.
 
     N counts every document. MLlib's IDF lacks the final + 1, so it would give other weights.
     """
     terms = materialize(dictionary, "dictionary")
-    idf = F.log((1 + documents.count()) / (1 + F.col("n_documents"))) + 1
+    idf = F.log((1 + bags.count()) / (1 + F.col("n_documents"))) + 1
     length = F.sqrt(array_sum(F.transform("cells.weight", lambda weight: weight * weight)))
 
-    def divided(norm: Column) -> Column:
+    def divided_by(norm: Column) -> Column:
         return F.transform("cells", lambda cell: cell.withField("weight", cell["weight"] / norm))
 
-    scaled = let(length, divided)
-    return TermMatrix(terms, _weighted_counts(documents, tokens, terms, idf).withColumn("cells", scaled))
+    return TermMatrix(terms, _weighted_counts(bags, terms, idf).withColumn("cells", let(length, divided_by)))
 
 
-def probe_words(documents: DataFrame, tokens: str, words: Sequence[str], **dictionaries: DataFrame) -> DataFrame:
+def probe_words(bags: DataFrame, words: Sequence[str], **dictionaries: DataFrame) -> DataFrame:
     """Per word, a flag for each named dictionary that says if it survived pruning, and its unpruned `n_documents`."""
-    wanted = F.lit(list(words))
-    occurrences = documents.select(F.explode(F.array_intersect(wanted, tokens)).alias("word"))
-    probes = documents.sparkSession.range(1, numPartitions=1).select(F.explode(wanted).alias("word"))
-    sightings = occurrences.withColumn("source", F.lit("")).unionByName(probes, allowMissingColumns=True)
+    is_probed = F.col("term").isin(*words)
+    probes = bags.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(words))).alias("term"))
+    probes = probes.join(term_statistics(bags).where(is_probed), "term", "left")
     for name, dictionary in dictionaries.items():
-        sightings = sightings.union(dictionary.where(F.col("term").isin(*words)).select("term", F.lit(name)))
-    flags = [(F.count_if(F.col("source") == name) > 0).alias(name) for name in dictionaries]
-    return sightings.groupBy("word").agg(*flags, F.count_if(F.col("source") == "").alias("n_documents"))
+        probes = probes.join(dictionary.where(is_probed).select("term", F.col("term_id").alias(name)), "term", "left")
+    flags = [F.col(name).isNotNull().alias(name) for name in dictionaries]
+    return probes.select(F.col("term").alias("word"), *flags, F.zeroifnull("n_documents").alias("n_documents"))
 
 
-def _weighted_counts(documents: DataFrame, tokens: str, terms: DataFrame, factor: Column) -> DataFrame:
-    entries = TokenTable(terms.select("term", F.struct("term_id", factor.alias("factor"))))
-    counted = documents.select("film_id", value_counts(tokens).alias("counts"))
-
+def _weighted_counts(bags: DataFrame, terms: DataFrame, factor: Column) -> DataFrame:
     def cell(count: Column, entry: Column) -> Column:
-        weight = (count["n"] * entry["factor"]).alias("weight")
-        fields = F.struct(entry["term_id"].alias("term_id"), count["value"].alias("term"), weight)
+        weight = count["n"] * entry["factor"]
+        fields = F.struct(entry["term_id"].alias("term_id"), count["value"].alias("term"), weight.alias("weight"))
         return F.when(entry.isNotNull(), fields)
 
-    looked_up = entries.translate(counted, ["film_id"], F.col("counts.value"), "entries")
-    cells = F.sort_array(F.array_compact(F.zip_with("counts", "entries", cell)))
-    return looked_up.select("film_id", cells.alias("cells"))
+    entries = TokenTable(terms.select("term", F.struct("term_id", factor.alias("factor"))))
+    looked_up = entries.translate(bags, ["film_id"], F.col("bag.value"), "entries")
+    return looked_up.select("film_id", F.array_compact(F.zip_with("bag", "entries", cell)).alias("cells"))

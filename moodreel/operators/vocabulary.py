@@ -20,7 +20,7 @@ def most_frequent(rows: DataFrame, tokens: Column, row_order: Sequence[str], cou
 
     `row_order` names one or two whole-number columns that order the rows; a second one must be a non-negative int.
     """
-    exploded = rows.select(*row_order, F.posexplode(tokens).alias("position", "token"))
+    exploded = rows.select(*row_order, F.posexplode_outer(tokens).alias("position", "token")).dropna(subset="token")
     # The place of an occurrence is packed into one number, because the minimum of a struct would make Spark sort
     # every token instead of counting in a hash table.
     place = F.col(row_order[0]).cast("decimal(19, 0)")

@@ -7,7 +7,8 @@ from moodreel.jobs import films
 from moodreel.models import clusters, neighbor_map, projection, topics
 from moodreel.models.sparse import DocumentVectors
 from moodreel.operators.catalog import ENTRY_KEY
-from moodreel.operators.term_matrix import TermMatrix, probe_words, prune_dictionary
+from moodreel.operators.lemmas import transcript_lemmas
+from moodreel.operators.term_matrix import TermMatrix, probe_words, prune_dictionary, to_bags
 from moodreel.plans.catalog import resolve_film_ids
 from moodreel.plans.inputs import transcripts
 from moodreel.sources.scratch import materialize, scratch_folder
@@ -20,12 +21,13 @@ THEME_TERM = "christmas"
 
 def lemmatize_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored lemma lists of each transcript, without person names, before and after stop words are removed."""
-    return _lemmatize(transcripts(spark, tables_dir), tables_dir)
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    return films.lemmatize(transcripts(spark, tables_dir), lexicon, scratch_folder(spark, "films"))
 
 
 def transcript_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pruned dictionary of the count-based topic model."""
-    return prune_dictionary(lemmatize_transcripts(spark, tables_dir), "lemmas")
+    return prune_dictionary(to_bags(_lemmas(spark, tables_dir), "lemmas"))
 
 
 def transcript_bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +44,9 @@ def transcript_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each telling word survives the pruning of the two vocabularies."""
     lemmas = lemmatize_transcripts(spark, tables_dir)
-    return probe_words(
-        lemmas,
-        "lemmas",
-        PROBE_WORDS,
-        in_dictionary=prune_dictionary(lemmas, "lemmas"),
-        in_tfidf=prune_dictionary(lemmas, "filtered_lemmas", size=None),
-    )
+    bags = to_bags(lemmas, "lemmas")
+    tfidf_terms = prune_dictionary(to_bags(lemmas, "filtered_lemmas"), size=None)
+    return probe_words(bags, PROBE_WORDS, in_dictionary=prune_dictionary(bags), in_tfidf=tfidf_terms)
 
 
 def lda_count_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +80,8 @@ def cluster_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_theme_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lower-cased transcripts of the cluster that leans most towards Christmas: the corpus for text generation."""
     texts = materialize(transcripts(spark, tables_dir), "transcripts")
-    members = clusters.theme_members(films.lemma_tfidf(_lemmatize(texts, tables_dir)), THEME_TERM)
+    lemmas = transcript_lemmas(texts, read_table(spark, tables_dir, "lexicon"))
+    members = clusters.theme_members(films.lemma_tfidf(lemmas), THEME_TERM)
     lowered = texts.withColumn("transcript", F.lower("transcript"))
     return members.join(lowered, "film_id").select("film_id", "cluster", "transcript", "theme_weight")
 
@@ -101,14 +100,13 @@ def neighbor_map_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbor_map.map_documents(DocumentVectors.from_matrix(_tfidf(spark, tables_dir)))
 
 
-def _lemmatize(texts: DataFrame, tables_dir: str) -> DataFrame:
-    spark = texts.sparkSession
-    return films.lemmatize(texts, read_table(spark, tables_dir, "lexicon"), scratch_folder(spark, "films"))
+def _lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcript_lemmas(transcripts(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> TermMatrix:
-    return films.lemma_counts(lemmatize_transcripts(spark, tables_dir))
+    return films.lemma_counts(_lemmas(spark, tables_dir))
 
 
 def _tfidf(spark: SparkSession, tables_dir: str) -> TermMatrix:
-    return films.lemma_tfidf(lemmatize_transcripts(spark, tables_dir))
+    return films.lemma_tfidf(_lemmas(spark, tables_dir))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodreel.jobs import sentiment as jobs
-from moodreel.models.sentiment import SentimentModel
+from moodreel.models.sentiment import BatchModel, SentimentModel
 from moodreel.operators import labels, vocabulary
 from moodreel.operators.layout import spread
+from moodreel.operators.lookups import fits_broadcast
 from moodreel.operators.word_vectors import VECTOR_DIMENSIONS, latest_vectors, parse_vector_lines
 from moodreel.plans.inputs import deployed_model, trained_model
 from moodreel.sources.scratch import scratch_folder
@@ -53,6 +54,15 @@ def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions.select("line_no", "label", "score")
 
 
+def score_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same predictions through the hook for a caller's own model, given the deployed one as a Python function."""
+    model = deployed_model(spark, tables_dir)
+    if fits_broadcast(model.weights):
+        score_texts = model.to_function()
+        model = BatchModel(lambda: score_texts)
+    return model.predict(_posts(spark, tables_dir), ["line_no"]).select("line_no", "label", "score")
+
+
 def evaluate_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and log loss of the deployed model on the negative posts, the positive posts and both."""
     examples = labels.with_labels(_posts(spark, tables_dir)).where(F.col("label").isNotNull())

@@ -20,10 +20,11 @@ def read_subtitle_folder(spark: SparkSession, folder: str) -> DataFrame:
     return everything.select("file_name", F.coalesce("content", F.lit(b"")).alias("file_bytes"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file or of all files below a folder, as `(file_path, line_no, line_text)` from line 1.
+def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
+    """The lines of a text file or of all files below a folder, as `(file_path, line_no, line_text)`.
 
-    Large files are read in splits. A line's number follows from its split's offset and its place in that split.
+    Lines count from 1, through all files in order of path or `per_file`. Large files are read in splits, and a
+    line's number follows from its split's offset and its place in that split.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         _relative(spark, path, F.col("_metadata.file_path")).alias("file_path"),
@@ -31,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.make_valid_utf8("value").alias("line_text"),
     )
-    rows, ordering = order_groups(lines, ["file_path"], ["split_start", "place"])
+    rows, ordering = order_groups(lines, ["file_path"] if per_file else [], ["file_path", "split_start", "place"])
     numbered = ordering.position(rows, "position")
     return numbered.select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
 
@@ -41,7 +42,7 @@ def read_log_tree(spark: SparkSession, root: str, study_id: int | None = None) -
 
     `root` holds one numbered folder per study or, if `study_id` is given, is the folder of that one study.
     """
-    lines = read_numbered_lines(spark, root)
+    lines = read_numbered_lines(spark, root, per_file=True)
     path = F.col("file_path") if study_id is None else F.concat(F.lit(f"{study_id}/"), "file_path")
     study, folder, file_name = (F.regexp_extract(path, r"(?s)\A(-?\d+)/(.+)/([^/]+)\z", group) for group in (1, 2, 3))
     return lines.select(

@@ -10,7 +10,7 @@ import pytest
 from moodreel.jobs import films
 from moodreel.models import clusters, neighbor_map, projection, topics
 from moodreel.models.sparse import DocumentVectors
-from moodreel.operators.term_matrix import prune_dictionary, tfidf_matrix
+from moodreel.operators.term_matrix import prune_dictionary, tfidf_matrix, to_bags
 from moodreel.plans import mining
 from moodreel.sources.tables import read_table
 from tests import brute_force
@@ -44,8 +44,8 @@ def tfidf(tables_dir):
 
 def small_matrix(spark, texts):
     rows = [(str(n), text.split()) for n, text in enumerate(texts)]
-    documents = spark.createDataFrame(rows, "film_id string, t array<string>")
-    return tfidf_matrix(documents, "t", prune_dictionary(documents, "t", size=None, min_documents=1))
+    bags = to_bags(spark.createDataFrame(rows, "film_id string, tokens array<string>"), "tokens")
+    return tfidf_matrix(bags, prune_dictionary(bags, size=None, min_documents=1))
 
 
 def likelihood_gain(values, topic_terms):

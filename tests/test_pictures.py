@@ -15,7 +15,7 @@ from moodreel.plans import pictures as queries
 from moodreel.plans.sql import statement
 from moodreel.sources.stored import load_table
 from moodreel.sources.tables import read_table
-from tests.support import assert_shares, make_table, rows_of, run_sql, table_rows, tuples_of
+from tests.support import apply, assert_shares, make_table, rows_of, run_sql, table_rows, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -244,6 +244,12 @@ def test_convolutional_training_resumes_and_keeps_its_best_weights(spark, image_
     assert scores.agg(F.avg("cross_entropy")).first()[0] == pytest.approx(min(losses))
 
 
+def test_only_complete_finite_vectors_are_whole(spark):
+    vectors = [[1.0, 2.0], [1.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
+    whole = apply(spark, lambda vector: latents.is_whole_vector(vector, 2), vectors, "array<float>")
+    assert whole == [True, False, False, False, False]
+
+
 def test_variational_loss_by_example(spark):
     row = ("a", [1.0, 0.0], [0.5, 0.5], [1.0, 0.0], [0.0, 0.0])
     rows = spark.createDataFrame([row, row], ["label", "x", "reconstruction", "mu", "logvar"])

@@ -30,6 +30,7 @@ QUERIES = [
     sentiment.read_word_vectors,
     sentiment.embedding_matrix,
     sentiment.predict_sentiment,
+    sentiment.score_batches,
     sentiment.evaluate_sentiment_model,
     subtitles.collect_subtitle_links,
     subtitles.pending_subtitle_downloads,
