@@ -34,9 +34,14 @@ def parse_array(text: Column) -> Column:
     return _parse_whole(text, "array<variant>")
 
 
-def as_string(value: Column) -> Column:
-    """The variant's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_field(text: Column, parsed: Column, name: str) -> Column:
+    """A field of the object that was `parsed` from `text`, if it is a JSON string; else null."""
+    # Spark reads a variant's string in the JVM's default charset, which garbles all but ASCII on a machine whose
+    # locale is not UTF-8. Other strings are therefore taken from the text again.
+    string = parsed[name].cast("string")
+    is_ascii = F.octet_length(string) == F.length(string)
+    exact = F.when(is_ascii, string).otherwise(F.from_json(text, f"`{name}` string")[name])
+    return F.when(F.schema_of_variant(parsed[name]) == "STRING", exact)
 
 
 def as_integer(value: Column, data_type: str = "bigint") -> Column:

@@ -173,7 +173,7 @@ def generate(
                 ids[span + step] = _choose(lower_bounds, local.find_contexts(ids[step : step + span].T), draw)
             yield pa.array(local.decode(ids[span:].T))
 
-    new_text = continuation("seed_text", random_bits(seed, "generation", key))
+    new_text = continuation(F.coalesce("seed_text", F.lit("")), random_bits(seed, "generation", key))
     return seeds.withColumn("generated_text", F.concat("seed_text", new_text))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from moodreel.sources.scratch import materialize
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 INLINE_BYTES = 8 * 2**20
@@ -45,8 +47,8 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], max_rows:
 class TokenTable:
     """A table of two columns, a unique token and its value, that translates whole arrays of tokens.
 
-    A small table becomes a constant hash table in the plan, so translating takes neither a shuffle nor Python and
-    also works on a stream. A large one is joined to the exploded tokens, which are then put back in order.
+    A small table becomes a constant hash table in the plan, so translating takes neither a shuffle nor Python.
+    A large one is joined to the exploded tokens, which are then put back in order.
     """
 
     def __init__(self, table: DataFrame, max_rows: int = BROADCAST_ROWS):
@@ -76,16 +78,19 @@ class TokenTable:
         return F.from_json(F.lit(json.dumps(buckets)), data_type, {"mode": "FAILFAST"})
 
     def _translate_by_join(self, rows: DataFrame, row_key: Sequence[str], tokens: Column, into: str) -> DataFrame:
-        exploded = rows.select(*row_key, F.posexplode(tokens).alias("_position", "_token"))
+        stored = materialize(rows.withColumn("_wanted", tokens), "tokens")
+        exploded = stored.select(*row_key, F.posexplode("_wanted").alias("_position", "_token"))
         found = join_lookup(exploded, self._table, ["_token"], self._max_rows)
         # A group is the tokens of one row, so it is no larger than the array that it came from.
         in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
-        translated = rows.join(found.groupBy(*row_key).agg(in_order.alias(into)), list(row_key), "left")
+        regrouped = found.groupBy(*row_key).agg(in_order.alias(into))
+        translated = stored.drop("_wanted").join(regrouped, list(row_key), "left")
         return translated.withColumn(into, F.coalesce(into, F.array().cast(ArrayType(self._value_type))))
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list:
-    """The values that have at least HOT_KEY_SHARE of the rows, so no more than 1 / HOT_KEY_SHARE of them."""
+    """The values with HOT_KEY_SHARE of the rows, or a whole shuffle partition's share. That bounds their number."""
+    share = min(HOT_KEY_SHARE, 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = rows.groupBy(value.alias("value")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_SHARE * counts.agg(F.sum("count")).scalar())
+    hot = counts.where(F.col("count") >= share * counts.agg(F.sum("count")).scalar())
     return [row["value"] for row in hot.collect()]

@@ -92,8 +92,8 @@ def decode_bodies(deliveries: DataFrame) -> DataFrame:
     typed = F.struct(
         strict_json.as_integer(F.col("_json.id")).alias("id"),
         strict_json.as_integer(F.col("_json.user_id")).alias("user_id"),
-        strict_json.as_string(F.col("_json.text")).alias("text"),
-        parse_message_time(strict_json.as_string(F.col("_json.posted_at"))).alias("posted_at"),
+        strict_json.string_field(F.col("body"), F.col("_json"), "text").alias("text"),
+        parse_message_time(strict_json.string_field(F.col("body"), F.col("_json"), "posted_at")).alias("posted_at"),
     )
     decoded = compute_once(compute_once(deliveries, "_json", parsed), "_post", typed).withColumn(
         "status",

@@ -60,9 +60,7 @@ def plateau_rates(
     return counted.select(*RUN_KEY, "epoch", (initial_rate * F.pow(factor, "n_cuts")).alias("learning_rate"), "is_cut")
 
 
-def _with_waits(
-    epochs: DataFrame, cost: Column, beats: Rule, block_epochs: int
-) -> tuple[DataFrame, Ordering]:
+def _with_waits(epochs: DataFrame, cost: Column, beats: Rule, block_epochs: int) -> tuple[DataFrame, Ordering]:
     """Each epoch with the `best` one so far and the number of epochs since then, as `wait`."""
     costs = materialize(epochs.select(*RUN_KEY, "epoch", cost.alias("cost")), "costs")
     rows, ordering = order_groups(costs, RUN_KEY, ["epoch"], block_epochs)

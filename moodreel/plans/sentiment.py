@@ -1,4 +1,4 @@
-"""Queries that prepare, train, apply and judge the sentiment model."""
+"""Queries that prepare, train, apply and evaluate the sentiment model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # A zone with an odd offset, to show that no result depends on the session's.
+        # An odd time zone and charset, to show that no result depends on the machine's.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     # Tasks get a second attempt, as on a cluster.
