@@ -14,6 +14,8 @@ Arrays = dict[str, np.ndarray]
 
 # The most partial sums that one task, or the application itself, is meant to add up.
 FAN_IN = 16
+# Each task sends a sum as large as the model, so a large table is read by a few long tasks per core.
+TASKS_PER_CORE = 4
 
 
 def sum_over_partitions(
@@ -26,11 +28,14 @@ def sum_over_partitions(
 
     `shared` is broadcast, so its shape must be set by the model and not by the data. The partial sums are merged
     in a tree of shuffles, and only the last few come back. The result is empty if nothing was contributed.
-    Give `n_partitions` if the rows come from a shuffle, which Spark would run an extra time to find the number.
+    Give `n_partitions` if the rows are already dealt out to the tasks as they should be.
     """
-    broadcast = rows.sparkSession.sparkContext.broadcast(shared)
-    partials = rows.mapInArrow(lambda batches: _pack(_add(contribute(batches, broadcast.value))), "arrays binary")
-    n_partials = n_partitions or rows.rdd.getNumPartitions()
+    context = rows.sparkSession.sparkContext
+    n_partials = n_partitions or min(max(rows.rdd.getNumPartitions(), 1), TASKS_PER_CORE * context.defaultParallelism)
+    broadcast = context.broadcast(shared)
+    partials = rows.coalesce(n_partials).mapInArrow(
+        lambda batches: _pack(_add(contribute(batches, broadcast.value))), "arrays binary"
+    )
     while n_partials > FAN_IN:
         n_partials = math.ceil(n_partials / FAN_IN)
         partials = partials.repartition(n_partials).mapInArrow(

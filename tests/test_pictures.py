@@ -212,6 +212,21 @@ def test_new_pictures_resemble_the_training_set(spark, tables_dir, prepared):
     assert 0.25 <= samples.var(axis=0).mean() / training.var(axis=0).mean() <= 2
 
 
+def test_network_equals_plain_enlarging_and_convolving():
+    random = np.random.default_rng(0)
+    values = batch = random.random((2, 20, 20, 3))
+    rest = weights = random.normal(conv_network.initial_weights(0), 0.02)
+    for layer in conv_network.LAYERS:
+        shape = (layer.kernel, layer.kernel, layer.channels_in, layer.channels_out)
+        kernel, biases, rest = np.split(rest, [math.prod(shape), math.prod(shape) + layer.channels_out])
+        enlarged = values.repeat(layer.scale, axis=1).repeat(layer.scale, axis=2)
+        padded = np.pad(enlarged, ((0, 0), layer.padding, layer.padding, (0, 0)))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, shape[:2], (1, 2))
+        sums = np.einsum("nyxitu,tuio->nyxo", windows, kernel.reshape(shape)) + biases
+        values = np.maximum(sums[:, :: layer.stride, :: layer.stride], 0)
+    assert np.allclose(conv_network.reconstruct(weights, batch), 1 / (1 + np.exp(-sums)))
+
+
 def test_convolution_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     batch = random.random((2, 20, 20, 3))

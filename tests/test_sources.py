@@ -11,9 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodreel.operators.subtitles import read_contents
+from moodreel.plans import feed
+from moodreel.plans.sql import statement
 from moodreel.sources import folders, scratch, stored
 from moodreel.sources.labeled_csv import read_labeled_csv, write_labeled_csv
-from tests.support import column_of, make_table, tuples_of
+from moodreel.sources.tables import read_table
+from tests.support import assert_same_rows, column_of, make_table, rows_of, run_sql, tuples_of
 
 
 def write_files(root, contents):
@@ -91,6 +94,13 @@ def test_picture_tree_is_decoded_in_rgb_order(spark, tmp_path):
     ]
 
 
+def test_a_table_may_be_a_folder_of_files(spark, tables_dir, tmp_path):
+    folder = f"{tmp_path}/my tables"
+    read_table(spark, tables_dir, "post_messages").repartition(3).write.parquet(f"{folder}/post_messages.parquet")
+    for query in (feed.decode_messages, feed.stream_dedup_messages):
+        assert_same_rows(rows_of(query(spark, folder)), run_sql(tables_dir, statement(query.__name__)))
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stored.load_table(spark, str(tmp_path))
