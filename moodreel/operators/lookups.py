@@ -3,8 +3,7 @@
 A table is only ever sent whole to the executors after its size has been measured. A larger one is joined.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,27 +54,27 @@ class TokenTable:
         self._table = table.toDF("_token", "_value")
         self._max_rows = max_rows
         self._value_type = self._table.schema["_value"].dataType
-        self._buckets = self._hash_buckets() if fits_broadcast(self._table, max_rows, INLINE_BYTES) else None
+        self._look_up = self._inline() if fits_broadcast(self._table, max_rows, INLINE_BYTES) else None
 
     def translate(self, rows: DataFrame, row_key: Sequence[str], tokens: Column, into: str) -> DataFrame:
         """Add the array column `into` with the value of each of the non-null `tokens`, or null where it has none."""
-        if self._buckets is None:
+        if self._look_up is None:
             return self._translate_by_join(rows, row_key, tokens, into)
-        buckets = self._buckets
-        values = F.transform(tokens, lambda token: buckets[F.pmod(F.hash(token), F.size(buckets))][token])
-        return rows.withColumn(into, values)
+        return rows.withColumn(into, F.transform(tokens, self._look_up))
 
-    def _hash_buckets(self) -> Column | None:
+    def _inline(self) -> Callable[[Column], Column] | None:
         # Spark searches a map from start to end, so the entries are spread over many tiny maps by their hash.
-        entry = F.to_json(F.create_map("_token", "_value"))
-        entries = self._table.select(F.hash("_token"), F.octet_length("_token"), entry).toArrow()
-        buckets: list[dict] = [{} for _ in range(entries.num_rows // 4 + 1)]
-        for code, token_bytes, entry_json in zip(*(column.to_pylist() for column in entries.columns)):
+        as_object = F.to_json(F.create_map("_token", "_value"))
+        entries = self._table.select(F.hash("_token"), F.octet_length("_token"), as_object).toArrow()
+        members: list[list[str]] = [[] for _ in range(entries.num_rows // 4 + 1)]
+        for code, token_bytes, entry in zip(*(column.to_pylist() for column in entries.columns)):
             if token_bytes > _LONGEST_JSON_NAME:
                 return None
-            buckets[code % len(buckets)].update(json.loads(entry_json))
+            members[code % len(members)].append(entry[1:-1])
+        objects = ",".join("{" + ",".join(bucket) + "}" for bucket in members)
         data_type = ArrayType(MapType(StringType(), self._value_type))
-        return F.from_json(F.lit(json.dumps(buckets)), data_type, {"mode": "FAILFAST"})
+        buckets = F.from_json(F.lit(f"[{objects}]"), data_type, {"mode": "FAILFAST"})
+        return lambda token: buckets[F.pmod(F.hash(token), len(members))][token]
 
     def _translate_by_join(self, rows: DataFrame, row_key: Sequence[str], tokens: Column, into: str) -> DataFrame:
         stored = materialize(rows.withColumn("_wanted", tokens), "tokens")
