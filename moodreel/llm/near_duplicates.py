@@ -276,7 +276,7 @@ def _tiled(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _spanning_links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Links between the roots in two tiles of a bucket, or in one. Members already joined are not compared."""
     band, low_tile, high_tile = (rows[name][0].as_py() for name in ("band", "low_tile", "high_tile"))
-    roots, tiles, sizes = (np.array(rows[name]) for name in ("root", "tile", "n_shingles"))
+    roots, tiles, sizes = (rows[name].to_numpy().copy() for name in ("root", "tile", "n_shingles"))
     registers = similarity.registers(rows["registers"])
     bands = registers.view(f"V{similarity.band_registers * registers.itemsize}")[:, :band]
     earlier_buckets = np.unique(bands, return_inverse=True)[1].reshape(bands.shape)

@@ -96,6 +96,16 @@ def test_any_division_of_the_work_gives_the_groups_of_all_pairs(spark, similarit
     assert_same_tuples(near_duplicate_groups(make_docs(spark, docs), similarity), groups_by_all_pairs(docs))
 
 
+def test_links_that_no_leader_sees_are_found_in_the_tiles(spark):
+    # Each pair has an ending of its own. With so few registers, many pairs meet only in the buckets that all share.
+    text = " ".join(f"w{number}" for number in range(204))
+    texts = [f"{text} {' '.join(f'p{pair}-{n}' for n in range(40))}{end}" for pair in range(40) for end in ("", " x")]
+    docs = list(enumerate([text, *texts]))
+    crowding = Similarity(n_bands=4, band_registers=1, paired_members=2, tile_bytes=20_000)
+    assert len({row[2] for row in groups_by_all_pairs(docs)}) == 41
+    assert_same_tuples(near_duplicate_groups(make_docs(spark, docs), crowding), groups_by_all_pairs(docs))
+
+
 def test_threshold_case_and_short_texts(spark):
     def counted(prefix, n_words):
         return " ".join(f"{prefix}{number}" for number in range(n_words))
