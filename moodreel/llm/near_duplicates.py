@@ -9,7 +9,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -28,6 +28,7 @@ from moodreel.sources.scratch import materialize
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _IDENTITY = ["id_hash", "text_hash"]
+_ENDS = ["one", "other"]
 
 
 @dataclass(frozen=True)
@@ -108,30 +109,44 @@ def _is_first() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("component_id"))
 
 
+def _join(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table that has one row per key. It grows with the corpus, so it is hashed in parts and never broadcast."""
+    return rows.join(table.hint("shuffle_hash"), key, how)
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    keyed = docs.select("doc_id", "text", *_identity(), F.octet_length("text").alias("n_bytes"))
+    keyed = docs.select("doc_id", "text", *_identity())
     # Storing the sketches also fixes their row numbers, even if a task is rerun.
     numbered = sketch_documents(keyed, similarity).drop("text").withColumn("row", F.monotonically_increasing_id())
     sketches = materialize(numbered, "sketches")
-    first_rows = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"))
-    sets = materialize(first_rows, "sets")
-    nodes = _Nodes(sketches.withColumnRenamed("row", "node"), keyed, similarity)
-
-    members = materialize(_bucket_members(nodes.sketches, sets, similarity), "buckets")
-    crowded = materialize(_with_leader(members.where(F.col("size") > similarity.paired_members)), "crowded")
-    few = members.where(F.col("size") <= similarity.paired_members).groupBy("bucket").agg(F.collect_list("node").alias("all"))
-    pairs = few.select(F.explode("all").alias("one"), "all").select("one", F.explode("all").alias("other"))
-    stars = crowded.select(F.least("node", "leader"), F.greatest("node", "leader"))
-    roots = connected_components(nodes.confirm(pairs.union(stars).where("one < other").distinct()))
+    sets = materialize(sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node")), "sets")
+    roots = _linked_nodes(sketches.withColumnRenamed("row", "node"), sets, keyed, similarity)
 
-    hidden = _hidden_links(with_root(crowded, roots), nodes)
-    if not hidden.isEmpty():
-        roots = connected_components(roots.union(hidden))
-
-    rows = sketches.join(sets.hint("shuffle_hash"), "set_digest", "left").withColumn("node", F.coalesce("node", "row"))
+    rows = _join(sketches, sets, "set_digest", "left").withColumn("node", F.coalesce("node", "row"))
     rooted = materialize(with_root(rows, roots).select("doc_id", "n_shingles", "root", *_IDENTITY), "rooted")
     names = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "components")
-    return rooted.join(names.hint("shuffle_hash"), "root")
+    return _join(rooted, names, "root")
+
+
+def _linked_nodes(sketches: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `root` of each `node` that is linked with a smaller one."""
+    members = materialize(_bucket_members(sketches, sets, similarity), "buckets")
+    wanted = _join(sketches, members.select("node").distinct(), "node", "left_semi")
+    with_texts = _join(docs, wanted, _IDENTITY).withColumn("text", whole_text().cast("binary"))
+    nodes = materialize(with_texts.select("node", "registers", "n_shingles", "text").distinct(), "candidates")
+
+    is_crowded = F.col("size") > similarity.paired_members
+    crowded = materialize(_with_leader(members.where(is_crowded)), "crowded")
+    stars = crowded.select(F.least("node", "leader"), F.greatest("node", "leader"))
+    few = members.where(~is_crowded).groupBy("bucket").agg(F.collect_list("node").alias("all"))
+    pairs = few.select(F.explode("all").alias("one"), "all").select("one", F.explode("all").alias("other"))
+    roots = connected_components(_confirmed(pairs.union(stars).where("one < other").distinct(), nodes, similarity))
+
+    unsettled = _in_mixed_buckets(with_root(crowded, roots))
+    if unsettled.isEmpty():
+        return roots
+    hidden = _hidden_links(unsettled, nodes, similarity)
+    return roots if hidden.isEmpty() else connected_components(roots.union(hidden))
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> list[pa.Array]:
@@ -156,110 +171,85 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> list[pa.Array]:
 def _bucket_members(sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """`bucket`, `band`, `node` and the bucket's `size`, for the buckets with several nodes."""
     width = similarity.band_registers * set_sketch.REGISTER_TYPE.itemsize
-    bands = (F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(similarity.n_bands))
-    distinct = sketches.join(sets.hint("shuffle_hash"), "node", "left_semi")
-    members = distinct.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+    bands = [F.substring("registers", band * width + 1, width) for band in range(similarity.n_bands)]
+    keys = F.array(*(F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)))
+    banded = materialize(_join(sketches, sets, "node", "left_semi").select("node", keys.alias("keys")), "bands")
+    members = banded.select("node", F.posexplode("keys").alias("band", "bucket"))
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
-    return members.join(sizes.hint("shuffle_hash"), "bucket")
+    return _join(members, sizes, "bucket")
 
 
 def _with_leader(members: DataFrame) -> DataFrame:
     """Add each bucket's `leader`: the member that meets the most nodes in all, as the original of many copies does."""
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    best = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
-    return members.drop("size").join(materialize(best, "leaders").hint("shuffle_hash"), "bucket")
-
-
-@dataclass(frozen=True)
-class _Nodes:
-    """Access to the sketch and the text behind each node."""
-
-    sketches: DataFrame
-    docs: DataFrame
-    similarity: Similarity
-
-    def texts(self, wanted: DataFrame) -> DataFrame:
-        """A stored table of `node` and binary `text`, for the nodes in `wanted`."""
-        keys = self.sketches.join(wanted.hint("shuffle_hash"), "node", "left_semi").select("node", *_IDENTITY)
-        found = self.docs.join(keys.hint("shuffle_hash"), _IDENTITY).select("node", whole_text().cast("binary").alias("text"))
-        return materialize(found.distinct(), "texts")
+    best = _join(members, reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
+    return _join(members.drop("size"), materialize(best, "leaders"), "bucket")
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (`one`, `other`) that pass first the estimate and then the comparison of their full sets."""
-        similarity = self.similarity
 
-        @F.arrow_udf("boolean")
-        def is_plausible(first: pa.Array, second: pa.Array, first_size: pa.Array, second_size: pa.Array) -> pa.Array:
-            sketches = similarity.registers(first), similarity.registers(second)
-            return pa.array(similarity.may_link(*sketches, first_size.to_numpy(), second_size.to_numpy()))
+def _confirmed(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (`one`, `other`) that pass first the estimate and then the comparison of their full sets."""
 
-        @F.arrow_udf("boolean")
-        def is_linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            sets = ((similarity.shingles(a.as_py()), similarity.shingles(b.as_py())) for a, b in zip(firsts, seconds))
-            return pa.array([similarity.links(*both) for both in sets], pa.bool_())
+    @F.arrow_udf("boolean")
+    def is_plausible(first: pa.Array, second: pa.Array, first_size: pa.Array, second_size: pa.Array) -> pa.Array:
+        sketches = similarity.registers(first), similarity.registers(second)
+        return pa.array(similarity.may_link(*sketches, first_size.to_numpy(), second_size.to_numpy()))
 
-        sketched = _with_both_ends(pairs, self.sketches.select("node", "registers", "n_shingles"))
-        verdict = is_plausible("one_registers", "other_registers", "one_n_shingles", "other_n_shingles")
-        plausible = materialize(sketched.where(verdict).select("one", "other"), "pairs")
-        texts = self.texts(plausible.select(F.explode(F.array("one", "other")).alias("node")).distinct())
-        return _with_both_ends(plausible, texts).where(is_linked("one_text", "other_text")).select("one", "other")
+    @F.arrow_udf("boolean")
+    def is_linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        sets = ((similarity.shingles(a.as_py()), similarity.shingles(b.as_py())) for a, b in zip(firsts, seconds))
+        return pa.array([similarity.links(*both) for both in sets], pa.bool_())
 
+    def passing(rows: DataFrame, test: Callable[..., Column], *columns: str) -> DataFrame:
+        for end in _ENDS:
+            rows = _join(rows, nodes.select("node", *columns).toDF(end, *(f"{end}_{name}" for name in columns)), end)
+        return rows.where(test(*(f"{end}_{name}" for name in columns for end in _ENDS))).select(*_ENDS)
 
-def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    for end in ("one", "other"):
-        pairs = pairs.join(table.toDF(end, *(f"{end}_{name}" for name in table.columns[1:])).hint("shuffle_hash"), end)
-    return pairs
+    return passing(materialize(passing(pairs, is_plausible, "registers", "n_shingles"), "pairs"), is_linked, "text")
 
 
-def _hidden_links(members: DataFrame, nodes: _Nodes) -> DataFrame:
+def _hidden_links(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The links between the components that meet in large buckets."""
-    members = _in_mixed_buckets(members)
-    if members.isEmpty():
-        return members.select("node", "root")
-    texts = nodes.texts(members.select("node").distinct())
-    members = _in_mixed_buckets(members.join(_loners(texts, nodes).hint("shuffle_hash"), "node", "left_anti"))
-    tiled = _tiled(members.join(nodes.sketches.select("node", "n_bytes").hint("shuffle_hash"), "node"), nodes.similarity)
-    contents = texts.join(nodes.sketches.select("node", "registers", "n_shingles").hint("shuffle_hash"), "node")
-    similarity = nodes.similarity
 
     def link_tiles(rows: pa.Table) -> pa.Table:
-        links = np.array(list(_spanning_links(rows, similarity)), np.int64).reshape(-1, 2)
-        return pa.table({"one": links[:, 0], "other": links[:, 1]})
+        return pa.table(list(np.array(list(_spanning_links(rows, similarity)), np.int64).reshape(-1, 2).T), _ENDS)
 
-    meetings = tiled.join(contents.hint("shuffle_hash"), "node").groupBy("bucket", "low_tile", "high_tile")
-    return materialize(meetings.applyInArrow(link_tiles, "one bigint, other bigint"), "hidden")
+    nodes = materialize(_join(nodes, members.select("node").distinct(), "node", "left_semi"), "unsettled")
+    members = _in_mixed_buckets(_join(members, _loners(nodes, similarity), "node", "left_anti"))
+    sizes = nodes.select("node", (F.length("text") + F.length("registers")).alias("n_bytes"))
+    meetings = _join(_tiled(_join(members, sizes, "node"), similarity.tile_bytes), nodes, "node")
+    links = meetings.groupBy("bucket", "low_tile", "high_tile").applyInArrow(link_tiles, "one bigint, other bigint")
+    return materialize(links, "hidden")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_mixed")).where("is_mixed")
-    return materialize(members.join(materialize(mixed, "mixed").hint("shuffle_hash"), "bucket", "left_semi"), "members")
+    return materialize(_join(members, materialize(mixed, "mixed"), "bucket", "left_semi"), "members")
 
 
-def _loners(texts: DataFrame, nodes: _Nodes) -> DataFrame:
-    """The nodes that cannot link with any of `texts`, because too many of their shingles are in no other.
+def _loners(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that can link with none of the others, because too many of their shingles are in no other.
 
     This clears the buckets that are large only because of a common passage.
     """
-    similarity = nodes.similarity
 
-    def hashed_sets(batch: pa.Array) -> list[pa.Array]:
-        sets = pa.array([list(similarity.shingles(text)) for text in batch.to_pylist()], pa.list_(pa.binary()))
+    def hashed_sets(texts: pa.Array) -> list[pa.Array]:
+        sets = pa.array([list(similarity.shingles(text)) for text in texts.to_pylist()], pa.list_(pa.binary()))
         return [pa.ListArray.from_arrays(sets.offsets, word_hashes(sets.values).view(np.int64))]
 
-    shingles = with_computed(texts, F.col("text"), hashed_sets, "all array<bigint>").select("node", F.explode("all"))
-    unshared = shingles.groupBy("col").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    counts = unshared.groupBy("node").count().join(nodes.sketches.select("node", "n_shingles").hint("shuffle_hash"), "node")
+    hashed = with_computed(nodes, F.col("text"), hashed_sets, "shingles array<bigint>")
+    owners = hashed.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = owners.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    counts = _join(unshared.groupBy("node").count(), nodes.select("node", "n_shingles"), "node")
     return materialize(counts.where(100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles")), "loners")
 
 
-def _tiled(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiled(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal each bucket's members into tiles, with a row for each meeting of their `tile` with itself or another.
 
     The largest component takes the last tiles. Those need not meet each other.
     """
-    weight = (F.col("n_bytes") + similarity.n_registers * set_sketch.REGISTER_TYPE.itemsize) / similarity.tile_bytes
     is_led = F.col("root") == F.col("leading_root")
-    shares = members.groupBy("bucket", "root").agg(F.sum(weight).alias("weight"))
+    shares = members.groupBy("bucket", "root").agg((F.sum("n_bytes") / tile_bytes).alias("weight"))
     sizes = shares.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("leading_root"),
         F.ceil(F.max("weight")).alias("n_led"),
@@ -268,7 +258,7 @@ def _tiled(members: DataFrame, similarity: Similarity) -> DataFrame:
     draw = F.xxhash64("node")
     tile = F.when(is_led, F.col("n_loose") + F.pmod(draw, "n_led")).otherwise(F.pmod(draw, "n_loose"))
     partners = F.sequence(F.lit(0), F.col("n_loose") + F.when(is_led, 0).otherwise(F.col("n_led")) - 1)
-    dealt = members.join(materialize(sizes, "tiles").hint("shuffle_hash"), "bucket")
+    dealt = _join(members, materialize(sizes, "tiles"), "bucket")
     met = dealt.select("bucket", "band", "node", "root", tile.alias("tile"), F.explode(partners).alias("partner"))
     return met.withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
 
