@@ -7,6 +7,7 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +40,13 @@ def random_split(shares: Mapping[str, float], seed: int, *key: Column | str) ->
     *names, last_name = shares
     earlier_splits = (F.when(draw < bound, name) for name, bound in zip(names, accumulate(shares.values())))
     return F.coalesce(*earlier_splits, F.lit(last_name))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """For draws inside tasks, the SplitMix64 finalizer: a bijection of 64-bit integers that mixes all their bits."""
+    values = values ^ values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values

@@ -59,3 +59,21 @@ def value_counts(items: Column) -> Column:
         )
 
     return let(F.sort_array(items), count_runs)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each integer combined with all before it. The reach doubles in each step, so no array is grown one by one."""
+
+    def widen(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own)))
+
+    def scan(array: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int"))
+        return F.aggregate(F.transform(levels, lambda level: F.pow(F.lit(2), level).cast("int")), array, widen)
+
+    return let(values.cast("array<bigint>"), scan)
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of the integers up to and including each one."""
+    return running(values, lambda earlier, later: earlier + later)
