@@ -116,16 +116,6 @@ def cut_spans(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np
     return binary_array(data[is_kept], bounds - bounds_of(ends - starts)[np.searchsorted(starts, bounds)])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a bijection of 64-bit integers in which every bit affects all others."""
-    values = values ^ values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def to_parcels(records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
     """One compressed row of PARCEL_SCHEMA per address, holding its records in their given order."""
     order = np.argsort(addresses, kind="stable")

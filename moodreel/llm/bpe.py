@@ -152,7 +152,7 @@ class _TextEncoder:
         # Python has a rule of its own for a final sigma, and may not know the newest capitals.
         lower, compose = normalizers.Lowercase().normalize_str, normalizers.NFC().normalize_str
         present = words.wide_characters(flat_bytes(texts)[0])[2].dictionary.to_pylist()
-        exceptions = {capital: lower(capital) for capital in present if capital == "Σ" or lower(capital) != capital.lower()}
+        exceptions = {char: lower(char) for char in present if char == "Σ" or lower(char) != char.lower()}
 
         def plain(text: str) -> str:
             text = text if unicodedata.is_normalized("NFC", text) else compose(text)
@@ -189,7 +189,7 @@ class _TextEncoder:
 
 
 def _byte_characters() -> list[str]:
-    """How a vocabulary spells each byte: as itself if it is visible in Latin-1, or else as the next character past it."""
+    """How a vocabulary spells each byte: as itself if it is visible in Latin-1, or else as the next one past it."""
     spares = iter(range(256, 512))
     return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spares)) for byte in range(256)]
 

@@ -59,7 +59,7 @@ class TrieEncoder:
             yield node, tokens[::-1]
 
     def _tokens_ending_with(self, tail: str, symbol: int) -> tuple[str, list[tuple[int, int]]]:
-        """Read one symbol. Gives the longest ending that could still grow into a token, and the tokens that end here."""
+        """After one more symbol: the longest ending that can still grow into a token, and the tokens that end here."""
         text = tail + chr(symbol)
         endings = [text[start:] for start in range(len(text) + 1)]
         candidates = [(self._tokens[ending], len(ending)) for ending in endings if ending in self._tokens]

@@ -10,9 +10,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodreel.functions.values import let
+from moodreel.functions.values import let, running_sums
 from moodreel.llm.batches import whole_text
-from moodreel.llm.expressions import running_sums, span_texts
+from moodreel.llm.expressions import span_texts
 
 TURN, TEXT, MORE, END = "<|turn|>", "<|text|>", "<|more|>", "<|end|>"
 
@@ -46,7 +46,8 @@ def format_conversations(
     ignored, and an empty table gives no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
-    turn = F.struct(F.isnull("turn").alias("is_late"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    said = [whole_text(name).alias(name) for name in ("role", "text")]
+    turn = F.struct(F.isnull("turn").alias("is_late"), "turn", *said)
     collected = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     merged = collected.select("conv_id", "part", F.explode(F.array(_messages(F.col("turns")))).alias("messages"))
 

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from moodreel.llm.batches import bounds_of, flat_bytes, ranges, scramble
+from moodreel.functions.randomness import scramble
+from moodreel.llm.batches import bounds_of, flat_bytes, ranges
 from moodreel.llm.words import word_hashes
 from moodreel.models.arrays import Arrays
 
@@ -114,7 +115,7 @@ def new_model(n_labels: int, lexicon_keys: np.ndarray, lexicon_labels: np.ndarra
 
 
 def train(model: Arrays, examples: Iterable[tuple[pa.DictionaryArray, np.ndarray, np.ndarray]]) -> None:
-    """Raise the likelihood by one AdaGrad step for each batch of words, their labels, and the bounds of their chains."""
+    """Raise the likelihood by one AdaGrad step for each batch of words, labels and the bounds of their chains."""
     squares = {}
     for words, labels, bounds in examples:
         for name, gradient in _gradients(model, words, labels, bounds).items():

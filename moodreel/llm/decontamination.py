@@ -72,7 +72,7 @@ def find_contamination(
 
 
 def cut_contamination(found: DataFrame, replacement: str = "") -> DataFrame:
-    """Replace the `hit_spans` from `find_contamination` in `text`. Texts without any, null included, stay as they are."""
+    """Replace the `hit_spans` in `text`. Texts without any, null included, stay as they are."""
     return found.withColumn("text", replace_spans(F.col("text"), F.col("hit_spans"), replacement))
 
 
@@ -86,7 +86,8 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 
 def _search(wrapped: DataFrame, items: pa.Table, window_words: int, shard_words: int) -> DataFrame:
     windows = wrapped.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-    return with_computed(wrapped, whole_text("doc.text"), lambda texts: _hits(texts, windows.value, shard_words), _FOUND)
+    text = whole_text("doc.text")
+    return with_computed(wrapped, text, lambda texts: _hits(texts, windows.value, shard_words), _FOUND)
 
 
 def _windows(items: pa.Table, window_words: int) -> dict:
@@ -119,14 +120,17 @@ def _hits(texts: pa.Array, windows: dict, shard_words: int) -> list[pa.Array]:
     span_bounds = np.searchsorted(firsts, words.bounds)
     origins = np.repeat(words.bounds[:-1], np.diff(span_bounds))
     start, end = code_point_spans(*batches.flat_bytes(texts), words.starts[firsts], words.ends[ends - 1])
-    spans = batches.struct_lists(span_bounds, first_word=firsts - origins, end_word=ends - origins, start=start, end=end)
+    spans = batches.struct_lists(
+        span_bounds, first_word=firsts - origins, end_word=ends - origins, start=start, end=end
+    )
 
     owners, phrases = np.divmod(np.unique(owners << 32 | phrases), 2**32)
     counts = np.diff(windows["item_bounds"])[phrases]
     items = windows["items"][ranges(windows["item_bounds"][phrases], counts)]
     owners, items = np.divmod(np.unique(np.repeat(owners, counts) << 32 | items), 2**32)
     item_bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-    return [pa.array(np.diff(words.bounds)), pa.ListArray.from_arrays(item_bounds, windows["item_ids"].take(items)), spans]
+    item_ids = pa.ListArray.from_arrays(item_bounds, windows["item_ids"].take(items))
+    return [pa.array(np.diff(words.bounds)), item_ids, spans]
 
 
 def _occurrences(words: Words, windows: dict, shard_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,4 +166,5 @@ def _united(spans: Column) -> Column:
 
         return F.zip_with(F.filter(starts, lambda _, i: is_gap(i)), F.filter(ends, lambda _, i: is_gap(i + 1)), joined)
 
-    return let(edges("first_word", "start"), lambda starts: let(edges("end_word", "end"), lambda ends: merged(starts, ends)))
+    both = F.struct(edges("first_word", "start").alias("starts"), edges("end_word", "end").alias("ends"))
+    return let(both, lambda sorted_edges: merged(sorted_edges["starts"], sorted_edges["ends"]))

@@ -1,33 +1,13 @@
-"""Spark expressions over the arrays and spans of one row, whose cost stays near linear however long the row is."""
-
-from collections.abc import Callable
+"""Spark expressions over the spans of one text, whose cost stays near linear however many there are."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodreel.functions.values import let
+from moodreel.functions.values import let, running
 
 _BLOCK_CHARS = 1024
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it. The reach doubles in each step, so no array is grown one by one."""
-
-    def widen(totals: Column, level: Column) -> Column:
-        reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total)))
-
-    def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")), array, widen)
-
-    return let(values.cast("array<bigint>"), scan)
-
-
-def running_sums(values: Column) -> Column:
-    """The sum of the integers up to and including each one."""
-    return running(values, lambda earlier, later: earlier + later)
-
-
 def span_texts(text: Column, spans: Column) -> Column:
     """The text under each span (`start`, `end`) of code points.
 
@@ -37,7 +17,8 @@ def span_texts(text: Column, spans: Column) -> Column:
     def under(blocks: Column, span: Column) -> Column:
         first, last = (F.floor(span[edge] / _BLOCK_CHARS).cast("int") for edge in ("start", "end"))
         near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
-        return F.substring(near, (span["start"] % _BLOCK_CHARS + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+        offset, length = span["start"] % _BLOCK_CHARS, span["end"] - span["start"]
+        return F.substring(near, offset.cast("int") + 1, length.cast("int"))
 
     cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
     return let(cut, lambda blocks: F.transform(spans, lambda span: under(blocks, span)))

@@ -79,7 +79,8 @@ def _sample(labelled: DataFrame, sample_rows: int, passage_chars: int, seed: int
     draw = uniform(seed, "language sample", "text") / F.col("rate")
     spare_chars = F.greatest(F.length("text") - passage_chars, F.lit(0))
     start = (uniform(seed, "language passage", "text") * spare_chars).cast("int") + 1
-    chosen = rated.where(draw < 1).select(draw.alias("draw"), "lang", F.substring("text", start, passage_chars).alias("text"))
+    passage = F.substring("text", start, passage_chars).alias("text")
+    chosen = rated.where(draw < 1).select(draw.alias("draw"), "lang", passage)
     return chosen.distinct().orderBy("draw", "lang", "text").limit(sample_rows).toArrow()
 
 
@@ -105,7 +106,8 @@ def _split(texts: pa.Array | pa.ChunkedArray) -> words.Words:
     if pc.all(pc.utf8_is_alpha(distinct)).as_py():
         return found
     kept = np.flatnonzero(pc.match_substring_regex(distinct, r"\PM").to_numpy(zero_copy_only=False)[found.ids])
-    return words.Words(found.starts[kept], found.ends[kept], np.searchsorted(kept, found.bounds), found.ids[kept], distinct)
+    kept_bounds = np.searchsorted(kept, found.bounds)
+    return words.Words(found.starts[kept], found.ends[kept], kept_bounds, found.ids[kept], distinct)
 
 
 def _label(texts: pa.Array, model: Arrays, chain_words: int) -> list[pa.Array]:

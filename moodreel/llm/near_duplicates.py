@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from moodreel.functions.randomness import scramble
 from moodreel.llm import set_sketch
-from moodreel.llm.batches import binary_array, bounds_of, flat_bytes, scramble, whole_text, with_computed
+from moodreel.llm.batches import binary_array, bounds_of, flat_bytes, whole_text, with_computed
 from moodreel.llm.components import connected_components, with_root
 from moodreel.llm.words import split_at_bytes, word_hashes
 from moodreel.sources.scratch import materialize
@@ -63,11 +64,11 @@ class Similarity:
         shared = len(first & second)
         return 100 * shared >= self.percent * (len(first) + len(second) - shared)
 
-    def may_link(self, first: np.ndarray, second: np.ndarray, first_size: np.ndarray, second_size: np.ndarray) -> np.ndarray:
-        """Whether the estimate from registers and sizes leaves a link plausible."""
+    def may_link(self, first: np.ndarray, second: np.ndarray, *sizes: np.ndarray) -> np.ndarray:
+        """Whether the estimate from both sides' registers and sizes leaves a link plausible."""
         threshold = self.percent / 100
         error = math.sqrt(max(threshold * (1 - threshold), 0.01) / self.n_registers)
-        return set_sketch.estimate_reaches(max(threshold - self.margin * error, 0), first, second, first_size, second_size)
+        return set_sketch.estimate_reaches(max(threshold - self.margin * error, 0), first, second, *sizes)
 
     def registers(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A binary column of sketches as a matrix."""
@@ -89,7 +90,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest `doc_id`, or one of several such."""
-    firsts = _grouped(docs, similarity).where(_is_first()).groupBy("root").agg(F.min(F.struct(*_IDENTITY)).alias("first"))
+    smallest_ids = _grouped(docs, similarity).where(_is_first())
+    firsts = smallest_ids.groupBy("root").agg(F.min(F.struct(*_IDENTITY)).alias("first"))
     wrapped = docs.select(F.struct("*").alias("doc"), *_identity())
     kept = wrapped.join(firsts.select("first.*").hint("shuffle_hash"), _IDENTITY, "left_semi")
     return kept.dropDuplicates(_IDENTITY).select("doc.*")

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodreel.llm.batches import binary_array, bounds_of, flat_bytes, pieces, ranges, run_bounds, scramble
+from moodreel.functions.randomness import scramble
+from moodreel.llm.batches import binary_array, bounds_of, flat_bytes, pieces, ranges, run_bounds
 
 SIGNATURE_SIZE = 256
 

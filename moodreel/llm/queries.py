@@ -19,7 +19,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest of those with a known shape, and a list of all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -58,7 +59,10 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = bpe.load_vocabulary()
     encoded = bpe.encode(_documents(spark, tables_dir), vocabulary, id_bytes=4)
     return bpe.decode(encoded, vocabulary, id_bytes=4).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -20,6 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodreel.functions.randomness import scramble
 from moodreel.llm import batches
 from moodreel.llm.batches import PARCEL_SCHEMA, from_parcels, make_records, run_bounds, to_parcels
 from moodreel.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
@@ -180,10 +181,10 @@ class _Job:
     def _anchors(self, data: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bounds of the runs of `windows` that have one anchor, and each anchor's position and hash."""
         hashes = data.astype(np.uint64)
-        factors = batches.scramble(np.arange(1, self.anchor_bytes.bit_length(), dtype=np.uint64)) | np.uint64(1)
+        factors = scramble(np.arange(1, self.anchor_bytes.bit_length(), dtype=np.uint64)) | np.uint64(1)
         for level, factor in enumerate(factors):
             hashes = hashes[: -(1 << level)] * factor + hashes[1 << level :]
-        hashes = batches.scramble(hashes)
+        hashes = scramble(hashes)
 
         least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
         while covered <= self.reach:
@@ -227,7 +228,8 @@ class _Job:
         lasts = np.concatenate([windows[bounds[plain + 1] - 1], singles])
         positions = np.concatenate([positions[plain], np.repeat(positions[is_hot], counts)])
 
-        context = sliding_window_view(np.pad(data, (self.reach, self.min_bytes)), self.reach + self.min_bytes)[positions]
+        padded = np.pad(data, (self.reach, self.min_bytes))
+        context = sliding_window_view(padded, self.reach + self.min_bytes)[positions]
         behind = context[:, self.reach - 1 :: -1] * (np.arange(self.reach) < (positions - firsts)[:, None])
         suffixes = make_records(
             self.suffix_type,

@@ -63,10 +63,11 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = PERM
         .when(F.isnull("original_date"), "no_earlier_response")
         .otherwise(check_validators(F.col("stored_headers"), F.col("headers")))
     )
+    headers = merge_headers(F.col("stored_headers"), F.col("headers"), permitted_headers)
     is_resolved = F.col("resolution") == "resolved"
     return paired.withColumn("resolution", resolution).select(
         *("record_id", "target_uri", "warc_date", "canonical_url", "resolution", "original_id", "original_date"),
-        F.when(is_resolved, merge_headers(F.col("stored_headers"), F.col("headers"), permitted_headers)).alias("headers"),
+        F.when(is_resolved, headers).alias("headers"),
         F.when(is_resolved, F.col("payload")).alias("payload"),
     )
 
@@ -90,10 +91,14 @@ def merge_headers(stored: Column, fresh: Column, permitted: Sequence[str] = PERM
     """The stored headers, with each permitted name that `fresh` has replaced by all its fresh values, at the end."""
 
     def merged(updates: Column) -> Column:
-        kept = F.filter(stored, lambda old: ~F.exists(updates, lambda new: F.lower(new["name"]) == F.lower(old["name"])))
-        return F.concat(kept, updates)
+        updated = F.transform(updates, _name)
+        return F.concat(F.filter(stored, lambda old: ~F.array_contains(updated, _name(old))), updates)
 
-    return let(F.filter(fresh, lambda field: F.lower(field["name"]).isin(*map(str.lower, permitted))), merged)
+    return let(F.filter(fresh, lambda field: _name(field).isin(*map(str.lower, permitted))), merged)
+
+
+def _name(field: Column) -> Column:
+    return F.lower(F.coalesce(field["name"], F.lit("")))
 
 
 def _with_latest_response(records: DataFrame) -> DataFrame:

@@ -12,16 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodreel.functions.values import let
-from moodreel.llm.batches import columns_except, whole_text
-from moodreel.llm.expressions import replace_spans, running_sums
+from moodreel.functions.values import let, running_sums
+from moodreel.llm.batches import whole_text
+from moodreel.llm.expressions import replace_spans
+from moodreel.operators.layout import compute_once
 
 PLACEHOLDER = "[SECRET]"
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose `group`, at the end of a match, is a secret if it has `min_chars`. A match holds one of `cues`."""
+    """A pattern whose final `group` is a secret if it has `min_chars`. Every match holds one of the `cues`."""
 
     kind: str
     pattern: str
@@ -99,8 +100,7 @@ def find_secrets(
         found = F.sort_array(F.concat(*(_spans(text, rank, *rule) for rank, rule in enumerate(rules))))
         return F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
-    # A generator, unlike a projection, is evaluated once however many later expressions and filters use it.
-    return docs.select(*columns_except(docs, ["secrets"]), F.explode(F.array(let(whole_text(), all_spans))).alias("secrets"))
+    return compute_once(docs.drop("secrets"), "secrets", let(whole_text(), all_spans))
 
 
 def redact_secrets(found: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -119,7 +119,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     gains = F.array(*(F.lit(after - before).cast("bigint") for before, after in zip(terms, terms[1:])))
 
     def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.cast("bigint").alias("total"), least.cast("bigint").alias("least"))
+        return F.struct(counts, total, least).cast("struct<counts: array<int>, total: bigint, least: bigint>")
 
     def least_sum(symbols: Column) -> Column:
         def slide(old: Column, position: Column) -> Column:

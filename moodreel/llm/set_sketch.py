@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from moodreel.llm.batches import scramble
+from moodreel.functions.randomness import scramble
 
 # The paper's setting for two-byte registers, which covers sets of one to 10^18 elements.
 BASE = 1.001
@@ -68,7 +68,8 @@ def estimate_reaches(
 
 
 def _evidence(first: np.ndarray, second: np.ndarray, first_size: np.ndarray, second_size: np.ndarray) -> tuple:
-    n_above, n_below = (np.bitwise_count(np.packbits(side, axis=-1)).sum(-1) for side in (first > second, first < second))
+    sides = first > second, first < second
+    n_above, n_below = (np.bitwise_count(np.packbits(side, axis=-1)).sum(axis=-1) for side in sides)
     return n_above, n_below, first.shape[-1] - n_above - n_below, first_size / (first_size + second_size)
 
 

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodreel.llm.batches import PIECE_BYTES, binary_array, flat_bytes, scramble, struct_lists, with_computed
+from moodreel.functions.randomness import scramble
+from moodreel.llm.batches import PIECE_BYTES, binary_array, flat_bytes, struct_lists, with_computed
 from moodreel.sources import files
 from moodreel.sources.scratch import materialize
 
@@ -47,7 +48,8 @@ class Layout:
     def record_type(self) -> np.dtype:
         """One record. Of its `tokens`, the first `n_tokens` are real; RECORD_END shows that a reader is in step."""
         tokens = ("tokens", f"<u{self.id_bytes}", (self.sequence_length,))
-        return np.dtype([("slot", "<i8"), ("sequence", "<i8"), ("n_tokens", "<i4"), tokens, ("end", f"S{len(RECORD_END)}")])
+        header = [("slot", "<i8"), ("sequence", "<i8"), ("n_tokens", "<i4")]
+        return np.dtype([*header, tokens, ("end", f"S{len(RECORD_END)}")])
 
     def locate(self, slot: int) -> tuple[int, int]:
         """The shard that holds a slot, and the byte at which its record starts."""
@@ -152,8 +154,8 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -
         if not (is_whole.all() and is_in_step.all()):
             raise ValueError(f"A shard in {folder} is damaged")
         tokens = binary_array(records["tokens"].ravel(), np.arange(len(records) + 1) * layout.sequence_length)
-        fields = {"offset": numbers * stride} | {name: records[name].copy() for name in ("slot", "sequence", "n_tokens")}
-        return [struct_lists(bounds // stride, **fields, token_ids=tokens.cast(pa.binary()))]
+        fields = {name: records[name].copy() for name in ("slot", "sequence", "n_tokens")}
+        return [struct_lists(bounds // stride, offset=numbers * stride, **fields, token_ids=tokens.cast(pa.binary()))]
 
     shards = spark.createDataFrame([], "shard int, content binary")
     if layout.n_sequences:
@@ -168,11 +170,11 @@ def _pack(encoded: DataFrame, n_packs: int, end_id: int, id_bytes: int, sequence
     end, stride = end_id.to_bytes(id_bytes, "little"), sequence_length * id_bytes
 
     def sequences(arrivals: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
-        rows = ((row[0], row[1].as_py()) for batch in arrivals for row in zip(batch["pack"].to_pylist(), batch["token_ids"]))
+        rows = (row for batch in arrivals for row in zip(batch["pack"].to_pylist(), batch["token_ids"]))
         for pack, members in groupby(rows, itemgetter(0)):
             pending, numbers = bytearray(), count()
             for _, tokens in members:
-                pending += (tokens or b"") + end
+                pending += (tokens.as_py() or b"") + end
                 while len(pending) >= stride:
                     yield pack, next(numbers), pending[:stride]
                     del pending[:stride]

@@ -9,7 +9,11 @@ from moodreel.functions.values import let
 TRACKING_PARAMETERS = ("utm_[a-z]+", "gclid", "fbclid", "msclkid", "mc_cid", "mc_eid")
 DEFAULT_PORTS = {"http": "80", "https": "443"}
 
-_URL = r"(?s)^[\s<]*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+?)\.?(?::0*(\d*))?(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*)?[\s>]*$"
+_URL = (
+    r"(?s)^[\s<]*([A-Za-z][A-Za-z0-9+.-]*)://"
+    r"(?:[^/?#]*@)?([^/?#]+?)\.?(?::0*(\d*))?"
+    r"(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*)?[\s>]*$"
+)
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -28,10 +32,11 @@ def parse_records(rows: DataFrame, column: str = "record") -> DataFrame:
         payload_start = F.length(warc_head) + F.length(http_head) + 2 * len(_BLANK_LINE) + 1
         payload_bytes = F.coalesce(stated, F.length(record)) - F.length(http_head) - len(_BLANK_LINE)
         is_short = F.length(record) - F.length(warc_head) - len(_BLANK_LINE) < stated
+        uri_bytes = F.encode(header(warc, "warc-target-uri"), "ISO-8859-1")
         return F.struct(
             header(warc, "warc-record-id").alias("record_id"),
             F.lower(header(warc, "warc-type")).alias("warc_type"),
-            F.make_valid_utf8(F.encode(header(warc, "warc-target-uri"), "ISO-8859-1").cast("string")).alias("target_uri"),
+            F.make_valid_utf8(uri_bytes.cast("string")).alias("target_uri"),
             header(warc, "warc-date").try_cast("timestamp").alias("warc_date"),
             header(warc, "warc-profile").alias("profile"),
             (header(warc, "warc-truncated").isNotNull() | is_short.eqNullSafe(True)).alias("is_truncated"),
@@ -70,13 +75,13 @@ def canonical_url(url: Column) -> Column:
 
 def _headers(head: Column) -> Column:
     """The fields after the first line of a header block, with folded lines joined."""
-    lines = F.filter(F.split(F.regexp_replace(head, "\r\n[ \t]+", " "), "\r\n"), lambda line, i: (i > 0) & line.contains(":"))
+    lines = F.split(F.regexp_replace(head, "\r\n[ \t]+", " "), "\r\n")
 
     def field(line: Column) -> Column:
         value = F.btrim(F.substring(line, F.instr(line, ":") + 1, 2**31 - 1), F.lit(" \t"))
         return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
 
-    return F.transform(lines, field)
+    return F.transform(F.filter(lines, lambda line, i: (i > 0) & line.contains(":")), field)
 
 
 def _normal_escapes(text: Column) -> Column:

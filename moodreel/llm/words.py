@@ -41,8 +41,8 @@ def words_between(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray, edg
     cuts = np.flatnonzero(edges)
     chosen = np.flatnonzero(classes[cuts[:-1]] != 0)
     encoded = binary_array(data, cuts).take(chosen).dictionary_encode()
-    starts = cuts[chosen]
-    return Words(starts, cuts[1:][chosen], np.searchsorted(starts, bounds), encoded.indices.to_numpy(), encoded.dictionary)
+    starts, ends = cuts[chosen], cuts[1:][chosen]
+    return Words(starts, ends, np.searchsorted(starts, bounds), encoded.indices.to_numpy(), encoded.dictionary)
 
 
 def character_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodreel.functions.randomness import scramble
 from moodreel.llm import queries, set_sketch
-from moodreel.llm.batches import bounds_of, scramble
+from moodreel.llm.batches import bounds_of
 from moodreel.llm.components import connected_components
 from moodreel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import assert_same_tuples, make_docs, prose
