@@ -28,11 +28,10 @@ def sum_over_partitions(
 
     `shared` is broadcast, so its shape must be set by the model and not by the data. The partial sums are merged
     in a tree of shuffles, and only the last few come back. The result is empty if nothing was contributed.
-    Give `n_partitions` if the rows are already dealt out to the tasks as they should be.
+    Give `n_partitions` if the rows are already dealt out as they should be, or if an earlier pass counted them.
     """
-    context = rows.sparkSession.sparkContext
-    n_partials = n_partitions or min(max(rows.rdd.getNumPartitions(), 1), TASKS_PER_CORE * context.defaultParallelism)
-    broadcast = context.broadcast(shared)
+    n_partials = n_partitions or count_partials(rows)
+    broadcast = rows.sparkSession.sparkContext.broadcast(shared)
     partials = rows.coalesce(n_partials).mapInArrow(
         lambda batches: _pack(_add(contribute(batches, broadcast.value))), "arrays binary"
     )
@@ -47,6 +46,11 @@ def sum_over_partitions(
         broadcast.destroy()
 
 
+def count_partials(rows: DataFrame) -> int:
+    """The number of tasks that a pass over this table should have."""
+    return min(max(rows.rdd.getNumPartitions(), 1), TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def save_arrays(spark: SparkSession, arrays: Arrays, folder: str) -> None:
     """Store a model's arrays as a table with one row each."""
     table = pa.table(

@@ -5,16 +5,15 @@ document, and trying again costs a whole new fit. Here the centres start as rand
 documents evenly, and several starts share each pass over the data.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.functions.values import array_sum
-from moodreel.models.arrays import Arrays, sum_over_partitions
 from moodreel.models.sparse import DocumentVectors, SparseBatch
+from moodreel.models.term_weights import TermWeights, noise, squared_lengths
 from moodreel.operators.term_matrix import TermMatrix
 from moodreel.sources.scratch import materialize
 
@@ -27,39 +26,45 @@ _NUDGE = 1e-9
 
 
 def fit_centres(
-    vectors: DocumentVectors, n_clusters: int = N_CLUSTERS, n_starts: int = 10, max_passes: int = 1000, seed: int = 0
-) -> np.ndarray:
-    """The centres, shaped (clusters, width), that Lloyd's algorithm reaches from the best of several starts."""
-    random = np.random.default_rng(seed)
-    centres = random.normal(scale=_NUDGE, size=(n_starts, n_clusters, vectors.width))
+    vectors: DocumentVectors,
+    n_clusters: int = N_CLUSTERS,
+    n_starts: int = 10,
+    max_passes: int = 1000,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
+) -> TermWeights:
+    """The centres that Lloyd's algorithm reaches from the best of several starts."""
+    centres = vectors.new_weights(lambda columns: _NUDGE * noise(seed, n_starts * n_clusters, columns))
     for pass_no in range(1, max_passes + 1):
-        totals = sum_over_partitions(vectors.rows.select("columns", "weights"), _cluster_totals, {"centres": centres})
-        if not totals:
+        sums, tallies = vectors.sum_by_term(centres, partial(_cluster_totals, n_clusters, squared_lengths(centres)))
+        if not tallies:
+            return centres.map(lambda _, weights: weights[:n_clusters])
+        sizes, errors = (tally.reshape(-1, n_clusters) for tally in tallies)
+        moved = _member_means(sums, sizes, errors, seed, pass_no)
+        best = errors.sum(axis=1).argmin() * n_clusters + np.arange(n_clusters)
+        shifts = np.sqrt(moved.total(lambda new, old: np.square(new - old).sum(axis=1), centres))
+        is_done = pass_no == max_passes or shifts[best].max() <= tolerance
+        is_decided = moved.n_vectors > n_clusters and (is_done or pass_no == TRIAL_PASSES)
+        centres = moved.map(lambda _, weights: weights[best]) if is_decided else moved
+        if is_done:
             break
-        moved = _member_means(totals, random)
-        best = totals["errors"].sum(axis=1).argmin()
-        if pass_no == max_passes or np.linalg.norm(moved[best] - centres[best], axis=1).max() <= TOLERANCE:
-            return moved[best]
-        centres = moved if pass_no < TRIAL_PASSES else moved[[best]]
-    return centres[0]
+    return centres
 
 
-def assign_clusters(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's number as `cluster`, and the `distance` to it, to rows with `columns` and `weights`."""
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
+def assign_clusters(vectors: DocumentVectors, centres: TermWeights) -> DataFrame:
+    """The vectors' rows with the nearest centre's number as `cluster`, and the `distance` to it."""
+    lengths = squared_lengths(centres)
 
-    @F.arrow_udf("cluster int, distance double")
-    def nearest(columns: pa.Array, weights: pa.Array) -> pa.Array:
-        squares = SparseBatch(columns, weights).squared_distances(shared.value)
-        found = [pa.array(squares.argmin(axis=0), pa.int32()), pa.array(np.sqrt(squares.min(axis=0)))]
-        return pa.StructArray.from_arrays(found, ["cluster", "distance"])
+    def nearest(rows: SparseBatch, weights: np.ndarray) -> list[np.ndarray]:
+        squares = rows.squared_distances(weights, lengths)
+        return [squares.argmin(axis=0).astype(np.int32), np.sqrt(squares.min(axis=0))]
 
-    return rows.withColumn("_nearest", nearest("columns", "weights")).select(*rows.columns, "_nearest.*")
+    return vectors.with_columns(centres, nearest, "cluster int, distance double")
 
 
 def cluster_documents(vectors: DocumentVectors, n_clusters: int = N_CLUSTERS, seed: int = 0) -> DataFrame:
     """Fit k-means and return the vectors' rows with `cluster` and `distance`."""
-    return assign_clusters(vectors.rows, fit_centres(vectors, n_clusters, seed=seed))
+    return assign_clusters(vectors, fit_centres(vectors, n_clusters, seed=seed))
 
 
 def theme_members(matrix: TermMatrix, term: str, n_clusters: int = N_CLUSTERS, seed: int = 0) -> DataFrame:
@@ -76,24 +81,24 @@ def theme_members(matrix: TermMatrix, term: str, n_clusters: int = N_CLUSTERS, s
     return members.where(F.col("cluster") == winner.scalar())
 
 
-def _cluster_totals(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
-    _, n_clusters, width = shared["centres"].shape
-    for batch in batches:
-        rows = SparseBatch(*batch.columns)
-        sums, sizes, errors = [], [], []
-        for centres in shared["centres"]:
-            squares = rows.squared_distances(centres)
-            nearest = squares.argmin(axis=0)
-            sums.append(rows.group_sums(nearest, n_clusters, width))
-            sizes.append(np.bincount(nearest, minlength=n_clusters))
-            errors.append(np.bincount(nearest, squares.min(axis=0), n_clusters))
-        yield {"sums": np.stack(sums), "sizes": np.stack(sizes), "errors": np.stack(errors)}
-
-
-def _member_means(totals: Arrays, random: np.random.Generator) -> np.ndarray:
-    means = totals["sums"] / np.maximum(totals["sizes"], 1)[..., None]
-    # An empty cluster moves next to the loosest one, and takes part of it in the next pass.
-    for start, empty in np.argwhere(totals["sizes"] == 0):
-        loosest = totals["errors"][start].argmax()
-        means[start, empty] = random.normal(means[start, loosest], _NUDGE)
-    return means
+def _cluster_totals(n_clusters: int, lengths: np.ndarray, rows: SparseBatch, centres: np.ndarray) -> list[np.ndarray]:
+    """The sum of the members, their number and their squared error, for each centre of each start."""
+    sums, sizes, errors = [], [], []
+    for squares in np.split(rows.squared_distances(centres, lengths), len(centres) // n_clusters):
+        nearest = squares.argmin(axis=0)
+        sums.append(rows.group_sums(nearest, n_clusters, centres.shape[1]))
+        sizes.append(np.bincount(nearest, minlength=n_clusters))
+        errors.append(np.bincount(nearest, squares.min(axis=0), n_clusters))
+    return [np.concatenate(parts) for parts in (sums, sizes, errors)]
+
+
+def _member_means(sums: TermWeights, sizes: np.ndarray, errors: np.ndarray, seed: int, pass_no: int) -> TermWeights:
+    # An empty cluster moves next to the loosest one of its start, and takes part of it in the next pass.
+    numbers, is_empty = np.arange(sizes.size).reshape(sizes.shape), sizes == 0
+    sources = np.where(is_empty, numbers[:, :1] + errors.argmax(axis=1, keepdims=True), numbers).ravel()
+    divisors, nudges = np.maximum(sizes, 1).reshape(-1, 1), _NUDGE * is_empty.reshape(-1, 1)
+
+    def means(columns: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return (totals / divisors)[sources] + nudges * noise(seed, len(totals), columns, pass_no)
+
+    return sums.map(means)

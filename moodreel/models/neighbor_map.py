@@ -6,19 +6,20 @@ The work is linear in the number of documents, and new documents can be placed o
 """
 
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.functions.randomness import standard_normals
-from moodreel.models.arrays import Arrays
 from moodreel.models.clusters import fit_centres
 from moodreel.models.sparse import DocumentVectors, SparseBatch
+from moodreel.models.term_weights import TermWeights, squared_lengths
 
 N_LANDMARKS = 64
-LANDMARK_PASSES = 5
+# Landmarks only have to cover the documents, so they count as settled once none moves further than this.
+LANDMARK_TOLERANCE = 0.05
 # The effective number of landmarks that a point counts as its neighbours.
 PERPLEXITY = 10
 LAYOUT_STEPS, EXAGGERATED_STEPS, PLACEMENT_STEPS = 400, 100, 15
@@ -26,36 +27,45 @@ LAYOUT_STEPS, EXAGGERATED_STEPS, PLACEMENT_STEPS = 400, 100, 15
 JITTER = 1e-3
 
 
-def map_documents(vectors: DocumentVectors, n_landmarks: int = N_LANDMARKS, seed: int = 0) -> DataFrame:
-    """`(film_id, x, y)` for each document that has terms. The vectors should have unit length."""
+class Landmarks(NamedTuple):
+    """Unit `directions` among the documents, and their `places` on the map."""
+
+    directions: TermWeights
+    places: np.ndarray
+
+
+def map_documents(
+    vectors: DocumentVectors, n_landmarks: int = N_LANDMARKS, seed: int = 0, tolerance: float = LANDMARK_TOLERANCE
+) -> DataFrame:
+    """`(film_id, x, y)` for each document that has terms. The vectors should have unit length.
+
+    More landmarks give a finer map, at a cost per document in proportion to their number.
+    """
     filled = replace(vectors, rows=vectors.rows.where(F.size("columns") > 0))
-    return place_documents(filled.rows, fit_landmarks(filled, n_landmarks, seed), seed)
+    return place_documents(filled, fit_landmarks(filled, n_landmarks, seed, tolerance), seed)
 
 
-def fit_landmarks(vectors: DocumentVectors, n_landmarks: int = N_LANDMARKS, seed: int = 0) -> Arrays:
-    """The landmarks' unit `directions` among the documents and their `places` on the map."""
-    centres = fit_centres(vectors, n_landmarks, n_starts=1, max_passes=LANDMARK_PASSES, seed=seed)
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    return {"directions": directions, "places": _lay_out(directions, seed)}
+def fit_landmarks(
+    vectors: DocumentVectors, n_landmarks: int = N_LANDMARKS, seed: int = 0, tolerance: float = LANDMARK_TOLERANCE
+) -> Landmarks:
+    """Run k-means until no centre moves further than `tolerance`, and lay the centres out."""
+    centres = fit_centres(vectors, n_landmarks, n_starts=1, seed=seed, tolerance=tolerance)
+    lengths = np.sqrt(squared_lengths(centres))[:, None]
+    directions = centres.map(lambda _, weights: weights / lengths)
+    return Landmarks(directions, _lay_out(2 - 2 * directions.total(lambda weights: weights @ weights.T), seed))
 
 
-def place_documents(rows: DataFrame, landmarks: Arrays, seed: int = 0) -> DataFrame:
-    """`(film_id, x, y)` for rows with `columns` and `weights`, each placed on its own among fixed landmarks."""
-    shared = rows.sparkSession.sparkContext.broadcast(landmarks)
+def place_documents(vectors: DocumentVectors, landmarks: Landmarks, seed: int = 0) -> DataFrame:
+    """`(film_id, x, y)` for the vectors, each placed on its own among fixed landmarks."""
+    places = landmarks.places
 
-    @F.arrow_udf("x double, y double")
-    def place(columns: pa.Array, weights: pa.Array) -> pa.Array:
-        squares = SparseBatch(columns, weights).squared_distances(shared.value["directions"]).T
-        points = _settle(_affinities(squares), shared.value["places"])
-        return pa.StructArray.from_arrays(list(points.T), ["x", "y"])
+    def place(rows: SparseBatch, directions: np.ndarray) -> np.ndarray:
+        return _settle(_affinities(rows.squared_distances(directions, np.ones(len(places))).T), places).T
 
-    placed = rows.select(
-        "film_id",
-        place("columns", "weights").alias("point"),
-        standard_normals(2, seed, "jitter", "film_id").alias("noise"),
-    )
-    coordinates = [(F.col("point")[axis] + JITTER * F.col("noise")[i]).alias(axis) for i, axis in enumerate("xy")]
-    return placed.select("film_id", *coordinates)
+    placed = vectors.with_columns(landmarks.directions, place, "x double, y double")
+    noisy = placed.withColumn("noise", standard_normals(2, seed, "jitter", "film_id"))
+    coordinates = [(F.col(axis) + JITTER * F.col("noise")[i]).alias(axis) for i, axis in enumerate("xy")]
+    return noisy.select("film_id", *coordinates)
 
 
 def _affinities(squared_distances: np.ndarray) -> np.ndarray:
@@ -71,11 +81,11 @@ def _affinities(squared_distances: np.ndarray) -> np.ndarray:
     return kernel / total
 
 
-def _lay_out(directions: np.ndarray, seed: int) -> np.ndarray:
-    n = len(directions)
+def _lay_out(squared_distances: np.ndarray, seed: int) -> np.ndarray:
+    n = len(squared_distances)
     others = ~np.eye(n, dtype=bool)
     wanted = np.zeros((n, n))
-    wanted[others] = _affinities(_squared_distances(directions, directions)[others].reshape(n, n - 1)).ravel()
+    wanted[others] = _affinities(squared_distances[others].reshape(n, n - 1)).ravel()
     wanted = (wanted + wanted.T) / (2 * n)
 
     places, velocity = np.random.default_rng(seed).normal(scale=0.01, size=(n, 2)), 0

@@ -1,15 +1,13 @@
-"""Documents in the plane of their first two principal axes."""
+"""Documents in the plane of their first two principal axes, found by subspace iteration as in `subspace`."""
 
-from collections.abc import Iterator
+import warnings
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from moodreel.models.arrays import Arrays, sum_over_partitions
 from moodreel.models.sparse import DocumentVectors, SparseBatch
-from moodreel.models.subspace import random_basis, subspace_step
+from moodreel.models.term_weights import TermWeights, noise
 
 # Carrying spare axes makes the first two settle within a few passes.
 BASIS_RANK = 24
@@ -17,43 +15,50 @@ TOLERANCE = 1e-3
 _NO_VARIANCE = 1e-12
 
 
-def fit_plane(vectors: DocumentVectors, max_passes: int = 30, seed: int = 0) -> Arrays:
-    """The `mean` and the two leading unit `axes` of the vectors. An axis that the data lacks is all zeros."""
-    plane = {"mean": np.zeros(vectors.width), "axes": np.zeros((2, vectors.width))}
-    basis, variances = random_basis(BASIS_RANK, vectors.width, seed), 0
+class Plane(NamedTuple):
+    """Two unit `axes`, and where the mean of the documents lies on them. An axis that the data lacks is all zeros."""
+
+    axes: TermWeights
+    origin: np.ndarray
+
+
+def fit_plane(vectors: DocumentVectors, max_passes: int = 1000, seed: int = 0) -> Plane:
+    """Iterate until the two leading variances settle. Warns if `max_passes` end the fit before that."""
+    n_rows = max(vectors.rows.count(), 1)
+    sums, _ = vectors.sum_by_term(vectors.new_weights(lambda columns: np.zeros((1, len(columns)))), _row_sum)
+    mean = sums.map(lambda _, total: total / n_rows)
+    spanning, leading = vectors.new_weights(lambda columns: noise(seed, BASIS_RANK, columns)), np.full(2, -1.0)
     for _ in range(max_passes):
-        totals = sum_over_partitions(vectors.rows.select("columns", "weights"), _products, {"basis": basis})
-        if not totals:
-            break
-        step = subspace_step(basis, **totals)
-        leading = step.variances[:2]
-        plane["mean"] = step.mean
-        plane["axes"][: len(leading)] = step.axes[:2] * (leading > _NO_VARIANCE)[:, None]
-        if np.allclose(leading, variances, rtol=TOLERANCE, atol=_NO_VARIANCE):
+        basis = _orthonormal(spanning)
+        origin = basis.total(lambda axes, centre: axes @ centre.T, mean)
+
+        def times_covariance(rows: SparseBatch, axes: np.ndarray) -> tuple[np.ndarray]:
+            return (np.stack([rows.weighted_sum(factors, axes.shape[1]) for factors in rows.dot(axes) - origin]),)
+
+        spanning, _ = vectors.sum_by_term(basis, times_covariance)
+        variances, rotation = np.linalg.eigh(spanning.total(lambda products, axes: products @ axes.T, basis) / n_rows)
+        previous, leading = leading, variances[:-3:-1]
+        if np.allclose(leading, previous, rtol=TOLERANCE, atol=_NO_VARIANCE):
             break
-        basis, variances = step.next_basis, leading
-    return plane
+    else:
+        warnings.warn(f"The principal axes have not settled after {max_passes} passes", stacklevel=2)
+    turn = rotation.T[:-3:-1] * (leading > _NO_VARIANCE)[:, None]
+    return Plane(basis.map(lambda _, axes: turn @ axes), turn @ origin)
 
 
-def project(rows: DataFrame, plane: Arrays) -> DataFrame:
-    """Add the coordinates `x` and `y` of each mean-centred vector to rows with `columns` and `weights`."""
-    shared = rows.sparkSession.sparkContext.broadcast(plane)
+def project(vectors: DocumentVectors, plane: Plane) -> DataFrame:
+    """The vectors' rows with the coordinates `x` and `y` of each mean-centred vector."""
+    origin = plane.origin
+    return vectors.with_columns(plane.axes, lambda rows, axes: rows.dot(axes) - origin, "x double, y double")
 
-    @F.arrow_udf("x double, y double")
-    def coordinates(columns: pa.Array, weights: pa.Array) -> pa.Array:
-        mean, axes = shared.value["mean"], shared.value["axes"]
-        points = SparseBatch(columns, weights).dot(axes) - (axes @ mean)[:, None]
-        return pa.StructArray.from_arrays(list(points), ["x", "y"])
 
-    return rows.withColumn("_point", coordinates("columns", "weights")).select(*rows.columns, "_point.*")
+def _row_sum(rows: SparseBatch, zeros: np.ndarray) -> tuple[np.ndarray]:
+    return (rows.weighted_sum(np.ones(rows.n_rows), zeros.shape[1])[None],)
 
 
-def _products(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
-    width = shared["basis"].shape[1]
-    for batch in batches:
-        rows = SparseBatch(*batch.columns)
-        yield {
-            "n_rows": np.array(rows.n_rows),
-            "row_sum": rows.weighted_sum(np.ones(rows.n_rows), width),
-            "product": np.stack([rows.weighted_sum(factors, width) for factors in rows.dot(shared["basis"])]),
-        }
+def _orthonormal(vectors: TermWeights) -> TermWeights:
+    """Orthonormal vectors with the same span, and zeros in place of those that add nothing to it."""
+    squares, rotation = np.linalg.eigh(vectors.total(lambda weights: weights @ weights.T))
+    is_present = squares > max(squares[-1] * _NO_VARIANCE, _NO_VARIANCE**2)
+    turn = rotation.T * (is_present / np.sqrt(np.where(is_present, squares, 1)))[:, None]
+    return vectors.map(lambda _, weights: turn @ weights)

@@ -1,38 +1,131 @@
 """Documents as sparse vectors: the stored table that iterative fits pass over, and its batches inside a task."""
 
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from moodreel.functions.matrices import to_matrix
+from moodreel.models.arrays import count_partials, sum_over_partitions
+from moodreel.models.term_weights import TABLE_SCHEMA, NarrowWeights, TermWeights, WideWeights, as_rows
 from moodreel.operators.term_matrix import TermMatrix
 from moodreel.sources.scratch import materialize
 
-# The most columns that a model has. It bounds everything that a fit broadcasts or sums.
-MAX_WIDTH = 2**16
+MAX_BROADCAST_WIDTH = 2**16
+CHUNK_CELLS = 2**19
 
 
 @dataclass(frozen=True)
 class DocumentVectors:
-    """A stored table of `(film_id, columns, weights)`, with distinct columns below `width`."""
+    """A stored table of `(film_id, columns, weights)`, with distinct columns below `width`.
+
+    Models of up to `max_broadcast_width` terms are broadcast. For wider ones, the documents are dealt into chunks of
+    about `chunk_cells`, and a join brings each chunk the weights of its own terms. Functions that run inside tasks
+    cannot tell: they get a batch of rows, and the model's weights for the columns that the batch counts in.
+    """
 
     rows: DataFrame
     width: int
+    max_broadcast_width: int = MAX_BROADCAST_WIDTH
+    chunk_cells: int = CHUNK_CELLS
 
     @classmethod
-    def from_matrix(cls, matrix: TermMatrix, max_width: int = MAX_WIDTH) -> Self:
-        """A term's column is its id. Beyond `max_width` terms, the rarer ones share columns, as in feature hashing.
-
-        Any further columns of the matrix's documents are carried along.
-        """
-        n_terms = matrix.terms.count()
-        documents = matrix.documents if n_terms <= max_width else _folded(matrix.documents, max_width)
+    def from_matrix(cls, matrix: TermMatrix, max_broadcast_width: int = MAX_BROADCAST_WIDTH) -> Self:
+        """A term's column is its id. Any further columns of the matrix's documents are carried along."""
         arrays = {"columns": F.col("cells.term_id"), "weights": F.col("cells.weight")}
-        rows = documents.withColumns(arrays).drop("cells")
-        return cls(materialize(rows, "vectors"), min(max(n_terms, 1), max_width))
+        rows = materialize(matrix.documents.withColumns(arrays).drop("cells"), "vectors")
+        return cls(rows, max(matrix.terms.count(), 1), max_broadcast_width)
+
+    def new_weights(self, make: Callable[[np.ndarray], np.ndarray]) -> TermWeights:
+        """A matrix of this width, of which `make(columns)` gives any set of columns."""
+        if self.width <= self.max_broadcast_width:
+            return NarrowWeights(make(np.arange(self.width)))
+        zeros = self.rows.sparkSession.range(self.width).select("id", F.array(F.lit(0.0))).toDF("column", "weights")
+        return WideWeights(zeros, 1).map(lambda columns, _: make(columns))
+
+    def sum_by_term(
+        self, model: TermWeights, contribute: Callable[["SparseBatch", np.ndarray], Sequence[np.ndarray]]
+    ) -> tuple[TermWeights, list[np.ndarray]]:
+        """One pass: add up what `contribute(rows, weights)` gives for all documents.
+
+        That is first an array shaped like `weights`, and then any number of tallies with one value per vector of the
+        model. Without documents, the sum is all zeros and there are no tallies.
+        """
+        if isinstance(model, NarrowWeights):
+
+            def from_batches(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[dict]:
+                for batch in batches:
+                    sums, *tallies = contribute(SparseBatch(*batch.columns), shared["model"])
+                    yield {"sums": sums, "tallies": np.array(tallies)}
+
+            cells = self.rows.select("columns", "weights")
+            totals = sum_over_partitions(cells, from_batches, {"model": model.array}, self._n_partials)
+            return NarrowWeights(totals.get("sums", np.zeros_like(model.array))), list(totals.get("tallies", []))
+
+        def from_chunk(_: pa.Table, rows: SparseBatch, columns: np.ndarray, weights: np.ndarray) -> pa.Table:
+            # Tallies ride along as the columns -1, -2 and so on.
+            sums, *tallies = contribute(rows, weights)
+            return as_rows(np.append(columns, ~np.arange(len(tallies))), np.column_stack([sums, *tallies]))
+
+        zeros = model.table.withColumn("weights", F.array_repeat(F.lit(0.0), model.n_vectors))
+        total = F.array(*(F.sum(F.col("weights")[vector]) for vector in range(model.n_vectors))).alias("weights")
+        parts = self._by_chunk(model, from_chunk, TABLE_SCHEMA).union(zeros)
+        sums = materialize(parts.groupBy("column").agg(total), "sums")
+        tallies = [np.array(row["weights"]) for row in sorted(sums.where("column < 0").collect(), reverse=True)]
+        return WideWeights(sums.where("column >= 0"), model.n_vectors), tallies
+
+    def with_columns(
+        self, model: TermWeights, compute: Callable[["SparseBatch", np.ndarray], Sequence], schema: str
+    ) -> DataFrame:
+        """The rows with the columns of `schema`, which `compute(rows, weights)` gives as arrays."""
+        added = StructType.fromDDL(schema)
+        if isinstance(model, NarrowWeights):
+            shared = self.rows.sparkSession.sparkContext.broadcast(model.array)
+
+            @F.arrow_udf(added)
+            def from_batch(columns: pa.Array, weights: pa.Array) -> pa.Array:
+                return pa.StructArray.from_arrays(compute(SparseBatch(columns, weights), shared.value), added.names)
+
+            computed = self.rows.withColumn("_added", from_batch("columns", "weights"))
+            return computed.select(*self.rows.columns, "_added.*")
+
+        def from_chunk(chunk: pa.Table, rows: SparseBatch, _: np.ndarray, weights: np.ndarray) -> pa.Table:
+            return pa.table([*chunk.columns, *compute(rows, weights)], [*chunk.column_names, *added.names])
+
+        return self._by_chunk(model, from_chunk, StructType([*self.rows.schema, *added]).toNullable())
+
+    @cached_property
+    def _n_partials(self) -> int:
+        return count_partials(self.rows)
+
+    @cached_property
+    def _chunks(self) -> tuple[DataFrame, DataFrame]:
+        """The rows with their `_chunk`, and each `chunk` with each `column` that it uses, however often."""
+        n_chunks = math.ceil((self.rows.agg(F.sum(F.size("columns") + 1)).first()[0] or 1) / self.chunk_cells)
+        rows = self.rows.withColumn("_chunk", F.pmod(F.xxhash64("film_id"), F.lit(n_chunks)))
+        uses = rows.select(F.col("_chunk").alias("chunk"), F.explode("columns").alias("column")).distinct()
+        return rows, materialize(uses, "uses")
+
+    def _by_chunk(self, model: WideWeights, work: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
+        (rows, uses), n_vectors = self._chunks, model.n_vectors
+
+        def with_own_columns(chunk: pa.Table, used: pa.Table) -> pa.Table:
+            used = used.sort_by("column")
+            columns = used["column"].to_numpy()
+            weights = to_matrix(used["weights"].combine_chunks()).T if len(used) else np.zeros((n_vectors, 0))
+            batch = SparseBatch(chunk["columns"].combine_chunks(), chunk["weights"].combine_chunks())
+            batch.column = np.searchsorted(columns, batch.column)
+            return work(chunk.drop_columns("_chunk"), batch, columns, weights)
+
+        paired = rows.groupBy("_chunk").cogroup(uses.join(model.table, "column").groupBy("chunk"))
+        return paired.applyInArrow(with_own_columns, schema)
 
 
 class SparseBatch:
@@ -49,10 +142,9 @@ class SparseBatch:
         """The product of each dense vector with each row, shaped (vectors, rows)."""
         return np.stack([self.row_sums(self.weight * vector[self.column]) for vector in vectors])
 
-    def squared_distances(self, points: np.ndarray) -> np.ndarray:
+    def squared_distances(self, points: np.ndarray, squared_lengths: np.ndarray) -> np.ndarray:
         """The squared distance of each dense point from each row, shaped (points, rows)."""
-        squares = self.row_sums(self.weight**2) + np.square(points).sum(axis=1, keepdims=True)
-        return np.maximum(squares - 2 * self.dot(points), 0)
+        return np.maximum(self.row_sums(self.weight**2) + squared_lengths[:, None] - 2 * self.dot(points), 0)
 
     def weighted_sum(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The dense sum of the rows, each multiplied by its factor."""

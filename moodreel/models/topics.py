@@ -4,23 +4,23 @@ In each pass the tasks infer their own documents' mixtures and sum how much of e
 optimizer does the same on samples drawn with replacement, so one of its passes misses a third of the documents.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodreel.functions.matrices import to_lists
 from moodreel.functions.values import array_sum
-from moodreel.models.arrays import Arrays, sum_over_partitions
-from moodreel.models.sparse import MAX_WIDTH, DocumentVectors, SparseBatch
+from moodreel.models.sparse import MAX_BROADCAST_WIDTH, DocumentVectors, SparseBatch
+from moodreel.models.term_weights import TermWeights, noise
 from moodreel.operators.ordering import order_groups
 from moodreel.operators.term_matrix import TermMatrix
 
 N_TOPICS = 6
 LEARNING_DECAY = 0.7
+START_SPREAD = 0.2
 # Small online steps are slow to leave the nearly uniform random start, so a few full steps come first.
 WARM_UP_PASSES = 4
 # How often a document's mixture is refined: in a pass of the fit, and when it is the result.
@@ -29,42 +29,33 @@ FITTING_STEPS, FINAL_STEPS = 8, 40
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The `pseudo_counts` of each topic and column, with the dictionary and the documents they were fitted to."""
+    """The `pseudo_counts` of each topic and term, with the dictionary and the documents they were fitted to."""
 
-    pseudo_counts: np.ndarray
+    pseudo_counts: TermWeights
     terms: DataFrame
     vectors: DocumentVectors
 
     def term_weights(self) -> DataFrame:
         """`(topic, term, weight, term_rank)`: each term's probability in each topic, ranked from 1."""
-        probabilities = self.pseudo_counts.T / self.pseudo_counts.sum(axis=1)
-        by_column = pa.table({"column": np.arange(self.vectors.width), "weights": to_lists(probabilities)})
-        # Terms that share a column divide its probability by their frequency. Usually each has one to itself.
-        share = F.col("n_occurrences") / F.sum("n_occurrences").over(Window.partitionBy("column"))
-        weights = (
-            self.terms.withColumn("column", F.col("term_id") % self.vectors.width)
-            .withColumn("share", share)
-            .join(self.terms.sparkSession.createDataFrame(by_column), "column")
-            .select("term", "share", F.posexplode("weights").alias("topic", "column_weight"))
-            .select("topic", "term", (F.col("share") * F.col("column_weight")).alias("weight"))
-        )
+        totals = _topic_totals(self.pseudo_counts)
+        probabilities = self.pseudo_counts.map(lambda _, counts: counts / totals).to_table(self.terms.sparkSession)
+        by_term = self.terms.join(probabilities, F.col("term_id") == F.col("column"))
+        weights = by_term.select(F.posexplode("weights").alias("topic", "weight"), "term")
         rows, ordering = order_groups(weights, ["topic"], [F.desc("weight"), "term"])
         ranked = ordering.position(rows, "position")
-        return ranked.select(*weights.columns, (F.col("position") + 1).cast("int").alias("term_rank"))
+        return ranked.select("topic", "term", "weight", (F.col("position") + 1).cast("int").alias("term_rank"))
 
     def mixtures(self) -> DataFrame:
         """Per document its `total_weight`, topic shares as `mixture` and `main_topic`; both null without terms."""
-        shared = self.terms.sparkSession.sparkContext.broadcast(_affinities(self.pseudo_counts))
 
-        @F.arrow_udf("array<double>")
-        def infer(columns: pa.Array, weights: pa.Array) -> pa.Array:
-            topic_counts, _ = _infer(SparseBatch(columns, weights), shared.value, FINAL_STEPS)
-            return to_lists((topic_counts / topic_counts.sum(axis=0)).T)
+        def infer(rows: SparseBatch, affinities: np.ndarray) -> list[pa.Array]:
+            topic_counts, _ = _infer(rows, affinities, FINAL_STEPS)
+            return [to_lists((topic_counts / topic_counts.sum(axis=0)).T)]
 
-        mixed = self.vectors.rows.select(
+        mixed = self.vectors.with_columns(_affinities(self.pseudo_counts), infer, "shares array<double>").select(
             "film_id",
             array_sum(F.col("weights")).alias("total_weight"),
-            F.when(F.size("weights") > 0, infer("columns", "weights")).alias("mixture"),
+            F.when(F.size("weights") > 0, F.col("shares")).alias("mixture"),
         )
         return mixed.withColumn("main_topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))
 
@@ -75,15 +66,14 @@ def fit_topics(
     passes: int = 2,
     learning_offset: float = 1.0,
     seed: int = 0,
-    max_width: int = MAX_WIDTH,
+    max_broadcast_width: int = MAX_BROADCAST_WIDTH,
 ) -> TopicModel:
     """Fit topics to counts, or to weights taken as fractional counts. A larger offset damps the online passes."""
-    vectors = DocumentVectors.from_matrix(matrix, max_width)
-    documents = vectors.rows.select("columns", "weights")
-    pseudo_counts = np.random.default_rng(seed).gamma(100, 1 / 100, (n_topics, vectors.width))
+    vectors = DocumentVectors.from_matrix(matrix, max_broadcast_width)
+    pseudo_counts = vectors.new_weights(lambda columns: 1 + START_SPREAD * noise(seed, n_topics, columns))
     for step_size in [1.0] * WARM_UP_PASSES + [(learning_offset + n) ** -LEARNING_DECAY for n in range(passes)]:
-        totals = sum_over_partitions(documents, _assigned_weights, {"affinities": _affinities(pseudo_counts)})
-        pseudo_counts += step_size * (1 / n_topics + totals.get("assigned", 0) - pseudo_counts)
+        assigned, _ = vectors.sum_by_term(_affinities(pseudo_counts), _assigned_weights)
+        pseudo_counts = pseudo_counts.map(lambda _, old, new: old + step_size * (1 / n_topics + new - old), assigned)
     return TopicModel(pseudo_counts, matrix.terms, vectors)
 
 
@@ -93,12 +83,9 @@ def heaviest_terms(term_weights: DataFrame, count: int = 10) -> DataFrame:
     return term_weights.where(F.col("term_rank") <= count).groupBy("topic").agg(in_order.alias("terms"))
 
 
-def _assigned_weights(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
-    width = shared["affinities"].shape[1]
-    for batch in batches:
-        rows = SparseBatch(*batch.columns)
-        _, cell_shares = _infer(rows, shared["affinities"], FITTING_STEPS)
-        yield {"assigned": np.stack([np.bincount(rows.column, shares, width) for shares in cell_shares])}
+def _assigned_weights(rows: SparseBatch, affinities: np.ndarray) -> list[np.ndarray]:
+    _, cell_shares = _infer(rows, affinities, FITTING_STEPS)
+    return [np.stack([np.bincount(rows.column, shares, affinities.shape[1]) for shares in cell_shares])]
 
 
 def _infer(rows: SparseBatch, affinities: np.ndarray, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,9 +100,14 @@ def _infer(rows: SparseBatch, affinities: np.ndarray, n_steps: int) -> tuple[np.
     return topic_counts, cell_shares
 
 
-def _affinities(pseudo_counts: np.ndarray) -> np.ndarray:
+def _affinities(pseudo_counts: TermWeights) -> TermWeights:
     """The exponential of each term's expected log-probability in each topic."""
-    return np.exp(_digamma(pseudo_counts) - _digamma(pseudo_counts.sum(axis=1, keepdims=True)))
+    totals = _topic_totals(pseudo_counts)
+    return pseudo_counts.map(lambda _, counts: np.exp(_digamma(counts) - _digamma(totals)))
+
+
+def _topic_totals(pseudo_counts: TermWeights) -> np.ndarray:
+    return pseudo_counts.total(lambda counts: counts.sum(axis=1, keepdims=True))
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Queries that mine the transcripts for terms, topics and clusters."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +91,8 @@ def select_theme_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_transcripts_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table behind the cluster chart: each transcript's title, cluster and two principal coordinates."""
     vectors = DocumentVectors.from_matrix(_tfidf(spark, tables_dir))
-    points = projection.project(clusters.cluster_documents(vectors), projection.fit_plane(vectors))
+    clustered = replace(vectors, rows=clusters.cluster_documents(vectors))
+    points = projection.project(clustered, projection.fit_plane(vectors))
     first_title = F.min_by("title", F.struct(*ENTRY_KEY)).alias("title")
     titles = resolve_film_ids(spark, tables_dir).groupBy("film_id").agg(first_title)
     return points.join(titles, "film_id", "left").select("film_id", "title", "cluster", "x", "y")

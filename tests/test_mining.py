@@ -1,7 +1,7 @@
 """Lemmas and term matrices against brute force, and the quality of the topics, clusters and maps fitted to them."""
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -10,11 +10,12 @@ import pytest
 from moodreel.jobs import films
 from moodreel.models import clusters, neighbor_map, projection, topics
 from moodreel.models.sparse import DocumentVectors
+from moodreel.models.term_weights import WideWeights
 from moodreel.operators.term_matrix import prune_dictionary, tfidf_matrix, to_bags
 from moodreel.plans import mining
 from moodreel.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, tuples_of
+from tests.support import assert_same_rows, column_of, rows_of, tuples_of
 
 
 @dataclass
@@ -42,6 +43,17 @@ def tfidf(tables_dir):
     return Dense.of(brute_force.tfidf(tables_dir))
 
 
+@pytest.fixture(scope="module")
+def sample_matrix(spark, tables_dir):
+    return films.lemma_tfidf(mining.lemmatize_transcripts(spark, tables_dir))
+
+
+@pytest.fixture(scope="module")
+def wide_vectors(sample_matrix):
+    """The sample's TF-IDF vectors, treated as too wide to broadcast a model for, and dealt into several chunks."""
+    return replace(DocumentVectors.from_matrix(sample_matrix, max_broadcast_width=10), chunk_cells=4000)
+
+
 def small_matrix(spark, texts):
     rows = [(str(n), text.split()) for n, text in enumerate(texts)]
     bags = to_bags(spark.createDataFrame(rows, "film_id string, tokens array<string>"), "tokens")
@@ -214,14 +226,26 @@ def test_fewer_distinct_vectors_than_clusters(spark):
 
 def test_a_missing_principal_axis_gives_zero(spark):
     vectors = DocumentVectors.from_matrix(small_matrix(spark, ["a", "b"]))
-    rows = rows_of(projection.project(vectors.rows, projection.fit_plane(vectors)))
+    rows = rows_of(projection.project(vectors, projection.fit_plane(vectors)))
     assert [(round(abs(row["x"]), 4), row["y"]) for row in rows] == [(0.7071, 0), (0.7071, 0)]
 
 
-def test_terms_beyond_the_model_width_share_columns(spark):
-    matrix = small_matrix(spark, ["a b c d e", "a a f", "g", ""])
-    vectors = DocumentVectors.from_matrix(matrix, max_width=3)
-    assert [row["columns"] for row in rows_of(vectors.rows, "film_id")] == [[0, 1, 2], [0, 2], [0], []]
-    weights = pd.DataFrame(rows_of(topics.fit_topics(matrix, n_topics=2, passes=2, max_width=3).term_weights()))
-    assert sorted(weights["term"]) == sorted("abcdefg" * 2)
-    assert np.allclose(weights.groupby("topic")["weight"].sum(), 1)
+def test_clusters_of_a_model_too_wide_to_broadcast(wide_vectors, tfidf):
+    centres = clusters.fit_centres(wide_vectors)
+    assert isinstance(centres, WideWeights)
+    *_, labels, distances = zip(*tuples_of(clusters.assign_clusters(wide_vectors, centres), "film_id"))
+    assert np.allclose(distances, assert_good_clustering(tfidf.values, np.array(labels)), atol=1e-6)
+
+
+def test_principal_axes_of_a_model_too_wide_to_broadcast(wide_vectors, tfidf):
+    points = tuples_of(projection.project(wide_vectors, projection.fit_plane(wide_vectors)).select("x", "y"))
+    assert np.allclose(np.var(points, axis=0, ddof=1), np.linalg.eigvalsh(np.cov(tfidf.values.T))[:-3:-1], rtol=0.01)
+    assert np.allclose(np.mean(points, axis=0), 0, atol=1e-9)
+
+
+def test_topics_are_the_same_whether_or_not_the_model_is_broadcast(sample_matrix, tfidf):
+    narrow, wide = topics.fit_topics(sample_matrix), topics.fit_topics(sample_matrix, max_broadcast_width=10)
+    weights = [column_of(model.term_weights(), "weight", "topic", "term") for model in (narrow, wide)]
+    assert weights[1] == pytest.approx(weights[0])
+    assert likelihood_gain(tfidf.values, np.reshape(weights[1], (6, -1))) >= 0.12
+    assert_same_rows(rows_of(wide.mixtures()), rows_of(narrow.mixtures()))
