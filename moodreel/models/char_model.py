@@ -1,93 +1,48 @@
 """A next-character model of smoothed n-grams, and text generation with it.
 
-Training is counting, which Spark does exactly at any scale. Epoch k adds the contexts of k characters, and each
-context's counts are blended with the distribution of the next shorter one by absolute discounting. So every
-character keeps a probability above zero, and an unseen context falls back on the longest known one.
+Training is counting, which Spark does exactly at any scale: epoch k adds all contexts of k characters to a table of
+counts, and none is ever dropped. A table that is measured to be small is broadcast. A larger one is joined, so that
+each chunk of rows gets just the contexts that it ends in. Either way, `ngrams` does the arithmetic.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple, Self
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from moodreel.functions.randomness import random_bits
+from moodreel.functions.randomness import random_bits, scramble
 from moodreel.models.experiment import Experiment
+from moodreel.models.ngrams import NGrams
 from moodreel.operators.characters import TEMPERATURE
 from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import load_table, save_table, stage
 
 MAX_CONTEXT_LENGTH = 6
-DISCOUNT = 0.85
-# The model's capacity in contexts times characters, which bounds its size whatever the corpus. Each length gets an
-# equal share for its most frequent contexts.
-MAX_CELLS = 2**22
-# Training stops once a longer context lowers the validation loss by less than this share.
+MAX_BROADCAST_NGRAMS = 2**21
+CHUNK_ROWS = 10_000
 MIN_GAIN = 0.01
 GENERATED_LENGTH = 1000
 
 
-class CharModel(NamedTuple):
-    """One row of `probabilities` per known context. Row 0 is the empty context.
-
-    `longer[row, char_id]` is the row of the same context with that character in front, or -1. Its last column
-    stands for characters outside the alphabet.
-    """
+@dataclass(frozen=True)
+class CharModel:
+    """An ascending alphabet, and the stored `counts` as `(context, next_char, n)` up to a `context_length`."""
 
     code_points: np.ndarray
-    probabilities: np.ndarray
-    longer: np.ndarray
+    counts: DataFrame
     context_length: int
+    max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS
 
-    @classmethod
-    def from_counts(cls, code_points: np.ndarray, counts: pa.Table) -> Self:
-        """Build the model from an ascending alphabet and `(context, next_char, n)` rows of all context lengths."""
-        size = len(code_points)
-        model = cls(code_points, np.ones((1, size)) / size, np.full((1, size + 1), -1, np.int32), 0)
-        lengths = pc.utf8_length(counts["context"])
-        for length in sorted(lengths.unique().to_pylist()):
-            level = counts.filter(pc.equal(lengths, length)).combine_chunks().to_batches()[0]
-            contexts = level["context"].dictionary_encode()
-            seen = np.zeros((len(contexts.dictionary), size))
-            seen[contexts.indices, model.encode(level["next_char"], 1)[:, 0]] = level["n"]
-            model = model._with_contexts(model.encode(contexts.dictionary, length), seen)
-        return model
-
-    def encode(self, texts: pa.Array, length: int) -> np.ndarray:
-        """The ids of each text's last `length` characters. Unknown and missing ones get the alphabet's size."""
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
-        codes = np.append(np.frombuffer(joined.encode("utf-32-le"), "<i4"), -1)
-        sizes = pc.utf8_length(texts).to_numpy()[:, None]
-        from_end = np.arange(length, 0, -1)
-        last = codes[np.where(from_end <= sizes, sizes.cumsum(axis=0) - from_end, -1)]
-        return np.where(np.isin(last, self.code_points), np.searchsorted(self.code_points, last), len(self.code_points))
-
-    def decode(self, ids: np.ndarray) -> list[str]:
-        """One text per row of ids."""
-        joined = self.code_points[ids].astype("<i4").tobytes().decode("utf-32-le")
-        return [joined[start : start + ids.shape[1]] for start in range(0, len(joined), ids.shape[1])]
-
-    def find_contexts(self, ids: np.ndarray) -> np.ndarray:
-        """For each row of ids, the model row of the longest known context that it ends with."""
-        rows, is_matching = np.zeros(len(ids), np.intp), np.ones(len(ids), bool)
-        for earlier in ids.T[::-1]:
-            extended = self.longer[rows, earlier]
-            is_matching &= extended >= 0
-            rows = np.where(is_matching, extended, rows)
-        return rows
-
-    def _with_contexts(self, ids: np.ndarray, seen: np.ndarray) -> Self:
-        shorter = self.find_contexts(ids[:, 1:])
-        kept = np.maximum(seen - DISCOUNT, 0) / seen.sum(axis=1, keepdims=True)
-        blended = kept + (1 - kept.sum(axis=1, keepdims=True)) * self.probabilities[shorter]
-        if ids.shape[1] == 0:
-            return self._replace(probabilities=blended)
-        longer = np.pad(self.longer, ((0, len(ids)), (0, 0)), constant_values=-1)
-        longer[shorter, ids[:, 0]] = len(self.longer) + np.arange(len(ids))
-        return type(self)(self.code_points, np.vstack([self.probabilities, blended]), longer, ids.shape[1])
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the counts may be broadcast."""
+        return self.counts.count() <= self.max_broadcast_ngrams
 
 
 def train(
@@ -95,15 +50,16 @@ def train(
     windows: DataFrame,
     alphabet: DataFrame,
     max_context_length: int = MAX_CONTEXT_LENGTH,
-    max_cells: int = MAX_CELLS,
+    min_gain: float = MIN_GAIN,
+    patience: int = 2,
 ) -> None:
     """Learn from the 'train' rows of `(split, context, next_char)` and validate on the 'test' rows.
 
-    An experiment that has logged epochs goes on from the last one.
+    Training ends early once `patience` lengths in a row have each lowered the validation loss by no more than the
+    share `min_gain`. An experiment that has logged epochs goes on from the last one.
     """
     spark = experiment.spark
     code_points = _code_points(stage(spark, f"{experiment.folder}/alphabet", lambda: alphabet))
-    contexts_per_length = max_cells // max(len(code_points) * max_context_length, 1)
     # One pass over the windows; every epoch works from these totals.
     used = windows.where(F.col("split") != "unused")
     totals = materialize(used.groupBy("split", "context", "next_char").agg(F.count("*").alias("n")), "n-grams")
@@ -111,40 +67,31 @@ def train(
     first_epoch = len(experiment.history)
     counts = load_table(spark, experiment.model_folder(first_epoch - 1)) if first_epoch else None
     for epoch in range(first_epoch, max_context_length + 1):
-        if experiment.has_stalled("val_loss", MIN_GAIN):
+        if experiment.has_stalled("val_loss", min_gain, patience):
             break
-        extended = _add_length(counts, totals.where(F.col("split") == "train"), epoch, contexts_per_length)
-        counts = save_table(extended, experiment.model_folder(epoch))
-        scored = predict(totals, CharModel.from_counts(code_points, counts.toArrow()))
+        ending = F.right("context", F.lit(epoch)).alias("context")
+        added = totals.where(F.col("split") == "train").groupBy(ending, "next_char").agg(F.sum("n").alias("n"))
+        counts = save_table(counts.unionByName(added) if epoch else added, experiment.model_folder(epoch))
+        scored = predict(totals, CharModel(code_points, counts, epoch))
         losses = dict(scored.groupBy("split").agg(F.sum(-F.log("probability") * F.col("n")) / F.sum("n")).collect())
         experiment.log_epoch(epoch, losses.get("train"), losses.get("test"))
 
 
 def load_best(experiment: Experiment) -> CharModel:
     """The saved model with the lowest validation loss, with its alphabet."""
-    alphabet = load_table(experiment.spark, f"{experiment.folder}/alphabet")
-    counts = load_table(experiment.spark, experiment.model_folder(experiment.best_epoch()))
-    return CharModel.from_counts(_code_points(alphabet), counts.toArrow())
+    alphabet, epoch = load_table(experiment.spark, f"{experiment.folder}/alphabet"), experiment.best_epoch()
+    return CharModel(_code_points(alphabet), load_table(experiment.spark, experiment.model_folder(epoch)), epoch)
 
 
 def predict(windows: DataFrame, model: CharModel) -> DataFrame:
     """Add the `probability` that `next_char` follows `context`, and the likeliest character as `best_char`."""
-    shared = windows.sparkSession.sparkContext.broadcast(tuple(model))
+    span = model.context_length
 
-    @F.arrow_udf("probability double, best_char string")
-    def prediction(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        local = CharModel(*shared.value)
-        probabilities = np.pad(local.probabilities, ((0, 0), (0, 1)))
-        best_ids = probabilities.argmax(axis=1)
-        symbols = pa.array([chr(code) for code in local.code_points], pa.string())
-        for contexts, next_chars in batches:
-            rows = local.find_contexts(local.encode(contexts, local.context_length))
-            found = probabilities[rows, local.encode(next_chars, 1)[:, 0]]
-            best = symbols.take(best_ids[rows])
-            yield pa.StructArray.from_arrays([pa.array(found), best], ["probability", "best_char"])
+    def prediction(grams: NGrams, contexts: pa.Array, next_chars: pa.Array) -> list:
+        ids, next_ids = grams.encode(contexts, span), grams.encode(next_chars, 1)[:, 0]
+        return [grams.probabilities(ids, next_ids), grams.decode(grams.likeliest(ids)[:, None])]
 
-    predicted = windows.withColumn("_prediction", prediction("context", "next_char"))
-    return predicted.select(*windows.columns, "_prediction.*")
+    return _with_model(windows, "context", "next_char", model, prediction, "probability double, best_char string")
 
 
 def generate(
@@ -155,51 +102,58 @@ def generate(
     temperature: float = TEMPERATURE,
     seed: int = 0,
 ) -> DataFrame:
-    """Add `generated_text`: each `seed_text` followed by `length` sampled characters, repeatable for each `key`."""
-    shared = seeds.sparkSession.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("string")
-    def continuation(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        local = CharModel(*shared.value)
-        peaks = local.probabilities.max(axis=1, keepdims=True, initial=0)
-        tempered = (local.probabilities / peaks) ** (1 / temperature)
-        lower_bounds = (np.cumsum(tempered, axis=1) - tempered) / tempered.sum(axis=1, keepdims=True)
-        span = local.context_length
-        for texts, streams in batches:
-            draws = np.stack([np.random.default_rng(bits % 2**64).random(length) for bits in streams.to_pylist()], 1)
-            ids = np.empty((span + length, len(texts)), np.int32)
-            ids[:span] = local.encode(texts, span).T
-            for step, draw in enumerate(draws):
-                ids[span + step] = _choose(lower_bounds, local.find_contexts(ids[step : step + span].T), draw)
-            yield pa.array(local.decode(ids[span:].T))
-
-    new_text = continuation(F.coalesce("seed_text", F.lit("")), random_bits(seed, "generation", key))
-    return seeds.withColumn("generated_text", F.concat("seed_text", new_text))
-
-
-def _choose(lower_bounds: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """For each draw, the last column of its row whose bound it reaches, by binary search."""
-    last = lower_bounds.shape[1] - 1
-    choices = np.zeros(len(rows), np.intp)
-    for power in reversed(range(last.bit_length())):
-        further = np.minimum(choices + 2**power, last)
-        choices = np.where(lower_bounds[rows, further] <= draws, further, choices)
-    return choices
+    """Add `generated_text`: each `seed_text` followed by `length` sampled characters, repeatable for each `key`.
 
+    A broadcast model writes all characters in one pass. One that is joined takes a pass over the seeds for each.
+    """
+    span, per_pass = model.context_length, max(length, 1) if model.is_small else 1
+
+    def continuation(grams: NGrams, texts: pa.Array, draw_numbers: pa.Array) -> list:
+        sample, numbers = grams.sampler(temperature), draw_numbers.to_numpy().astype(np.uint64)
+        ids = np.empty((span + per_pass, len(texts)), np.int32)
+        ids[:span] = grams.encode(texts, span).T
+        for step in range(per_pass):
+            ids[span + step] = sample(ids[step : step + span].T, (scramble(numbers + np.uint64(step)) >> 11) / 2**53)
+        return [grams.decode(ids[span:].T)]
+
+    first_draw = F.shiftrightunsigned(random_bits(seed, "generation", key), 2)
+    texts = seeds.withColumns({"_text": F.coalesce("seed_text", F.lit("")), "_draw_no": first_draw})
+    for n_written in range(0, length, per_pass):
+        texts = materialize(texts, "texts") if n_written else texts
+        extended = _with_model(texts, "_text", "_draw_no", model, continuation, "_new string")
+        advanced = {"_text": F.concat("_text", "_new"), "_draw_no": F.col("_draw_no") + per_pass}
+        texts = extended.withColumns(advanced).drop("_new")
+    generated = F.when(F.col("seed_text").isNotNull(), F.col("_text"))
+    return texts.withColumn("generated_text", generated).drop("_text", "_draw_no")
+
+
+def _with_model(
+    rows: DataFrame, text: str, other: str, model: CharModel, compute: Callable[..., list], schema: str
+) -> DataFrame:
+    """Add the columns of `schema`, which `compute` derives from the n-grams and the columns `text` and `other`."""
+    added, code_points = StructType.fromDDL(schema), model.code_points
+    if model.is_small:
+        shared = rows.sparkSession.sparkContext.broadcast(model.counts.toArrow())
 
-def _code_points(alphabet: DataFrame) -> np.ndarray:
-    return np.sort(alphabet.select("code_point").toArrow()["code_point"].to_numpy())
+        @F.arrow_udf(added)
+        def with_all_counts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            grams = NGrams(code_points, shared.value)
+            for batch in batches:
+                yield pa.StructArray.from_arrays(compute(grams, *batch), added.names)
 
+        return rows.withColumn("_added", with_all_counts(text, other)).select(*rows.columns, "_added.*")
 
-def _add_length(known: DataFrame | None, totals: DataFrame, length: int, max_contexts: int) -> DataFrame:
-    counts = totals.groupBy(F.right("context", F.lit(length)).alias("context"), "next_char").agg(F.sum("n").alias("n"))
-    if known is None:
-        return counts
-    # A context has at most one row per character, and is only of use if the model knows its ending.
-    contexts = counts.groupBy("context").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("next_char", "n")).alias("next")
-    )
-    endings = known.select(F.col("context").alias("ending"))
-    reachable = contexts.join(endings, F.substr("context", F.lit(2)) == F.col("ending"), "left_semi")
-    frequent = reachable.orderBy(F.desc("total"), "context").limit(max_contexts)
-    return known.unionByName(frequent.select("context", F.inline("next")))
+    def with_own_counts(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        columns = compute(NGrams(code_points, counts), chunk[text].combine_chunks(), chunk[other].combine_chunks())
+        return pa.table([*chunk.columns, *columns], [*chunk.column_names, *added.names])
+
+    n_chunks = max(math.ceil(rows.count() / CHUNK_ROWS), 1)
+    chunks = rows.withColumn("_chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(n_chunks)))
+    endings = F.array(*(F.right(text, F.lit(length)) for length in range(model.context_length + 1)))
+    needed = chunks.select(F.col("_chunk").alias("chunk"), F.explode(endings).alias("context")).distinct()
+    paired = chunks.groupBy("_chunk").cogroup(needed.join(model.counts, "context").groupBy("chunk"))
+    return paired.applyInArrow(with_own_counts, StructType([*chunks.schema, *added]).toNullable()).drop("_chunk")
+
+
+def _code_points(alphabet: DataFrame) -> np.ndarray:
+    return np.sort(alphabet.select("code_point").toArrow()["code_point"].to_numpy())

@@ -96,9 +96,13 @@ def with_one_hot(encoded: DataFrame, alphabet_size: int) -> DataFrame:
     return encoded.withColumns({"inputs": F.transform("input_ids", one_hot), "target": one_hot(F.col("target_id"))})
 
 
-def with_window_split(windows: DataFrame, key: str, seed: int = 0) -> DataFrame:
-    """Add `split`, drawn from each window's text key and offset."""
-    return windows.withColumn("split", random_split(WINDOW_SPLITS, seed, key, "start_offset"))
+def with_window_split(
+    windows: DataFrame, key: str, seed: int = 0, train_share: float = WINDOW_SPLITS["train"]
+) -> DataFrame:
+    """Add `split`, drawn from each window's text key and offset. Any `train_share` has the same test windows."""
+    test_share = WINDOW_SPLITS["test"]
+    shares = {"test": test_share, "train": train_share, "unused": 1 - (test_share + train_share)}
+    return windows.withColumn("split", random_split(shares, seed, key, "start_offset"))
 
 
 def tabulate_next_chars(windows: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import json
 import math
+import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from moodreel.jobs import text_generation
 from moodreel.models import char_model
 from moodreel.models.experiment import Experiment
+from moodreel.models.ngrams import DISCOUNT, NGrams
 from moodreel.operators import characters
 from moodreel.plans import characters as queries
 from tests import brute_force
-from tests.support import assert_shares, rows_of, tuples_of
+from tests.support import assert_same_rows, assert_shares, rows_of, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -137,15 +140,27 @@ def test_generated_text_resembles_the_corpus(spark, tables_dir, corpus):
 
 def test_smoothing_and_fallback_to_shorter_contexts():
     counts = pa.table({"context": ["", "", "a"], "next_char": ["a", "b", "b"], "n": [3, 1, 2]})
-    model = char_model.CharModel.from_counts(np.array([ord(symbol) for symbol in "abc"]), counts)
-    contexts = model.find_contexts(model.encode(pa.array(["ca", "b", "?", ""]), 1))
-    after_a, after_b, after_unknown, at_start = model.probabilities[contexts]
-    discount = char_model.DISCOUNT
-    assert after_b == pytest.approx(np.array([3 - discount, 1 - discount, 0]) / 4 + discount / 6)
-    assert after_a == pytest.approx(np.array([0, 1 - discount / 2, 0]) + discount / 2 * after_b)
+    model = NGrams(np.array([ord(symbol) for symbol in "abc"]), counts)
+    contexts = (np.tile(ids, (3, 1)) for ids in model.encode(pa.array(["ca", "b", "?", ""]), 1))
+    after_a, after_b, after_unknown, at_start = (model.probabilities(ids, np.arange(3)) for ids in contexts)
+    assert after_b == pytest.approx(np.array([3 - DISCOUNT, 1 - DISCOUNT, 0]) / 4 + DISCOUNT / 6)
+    assert after_a == pytest.approx(np.array([0, 1 - DISCOUNT / 2, 0]) + DISCOUNT / 2 * after_b)
     assert list(after_unknown) == list(at_start) == list(after_b)
 
 
+@pytest.mark.parametrize("temperature", [0.5, 1.0, 3.0])
+def test_sparse_model_samples_and_picks_as_its_probabilities_say(temperature):
+    text = "abracadabra abba"
+    grams = Counter((text[end - size : end], text[end]) for end in range(2, len(text)) for size in range(3))
+    counts = pa.table([*zip(*grams), list(grams.values())], ["context", "next_char", "n"])
+    model, draws = NGrams(np.array(sorted(map(ord, {*text, "z"}))), counts), (np.arange(20_000) + 0.5) / 20_000
+    for ids in model.encode(pa.array(["ab", "ra", "bb", "zb", "a?", "ca"]), 2):
+        plain = model.probabilities(np.tile(ids, (7, 1)), np.arange(7))
+        shares = np.bincount(model.sampler(temperature)(np.tile(ids, (len(draws), 1)), draws), minlength=7) / len(draws)
+        assert shares == pytest.approx(plain ** (1 / temperature) / np.sum(plain ** (1 / temperature)), abs=1e-3)
+        assert (plain.sum(), plain[model.likeliest(ids[None])[0]]) == pytest.approx((1, plain.max()))
+
+
 def test_training_resumes_and_logs_each_epoch(spark, rhymes, tmp_path):
     unbroken = text_generation.train_model(rhymes, f"{tmp_path}/unbroken")
     windows, alphabet = text_generation.split_contexts(rhymes), characters.fit_alphabet(rhymes)
@@ -163,14 +178,42 @@ def test_training_resumes_and_logs_each_epoch(spark, rhymes, tmp_path):
     assert scored.agg(F.avg(-F.log("probability"))).first()[0] == pytest.approx(min(losses))
 
 
-def test_model_learns_only_from_train_windows_and_stays_within_its_capacity(spark, rhymes, tmp_path):
+def test_model_learns_only_from_train_windows(spark, rhymes, tmp_path):
     is_train = F.col("split") == "train"
     windows = text_generation.split_contexts(rhymes).withColumn("next_char", F.when(is_train, "a").otherwise("t"))
     experiment = Experiment(spark, str(tmp_path))
-    char_model.train(experiment, windows, characters.fit_alphabet(rhymes), max_context_length=1, max_cells=100)
+    char_model.train(experiment, windows, characters.fit_alphabet(rhymes), max_context_length=1)
     assert all(record.loss < 0.01 and record.val_loss > 5 for record in experiment.history)
-    contexts = spark.read.parquet(f"{experiment.model_folder(1)}/*").select("context").distinct()
-    assert contexts.count() == 1 + 100 // characters.fit_alphabet(rhymes).count()
+
+
+def test_thousands_of_symbols_lose_no_context_whether_the_model_is_broadcast_or_joined(spark, tmp_path):
+    draw = random.Random(0)
+    words = ["".join(chr(0x4E00 + draw.randrange(4000)) for _ in range(draw.randint(20, 40))) for _ in range(200)]
+    corpus = [" - ".join(draw.choices(words, k=60)) for _ in range(300)]
+    texts = texts_table(spark, corpus)
+    windows = text_generation.split_contexts(texts, train_share=0.8)
+    model = char_model.load_best(text_generation.train_model(texts, str(tmp_path), train_share=0.8))
+    trained = [row["context"] for row in rows_of(windows.where("split = 'train'"))]
+    endings = {context[len(context) - size :] for context in trained for size in range(model.context_length + 1)}
+    assert len(model.code_points) > 3000 and {row["context"] for row in rows_of(model.counts)} == endings
+
+    joined, test = replace(model, max_broadcast_ngrams=0), windows.where("split = 'test'")
+    rows = rows_of(char_model.predict(test, model))
+    assert_same_rows(rows_of(char_model.predict(test, joined)), rows)
+    assert np.mean([-math.log(row["probability"]) for row in rows]) <= 0.2 * math.log(3000)
+    assert np.mean([row["best_char"] == row["next_char"] for row in rows]) >= 0.8
+
+    seeds = texts.select("film_id", F.left("text", F.lit(40)).alias("seed_text"))
+    assert_same_rows(*(rows_of(char_model.generate(seeds, "film_id", form, length=4)) for form in (model, joined)))
+    known = {text[n : n + 3] for text in corpus for n in range(len(text))}
+    new_texts = [row["generated_text"][40:] for row in rows_of(char_model.generate(seeds, "film_id", model))]
+    assert np.mean([text[n : n + 3] in known for text in new_texts for n in range(998)]) >= 0.95
+
+
+def test_a_larger_training_share_keeps_the_test_windows(rhymes):
+    few, many = (rows_of(text_generation.split_contexts(rhymes, train_share=share)) for share in (0.2, 0.8))
+    assert_same_rows(*([row for row in rows if row["split"] == "test"] for rows in (few, many)))
+    assert_shares((row["split"] for row in many), {"train": 0.8, "test": 0.2})
 
 
 def test_generation_is_repeatable_and_survives_unseen_contexts(spark, rhymes, tmp_path):
