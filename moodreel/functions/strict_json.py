@@ -1,20 +1,30 @@
 """JSON parsing that never guesses.
 
 On its own, `from_json` ignores text after the first value, accepts single quotes and turns numbers into strings.
-Here a text must be exactly one JSON value, and members are kept as variants until their type has been checked.
-Bare NaN and Infinity, which Python's JSON writer emits, are accepted.
+Here every string of a text, names included, first gets a tag as its first character. All values are then read as
+text, in which the tag tells a string from the source of a number or a nested value, so no value can fail for its
+type. Bare NaN and Infinity, which Python's JSON writer emits, are accepted.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodreel.functions.values import finite, let
 
+_TAG = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# A string without the tag, which therefore no text can supply.
+_END = "end"
+
 
 def parse_object(text: Column, *fields: str) -> Column:
-    """A struct of the named fields as variants, or null unless the text is one complete JSON object."""
-    members = ", ".join(f"`{field}`: variant" for field in fields)
-    return _parse_whole(text, f"struct<{members}>")
+    """A struct of the named fields' values, or null unless the text is one complete JSON object."""
+    members = ", ".join(f"`{_TAG}{field}`: string" for field in fields)
+    first = _TAG + fields[0]
+    parsed = _parse_whole(text, f"struct<{members}>", f'{{"{first}":"{_END}"}}', lambda mark: mark[first])
+    return parsed.cast(f"struct<{', '.join(f'`{field}`: string' for field in fields)}>")
 
 
 def parse_members(text: Column) -> Column:
@@ -26,46 +36,44 @@ def parse_members(text: Column) -> Column:
             members, lambda member, i: F.array_position(names_backwards, member["key"]) == F.size(members) - i
         )
 
-    return let(F.map_entries(_parse_whole(text, "map<string, variant>")), last_of_each_name)
+    parsed = _parse_whole(text, "map<string, string>", f'{{"":"{_END}"}}', lambda mark: mark[""])
+    members = let(F.map_entries(parsed), last_of_each_name)
+    return F.transform(members, lambda member: member.withField("key", as_string(member["key"])))
 
 
 def parse_array(text: Column) -> Column:
-    """An array of variants, or null unless the text is one complete JSON array."""
-    return _parse_whole(text, "array<variant>")
+    """An array of values, or null unless the text is one complete JSON array."""
+    return _parse_whole(text, "array<string>", f'["{_END}"]', lambda mark: F.get(mark, 0))
 
 
-def string_field(text: Column, parsed: Column, name: str) -> Column:
-    """A field of the object that was `parsed` from `text`, if it is a JSON string; else null."""
-    # Spark reads a variant's string in the JVM's default charset, which garbles all but ASCII on a machine whose
-    # locale is not UTF-8. Other strings are therefore taken from the text again.
-    string = parsed[name].cast("string")
-    is_ascii = F.octet_length(string) == F.length(string)
-    exact = F.when(is_ascii, string).otherwise(F.from_json(text, f"`{name}` string")[name])
-    return F.when(F.schema_of_variant(parsed[name]) == "STRING", exact)
+def as_string(value: Column) -> Column:
+    """The parsed value if it is a JSON string, else null."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
 def as_integer(value: Column, data_type: str = "bigint") -> Column:
-    """The variant's value if it is a JSON integer that fits the type, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    """The parsed value if it is a JSON integer that fits the type, else null."""
+    return value.try_cast(data_type)
 
 
 def as_finite_number(value: Column) -> Column:
-    """The variant's value as a double if it is a finite JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))
+    """The parsed value as a double if it is a finite JSON number, else null."""
+    return finite(value.try_cast("double"))
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    # The text is enclosed in a list, followed by a mark. It was exactly one value if the parser finds one element
-    # and goes on to reach the mark without an error.
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
+def _parse_whole(text: Column, data_type: str, mark: str, read_mark: Callable[[Column], Column]) -> Column:
+    # The text is put into a list, before a mark of the same type. It was exactly one value if the parser finds the
+    # mark as the second and last element, without an error.
+    enclosed = F.concat(F.lit('{"values":['), F.regexp_replace(text, _STRING, f'"{_TAG}$1'), F.lit(f",{mark}]}}"))
     parsed = F.from_json(
         enclosed,
-        f"values array<{data_type}>, reached_end boolean, failed_text string",
+        f"values array<{data_type}>, failed_text string",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "failed_text"},
     )
 
     def only_value(outcome: Column) -> Column:
-        is_whole = outcome["reached_end"] & outcome["failed_text"].isNull() & (F.size(outcome["values"]) == 1)
-        return F.when(is_whole, outcome["values"][0])
+        values = outcome["values"]
+        is_whole = outcome["failed_text"].isNull() & (F.size(values) == 2) & (read_mark(F.get(values, 1)) == _END)
+        return F.when(is_whole, values[0])
 
     return let(parsed, only_value)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from moodreel.functions.strict_json import (
     as_finite_number,
     as_integer,
+    as_string,
     parse_array,
     parse_members,
     parse_object,
-    string_field,
 )
 from moodreel.functions.values import recode
 from moodreel.operators.layout import compute_once
@@ -88,7 +88,7 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
     size = as_integer(F.col("json.size"))
     fields = {
         "epoch": as_integer(F.col("json.epoch"), "int"),
-        "split": string_field(F.col("line_text"), F.col("json"), "split"),
+        "split": as_string(F.col("json.split")),
         "size": F.when(size > 0, size),
         "loss": as_finite_number(F.col("json.loss")),
     }

@@ -65,6 +65,8 @@ def test_bodies_are_decoded_strictly(spark):
         '{"text": "a", "id": 7, "posted_at": 1558321201}': ("bad_time", None, None),
         f'{{"text": "a", {time}}} and more': ("bad_json", None, None),
         f'[{{"text": "a", {time}}}]': ("bad_json", None, None),
+        f'{{"text": "a", {time}}}],"x":[1': ("bad_json", None, None),
+        f'{{"text": "a", "id": {{"k": 1, "k": 2}}, {time}}}': ("ok", None, "a"),
         "{'text': 'a'}": ("bad_json", None, None),
         None: ("bad_json", None, None),
     }
@@ -73,27 +75,52 @@ def test_bodies_are_decoded_strictly(spark):
     assert [(row["status"], row["id"], row["text"]) for row in decoded] == list(expected.values())
 
 
-def test_json_is_accepted_exactly_when_python_accepts_it(spark):
+@pytest.mark.parametrize(
+    ("kind", "parse"),
+    [
+        (dict, strict_json.parse_members),
+        (dict, lambda text: strict_json.parse_object(text, "a", "e")),
+        (list, strict_json.parse_array),
+    ],
+)
+def test_json_is_accepted_exactly_when_python_accepts_it(spark, kind, parse):
     generator = random.Random(0)
 
     def mutated():
-        text = '{"a": 1.5, "b": [NaN, {"c": "x\\"y"}], "d": null, "e": "-Infinity"}'
+        text = '{"a": 1.5, "b": [NaN, {"c": "x\\"y", "c": 2}], "d": null, "e": "-Infinity"}'
+        text = text if kind is dict else f'[1e3, {text}, "]"]'
         for _ in range(generator.randint(1, 3)):
             place = generator.randrange(len(text) + 1)
             inserted = generator.choice([*'{}[],:"\\ 0-e\t', "", ""])
             text = text[:place] + inserted + text[place + generator.choice([0, 0, 1, 9]) :]
         return text
 
-    def is_object(text):
+    def is_valid(text):
         try:
-            return isinstance(json.loads(text), dict)
+            return isinstance(json.loads(text), kind)
         except ValueError:
             return False
 
-    texts = ["{}", "{}]", "{},{}", "{}]}", '{},"x":1', "null", "", *(mutated() for _ in range(20_000))]
-    for parse in (strict_json.parse_members, lambda text: strict_json.parse_object(text, "a", "e")):
-        accepted = apply(spark, lambda text: parse(text).isNotNull(), texts)
-        assert [text for text, verdict in zip(texts, accepted) if verdict != is_object(text)] == []
+    values = ["{}", "[]", "null", "", '{"epoch":1}', "[1]", '{"acc":0.5,"a":{"a":1,"a":2}}', '[{"a":1,"a":2},1e999]']
+    endings = ["", "]", ",{}", "]}", ',"x":1', '],"x":[1', '],"values":[{}']
+    endings += [',{"a":"end"}]}', ',["end"]]}', ',{"":"end"}]}']
+    texts = [value + ending for value in values for ending in endings] + [mutated() for _ in range(20_000)]
+    accepted = apply(spark, lambda text: parse(text).isNotNull(), texts)
+    assert [text for text, verdict in zip(texts, accepted) if verdict != is_valid(text)] == []
+
+
+def test_json_values_keep_their_types(spark):
+    def typed(text):
+        value = strict_json.parse_array(text)[0]
+        readers = (strict_json.as_string, strict_json.as_integer, strict_json.as_finite_number)
+        return F.struct(*(read(value).alias(read.__name__) for read in readers))
+
+    expected = {"-12": (None, -12, -12.0), "1e2": (None, None, 100.0), "0.30000000000000004": (None, None, 0.1 + 0.2)}
+    expected |= {"2.0": (None, None, 2.0), "1" + "0" * 30: (None, None, 1e30), '"12"': ("12", None, None)}
+    expected |= {r'"s\u00e9\"😀\\"': ('sé"😀\\', None, None), '""': ("", None, None)}
+    expected |= dict.fromkeys(["true", "null", "NaN", "-Infinity", "1e999", '["a"]', '{"a":1}'], (None,) * 3)
+    found = apply(spark, typed, [f"[{text}]" for text in expected])
+    assert [tuple(values.values()) for values in found] == list(expected.values())
 
 
 def test_trend_uses_statistics_of_the_whole_table(spark):
