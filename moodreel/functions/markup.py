@@ -2,6 +2,9 @@
 
 `mark_tags` goes over a page once: it blanks comments and scripts and gives real tags two brackets that text cannot
 contain. The other functions work on such marked text, where a stray '<' or a quoted '>' can no longer mislead them.
+
+A regular expression cannot count depth. So where an element lies in another of its own name, `mark_tags` also pairs the
+page's tags, and writes a number before the name in both tags of each pair. An end tag is then found by that number.
 """
 
 import json
@@ -11,14 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodreel.functions.text import find_all, trim_space
-from moodreel.functions.values import let
+from moodreel.functions.values import let, running_sums
 
 # Unicode sets these two code points aside for a program's internal use.
 _OPEN, _CLOSE = "\ufdd0", "\ufdd1"
 _TAG = f"{_OPEN}[^{_CLOSE}]*+{_CLOSE}"
-
-# How deep an element may be nested in elements of its own name. Nesting of different names is unlimited.
-_SELF_NESTING = 8
+_NAME = rf"([a-z][^\s/{_CLOSE}]*+)"
+_ANY_NUMBER = r"\d*+"
 
 _MARKUP = r"""(?isx)
       <!--(?:-?>|.*?(?:--!?>|\z))
@@ -36,7 +38,10 @@ _WINDOWS_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(co
 
 def mark_tags(html: Column) -> Column:
     """A page as marked text. Comments, scripts and styles become empty tags, which still end a text node."""
-    return F.regexp_replace(html, _MARKUP, f"{_OPEN}$2{_CLOSE}")
+    same_name = r"\1"
+    nesting = f"(?i){_tag(_NAME)}{_content(same_name)}{_tag(same_name)}{_content(same_name)}{_tag('/' + same_name)}"
+    marked = F.regexp_replace(html, _MARKUP, f"{_OPEN}$2{_CLOSE}")
+    return let(marked, lambda page: F.when(page.rlike(nesting), _with_pair_numbers(page)).otherwise(page))
 
 
 def elements(marked: Column, name: str, may_nest: bool = True) -> Column:
@@ -44,8 +49,8 @@ def elements(marked: Column, name: str, may_nest: bool = True) -> Column:
 
     Pass `may_nest=False` for items, rows and cells, which also end where the next one starts.
     """
-    content = _content(name, _SELF_NESTING if may_nest else 0)
-    return find_all(marked, f"(?i)(?=({_tag(name)}{content}))", 1)
+    content = _content(name, r"\2" if may_nest else _ANY_NUMBER)
+    return find_all(marked, f"(?i)(?=({_tag(name, f'({_ANY_NUMBER})')}{content}))", 1)
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -63,9 +68,9 @@ def text_content(element: Column) -> Column:
 
 def first_own_text(element: Column) -> Column:
     """The first text node directly inside an element, decoded and trimmed; null if there is none."""
-    same_name = r"\1"
-    child = _tag(rf"([a-z][^\s/{_CLOSE}]*+)") + _content(same_name, _SELF_NESTING) + _tag(f"/{same_name}")
-    text_nodes = find_all(element, rf"(?i)\A{_TAG}(?:{child}|{_TAG})*+([^{_OPEN}]+)", 2)
+    number, name = r"\1", r"\2"
+    child = _tag(_NAME, f"({_ANY_NUMBER})") + _content(name, number) + _tag(f"/{name}", number)
+    text_nodes = find_all(element, rf"(?i)\A{_TAG}(?:{child}|{_TAG})*+([^{_OPEN}]+)", 3)
     return trim_space(decode_entities(F.get(text_nodes, 0)))
 
 
@@ -101,10 +106,38 @@ def _numbered_character(entity: Column) -> Column:
     return let(code_point, decode)
 
 
-def _tag(name: str) -> str:
-    return rf"{_OPEN}{name}(?=[\s/{_CLOSE}])[^{_CLOSE}]*+{_CLOSE}"
+def _tag(name: str, number: str = _ANY_NUMBER) -> str:
+    return rf"{_OPEN}{number}{name}(?=[\s/{_CLOSE}])[^{_CLOSE}]*+{_CLOSE}"
+
+
+def _content(name: str, number: str = _ANY_NUMBER) -> str:
+    """Everything up to the next start or end tag with this name and number."""
+    return rf"(?:[^{_OPEN}]++|{_OPEN}(?!{number}/?{name}[\s/{_CLOSE}]))*+"
+
+
+def _with_pair_numbers(page: Column) -> Column:
+    """Sorted by name and by depth among the tags of that name, each start tag stands right before its end tag."""
+
+    def describe(piece: Column, place: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, rf"(?i)\A/?{_NAME}[^{_CLOSE}]*+{_CLOSE}", 1))
+        step = F.when(name == "", 0).when(piece.startswith("/"), -1).otherwise(1)
+        return F.struct(name.alias("name"), place.alias("place"), step.alias("step"), piece.alias("piece"))
+
+    def by_depth(tags: Column) -> Column:
+        def levelled(tag: Column, depth_after: Column) -> Column:
+            level = F.struct(tag["name"], F.greatest(depth_after, depth_after - tag["step"]))
+            return F.struct(level.alias("level"), tag.alias("tag"))
+
+        return F.sort_array(F.zip_with(tags, running_sums(tags["step"]), levelled))
+
+    def numbered(entries: Column) -> Column:
+        def with_number(entry: Column, rank: Column) -> Column:
+            tag, partner = entry["tag"], F.get(entries, rank + entry["tag"]["step"])
+            is_paired = (tag["step"] != 0) & (partner["level"] == entry["level"])
+            number = F.when(is_paired, F.least(rank, rank + tag["step"]).cast("string")).otherwise("")
+            return F.struct(tag["place"].alias("place"), F.concat(number, tag["piece"]).alias("piece"))
 
+        return F.sort_array(F.transform(entries, with_number))["piece"]
 
-def _content(name: str, depth: int) -> str:
-    nested = f"|{_tag(name)}{_content(name, depth - 1)}{_tag(f'/{name}')}" if depth else ""
-    return rf"(?:[^{_OPEN}]++|{_OPEN}(?!/?{name}[\s/{_CLOSE}]){nested})*+"
+    by_name = F.sort_array(F.transform(F.split(page, _OPEN), describe))
+    return F.array_join(let(let(by_name, by_depth), numbered), _OPEN)

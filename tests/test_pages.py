@@ -100,6 +100,18 @@ def test_awkward_markup(spark, extract, expected):
     assert_same_rows(rows_of(extract(make_table(spark, "listing_pages", rows))), wanted)
 
 
+@pytest.mark.parametrize(("extract", "expected"), EXTRACTORS[:2])
+def test_elements_nest_to_any_depth(spark, extract, expected):
+    def nested(name, text):
+        return f"<{name}>(" * 50 + text + f")</{name}>" * 50
+
+    item = f"<li>{nested('b', 'note')}{nested('i', 'Snow')}<br> May 2</li>"
+    rows = [{"page_id": 1, "html": HEADING.replace(">2004<", f">{nested('span', '2004')}<") + f"<ol>{item}</ol>"}]
+    wanted = brute_force.per_page(rows, expected)
+    assert len(wanted) == 1
+    assert_same_rows(rows_of(extract(make_table(spark, "listing_pages", rows))), wanted)
+
+
 def test_items_may_omit_their_end_tags(spark):
     page = make_table(spark, "listing_pages", [(1, "", f"{HEADING}<ol><li><i>A</i> x<li>none<li><i>B</i></ol>")])
     assert tuples_of(pages.list_entries(page), "item_no") == [(1, 0, 0, 2004, "A", "x"), (1, 0, 2, 2004, "B", None)]
