@@ -16,7 +16,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Meant for scans that feed costly row-level work. A large table is left unshuffled.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
+    # The paths stay in the JVM, which has them anyway; only their number and the first one are fetched.
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(paths) < cores and len(paths) * files.size(spark, unquote(paths[0])) < cores * _ROW_GROUP_BYTES:
         return rows.repartition(cores)

@@ -2,11 +2,32 @@
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+class Location(NamedTuple):
+    """A path in a form that a task can open without Spark."""
+
+    store_uri: str
+    path: str
+
+    def open(self) -> tuple[FileSystem, str]:
+        """PyArrow's file system, and the path within it."""
+        store, bucket = FileSystem.from_uri(self.store_uri)
+        return store, bucket.rstrip("/") + self.path
+
+
+def location_of(spark: SparkSession, path: str) -> Location:
+    """The place that `path` means to Spark."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    scheme = "s3" if uri.getScheme() == "s3a" else uri.getScheme()
+    return Location(f"{scheme}://{uri.getAuthority() or ''}/", uri.getPath())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -79,6 +100,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from `make_temporary_folder` before the application ends. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

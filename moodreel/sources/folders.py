@@ -1,6 +1,7 @@
 """Folders of ordinary files, read into the same shapes as the input tables so that every job accepts either."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,16 @@ from pyspark.sql.types import BinaryType
 
 from moodreel.operators.ordering import order_groups
 from moodreel.sources import files
+from moodreel.sources.listing import copy_files, list_files, read_files
+from moodreel.sources.scratch import scratch_folder
+
+# The paths that Spark's readers pass over.
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
 def read_subtitle_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A download folder as `(file_name, file_bytes)`."""
-    scan = spark.read.format("binaryFile").load(folder)
-    found = scan.select(_relative(spark, folder, F.col("_metadata.file_path")).alias("file_name"), "content")
-    everything = _with_empty_files(found, "file_name", scan, folder)
-    return everything.select("file_name", F.coalesce("content", F.lit(b"")).alias("file_bytes"))
+    return read_files(list_files(spark, folder, recursive=False), folder).withColumnRenamed("file_path", "file_name")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
@@ -26,12 +29,16 @@ def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False)
     Lines count from 1, through all files in order of path or `per_file`. Large files are read in splits, and a
     line's number follows from its split's offset and its place in that split.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        _relative(spark, path, F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.make_valid_utf8("value").alias("line_text"),
-    )
+
+    def scan(folder: str) -> DataFrame:
+        return spark.read.text(folder, recursiveFileLookup=True).select(
+            _relative(spark, folder).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.make_valid_utf8("value").alias("line_text"),
+        )
+
+    lines = _with_hidden_files(scan, path, list_files(spark, path))
     rows, ordering = order_groups(lines, ["file_path"] if per_file else [], ["file_path", "split_start", "place"])
     numbered = ordering.position(rows, "position")
     return numbered.select("file_path", (F.col("position") + 1).alias("line_no"), "line_text")
@@ -59,17 +66,20 @@ def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
 
     A file that cannot be decoded keeps its path and has nulls otherwise.
     """
-    scan = spark.read.format("image").option("recursiveFileLookup", True).load(root)
-    image = F.when(F.col("image.height") >= 0, F.col("image"))
-    found = scan.select(
-        _relative(spark, root, F.col("_metadata.file_path")).alias("file_path"),
-        image["height"].alias("height"),
-        image["width"].alias("width"),
-        image["nChannels"].alias("channels"),
-        F.arrow_udf(_red_first, BinaryType())(image["data"], image["nChannels"]).alias("pixel_bytes"),
-    )
-    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return _with_empty_files(found, "file_path", listing, root)
+
+    def scan(folder: str) -> DataFrame:
+        image = F.when(F.col("image.height") >= 0, F.col("image"))
+        return spark.read.load(folder, "image", recursiveFileLookup=True).select(
+            _relative(spark, folder).alias("file_path"),
+            image["height"].alias("height"),
+            image["width"].alias("width"),
+            image["nChannels"].alias("channels"),
+            F.arrow_udf(_red_first, BinaryType())(image["data"], image["nChannels"]).alias("pixel_bytes"),
+        )
+
+    listed = list_files(spark, root)
+    empty = listed.where("n_bytes = 0").select("file_path")
+    return _with_hidden_files(scan, root, listed).unionByName(empty, allowMissingColumns=True)
 
 
 def _red_first(pictures: pa.Array, channel_counts: pa.Array) -> pa.Array:
@@ -83,15 +93,23 @@ def _red_first(pictures: pa.Array, channel_counts: pa.Array) -> pa.Array:
     return pa.array(map(reorder, pictures.to_pylist(), channel_counts.to_pylist()), pa.binary())
 
 
-def _relative(spark: SparkSession, root: str, uri: Column) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _relative(spark: SparkSession, root: str) -> Column:
+    """The path below `root` of the file that a row is scanned from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?{re.escape(files.absolute_path(spark, root))}/?", "")
 
 
-def _with_empty_files(found: DataFrame, path_column: str, binary_scan: DataFrame, root: str) -> DataFrame:
-    """Spark lists empty files but never scans them, so they are added from the listing, with nulls."""
-    spark = found.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(binary_scan.inputFiles(), pa.string())}))
-    names = listed.select(_relative(spark, root, F.col("uri")).alias(path_column))
-    scanned = binary_scan.select(_relative(spark, root, F.col("_metadata.file_path")).alias(path_column))
-    return found.unionByName(names.join(scanned, path_column, "left_anti"), allowMissingColumns=True)
+def _with_hidden_files(scan: Callable[[str], DataFrame], root: str, listed: DataFrame) -> DataFrame:
+    """Scan all files below `root`. Those that Spark would pass over are scanned from copies with plain names."""
+    path = F.col("file_path")
+    visible = scan(root).where(~path.rlike(_HIDDEN))
+    is_hidden = F.coalesce(F.nullif(path, F.lit("")), F.lit(root.rpartition("/")[2])).rlike(_HIDDEN)
+    # The ending stays, because it tells Spark how a file is compressed.
+    copy_name = F.concat(F.sha2(path, 256), F.regexp_extract(path, r"\.\p{Alnum}+\z", 0))
+    hidden = listed.where(is_hidden & (F.col("n_bytes") > 0)).select(path, copy_name.alias("copy_name"))
+    if hidden.isEmpty():
+        return visible
+    folder = scratch_folder(listed.sparkSession, "hidden-files")
+    copy_files(hidden, root, folder)
+    copies = scan(folder).withColumnRenamed("file_path", "copy_name")
+    return visible.unionByName(copies.join(hidden, "copy_name").drop("copy_name"))

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,10 +13,29 @@ from moodreel.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each thread that is inside a scope, the folders that it has made there.
+_made_in_scope: dict[int, list[str]] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), label)
+    """A new folder that every executor can reach. It lasts until the application, or a `scratch_scope`, ends."""
+    folder = files.make_temporary_folder(spark, _shared_folder(spark), label)
+    _made_in_scope.get(get_ident(), []).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end the scratch folders and tables that this thread has made inside it."""
+    outer = _made_in_scope.get(get_ident())
+    _made_in_scope[get_ident()] = []
+    try:
+        yield
+    finally:
+        for folder in _made_in_scope.pop(get_ident()):
+            files.remove_temporary_folder(spark, folder)
+        if outer is not None:
+            _made_in_scope[get_ident()] = outer
 
 
 def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -> DataFrame:
@@ -28,11 +50,8 @@ def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodreel-"))
-    return context.getCheckpointDir()
+    # With a local master the whole application is on this machine, so any of its folders is shared.
+    return folder or f"file://{tempfile.gettempdir()}"

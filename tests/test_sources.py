@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodreel.operators.subtitles import read_contents
 from moodreel.plans import feed
 from moodreel.plans.sql import statement
-from moodreel.sources import folders, scratch, stored
+from moodreel.sources import files, folders, scratch, stored
 from moodreel.sources.labeled_csv import read_labeled_csv, write_labeled_csv
 from moodreel.sources.tables import read_table
 from tests.support import assert_same_rows, column_of, make_table, rows_of, run_sql, tuples_of
@@ -57,12 +57,30 @@ def test_labeled_csv_dialect(spark, tmp_path, line_breaks, ending):
 
 def test_subtitle_folder_includes_empty_and_packed_files(spark, tmp_path):
     contents = {"01.txt": b"a\r\n\xff", "02.txt": b"", "0 3+%41.gz": gzip.compress(b"b"), "04.gz": b"no archive"}
-    files = folders.read_subtitle_folder(spark, write_files(tmp_path / "down loads", contents))
-    assert dict(tuples_of(files)) == contents
-    read = dict(tuples_of(read_contents(files).drop("file_name")))
+    found = folders.read_subtitle_folder(spark, write_files(tmp_path / "down loads", contents))
+    assert dict(tuples_of(found)) == contents
+    read = dict(tuples_of(read_contents(found).drop("file_name")))
     assert read == {"01": "a\r\n\N{REPLACEMENT CHARACTER}", "02": "", "0 3+%41": "b", "04": None}
 
 
+def test_names_that_spark_would_hide_are_read_too(spark, tmp_path):
+    contents = {"1.txt": b"a", "_2.txt": b"b", ".3.txt": b"c", "_4=.txt": b"d", "_5.txt": b""}
+    folder = write_files(tmp_path / "flat", contents | {"_SUCCESS": b"", "below/6.txt": b"e"})
+    assert sorted(tuples_of(folders.read_subtitle_folder(spark, folder))) == sorted(contents.items())
+    assert tuples_of(folders.read_numbered_lines(spark, f"{folder}/_2.txt")) == [("", 1, "b")]
+
+    logs = {"1/a/b/c/_x.json": b"p\nq", "1/.a/y.json.gz": gzip.compress(b"r"), "1/a/_z=1.json": b"s"}
+    assert tuples_of(folders.read_log_tree(spark, write_files(tmp_path / "logs", logs)), "line_text") == [
+        (1, "a/b/c", "_x.json", 1, "p"),
+        (1, "a/b/c", "_x.json", 2, "q"),
+        (1, ".a", "y.json.gz", 1, "r"),
+        (1, "a", "_z=1.json", 1, "s"),
+    ]
+    root = write_files(tmp_path / "pictures", {"Test/_a/1.png": one_row_png(3, b"rgb"), "Test/b/.empty": b""})
+    pictures = [("Test/_a/1.png", 1, 1, 3, b"rgb"), ("Test/b/.empty", None, None, None, None)]
+    assert tuples_of(folders.read_picture_tree(spark, root), "file_path") == pictures
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     write_files(tmp_path, {"vectors.txt": "".join(f"line {n}\n" for n in range(1, 5001)).encode()})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
@@ -117,6 +135,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert path.startswith(f"file://{spark.conf.get(scratch.SHARED_FOLDER_SETTING)}/example-")
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark, tmp_path):
+    outer = scratch.scratch_folder(spark, "outer")
+    with scratch.scratch_scope(spark):
+        inner = scratch.scratch_folder(spark, "inner")
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert [files.exists(spark, path) for path in (outer, inner, str(tmp_path))] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
