@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from typing import Protocol, Self
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import DoubleType
 
 from moodreel.functions.text import POST_NOISE, POST_SEPARATORS, WHITE_SPACE, clean_post_text, post_tokens
 from moodreel.functions.values import array_sum, last_items
-from moodreel.operators.lookups import TokenTable, fits_broadcast
+from moodreel.operators.lookups import TokenTable
 from moodreel.operators.vocabulary import SEQUENCE_LENGTH
 from moodreel.sources import files
 
@@ -88,18 +89,6 @@ class SentimentModel:
             .drop("_weights", "_log_odds")
         )
 
-    def to_function(self) -> TextScorer:
-        """The model as a plain Python function, for answering single requests. A large one only has `predict`."""
-        if not fits_broadcast(self.weights):
-            raise ValueError("The model has too many weights to hold in one process")
-        weights, bias, preprocessing = dict(self.weights.collect()), self.bias, self.preprocessing
-
-        def probability(text: str) -> float:
-            known = [weights[token] for token in preprocessing.split(text) if token in weights]
-            return (1 + math.tanh((sum(known[-preprocessing.max_tokens :]) + bias) / 2)) / 2
-
-        return lambda texts: [probability(text) for text in texts]
-
     @cached_property
     def _token_weights(self) -> TokenTable:
         return TokenTable(self.weights)
@@ -112,11 +101,31 @@ class BatchModel:
     load: Callable[[], TextScorer]
     batch_size: int = 50
 
+    @classmethod
+    def from_saved(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved `SentimentModel` as a plain Python function. Each worker reads the weights from the folder itself."""
+        saved, location = SentimentModel.load(spark, folder), files.location_of(spark, f"{folder}/weights")
+        bias, preprocessing = saved.bias, saved.preprocessing
+
+        def load() -> TextScorer:
+            store, path = location.open()
+            table = pq.read_table(path, filesystem=store)
+            weights = dict(zip(table["token"].to_pylist(), table["weight"].to_pylist()))
+
+            def probability(text: str) -> float:
+                known = [weights[token] for token in preprocessing.split(text) if token in weights]
+                return (1 + math.tanh((sum(known[-preprocessing.max_tokens :]) + bias) / 2)) / 2
+
+            return lambda texts: [probability(text) for text in texts]
+
+        return cls(load)
+
     def predict(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """Add `probability`, `score` and `label` for the column `text`. Null counts as empty."""
+        load = self.load
 
         def load_for_arrays() -> Callable[[np.ndarray], np.ndarray]:
-            score_texts = self.load()
+            score_texts = load()
             return lambda texts: np.asarray(score_texts(texts.tolist()), dtype=np.float64)
 
         score = predict_batch_udf(load_for_arrays, return_type=DoubleType(), batch_size=self.batch_size)

@@ -1,5 +1,7 @@
 """Fitting a sentiment model to labelled posts with the help of pretrained word vectors."""
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -22,13 +24,14 @@ def fit_sentiment_model(
     dimensions: int = VECTOR_DIMENSIONS,
     word_deviation: float = 0.15,
     vector_deviation: float = 0.5,
-    max_iterations: int = 25,
+    max_iterations: int = 200,
 ) -> SentimentModel:
     """Fit vocabulary and weights to `(line_no, text, label)` rows by MLlib's logistic regression.
 
     A text's features are the counts of its last known tokens and the sum of their pretrained vectors. Both are
     additive, so the result folds into one weight per token: its own, plus what its vector says. Rare words thereby
     borrow strength from similar ones. The two deviations are those of the normal priors on these two parts.
+    The fit runs until it converges, and warns if `max_iterations` end it before that.
     """
     n_posts = posts.count()
     if n_posts == 0:
@@ -42,6 +45,8 @@ def fit_sentiment_model(
     regression = LogisticRegression(
         regParam=1 / (n_posts * word_deviation**2), standardization=False, maxIter=max_iterations, tol=1e-4
     ).fit(_features(encode_sequences(posts, ["line_no"], vocabulary), embeddings))
+    if regression.summary.totalIterations >= max_iterations:
+        warnings.warn(f"The sentiment model has not converged after {max_iterations} iterations", stacklevel=2)
 
     own_weights, vector_weights = np.split(regression.coefficients.toArray(), [len(embeddings)])
     weights = pa.table({"token": aligned["token"], "weight": own_weights + embeddings @ vector_weights}).drop_null()

@@ -7,7 +7,6 @@ from moodreel.jobs import sentiment as jobs
 from moodreel.models.sentiment import BatchModel, SentimentModel
 from moodreel.operators import labels, vocabulary
 from moodreel.operators.layout import spread
-from moodreel.operators.lookups import fits_broadcast
 from moodreel.operators.word_vectors import VECTOR_DIMENSIONS, latest_vectors, parse_vector_lines
 from moodreel.plans.inputs import deployed_model, trained_model
 from moodreel.sources.scratch import scratch_folder
@@ -48,18 +47,14 @@ def embedding_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and score of every labelled post, from the deployed model as restored from its folder."""
-    folder = f"{scratch_folder(spark, 'serving')}/model"
-    deployed_model(spark, tables_dir).save(folder)
-    predictions = SentimentModel.load(spark, folder).predict(_posts(spark, tables_dir), ["line_no"])
+    model = SentimentModel.load(spark, _saved_model(spark, tables_dir))
+    predictions = model.predict(_posts(spark, tables_dir), ["line_no"])
     return predictions.select("line_no", "label", "score")
 
 
 def score_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same predictions through the hook for a caller's own model, given the deployed one as a Python function."""
-    model = deployed_model(spark, tables_dir)
-    if fits_broadcast(model.weights):
-        score_texts = model.to_function()
-        model = BatchModel(lambda: score_texts)
+    model = BatchModel.from_saved(spark, _saved_model(spark, tables_dir))
     return model.predict(_posts(spark, tables_dir), ["line_no"]).select("line_no", "label", "score")
 
 
@@ -76,6 +71,12 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("line_no", "label", "split", "score", "predicted")
 
 
+def _saved_model(spark: SparkSession, tables_dir: str) -> str:
+    folder = f"{scratch_folder(spark, 'serving')}/model"
+    deployed_model(spark, tables_dir).save(folder)
+    return folder
+
+
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "labeled_posts"))
 

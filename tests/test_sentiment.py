@@ -171,3 +171,13 @@ def test_trained_model_agrees_with_the_deployed_one_on_the_stream(spark, tables_
         assert list(trained[column]) == list(deployed[column])
     assert np.corrcoef(trained["sentiment"], deployed["sentiment"])[0, 1] >= 0.5
     assert trained.groupby("text")["sentiment"].nunique().max() == 1
+
+
+def test_a_model_too_large_to_broadcast_is_still_scored_through_the_hook(spark, tmp_path):
+    lexicon = spark.range(120_000).selectExpr("concat('w', id) AS word_form", "ln(id + 1) AS polarity")
+    lexicon.write.parquet(f"{tmp_path}/lexicon.parquet")
+    posts = make_table(spark, "labeled_posts", [{"line_no": 1, "text": "W2"}, {"line_no": 2, "text": "w119999"}])
+    posts.write.parquet(f"{tmp_path}/labeled_posts.parquet")
+    scored = sentiment.score_batches(spark, str(tmp_path))
+    assert "ArrowEvalPython [predict(" in physical_plan(scored)
+    assert column_of(scored, "score", "line_no") == [0.75, 1.0]
