@@ -24,7 +24,6 @@ from moodreel.operators.picture_index import N_EPOCHS, TEST, TRAINING
 from moodreel.operators.pictures import map_pictures
 
 CODE_SIZE = 64
-# Training stops once an epoch lowers the training loss by less than this share.
 MIN_GAIN = 0.02
 # A summed squared error is the negative log-likelihood of normal pixel noise with this variance.
 NOISE_VARIANCE = 0.5
@@ -59,10 +58,14 @@ def train(
     max_epochs: int = N_EPOCHS,
     seed: int = 0,
     after_epoch: Callable[[int, Autoencoder], None] | None = None,
+    min_gain: float = MIN_GAIN,
+    patience: int = 1,
 ) -> None:
     """Fit to the training pictures, going on from the last logged epoch. Test pictures only enter the logged loss.
 
     The logged losses are means per picture, before clipping: the squared error, plus the divergence if variational.
+    Training ends early once `patience` epochs in a row have each lowered the training loss by no more than the share
+    `min_gain`. The gains of subspace iteration shrink steadily, so one such epoch is usually enough.
     """
     spark = experiment.spark
     pictures = files.select("split", *pixels.PICTURE_COLUMNS)
@@ -72,7 +75,7 @@ def train(
     else:
         state = _first_guess(pictures, code_size, seed)
     for epoch in range(finished + 1, max_epochs + 1):
-        if experiment.has_stalled("loss", MIN_GAIN):
+        if experiment.has_stalled("loss", min_gain, patience):
             break
         basis = state["next_basis"]
         totals = sum_over_partitions(pictures, _moments, {"centre": state["mean"], "basis": basis})

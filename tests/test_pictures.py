@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodreel.jobs import pictures as jobs
-from moodreel.models import autoencoder, conv_autoencoder, conv_network
+from moodreel.models import autoencoder, conv_network
 from moodreel.models.experiment import Experiment
 from moodreel.operators import latents, picture_index, pictures
 from moodreel.operators.class_means import cross_entropy_to_class_mean
@@ -248,14 +248,15 @@ def test_convolutional_autoencoder_learns(spark, tables_dir, prepared):
     assert history["val_loss"].min() < cross_entropy(in_folder(prepared, "Test"), mean_picture)
 
 
-def test_convolutional_training_resumes_and_keeps_its_best_weights(spark, image_files, tmp_path):
+def test_convolutional_training_resumes_and_keeps_its_best_weights(spark, image_files, tmp_path, monkeypatch):
     unbroken = jobs.train_convolutional(image_files, f"{tmp_path}/unbroken", max_epochs=2)
+    # The second experiment sees a cluster with another number of cores.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     jobs.train_convolutional(image_files, f"{tmp_path}/resumed", max_epochs=1)
     resumed = jobs.train_convolutional(image_files.repartition(3), f"{tmp_path}/resumed", max_epochs=2)
     losses = [record.val_loss for record in resumed.history]
     assert losses == pytest.approx([record.val_loss for record in unbroken.history])
-    test = picture_index.usable_files(image_files).where(F.col("split") == "Test")
-    scores = conv_autoencoder.score_pictures(test, conv_autoencoder.load_best(resumed))
+    scores = jobs.score_convolutional(image_files, resumed.folder).where(F.col("split") == "Test")
     assert scores.agg(F.avg("cross_entropy")).first()[0] == pytest.approx(min(losses))
 
 
