@@ -8,13 +8,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from moodreel.sources import files
+from moodreel.sources.scratch import scratch_scope
 from moodreel.sources.stored import write_once
 
+SNAPSHOT_BATCHES = 100
+# A watermark starts at 1970 and drops all that is older. This shift, a whole number of days, lifts the year 1 above it.
+EVENT_TIME_SHIFT_SECONDS = 800_000 * 86_400
+
 
 @dataclass(frozen=True)
 class BatchWriter:
@@ -29,9 +35,15 @@ class BatchWriter:
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.format("noop").mode("append").save()
 
-    def upsert(self, rows: DataFrame, table: str) -> None:
-        """Let rows supersede those with the same key in a table that is read with `read_upserted`."""
+    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
+        """Let rows supersede those with the same key in a table that is read with `read_upserted`.
+
+        Every SNAPSHOT_BATCHES, the newest rows are stored as a snapshot, which spares readers all earlier batches.
+        """
         self.append(rows.withColumn("batch_no", F.lit(self.batch_no).cast("bigint")), table)
+        if (self.batch_no + 1) % SNAPSHOT_BATCHES == 0:
+            newest = _newest_versions(rows.sparkSession, table, rows.schema.toDDL(), key)
+            write_once(newest, f"{table}/_snapshots/before={self.batch_no + 1:09d}")
 
 
 def create_table(spark: SparkSession, table: str, schema: str) -> None:
@@ -47,9 +59,17 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def read_upserted(spark: SparkSession, table: str, schema: str, key: str) -> DataFrame:
     """The newest row of each key in a table that batches upsert into."""
-    versions = read_appended(spark, table, f"{schema}, batch_no bigint")
-    newest = F.max_by(F.struct(*versions.drop("batch_no").columns), "batch_no")
-    return versions.groupBy(key).agg(newest.alias("newest")).select("newest.*")
+    return _newest_versions(spark, table, schema, key).drop("batch_no")
+
+
+def to_event_time(instant: Column) -> Column:
+    """An instant as a watermark should see it. Windows keep their bounds, but for `from_event_time`."""
+    return F.timestamp_micros(F.unix_micros(instant) + EVENT_TIME_SHIFT_SECONDS * 10**6)
+
+
+def from_event_time(event_time: Column) -> Column:
+    """Undo `to_event_time`."""
+    return F.timestamp_micros(F.unix_micros(event_time) - EVENT_TIME_SHIFT_SECONDS * 10**6)
 
 
 def checkpointed(stream: DataFrame, work_dir: str, interval: str | None) -> DataStreamWriter:
@@ -65,12 +85,13 @@ def start_batches(
     interval: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Start a stream that hands the output of each micro-batch to `write_batch`."""
+    """Start a stream that hands the output of each micro-batch to `write_batch`, whose scratch tables go with it."""
 
     def handle(rows: DataFrame, batch_no: int) -> None:
         # The id lives in the checkpoint. With it, a stream that starts afresh cannot pass for an earlier one.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(rows, BatchWriter(query_id, batch_no))
+        with scratch_scope(rows.sparkSession):
+            write_batch(rows, BatchWriter(query_id, batch_no))
 
     return checkpointed(stream, work_dir, interval).outputMode(output_mode).foreachBatch(handle).start()
 
@@ -82,3 +103,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _newest_versions(spark: SparkSession, table: str, schema: str, key: str) -> DataFrame:
+    snapshots = [name for name in files.list_names(spark, f"{table}/_snapshots") if name.startswith("before=")][-1:]
+    first_batch = f"batch={''.join(snapshots).removeprefix('before=')}"
+    batches = [name for name in files.list_names(spark, table) if name.startswith("batch=") and name >= first_batch]
+    paths = [f"{table}/_snapshots/{name}" for name in snapshots] + [f"{table}/{name}" for name in batches]
+    versions = spark.read.schema(f"{schema}, batch_no bigint").parquet(*paths or [table], recursiveFileLookup=True)
+    newest = F.max_by(F.struct(*versions.columns), "batch_no")
+    return versions.groupBy(key).agg(newest.alias("newest")).select("newest.*")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodreel.functions.times import HOUR
 from moodreel.operators.posts import first_per_key
 from moodreel.sources.tables import SCHEMAS
-from moodreel.streaming.batches import BatchWriter, cached, create_table, start_batches
+from moodreel.streaming.batches import BatchWriter, cached, create_table, start_batches, to_event_time
 
 MEMORY_SECONDS = 3 * HOUR
 
@@ -32,10 +32,12 @@ def for_first_deliveries(
     work_dir: str,
     interval: str | None = None,
     memory_seconds: int = MEMORY_SECONDS,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stream that hands first deliveries, by `(delivered_at, delivery_id)`, to `write_batch`.
 
-    A key is remembered for at least `memory_seconds` after each of its deliveries, also across restarts.
+    A key is remembered for at least `memory_seconds` after each of its deliveries, also across restarts. The rows
+    pass through `prepare` and are then cached, so `write_batch` may read them several times.
     """
     with_notices = deliveries.unionByName(_seen_before(deliveries, memory_seconds), allowMissingColumns=True)
 
@@ -43,7 +45,7 @@ def for_first_deliveries(
         # A notice has no delivery time, so it sorts first and displaces the deliveries of its key.
         key = ["message_key", F.when(F.col("message_key").isNull(), F.col("delivery_id"))]
         first = first_per_key(rows, key, ["delivered_at", "delivery_id"]).where(F.col("delivery_id").isNotNull())
-        with cached(first) as kept:
+        with cached(prepare(first)) as kept:
             # Counting reads every partition, which the state store needs even from a batch without rows.
             if kept.count():
                 write_batch(kept, writer)
@@ -54,11 +56,12 @@ def for_first_deliveries(
 def _seen_before(deliveries: DataFrame, memory_seconds: int) -> DataFrame:
     # Two deliveries at most `memory_seconds` apart share one of these half-overlapping windows, and the watermark
     # expires old ones. On a stream the current time is that of the batch, and a replayed batch gets it again.
-    windows = F.window("delivered_at", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds")
+    windows = F.window("event_time", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds")
     return (
         deliveries.where(F.col("message_key").isNotNull())
-        .select("message_key", "delivered_at", F.current_timestamp().alias("batch_time"))
-        .withWatermark("delivered_at", "10 minutes")
+        .withColumns({"event_time": to_event_time(F.col("delivered_at")), "batch_time": F.current_timestamp()})
+        .select("message_key", "event_time", "batch_time")
+        .withWatermark("event_time", "10 minutes")
         .groupBy("message_key", windows)
         .agg((F.min("batch_time") < F.max("batch_time")).alias("in_several_batches"))
         .where("in_several_batches")

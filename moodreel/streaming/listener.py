@@ -64,7 +64,7 @@ def start_feed_counts(
             F.count_if(F.col("is_tracked") & (F.col("lang") == language)).alias("n_published"),
         )
     )
-    return start_batches(counts, lambda changed, writer: writer.upsert(changed, table), work_dir, interval)
+    return start_batches(counts, lambda rows, writer: writer.upsert(rows, table, "minute_start"), work_dir, interval)
 
 
 def read_feed_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -50,7 +50,7 @@ def start_live_trend(posts: DataFrame, table: str, work_dir: str, interval: str
             F.max("score").alias("score_max"),
         )
     )
-    return start_batches(minutes, lambda changed, writer: writer.upsert(changed, table), work_dir, interval)
+    return start_batches(minutes, lambda rows, writer: writer.upsert(rows, table, "posted_at"), work_dir, interval)
 
 
 def read_live_trend(spark: SparkSession, table: str) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from moodreel.functions.times import MINUTE, floor_time
 from moodreel.models.sentiment import Scorer
 from moodreel.operators.posts import decode_bodies, rejected_messages
-from moodreel.streaming.batches import BatchWriter, cached, create_table, read_appended, start_batches
+from moodreel.streaming.batches import (
+    BatchWriter,
+    create_table,
+    from_event_time,
+    read_appended,
+    start_batches,
+    to_event_time,
+)
 from moodreel.streaming.dedup import for_first_deliveries
 
 WINDOW_SECONDS = 10
@@ -33,22 +40,21 @@ def start_scoring(
     """
     create_table(deliveries.sparkSession, detail_table, DETAIL_SCHEMA)
 
-    def write_batch(first_deliveries: DataFrame, writer: BatchWriter) -> None:
-        with cached(decode_bodies(first_deliveries)) as decoded:
-            writer.append(rejected_messages(decoded), f"{work_dir}/quarantine")
-            scored = model.predict(decoded.where(F.col("status") == "ok"), ["delivery_id"]).select(
-                "delivery_id",
-                F.col("id").cast("string"),
-                "text",
-                F.col("user_id").cast("string"),
-                F.col("score").alias("sentiment"),
-                "posted_at",
-                "publish_ts",
-                "delivered_at",
-            )
-            writer.append(scored, detail_table)
+    def write_batch(decoded: DataFrame, writer: BatchWriter) -> None:
+        writer.append(rejected_messages(decoded), f"{work_dir}/quarantine")
+        scored = model.predict(decoded.where(F.col("status") == "ok"), ["delivery_id"]).select(
+            "delivery_id",
+            F.col("id").cast("string"),
+            "text",
+            F.col("user_id").cast("string"),
+            F.col("score").alias("sentiment"),
+            "posted_at",
+            "publish_ts",
+            "delivered_at",
+        )
+        writer.append(scored, detail_table)
 
-    return for_first_deliveries(deliveries, write_batch, f"{work_dir}/detail", interval)
+    return for_first_deliveries(deliveries, write_batch, f"{work_dir}/detail", interval, prepare=decode_bodies)
 
 
 def start_windows(
@@ -72,17 +78,20 @@ def start_windows(
     # the future from closing windows early.
     arrivals = posts.select(F.col("delivered_at").alias("event_time"))
     timely, arrivals = (
-        rows.unionByName(clock, allowMissingColumns=True).withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+        rows.unionByName(clock, allowMissingColumns=True)
+        .withColumn("event_time", to_event_time(F.col("event_time")))
+        .withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
         for rows in (timely, arrivals)
     )
+    window_start = from_event_time(F.col("window.start"))
     windows = (
         timely.unionByName(arrivals, allowMissingColumns=True)
         .groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"))
         .agg(F.avg("offset").alias("offset"), F.avg("sentiment").alias("mean"), F.count("sentiment").alias("n_posts"))
         .where(F.col("n_posts") > 0)
         .select(
-            F.col("window.start").alias("window_start"),
-            F.timestamp_seconds(F.unix_seconds("window.start") + F.floor("offset")).alias("posted_at"),
+            window_start.alias("window_start"),
+            F.timestamp_seconds(F.unix_seconds(window_start) + F.floor("offset")).alias("posted_at"),
             F.col("mean").alias("sentiment"),
             "n_posts",
         )

@@ -1,6 +1,7 @@
 """The stream jobs across batch boundaries, restarts and failures. All posts here are made up."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from moodreel.plans.sentiment import deployed_model
 from moodreel.plans.sql import statement
 from moodreel.sources.epoch_logs import read_collected_logs
 from moodreel.sources.tables import SCHEMAS, stream_folder
-from moodreel.streaming import dedup, listener, live_trend, scoring
+from moodreel.streaming import batches, dedup, listener, live_trend, scoring
 from moodreel.streaming.batches import BatchWriter, read_appended
 from moodreel.streaming.log_collector import start_log_collector
 from tests.support import assert_same_rows, at, column_of, deliver, rows_of, run_sql, table_rows, tuples_of
@@ -86,7 +87,7 @@ def test_scoring_and_windows_resume(spark, tables_dir, tmp_path):
 
 
 def test_first_delivery_wins_across_batches_and_a_crash(spark, tmp_path, monkeypatch):
-    batches = [
+    arrivals = [
         [(2, "a", "02:59:59"), (1, "a", "02:59:59"), (3, None, "02:59:59"), (4, None, "02:59:59")],
         [(5, "A", "04:00"), (6, "a ", "04:00"), (7, None, "04:00")],
         [(8, "A", "05:59:58"), (9, "b", "05:59:58")],
@@ -95,7 +96,7 @@ def test_first_delivery_wins_across_batches_and_a_crash(spark, tmp_path, monkeyp
         [(12, "c", "23:01")],
         [(13, "far behind the watermark", "00:00")],
     ]
-    for batch in batches:
+    for batch in arrivals:
         deliver(tmp_path / "source", "post_messages", [(n, key, "", at("00:00"), at(clock)) for n, key, clock in batch])
     stream = stream_folder(spark, f"{tmp_path}/source", "post_messages", files_per_batch=1)
     fail_after_write(monkeypatch, "kept", batch_no=2)
@@ -137,6 +138,30 @@ def test_late_messages_are_stored_but_join_no_window(spark, tmp_path, monkeypatc
     ]
 
 
+def test_messages_from_before_1970_are_deduplicated_and_get_their_windows(spark, tmp_path):
+    starts = [datetime(1700, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 50, tzinfo=UTC)]
+    for number, start in enumerate([starts[0], *starts]):
+        moment = start.replace(second=start.second + 9, microsecond=5)
+        body = json.dumps({"text": "0.25", "posted_at": f"{start:%Y-%m-%d %H:%M:%S}"})
+        deliver(tmp_path / "source", "post_messages", [(number, str(start.year), body, moment, moment)])
+    folders = f"{tmp_path}/posts", f"{tmp_path}/means", f"{tmp_path}/work"
+    stream = stream_folder(spark, f"{tmp_path}/source", "post_messages", files_per_batch=1)
+    scoring.score_backlog(stream, TEXT_IS_THE_SCORE, *folders, is_final=True)
+    assert tuples_of(scoring.read_windows(spark, folders[1]), "window_start") == [(t, t, 0.25, 1) for t in starts]
+
+
+def test_many_batches_give_the_rows_of_one_and_are_read_from_a_snapshot(spark, tables_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_BATCHES", 2)
+    for part in range(5):
+        deliver(tmp_path / "source", "raw_posts", table_rows(tables_dir, "raw_posts")[part::5])
+    feed = stream_folder(spark, f"{tmp_path}/source", "raw_posts", files_per_batch=1)
+    listener.start_feed_counts(feed, f"{tmp_path}/counts", f"{tmp_path}/work").awaitTermination()
+    counts = listener.read_feed_counts(spark, f"{tmp_path}/counts")
+    assert_same_rows(rows_of(counts), run_sql(tables_dir, statement("stream_feed_counts")))
+    folders = {path.split("/")[-2].split("-")[0] for path in counts.inputFiles()}
+    assert folders == {"before=000000004", "batch=000000004", "batch=schema"}
+
+
 def test_live_trend_takes_posts_in_any_order_and_a_replayed_batch(spark, damaged_dir, tmp_path, monkeypatch):
     failures = []
 
