@@ -2,6 +2,7 @@
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,11 +28,12 @@ _NO_ARROW = r"(?:[^ ]++| (?!--> ))*+"
 _CUE_LINE = rf"\A(?:\p{{Nd}}++|{_NO_ARROW} --> {_NO_ARROW})\z"
 _ALL_CAPITALS = r"\A[^\p{IsLowercase}\p{IsUppercase}]*+\p{IsUppercase}\P{IsLowercase}*+\z"
 _SPEAKER = r"(?U)\[\S+\]:"
+_UNPACKED_BATCH_BYTES = 16 * 2**20
 
 
 def gunzip(data: Column) -> Column:
     """The unpacked bytes of a complete, valid gzip stream, else null."""
-    return F.arrow_udf(_gunzip_batch, BinaryType())(data)
+    return F.arrow_udf(_gunzip_batches, BinaryType())(data)
 
 
 def to_transcript(content: Column) -> Column:
@@ -71,8 +73,15 @@ def _halve_spaces(text: Column) -> Column:
     return F.replace(text, F.lit("  "), F.lit(" "))
 
 
-def _gunzip_batch(archives: pa.Array) -> pa.Array:
-    return pa.array([_gunzip_or_none(archive) for archive in archives.to_pylist()], pa.binary())
+def _gunzip_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for archives in batches:
+        contents, n_bytes = [], 0
+        for number, archive in enumerate(archives, 1):
+            contents.append(_gunzip_or_none(archive.as_py()))
+            n_bytes += len(contents[-1] or b"")
+            if n_bytes >= _UNPACKED_BATCH_BYTES or number == len(archives):
+                yield pa.array(contents, pa.binary())
+                contents, n_bytes = [], 0
 
 
 def _gunzip_or_none(archive: bytes | None) -> bytes | None:

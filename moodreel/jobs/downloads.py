@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodreel.operators import film_search, subtitles
 from moodreel.sources import files
+from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import current_path, load_table, save_table, write_once
 
 
@@ -60,6 +61,6 @@ def read_unpacked(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_subtitles(subtitle_files: DataFrame, work_dir: str) -> DataFrame:
     """The decoded content of each film's file. Archives that cannot be read are reported in `unreadable_files`."""
-    archives = subtitles.unpack(subtitles.archives_to_unpack(subtitle_files))
-    save_table(archives.where(F.col("file_bytes").isNull()).select("file_name"), f"{work_dir}/unreadable_files")
-    return subtitles.read_contents(subtitle_files).where(F.col("content").isNotNull())
+    contents = materialize(subtitles.read_contents(subtitle_files), "contents")
+    save_table(contents.where(F.col("content").isNull()).select("file_name"), f"{work_dir}/unreadable_files")
+    return contents.where(F.col("content").isNotNull())

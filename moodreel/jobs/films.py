@@ -19,6 +19,7 @@ from moodreel.operators.lemmas import transcript_lemmas
 from moodreel.operators.lookups import join_lookup
 from moodreel.operators.pages import catalog_entries
 from moodreel.operators.term_matrix import TermMatrix, count_matrix, prune_dictionary, tfidf_matrix, to_bags
+from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import load_table, save_table, stage
 
 # The names that clusters 0 to 6 get until someone has looked at them and calls `name_clusters`.
@@ -84,8 +85,8 @@ def build_corpus(
     transcripts = clean_transcripts(subtitle_files, work_dir, reuse=True)
 
     def enrich() -> DataFrame:
-        linked = join_lookup(entries, links.select("film_id", "download_link"), ["film_id"])
-        enriched = join_lookup(linked, transcripts, ["film_id"])
+        per_film = materialize(links.select("film_id", "download_link").join(transcripts, "film_id", "full"), "films")
+        enriched = join_lookup(entries, per_film, ["film_id"])
         return enriched.select(*entries.columns, "download_link", "transcript")
 
     return stage(spark, f"{work_dir}/corpus", enrich)

@@ -7,19 +7,20 @@ from moodreel.models.sentiment import Scorer, SentimentModel
 from moodreel.models.sentiment_training import fit_sentiment_model
 from moodreel.operators import labels, posts, word_vectors
 from moodreel.sources import files
+from moodreel.sources.scratch import materialize
 from moodreel.sources.stored import save_table, stage
 
 
 def decode_queue(deliveries: DataFrame, work_dir: str) -> DataFrame:
     """Decode stored deliveries. Those that fail are also kept, with body and reason, in `quarantine`."""
-    decoded = posts.decode_bodies(deliveries)
+    decoded = materialize(posts.decode_bodies(deliveries), "decoded")
     save_table(posts.rejected_messages(decoded), f"{work_dir}/quarantine")
     return decoded
 
 
 def import_word_vectors(lines: DataFrame, work_dir: str) -> DataFrame:
     """One vector per word from the lines of a vector file. Invalid lines go to `vector_quarantine`."""
-    parsed = word_vectors.parse_vector_lines(lines)
+    parsed = materialize(word_vectors.parse_vector_lines(lines), "vector-lines")
     invalid = parsed.where(F.col("defect").isNotNull()).select(*lines.columns, F.col("defect").alias("reason"))
     save_table(invalid, f"{work_dir}/vector_quarantine")
     return word_vectors.latest_vectors(parsed)

@@ -21,9 +21,10 @@ _LONGEST_JSON_NAME = 50_000
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a table is within both bounds. Reading stops as soon as it has too many rows."""
-    row_sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
-    return len(row_sizes) <= max_rows and sum(size for (size,) in row_sizes) <= max_bytes
+    """Whether a table is within both bounds. No task reads on once it has too many rows."""
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("n_bytes")).limit(max_rows + 1)
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    return n_rows <= max_rows and n_bytes <= max_bytes
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:

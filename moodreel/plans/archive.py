@@ -1,6 +1,6 @@
 """Queries over the archive of scored posts."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ USER_ACTIVITY_SQL = """
     FROM (
         SELECT *, timestamp_seconds(floor(unix_seconds(posted_at) / 3600) * 3600) AS hour_start
         FROM posts
-        WHERE array_contains(:days, posted_date)
+        WHERE array_contains(:days, posted_date) AND posted_at >= :start AND posted_at < :end
     )
     WHERE array_contains(:hours, hour_start)
     GROUP BY user_id, hour_start
@@ -64,7 +64,8 @@ def query_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     append_posts(_archive(spark, tables_dir), folder)
     days = sorted({hour.date() for hour in BROADCAST_HOURS})
-    return query_posts(spark, folder, USER_ACTIVITY_SQL, {"hours": BROADCAST_HOURS, "days": days})
+    span = {"start": min(BROADCAST_HOURS), "end": max(BROADCAST_HOURS) + timedelta(hours=1)}
+    return query_posts(spark, folder, USER_ACTIVITY_SQL, {"hours": BROADCAST_HOURS, "days": days, **span})
 
 
 def stream_minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

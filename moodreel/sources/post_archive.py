@@ -17,7 +17,7 @@ def append_posts(posts: DataFrame, folder: str) -> None:
     """Append posts to the archive, which is created if missing and is partitioned by their UTC `posted_date`."""
     declared = posts.to(StructType.fromDDL(SCHEMAS["post_archive"]))
     dated = declared.withColumn("posted_date", utc_date(F.col("posted_at")))
-    dated.write.mode("append").partitionBy("posted_date").parquet(folder)
+    dated.hint("rebalance", "posted_date").write.mode("append").partitionBy("posted_date").parquet(folder)
 
 
 def query_posts(spark: SparkSession, folder: str, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
