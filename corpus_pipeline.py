@@ -28,7 +28,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language.fit_language_model(docs)
     if not len(model["languages"]):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SHARE).select("doc.*")
+    labelled = language.identify_languages(_wrapped(docs), model)
+    return labelled.where(F.col("score") >= MIN_LANGUAGE_SHARE).select("doc.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
