@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 DOCUMENTS = "doc_id bigint, text string"
 
 
@@ -13,6 +15,11 @@ def make_docs(spark, rows, schema=DOCUMENTS):
     return spark.createDataFrame(rows, schema).coalesce(3)
 
 
+def with_clashes(rows, *names):
+    """The rows with extra columns under names that an operator uses itself."""
+    return rows.withColumns(dict.fromkeys(names, F.lit("clash")))
+
+
 def prose(seed, n_words, syllables=("ka", "lo", "mi", "su", "te", "ré", "no", "vü")):
     """Invented words with spaces between them."""
     draw = random.Random(seed)

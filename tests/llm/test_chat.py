@@ -6,18 +6,20 @@ import re
 from pyspark.sql import functions as F
 
 from moodreel.llm.chat import format_conversations, read_loss_text, read_turns
+from tests.llm.support import with_clashes
 from tests.support import physical_plan, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def formatted(spark, turns, **options):
-    clashing = dict.fromkeys(["turns", "part", "messages", "formatted"], F.lit("clash"))
-    rows = format_conversations(spark.createDataFrame(turns, TURNS).withColumns(clashing), **options)
+    table = with_clashes(spark.createDataFrame(turns, TURNS), "turns", "part", "messages", "formatted")
+    rows = format_conversations(table, **options)
     text = F.col("formatted")
     rows = rows.withColumns({"turns": read_turns(text), "loss": read_loss_text(text, F.col("loss_spans"))})
     assert not re.search("Python|Arrow|Pandas", physical_plan(rows)) and physical_plan(rows).count("Exchange") == 1
-    return [row | {"turns": [tuple(turn.values()) for turn in row["turns"]]} for row in rows_of(rows, "conv_id", "part")]
+    in_order = rows_of(rows, "conv_id", "part")
+    return [row | {"turns": [tuple(turn.values()) for turn in row["turns"]]} for row in in_order]
 
 
 def masked(row):
@@ -27,28 +29,32 @@ def masked(row):
 def test_turns_are_sorted_merged_and_masked(spark):
     turns = [(1, 10, "assistant", "Bye"), (1, 0, "user", "Hi 😀"), (1, 9, "assistant", "é</s>"), (1, 1, "user", "?")]
     [row] = formatted(spark, turns)
-    assert row["formatted"] == r"<|turn|>user<|text|>Hi 😀<|more|>?<|end|><|turn|>assistant<|text|>é<\/s><|more|>Bye<|end|>"
+    assert row["formatted"] == (
+        r"<|turn|>user<|text|>Hi 😀<|more|>?<|end|><|turn|>assistant<|text|>é<\/s><|more|>Bye<|end|>"
+    )
     assert (row["n_messages"], masked(row), row["loss"]) == (2, [r"é<\/s>", "Bye"], "é</s>Bye")
     assert masked(formatted(spark, turns, trained_role="user", train_on_end=True)[0]) == ["Hi 😀", "?", "<|end|>"]
 
 
 def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
-    pieces = ["<|turn|>", "<|text|>", "<|more|>", "<|end|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "end|>", "s>"]
+    pieces = ["<|turn|>", "<|text|>", "<|more|>", "<|end|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>"]
     draw = random.Random(0)
 
     def hostile():
-        return "".join(draw.choices([*pieces, *"<<[||\\\\\\/\n$1 é😀﻿"], k=draw.randint(0, 9)))
+        return "".join(draw.choices([*pieces, "end|>", "s>", *"<<[||\\\\\\/\n$1 é😀﻿"], k=draw.randint(0, 9)))
 
-    chats = [[(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(size % 9 + 1)] for size in range(300)]
+    sizes = draw.choices(range(1, 10), k=300)
+    chats = [[(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(size)] for size in sizes]
     turns = [(number, turn, *said) for number, chat in enumerate(chats) for turn, said in enumerate(chat)]
     rows = formatted(spark, draw.sample(turns, len(turns)))
     assert [row["turns"] for row in rows] == chats
-    assert [row["loss"] for row in rows] == ["".join(text for role, text in chat if role == "assistant") for chat in chats]
+    answers = ["".join(text for role, text in chat if role == "assistant") for chat in chats]
+    assert [row["loss"] for row in rows] == answers
     assert not any(re.search(r"</?s>|\[/?INST]|<<SYS>>", row["formatted"]) for row in rows)
 
 
 def test_odd_rows(spark):
-    turns = [(1, None, "user", "late"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [(1, None, "user", "late"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     nameless, first = formatted(spark, [*turns, (None, 0, "assistant", ""), (None, 1, "assistant", None)])
     assert first["turns"] == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "late")]
     assert (nameless["turns"], nameless["loss_spans"], nameless["loss"]) == ([("assistant", "")] * 2, [], "")

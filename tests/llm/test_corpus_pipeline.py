@@ -1,13 +1,12 @@
 """The stages of the corpus pipeline, alone and in a row. The documents and the credential in them are made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from moodreel.llm import bpe
 from moodreel.llm.tables import SCHEMAS
 from moodreel.sources.stored import load_table
-from tests.llm.support import make_docs, prose
+from tests.llm.support import make_docs, prose, with_clashes
 from tests.support import column_of, rows_of
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "tü"), "bb": ("str", "ech", "um", "pf"), "cc": ("жи", "ра", "до")}
@@ -33,7 +32,7 @@ def corpus_dir(spark, tmp_path_factory):
     ]
     folder = tmp_path_factory.mktemp("corpus")
     docs = make_docs(spark, [(*row, None, None) for row in rows], SCHEMAS["documents"])
-    docs.withColumns(dict.fromkeys(CLASHING, F.lit("clash"))).write.parquet(str(folder / "documents.parquet"))
+    with_clashes(docs, *CLASHING).write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame([(1, ITEM), (2, None)], SCHEMAS["benchmark"]).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -62,6 +61,7 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, corpus_dir,
 def test_stage_accepts_an_empty_table_and_rows_of_nulls(spark, corpus_dir, name):
     function = dict(corpus_pipeline.STAGES)[name]
     assert function(spark, make_docs(spark, [], SCHEMAS["documents"]), corpus_dir).collect() == []
-    docs = make_docs(spark, [(None,) * 5, (1, "", None, None, None), (2, "kalo", None, None, None)], SCHEMAS["documents"])
+    rows = [(*row, None, None, None) for row in [(None, None), (1, ""), (2, "kalo")]]
+    docs = make_docs(spark, rows, SCHEMAS["documents"])
     texts = column_of(function(spark, docs, corpus_dir), "text", "doc_id")
     assert texts == (["kalo"] if name == "language_id" else [None, "", "kalo"])

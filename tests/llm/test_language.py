@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from moodreel.llm import crf, queries
 from moodreel.llm.language import fit_language_model, identify_languages
 from moodreel.models.arrays import load_arrays, save_arrays
-from tests.llm.support import make_docs, prose
+from tests.llm.support import make_docs, prose, with_clashes
 from tests.support import column_of, physical_plan, rows_of, table_rows, tuples_of
 
 # Three made-up languages that share the word "so".
-SYLLABLES = {"aa": ("ka", "lo", "mi", "tü", "so"), "bb": ("str", "ech", "um", "pf", "so"), "cc": ("жи", "ра", "до", "so")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "tü", "so"),
+    "bb": ("str", "ech", "um", "pf", "so"),
+    "cc": ("жи", "ра", "до", "so"),
+}
 LABELLED = "doc_id bigint, text string, lang string"
 
 
@@ -36,7 +40,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     marginals, moves = np.zeros((11, 3)), np.zeros((3, 3))
     for first, end in itertools.pairwise(bounds):
         paths = np.array(list(itertools.product(range(3), repeat=end - first)))
-        odds = np.exp(scores[word_ids[first:end], paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        emitted = scores[word_ids[first:end], paths].sum(axis=1)
+        odds = np.exp(emitted + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         for path, share in zip(paths, odds / odds.sum()):
             marginals[np.arange(first, end), path] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
@@ -63,7 +68,7 @@ def test_model_depends_on_no_partitioning_and_can_be_stored(spark, labelled, mod
 def test_odd_rows(spark, model):
     long = f"{prose(0, 100_000, SYLLABLES['aa'])} {prose(0, 300_000, SYLLABLES['bb'])}"
     rows = [(None, None), (1, ""), (2, "12 ½ !? ́ 😀"), (3, "kalo"), (3, "kalo"), (4, long), (5, "mi" * 50_000)]
-    docs = make_docs(spark, rows).withColumns(dict.fromkeys(["Score", "lang_pred", "lang"], F.lit("clash")))
+    docs = with_clashes(make_docs(spark, rows), "Score", "lang_pred", "lang")
     found = tuples_of(identify_languages(docs, model).select("lang_pred", F.round("score", 2)), "doc_id")
     assert found == [*[("und", 0)] * 3, *[("aa", pytest.approx(1, abs=0.02))] * 2, ("bb", 0.75), ("aa", 1)]
     assert identify_languages(docs.limit(0), model).count() == 0

@@ -6,18 +6,18 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from moodreel.functions.randomness import scramble
 from moodreel.llm import queries, set_sketch
 from moodreel.llm.batches import bounds_of
 from moodreel.llm.components import connected_components
 from moodreel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import assert_same_tuples, make_docs, prose
+from tests.llm.support import assert_same_tuples, make_docs, prose, with_clashes
 
 
 def sketches(sets, n_registers=252):
-    return set_sketch.sketch_sets(scramble(np.concatenate(sets).astype(np.uint64)), bounds_of(list(map(len, sets))), n_registers)
+    hashes = scramble(np.concatenate(sets).astype(np.uint64))
+    return set_sketch.sketch_sets(hashes, bounds_of(list(map(len, sets))), n_registers)
 
 
 def smallest_in_reach(nodes, links):
@@ -69,7 +69,9 @@ def test_sketches_merge_and_tell_their_size():
     assert set_sketch.estimate_size(np.array([first, union])) == pytest.approx([3000, 9000], rel=0.2)
 
 
-@pytest.mark.parametrize(("only_first", "shared", "only_second"), [(15, 170, 15), (2, 17, 1), (0, 300, 300), (50, 0, 90)])
+@pytest.mark.parametrize(
+    ("only_first", "shared", "only_second"), [(15, 170, 15), (2, 17, 1), (0, 300, 300), (50, 0, 90)]
+)
 def test_joint_estimate_is_unbiased_and_registers_are_independent(only_first, shared, only_second):
     starts = np.arange(400) * 1000
     first = sketches([start + np.arange(only_first + shared) for start in starts])
@@ -120,11 +122,11 @@ def test_threshold_case_and_short_texts(spark):
 def test_odd_rows(spark):
     long = " ".join(map(str, range(300_004)))
     rows = [(1, None), (2, None), (3, " \n"), (None, "a"), (4, "a"), (4, "a"), (4, "b"), (None, "c"), (5, long)]
-    docs = make_docs(spark, [*rows, (6, f"x {long}")]).withColumns(dict.fromkeys(["node", "root", "doc", "kept"], F.lit(0)))
+    docs = with_clashes(make_docs(spark, [*rows, (6, f"x {long}")]), "node", "root", "doc", "kept")
     expected = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (None, 1, 4, False), *[(4, 1, 4, True)] * 3]
     expected += [(None, 1, None, True), (5, 300_000, 5, True), (6, 300_001, 5, False)]
     assert_same_tuples(near_duplicate_groups(docs), expected)
-    assert_same_tuples(drop_near_duplicates(docs), [(*row, 0, 0, 0, 0) for row in rows[:3] + rows[5:]])
+    assert_same_tuples(drop_near_duplicates(docs), [(*row, *["clash"] * 4) for row in rows[:3] + rows[5:]])
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 

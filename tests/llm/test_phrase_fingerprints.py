@@ -26,7 +26,7 @@ def jaccard(first, second):
 
 
 def likenesses(spark, pairs, size):
-    rows = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "number int, a string, b string")
+    rows = make_docs(spark, [(number, *pair) for number, pair in enumerate(pairs)], "number int, a string, b string")
     estimate = likeness(fingerprint(F.col("a"), size), fingerprint(F.col("b"), size), size)
     return column_of(rows.withColumn("likeness", estimate), "likeness", "number")
 
@@ -44,7 +44,8 @@ def test_a_signature_that_holds_all_phrases_gives_the_exact_likeness(spark):
 
 def test_likeness_of_long_texts_is_estimated_and_falls_with_the_edit(spark):
     text, other = prose(0, 20_000), prose(1, 20_000, ("ba", "dzi", "ng", "ow", "ph"))
-    pairs = [(text, text[: len(text) * kept // 4] + other[len(text) * kept // 4 : len(text)]) for kept in (4, 3, 2, 1, 0)]
+    cuts = [len(text) * quarters // 4 for quarters in (4, 3, 2, 1, 0)]
+    pairs = [(text, text[:cut] + other[cut : len(text)]) for cut in cuts]
     estimates = likenesses(spark, pairs, SIGNATURE_SIZE)
     assert estimates == pytest.approx([jaccard(*pair) for pair in pairs], abs=0.1)
     assert estimates == sorted(set(estimates), reverse=True) and estimates[0] == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodreel.llm import queries
 from moodreel.llm.repeats import remove_repeats
 from moodreel.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
-from tests.llm.support import assert_same_tuples, make_docs, prose, sha256
+from tests.llm.support import assert_same_tuples, make_docs, prose, sha256, with_clashes
 from tests.support import physical_plan
 
 
@@ -41,13 +41,16 @@ def patchwork(seed, n_docs):
         for _ in range(draw.randint(0, 6)):
             source = draw.choice(texts)
             start = draw.randint(0, len(source))
-            cutting, run = source[start : start + draw.randint(0, 260)], draw.choice(["a", "ab", "\0"]) * draw.randint(0, 130)
+            cutting = source[start : start + draw.randint(0, 260)]
+            run = draw.choice(["a", "ab", "\0"]) * draw.randint(0, 130)
             parts.append(draw.choice([cutting, cutting, common, run, prose(draw.random(), draw.randint(0, 30))]))
         texts.append("".join(parts) if number % 9 else draw.choice(texts))
     return list(zip(draw.sample(range(-1000, 1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("text", [b"", b"a", b"banana", b"\0" * 300, b"ab\0" * 200 + b"\xff", prose(1, 150).encode() * 3])
+@pytest.mark.parametrize(
+    "text", [b"", b"a", b"banana", b"\0" * 300, b"ab\0" * 200 + b"\xff", prose(1, 150).encode() * 3]
+)
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(text):
     data = np.frombuffer(text, np.uint8)
     order = sort_suffixes(data)
@@ -73,7 +76,8 @@ def test_sorted_runs_are_merged():
 )
 def test_any_division_of_the_work_gives_the_exact_result(spark, min_bytes, division):
     docs = patchwork(min_bytes, 200)
-    assert results(remove_repeats(make_docs(spark, docs), min_bytes, **division)) == list(without_repeats(docs, min_bytes))
+    found = remove_repeats(make_docs(spark, docs), min_bytes, **division)
+    assert results(found) == list(without_repeats(docs, min_bytes))
 
 
 def test_a_bucket_that_arrives_in_many_batches(spark):
@@ -91,7 +95,7 @@ def test_matches_neither_cross_documents_nor_fall_short(spark):
 
 def test_odd_rows(spark):
     rows = [(None, "abcdef"), (7, "abcd!"), (7, "abcd!"), (8, None), (9, ""), (10, "wxyz1"), (10, "wxyz2")]
-    docs = make_docs(spark, rows).withColumns(dict.fromkeys(["shard", "count", "draw", "kept"], F.lit("clash")))
+    docs = with_clashes(make_docs(spark, rows), "shard", "count", "draw", "kept")
     found = results(remove_repeats(docs, 4))
     assert found[:4] == [(7, 5, [], b"abcd!"), (7, 5, [], b"abcd!"), (8, 0, [], b""), (9, 0, [], b"")]
     assert [row[2] for row in found[4:6]] == [[(0, 4)], []]
@@ -108,5 +112,6 @@ def test_a_text_longer_than_any_suffix_array(spark):
 def test_query_on_the_sample_shuffles_the_texts_once(spark, tables_dir, sample_docs):
     found = queries.repeated_passages(spark, tables_dir)
     rows = without_repeats(sample_docs, 100)
-    assert_same_tuples(found, [(key, size, size - len(kept), len(spans), sha256(kept)) for key, size, spans, kept in rows])
+    expected = [(key, size, size - len(kept), len(spans), sha256(kept)) for key, size, spans, kept in rows]
+    assert_same_tuples(found, expected)
     assert physical_plan(found).count("ReusedExchange") == 2

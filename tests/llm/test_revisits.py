@@ -3,10 +3,9 @@
 import random
 from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
-
 from moodreel.llm.revisits import resolve_revisits
 from moodreel.llm.warc import canonical_url, parse_records
+from tests.llm.support import with_clashes
 from tests.support import apply, rows_of
 
 RECORDS = """
@@ -27,14 +26,15 @@ def revisit(*arguments, **changes):
 
 
 def resolve(spark, records):
-    clashing = dict.fromkeys(["row", "resolution", "canonical_url", "latest", "_slice"], F.lit("clash"))
-    return rows_of(resolve_revisits(spark.createDataFrame(records, RECORDS).withColumns(clashing)), "record_id")
+    table = with_clashes(spark.createDataFrame(records, RECORDS), "row", "resolution", "canonical_url", "latest")
+    return rows_of(resolve_revisits(table), "record_id")
 
 
 def test_canonical_urls(spark):
     cases = {
         "HTTP://Me:pw@Example.COM.:80": "http://example.com/",
-        " <https://example.com:443/a/./b/../%7euser/%2f%zz%41?b=2&utm_source=x&&a=1#top> ": "https://example.com/a/~user/%2F%zzA?a=1&b=2",
+        "https://example.com:443/a/./b/../%7euser/%2f%zz%41": "https://example.com/a/~user/%2F%zzA",
+        " <https://example.com/a?b=2&utm_source=x&&a=1#top> ": "https://example.com/a?a=1&b=2",
         "https://example.com:80/A//b/..?gclid=1": "https://example.com:80/A//",
         "http://www.example.com/../a/?utm=1": "http://www.example.com/a/?utm=1",
         "http://[::1]:8080/é": "http://[::1]:8080/é",
@@ -45,11 +45,13 @@ def test_canonical_urls(spark):
 
 def test_records_are_parsed_byte_for_byte(spark):
     block = b'HTTP/1.1 200 OK\r\netag:  "a:b"\r\nX-Long: one\r\n\ttwo\r\n\r\n\xff\x00\r\n\r\nrest'
-    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: 2020-01-02T03:04:05Z\r\nWARC-Target-URI: http://a.example/é\r\n"
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: 2020-01-02T03:04:05Z\r\n"
+    head += "WARC-Target-URI: http://a.example/é\r\n"
     record = f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
     rows = spark.createDataFrame([(record,), (record[:-9],), (b"\xfe junk",), (b"",), (None,)], "record binary")
     whole, cut, *broken = rows_of(parse_records(rows))
-    assert (whole["target_uri"], whole["warc_date"]) == ("http://a.example/é", datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC))
+    assert whole["target_uri"] == "http://a.example/é"
+    assert whole["warc_date"] == datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC)
     assert [tuple(field.values()) for field in whole["headers"]] == [("etag", '"a:b"'), ("X-Long", "one two")]
     assert (whole["status"], whole["payload"]) == (200, b"\xff\x00\r\n\r\nrest")
     assert (whole["is_truncated"], cut["is_truncated"]) == (False, True)
@@ -80,7 +82,8 @@ def test_validators_decide_the_resolution(spark):
 def test_only_permitted_headers_are_merged(spark):
     stored = [("Content-Length", "11"), ("Vary", "A"), ("vary", "B"), ("Server", "old"), ("Expires", "never")]
     fresh = [("Content-Length", "0"), ("VARY", "C"), ("Vary", "D"), ("Connection", "close"), ("Date", "today")]
-    [row] = resolve(spark, [response("old", "http://a.example", 1, stored), revisit("new", "HTTP://A.example:80/#x", 2, fresh)])
+    records = [response("old", "http://a.example", 1, stored), revisit("new", "HTTP://A.example:80/#x", 2, fresh)]
+    [row] = resolve(spark, records)
     assert [tuple(field.values()) for field in row["headers"]] == [stored[0], *stored[3:], *fresh[1:3], fresh[4]]
 
 
@@ -106,7 +109,7 @@ def test_latest_earlier_full_response_is_found_with_ties_and_a_hot_url(spark):
 
 def test_odd_rows(spark):
     url, long = "http://a.example/", b"x" * 5_000_000
-    records = [*[response(None, url, 1, payload=long)] * 2, response("undated", url, None), response("lost", None, 1), {}]
+    records = [*[response(None, url, 1, payload=long)] * 2, response("x", url, None), response("y", None, 1), {}]
     records += [*[revisit("a", url, 2)] * 2, revisit("b", None, 2), revisit("c", url, None), revisit("d", url, 1)]
     records += [revisit("same digest", url, 2, profile="identical-payload-digest"), revisit("e", url, 3, profile=None)]
     assert [(row["record_id"], row["resolution"], row["payload"] == long) for row in resolve(spark, records)] == [
