@@ -31,16 +31,23 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], max_rows:
     """Left-join a table that has one row per `key`.
 
     A small table is broadcast. With a large one the join is split: the rows of hot keys, null included, stay where
-    they are and get their few table rows by broadcast, and only the others are shuffled. Spark's adaptive skew join
-    sees to keys that are merely warm. Both sides are read more than once, so store costly ones first.
+    they are and get their few table rows by broadcast, and only the others are shuffled. If even those few are too
+    large, the hot keys are salted. Spark's adaptive skew join sees to keys that are merely warm. Both sides are read
+    more than once, so store costly ones first.
     """
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), list(key), "left")
 
     key_hash = F.xxhash64(*key)
-    is_hot = key_hash.isin(_hot_values(rows, key_hash))
-    hot_table = table.where(is_hot)
-    hot = rows.where(is_hot).join(F.broadcast(hot_table) if fits_broadcast(hot_table) else hot_table, list(key), "left")
+    widths = _hot_values(rows, key_hash)
+    is_hot = key_hash.isin(list(widths))
+    if fits_broadcast(table.where(is_hot)):
+        hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(key), "left")
+    else:
+        width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[key_hash]
+        salted = rows.where(is_hot).withColumn("_salt", F.pmod(F.xxhash64(F.to_json(F.struct("*"))), width))
+        copies = table.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+        hot = salted.join(copies, [*key, "_salt"], "left").drop("_salt")
     return hot.unionByName(rows.where(~is_hot).join(table, list(key), "left"))
 
 
@@ -88,9 +95,13 @@ class TokenTable:
         return translated.withColumn(into, F.coalesce(into, F.array().cast(ArrayType(self._value_type))))
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list:
-    """The values with HOT_KEY_SHARE of the rows, or a whole shuffle partition's share. That bounds their number."""
-    share = min(HOT_KEY_SHARE, 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
+    """The values with HOT_KEY_SHARE of the rows, or a whole shuffle partition's share, which bounds their number.
+
+    Each comes with the number of partitions that its rows would fill.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(value.alias("value")).count()
-    hot = counts.where(F.col("count") >= share * counts.agg(F.sum("count")).scalar())
-    return [row["value"] for row in hot.collect()]
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    hot = shares.where(F.col("share") >= min(HOT_KEY_SHARE, 1 / n_partitions))
+    return dict(hot.select("value", F.ceil(F.col("share") * n_partitions)).collect())

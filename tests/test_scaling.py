@@ -49,6 +49,16 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark):
     assert largest_share(result) < 0.17
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_a_hot_key_whose_value_is_too_large_to_broadcast_is_salted(spark, monkeypatch):
+    monkeypatch.setattr("moodreel.operators.lookups.fits_broadcast", lambda *_: False)
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(5))
+    table = spark.range(9000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    result = rows_of(join_lookup(rows, table, ["key"]).withColumn("partition", F.spark_partition_id()), "id")
+    assert [row["value"] for row in result] == [-5 if n % 9 else -n for n in range(9000)]
+    assert largest_share(result) < 0.4
+
+
 @pytest.mark.parametrize(("max_rows", "longest"), [(1000, 50_000), (1000, 50_001), (10, 2)])
 def test_token_table_translates_alike_inline_and_by_join(spark, max_rows, longest):
     tokens = ["", '"', "\\", "é😀", "A", "a", "null", "x" * longest, *map(str, range(200))]
