@@ -24,7 +24,7 @@ from moodreel.llm.batches import as_list, binary_array, flat_bytes, whole_text,
 from moodreel.llm.bpe_trie import TrieEncoder
 
 DEFAULT_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 340_000
 
 # The preparation of texts that a file must ask for.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -33,7 +33,6 @@ NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 _CLASS_PATTERNS = (r"\s", r"\p{L}", r"\p{N}")
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-_PIECE_BYTES = 4 * 2**20
 
 
 def load_vocabulary(path: str | None = None) -> dict:
@@ -87,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: dict, id_bytes: int | None = None) -> Da
         return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids), pa.array(np.diff(bounds))]
 
     schema = f"token_ids {'binary' if id_bytes else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, whole_text(), compute, schema, _PIECE_BYTES)
+    return with_computed(docs, whole_text(), compute, schema)
 
 
 def decode(rows: DataFrame, vocabulary: dict, id_bytes: int | None = None, readable: bool = False) -> DataFrame:
@@ -138,10 +137,11 @@ class _TextEncoder:
         distinct = as_list(found.distinct)
         if len(self._known) > REMEMBERED_WORDS:
             self._forget()
-        known = self._known
-        for word, tokens in self._trie.encode([word for word in distinct if word not in known]):
-            known[word] = array("i", tokens).tobytes()
-        data, bounds = flat_bytes(pa.array([known[word] for word in distinct], pa.large_binary()).take(found.ids))
+        encodings = list(map(self._known.get, distinct))
+        new_words = {distinct[number]: number for number, encoding in enumerate(encodings) if encoding is None}
+        for word, tokens in self._trie.encode(list(new_words)):
+            encodings[new_words[word]] = self._known[word] = array("i", tokens).tobytes()
+        data, bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(found.ids))
         return self._ids.take(data.view(np.int32)), bounds[found.bounds] // 4
 
     def _forget(self) -> None:

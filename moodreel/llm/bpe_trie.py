@@ -7,15 +7,27 @@ ancestor already holds. Words that share a prefix share all of this work.
 Tokens are numbered in the order of their making: 256 bytes, 256 bytes that end a word, and then one per merge.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 WORD_END = 256
 N_SYMBOLS = 512
 
 _NEVER = 2**31
-_START = -1
-_REMEMBERED_STEPS = 2**18
+_REMEMBERED_PAIRS = 2**19
+
+
+class _Memo(dict):
+    """A dictionary that works out a missing value once."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
 
 
 class TrieEncoder:
@@ -30,27 +42,31 @@ class TrieEncoder:
             if left in spellings and right in spellings and self._stay_apart(left, right, until=token):
                 spellings[token] = spellings[left] + spellings[right]
         self._tokens = {spelling: token for token, spelling in spellings.items()}
-        self._beginnings = {spelling[:end] for spelling in self._tokens for end in range(len(spelling))}
-        self._advance = lru_cache(_REMEMBERED_STEPS)(self._tokens_ending_with)
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        self._beginnings = {spelling[:end] for spelling in self._tokens for end in range(len(spelling) + 1)}
+        self._matchers = _Memo(self._matcher)
+        self._may_precede = _Memo(lambda token: _Memo(partial(self._stay_apart, right=token)))
 
-    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+    def encode(self, words: Sequence[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each of the distinct, non-empty words with its tokens, in the order of the walk."""
-        advance, may_follow = self._advance, self._may_follow
-        trie, height = _build_trie(words)
+        if sum(map(len, self._may_precede.values())) > _REMEMBERED_PAIRS:
+            for verdicts in self._may_precede.values():
+                verdicts.clear()
         # The state of each node on the current path: its last token, and the depth at which that token starts.
-        last_tokens, token_starts = [_START] * (height + 1), [0] * (height + 1)
-        pending = [(1, "", symbol, child) for symbol, child in trie.items()]
+        last_tokens = [0] * (max(map(len, words), default=0) + 1)
+        token_starts = last_tokens.copy()
+        pending = [(0, self._matchers[""][0], symbol, child) for symbol, child in _build_trie(words).items()]
         while pending:
-            depth, tail, symbol, node = pending.pop()
-            tail, candidates = advance(tail, symbol)
-            for token, length in candidates:
-                if length == depth or may_follow(last_tokens[depth - length], token):
-                    break
-            last_tokens[depth], token_starts[depth] = token, depth - length
-            if symbol < WORD_END:
-                for symbol, child in node.items():
-                    pending.append((depth + 1, tail, symbol, child))
+            depth, moves, first_symbol, node = pending.pop()
+            is_leaf = isinstance(node, bytes)
+            for symbol in (*node[depth:-1], WORD_END + node[-1]) if is_leaf else (first_symbol,):
+                depth += 1
+                moves, candidates = moves[symbol]
+                for token, length, may_precede in candidates:
+                    if length == depth or may_precede[last_tokens[depth - length]]:
+                        break
+                last_tokens[depth], token_starts[depth] = token, depth - length
+            if not is_leaf:
+                pending += [(depth, moves, symbol, child) for symbol, child in node.items()]
                 continue
             tokens = []
             while depth:
@@ -58,12 +74,18 @@ class TrieEncoder:
                 depth = token_starts[depth]
             yield node, tokens[::-1]
 
-    def _tokens_ending_with(self, tail: str, symbol: int) -> tuple[str, list[tuple[int, int]]]:
-        """After one more symbol: the longest ending that can still grow into a token, and the tokens that end here."""
-        text = tail + chr(symbol)
-        endings = [text[start:] for start in range(len(text) + 1)]
-        candidates = [(self._tokens[ending], len(ending)) for ending in endings if ending in self._tokens]
-        return next(ending for ending in endings if ending in self._beginnings), candidates
+    def _matcher(self, text: str) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
+        """For the beginning of a token: the matcher after each further symbol, and the tokens that it ends with."""
+
+        def after(symbol: int) -> tuple:
+            ending = text + chr(symbol)
+            while ending not in self._beginnings:
+                ending = ending[1:]
+            return self._matchers[ending]
+
+        endings = ((self._tokens.get(text[start:]), len(text) - start) for start in range(len(text)))
+        candidates = [(token, length, self._may_precede[token]) for token, length in endings if token is not None]
+        return _Memo(after), candidates
 
     def _stay_apart(self, left: int, right: int, until: int = _NEVER) -> bool:
         """Whether no merge before `until` crosses the seam of two tokens. Undoes their own merges, latest first."""
@@ -78,17 +100,17 @@ class TrieEncoder:
         return False
 
 
-def _build_trie(words: Iterable[bytes]) -> tuple[dict, int]:
-    """Nested dictionaries by symbol, with each word as the leaf under its last symbol, and the greatest depth."""
-    root, height = {}, 0
+def _build_trie(words: Iterable[bytes]) -> dict:
+    """Nested dictionaries by symbol. Where a word parts from all others, it stands for the rest of its own path."""
+    root = {}
     for word in words:
-        node = root
-        for symbol in word[:-1]:
-            child = node.get(symbol)
-            if child is None:
-                child = node[symbol] = {}
+        node, last = root, len(word) - 1
+        for depth, byte in enumerate(word):
+            symbol = byte + WORD_END if depth == last else byte
+            child = node.setdefault(symbol, word)
+            if child is word:
+                break
+            if isinstance(child, bytes):
+                child = node[symbol] = {child[depth + 1] + WORD_END * (depth + 2 == len(child)): child}
             node = child
-        node[WORD_END + word[-1]] = word
-        if len(word) > height:
-            height = len(word)
-    return root, height
+    return root
