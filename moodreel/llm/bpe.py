@@ -10,12 +10,13 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
@@ -72,9 +73,40 @@ def encode(docs: DataFrame, vocabulary: dict, id_bytes: int | None = None) -> Da
     any length. Every row is encoded on its own, repeated or not. Columns named like the new ones are replaced, and
     an empty table gives no rows.
     """
+    compute = _encoding(docs.sparkSession, vocabulary, id_bytes)
+    return with_computed(docs, whole_text(), compute, _encoded_schema(id_bytes))
+
+
+def decode(rows: DataFrame, vocabulary: dict, id_bytes: int | None = None, readable: bool = False) -> DataFrame:
+    """Add the text `decoded` from `token_ids`, which have the form that `encode` gives with the same `id_bytes`.
+
+    These files name no decoder, so the text is the tokens' names with spaces between them. With `readable`, it is
+    the normalized words instead. Unknown and null ids are skipped, and null for all of them gives the empty text.
+    """
+    ids = F.coalesce("token_ids", F.lit(b"") if id_bytes else F.array().cast("array<int>"))
+    return with_computed(rows, ids, _decoding(rows.sparkSession, vocabulary, id_bytes, readable), "decoded string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: dict, id_bytes: int | None = None) -> DataFrame:
+    """`encode` and then `decode`, to see what a model sees of each text. One Python worker does both."""
+    encode_piece = _encoding(docs.sparkSession, vocabulary, id_bytes)
+    decode_piece = _decoding(docs.sparkSession, vocabulary, id_bytes, readable=False)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        token_ids, n_tokens = encode_piece(texts)
+        return [token_ids, n_tokens, *decode_piece(token_ids)]
+
+    return with_computed(docs, whole_text(), compute, f"{_encoded_schema(id_bytes)}, decoded string")
+
+
+def _encoded_schema(id_bytes: int | None) -> str:
+    return f"token_ids {'binary' if id_bytes else 'array<int>'}, n_tokens bigint"
+
+
+def _encoding(spark: SparkSession, vocabulary: dict, id_bytes: int | None) -> Callable:
     if id_bytes and len(vocabulary["names"]) > 256**id_bytes:
         raise ValueError(f"The ids do not fit into {id_bytes} bytes")
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
@@ -85,18 +117,12 @@ def encode(docs: DataFrame, vocabulary: dict, id_bytes: int | None = None) -> Da
             return [binary_array(ids.astype(f"<u{id_bytes}"), bounds).cast(pa.binary()), pa.array(np.diff(bounds))]
         return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids), pa.array(np.diff(bounds))]
 
-    schema = f"token_ids {'binary' if id_bytes else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, whole_text(), compute, schema)
-
+    return compute
 
-def decode(rows: DataFrame, vocabulary: dict, id_bytes: int | None = None, readable: bool = False) -> DataFrame:
-    """Add the text `decoded` from `token_ids`, which have the form that `encode` gives with the same `id_bytes`.
 
-    These files name no decoder, so the text is the tokens' names with spaces between them. With `readable`, it is
-    the normalized words instead. Unknown and null ids are skipped, and null for all of them gives the empty text.
-    """
+def _decoding(spark: SparkSession, vocabulary: dict, id_bytes: int | None, readable: bool) -> Callable:
     names = _readable_names(vocabulary) if readable else vocabulary["names"]
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*names, None], pa.binary()))
+    shared = spark.sparkContext.broadcast(pa.array([*names, None], pa.binary()))
 
     def compute(values: pa.Array) -> list[pa.Array]:
         if id_bytes:
@@ -114,8 +140,7 @@ def decode(rows: DataFrame, vocabulary: dict, id_bytes: int | None = None, reada
             return [pa.array([text.decode(errors="replace").removesuffix(" ") for text in joined], pa.string())]
         return [pc.binary_join(lists, b" ").view(pa.string())]
 
-    ids = F.coalesce("token_ids", F.lit(b"") if id_bytes else F.array().cast("array<int>"))
-    return with_computed(rows, ids, compute, "decoded string")
+    return compute
 
 
 class _TextEncoder:

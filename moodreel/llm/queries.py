@@ -56,9 +56,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the text decoded from them."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(_documents(spark, tables_dir), vocabulary, id_bytes=4)
-    return bpe.decode(encoded, vocabulary, id_bytes=4).select(
+    return bpe.encode_and_decode(_documents(spark, tables_dir), bpe.load_vocabulary(), id_bytes=4).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
