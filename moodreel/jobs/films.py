@@ -64,7 +64,8 @@ def lemma_counts(lemmas: DataFrame) -> TermMatrix:
 def lemma_tfidf(lemmas: DataFrame) -> TermMatrix:
     """The matrix for weight-based models: filtered lemmas, with every term that is neither rare nor ubiquitous."""
     bags = to_bags(lemmas, "filtered_lemmas")
-    return tfidf_matrix(bags, prune_dictionary(bags, size=None))
+    n_bags = bags.count()
+    return tfidf_matrix(bags, prune_dictionary(bags, size=None, n_bags=n_bags), n_bags)
 
 
 def report_topics(model: TopicModel, work_dir: str) -> DataFrame:

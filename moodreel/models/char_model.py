@@ -20,7 +20,8 @@ from moodreel.functions.randomness import random_bits, scramble
 from moodreel.models.experiment import Experiment
 from moodreel.models.ngrams import NGrams
 from moodreel.operators.characters import TEMPERATURE
-from moodreel.sources.scratch import materialize
+from moodreel.sources import files
+from moodreel.sources.scratch import materialize, scratch_folder
 from moodreel.sources.stored import load_table, save_table, stage
 
 MAX_CONTEXT_LENGTH = 6
@@ -118,8 +119,9 @@ def generate(
 
     first_draw = F.shiftrightunsigned(random_bits(seed, "generation", key), 2)
     texts = seeds.withColumns({"_text": F.coalesce("seed_text", F.lit("")), "_draw_no": first_draw})
+    folders: list[str] = []
     for n_written in range(0, length, per_pass):
-        texts = materialize(texts, "texts") if n_written else texts
+        texts = _stored_in_place_of(folders, texts) if n_written else texts
         extended = _with_model(texts, "_text", "_draw_no", model, continuation, "_new string")
         advanced = {"_text": F.concat("_text", "_new"), "_draw_no": F.col("_draw_no") + per_pass}
         texts = extended.withColumns(advanced).drop("_new")
@@ -127,6 +129,17 @@ def generate(
     return texts.withColumn("generated_text", generated).drop("_text", "_draw_no")
 
 
+def _stored_in_place_of(folders: list[str], rows: DataFrame) -> DataFrame:
+    """Store rows in a new scratch folder, which then replaces those listed, so that long loops leave only one."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "texts")
+    stored = save_table(rows, folder)
+    while folders:
+        files.remove_temporary_folder(spark, folders.pop())
+    folders.append(folder)
+    return stored
+
+
 def _with_model(
     rows: DataFrame, text: str, other: str, model: CharModel, compute: Callable[..., list], schema: str
 ) -> DataFrame:

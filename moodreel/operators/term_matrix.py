@@ -57,9 +57,14 @@ def prune_dictionary(
     size: int | None = DICTIONARY_SIZE,
     min_documents: int = MIN_DOCUMENTS,
     max_share: float = MAX_DOCUMENT_SHARE,
+    n_bags: int | None = None,
 ) -> DataFrame:
-    """The terms that are neither rare nor ubiquitous, numbered by falling document count: `size` of them, or all."""
-    kept = term_statistics(bags).where(F.col("n_documents").between(min_documents, max_share * bags.count()))
+    """The terms that are neither rare nor ubiquitous, numbered by falling document count: `size` of them, or all.
+
+    Give `n_bags`, here and to `tfidf_matrix`, if the documents have been counted already.
+    """
+    max_documents = max_share * (n_bags or bags.count())
+    kept = term_statistics(bags).where(F.col("n_documents").between(min_documents, max_documents))
     order_by = [F.desc("n_documents"), "term"]
     if size is None:
         rows, ordering = order_groups(materialize(kept, "terms"), [], order_by)
@@ -75,13 +80,13 @@ def count_matrix(bags: DataFrame, dictionary: DataFrame) -> TermMatrix:
     return TermMatrix(terms, _weighted_counts(bags, terms, F.lit(1.0)))
 
 
-def tfidf_matrix(bags: DataFrame, dictionary: DataFrame) -> TermMatrix:
+def tfidf_matrix(bags: DataFrame, dictionary: DataFrame, n_bags: int | None = None) -> TermMatrix:
     """Counts times ln((1 + N) / (1 + document count)) + 1, scaled to unit length per document.
 
     N counts every document. MLlib's IDF lacks the final + 1, so it would give other weights.
     """
     terms = materialize(dictionary, "dictionary")
-    idf = F.log((1 + bags.count()) / (1 + F.col("n_documents"))) + 1
+    idf = F.log((1 + (n_bags or bags.count())) / (1 + F.col("n_documents"))) + 1
     length = F.sqrt(array_sum(F.transform("cells.weight", lambda weight: weight * weight)))
 
     def divided_by(norm: Column) -> Column:
