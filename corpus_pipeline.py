@@ -5,6 +5,8 @@ return the columns that they were given. Every stage accepts nulls in any column
 name, and an empty table, which gives an empty table. No stage shortens a text because it is long.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from moodreel.llm.near_duplicates import drop_near_duplicates
 from moodreel.llm.secrets import find_secrets, redact_secrets
 from moodreel.llm.tables import read_table
 from moodreel.operators.layout import spread
+from moodreel.session import build_session
 from moodreel.sources.scratch import scratch_folder
 from moodreel.sources.stored import stage
 
@@ -75,6 +78,20 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and report how many documents and tokens remain."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--work-dir", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    result = run(build_session(), options.tables, options.work_dir)
+    result.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as the struct `doc` beside its `text`, out of reach of the columns that an operator adds."""
     return spread(docs).select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    main()
