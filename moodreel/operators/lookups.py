@@ -15,6 +15,8 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 INLINE_BYTES = 8 * 2**20
 HOT_KEY_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 # A limit of Spark's JSON parser, through which an inlined table passes.
 _LONGEST_JSON_NAME = 50_000
@@ -98,10 +100,10 @@ class TokenTable:
 def _hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
     """The values with HOT_KEY_SHARE of the rows, or a whole shuffle partition's share, which bounds their number.
 
-    Each comes with the number of partitions that its rows would fill.
+    Each comes with the number of salts that its rows would need.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(value.alias("value")).count()
     shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
     hot = shares.where(F.col("share") >= min(HOT_KEY_SHARE, 1 / n_partitions))
-    return dict(hot.select("value", F.ceil(F.col("share") * n_partitions)).collect())
+    return dict(hot.select("value", F.ceil(F.col("share") * n_partitions * SALTS_PER_PARTITION)).collect())
