@@ -182,7 +182,7 @@ def _pack(encoded: DataFrame, n_packs: int, end_id: int, id_bytes: int, sequence
                 yield pack, next(numbers), pending
 
     def compressed(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress, made = zstandard.ZstdCompressor(level=1).compress, sequences(arrivals)
+        compress, made = zstandard.ZstdCompressor().compress, sequences(arrivals)
         while rows := list(islice(made, max(PIECE_BYTES // stride, 1))):
             packs, numbers, contents = zip(*rows)
             yield pa.record_batch({"pack": packs, "number": numbers, "tokens": [compress(part) for part in contents]})
