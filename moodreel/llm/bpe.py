@@ -5,11 +5,11 @@ single characters are cased and classed, and the composed form of a text that la
 merging in `bpe_trie`. Nothing is shuffled; the vocabulary is broadcast, and its size is set by the file alone.
 """
 
+import gc
 import json
 import os
 import re
 import unicodedata
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from moodreel.llm.batches import as_list, binary_array, flat_bytes, whole_text,
 from moodreel.llm.bpe_trie import TrieEncoder
 
 DEFAULT_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 340_000
+REMEMBERED_WORDS = 400_000
 
 # The preparation of texts that a file must ask for.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -111,6 +111,8 @@ def _encoding(spark: SparkSession, vocabulary: dict, id_bytes: int | None) -> Ca
     def compute(texts: pa.Array) -> list[pa.Array]:
         # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
         if "encoder" not in shared.value:
+            # The encoder of an earlier job is full of cycles, and would otherwise stay beside the new one.
+            gc.collect()
             shared.value["encoder"] = _TextEncoder(shared.value["vocabulary"])
         ids, bounds = shared.value["encoder"].encode(texts)
         if id_bytes:
@@ -159,19 +161,25 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         found = self._split(self._normalize(texts))
-        distinct = as_list(found.distinct)
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        encodings = list(map(self._known.get, distinct))
-        new_words = {distinct[number]: number for number, encoding in enumerate(encodings) if encoding is None}
-        for word, tokens in self._trie.encode(list(new_words)):
-            encodings[new_words[word]] = self._known[word] = array("i", tokens).tobytes()
-        data, bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(found.ids))
-        return self._ids.take(data.view(np.int32)), bounds[found.bounds] // 4
+        n_known = len(self._words)
+        # Numbering goes by first appearance, so known words keep their numbers and new ones follow.
+        numbered = pa.concat_arrays([self._words, found.distinct]).dictionary_encode()
+        new_words = as_list(numbered.dictionary[n_known:])
+        tokens = dict(self._trie.encode(new_words))
+        self._words = numbered.dictionary
+        self._encodings = pa.concat_arrays([self._encodings, self._packed([tokens[word] for word in new_words])])
+        data, bounds = flat_bytes(self._encodings.take(numbered.indices[n_known:]).take(found.ids))
+        return data.view(np.int32), bounds[found.bounds] // 4
 
     def _forget(self) -> None:
-        numbered = enumerate(self._stand_ins.values(), len(self._ids) - len(self._stand_ins))
-        self._known = {word.encode(): array("i", [number]).tobytes() for number, word in numbered}
+        self._words = pa.array(self._stand_ins.values(), pa.large_binary())
+        self._encodings = self._packed([[number] for number in range(-len(self._words), 0)])
+
+    def _packed(self, token_lists: list[list[int]]) -> pa.Array:
+        lists = pa.array(token_lists, pa.list_(pa.int32()))
+        return binary_array(self._ids[lists.values.to_numpy()], lists.offsets.to_numpy())
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         # Python has a rule of its own for a final sigma, and may not know the newest capitals.
