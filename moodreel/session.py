@@ -1,7 +1,8 @@
 """A Spark session with settings that suit the jobs. Results are the same in any other session."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value while a job runs, unless the session has a value of its own for it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this one machine."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -8,7 +8,7 @@ from threading import get_ident
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodreel.session import is_local
+from moodreel.session import default_setting, is_local
 from moodreel.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,24 +46,12 @@ def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    with _removing_shuffle_files(spark):
+    # Nothing reads the shuffles behind a stored table again, but Spark would keep them until it collects garbage.
+    with default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
-@contextmanager
-def _removing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a stored table again, but Spark would keep them until it collects garbage."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder and not is_local(spark):
