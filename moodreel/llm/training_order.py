@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from moodreel.functions.randomness import scramble
 from moodreel.llm.batches import PIECE_BYTES, binary_array, flat_bytes, struct_lists, with_computed
+from moodreel.session import default_setting
 from moodreel.sources import files
 from moodreel.sources.scratch import materialize
 
@@ -99,7 +100,9 @@ def write_training_order(
     an empty table gives a manifest without shards.
     """
     n_packs = min(max(math.ceil(n_documents / pack_documents), 1), _MAX_PACKS)
-    sequences = materialize(_pack(encoded, n_packs, end_id, id_bytes, sequence_length), "sequences")
+    # Both sides of the way to Python hold a batch or two, and nothing here gains from batches larger than a piece.
+    with default_setting(encoded.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES)):
+        sequences = materialize(_pack(encoded, n_packs, end_id, id_bytes, sequence_length), "sequences")
     sizes = sequences.groupBy("pack").count().toArrow()
     firsts = np.zeros(n_packs + 1, np.int64)
     firsts[sizes["pack"].to_numpy() + 1] = sizes["count"].to_numpy()
