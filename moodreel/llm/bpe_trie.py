@@ -14,6 +14,8 @@ WORD_END = 256
 N_SYMBOLS = 512
 
 _NEVER = 2**31
+# What precedes a word. It takes part in no merge.
+_START = -1
 _REMEMBERED_PAIRS = 2**19
 
 
@@ -42,6 +44,7 @@ class TrieEncoder:
             if left in spellings and right in spellings and self._stay_apart(left, right, until=token):
                 spellings[token] = spellings[left] + spellings[right]
         self._tokens = {spelling: token for token, spelling in spellings.items()}
+        self._lengths = [len(spellings.get(token, "")) for token in range(len(self._parts))]
         self._beginnings = {spelling[:end] for spelling in self._tokens for end in range(len(spelling) + 1)}
         self._matchers = _Memo(self._matcher)
         self._may_precede = _Memo(lambda token: _Memo(partial(self._stay_apart, right=token)))
@@ -49,11 +52,10 @@ class TrieEncoder:
     def encode(self, words: Sequence[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each of the distinct, non-empty words with its tokens, in the order of the walk."""
         if sum(map(len, self._may_precede.values())) > _REMEMBERED_PAIRS:
-            for verdicts in self._may_precede.values():
-                verdicts.clear()
-        # The state of each node on the current path: its last token, and the depth at which that token starts.
-        last_tokens = [0] * (max(map(len, words), default=0) + 1)
-        token_starts = last_tokens.copy()
+            for answers in self._may_precede.values():
+                answers.clear()
+        # The state of each node on the current path.
+        last_tokens, lengths = [_START] * (max(map(len, words), default=0) + 1), self._lengths
         pending = [(0, self._matchers[""][0], symbol, child) for symbol, child in _build_trie(words).items()]
         while pending:
             depth, moves, first_symbol, node = pending.pop()
@@ -62,17 +64,18 @@ class TrieEncoder:
                 depth += 1
                 moves, candidates = moves[symbol]
                 for token, length, may_precede in candidates:
-                    if length == depth or may_precede[last_tokens[depth - length]]:
+                    if may_precede[last_tokens[depth - length]]:
                         break
-                last_tokens[depth], token_starts[depth] = token, depth - length
+                last_tokens[depth] = token
             if not is_leaf:
                 pending += [(depth, moves, symbol, child) for symbol, child in node.items()]
                 continue
             tokens = []
             while depth:
-                tokens.append(last_tokens[depth])
-                depth = token_starts[depth]
-            yield node, tokens[::-1]
+                tokens.append(token := last_tokens[depth])
+                depth -= lengths[token]
+            tokens.reverse()
+            yield node, tokens
 
     def _matcher(self, text: str) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
         """For the beginning of a token: the matcher after each further symbol, and the tokens that it ends with."""
