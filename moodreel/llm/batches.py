@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 2 * 2**20
-PARCEL_SCHEMA = "address bigint, parcel binary"
+PARCEL_SCHEMA = "address int, parcel binary"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -124,7 +124,7 @@ def to_parcels(records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(records[first:end].tobytes()) for first, end in pairwise(bounds)]
     return pa.record_batch(
-        {"address": addresses[bounds[:-1]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+        {"address": addresses[bounds[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )
 
 

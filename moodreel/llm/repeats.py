@@ -65,12 +65,14 @@ def remove_repeats(
     )
     weight = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("bigint"))).first()[0] or 1
     job = _Job(min_bytes, math.ceil(weight / shard_bytes), slice_bytes, hot_anchor_count)
+    # Shards go to tasks in turn. Hashing their few numbers would give some tasks several times their share.
+    n_tasks = min(job.n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     # Shards are ranges of the hash, so the order of texts under one id does not depend on their number.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 12)
-    dealt = texts.withColumn("draw", draw).withColumn("shard", F.floor(F.col("draw") / 2**52 * job.n_shards))
+    dealt = texts.withColumn("draw", draw).withColumn("shard", (F.col("draw") / 2**52 * job.n_shards).cast("int"))
     # All three passes over the shards are part of one plan, and read the same shuffle.
-    shards = dealt.repartition("shard").groupBy("shard", "doc_id", "draw", "text").count().groupBy("shard")
+    shards = dealt.repartitionById(n_tasks, "shard").groupBy("shard", "doc_id", "draw", "text").count().groupBy("shard")
 
     # Spark tells how to call a function by its signature, which it misreads for a bound method.
     def merge(key: tuple[pa.Scalar, ...], arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +80,11 @@ def remove_repeats(
 
     anchors = shards.applyInArrow(lambda key, rows: job.list_anchors(key, rows), PARCEL_SCHEMA)
     shared = anchors.groupBy("address").applyInArrow(lambda parcels: job.find_shared_anchors(parcels), PARCEL_SCHEMA)
-    with_shared = shards.cogroup(shared.groupBy("address"))
+    with_shared = shards.cogroup(shared.repartitionById(n_tasks, "address").groupBy("address"))
     runs = with_shared.applyInArrow(lambda key, rows, replies: job.sort_shard(key, rows, replies), PARCEL_SCHEMA)
     spans = runs.groupBy("address").applyInArrow(merge, PARCEL_SCHEMA)
-    results = shards.cogroup(spans.groupBy("address")).applyInArrow(_cut_shard, RESULT_SCHEMA)
+    with_spans = shards.cogroup(spans.repartitionById(n_tasks, "address").groupBy("address"))
+    results = with_spans.applyInArrow(_cut_shard, RESULT_SCHEMA)
     return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
@@ -152,11 +155,10 @@ class _Job:
 
     def merge_shards(self, key: tuple[pa.Scalar, ...], arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge a bucket's sorted runs and report their repeats. Only suffixes with a first occurrence are held."""
-        address = key[0].as_py()
         held = np.zeros(0, self.suffix_type)
         for batch in arrivals:
-            if address < 0:
-                yield pa.record_batch({"address": np.full(len(batch), ~address), "parcel": batch["parcel"]})
+            if key[0].as_py() < 0:
+                yield pa.record_batch({"address": ~batch["address"].to_numpy(), "parcel": batch["parcel"]})
                 continue
             for parcels in batches.pieces(batch["parcel"], _MERGE_STEP_BYTES):
                 arrived, bounds = from_parcels(parcels, self.suffix_type)
@@ -223,7 +225,8 @@ class _Job:
         contents = sliding_window_view(data, self.min_bytes)[singles].ravel()
         single_hashes = word_hashes(batches.binary_array(contents, np.arange(len(singles) + 1) * self.min_bytes))
 
-        buckets = np.concatenate([hashes[plain] % self.n_shards, single_hashes % (self.n_shards * self.reach)])
+        n_hot_buckets = min(self.n_shards * self.reach, 2**31)
+        buckets = np.concatenate([hashes[plain] % self.n_shards, single_hashes % n_hot_buckets])
         firsts = np.concatenate([windows[bounds[plain]], singles])
         lasts = np.concatenate([windows[bounds[plain + 1] - 1], singles])
         positions = np.concatenate([positions[plain], np.repeat(positions[is_hot], counts)])
