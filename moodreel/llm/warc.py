@@ -10,9 +10,9 @@ TRACKING_PARAMETERS = ("utm_[a-z]+", "gclid", "fbclid", "msclkid", "mc_cid", "mc
 DEFAULT_PORTS = {"http": "80", "https": "443"}
 
 _URL = (
-    r"(?s)^[\s<]*([A-Za-z][A-Za-z0-9+.-]*)://"
-    r"(?:[^/?#]*@)?([^/?#]+?)\.?(?::0*(\d*))?"
-    r"(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*)?[\s>]*$"
+    r"(?s)^([A-Za-z][A-Za-z0-9+.-]*+)://"
+    r"(?:[^/?#@]*+@)*+(\[[^\]#]*+\]|[^/?#:]*[^/?#:.])\.?(?::0*+(\d*+))?"
+    r"(/[^?#]*+)?(?:\?([^#]*+))?(?:#.*+)?\z"
 )
 _BLANK_LINE = "\r\n\r\n"
 
@@ -26,9 +26,8 @@ def parse_records(rows: DataFrame, column: str = "record") -> DataFrame:
     """
     record = F.col(column)
 
-    def fields(warc_head: Column, warc: Column, block: Column) -> Column:
+    def fields(warc_head: Column, warc: Column, http_head: Column) -> Column:
         stated = header(warc, "content-length").try_cast("int")
-        http_head = F.substring_index(block, _BLANK_LINE, 1)
         payload_start = F.length(warc_head) + F.length(http_head) + 2 * len(_BLANK_LINE) + 1
         payload_bytes = F.coalesce(stated, F.length(record)) - F.length(http_head) - len(_BLANK_LINE)
         is_short = F.length(record) - F.length(warc_head) - len(_BLANK_LINE) < stated
@@ -45,11 +44,12 @@ def parse_records(rows: DataFrame, column: str = "record") -> DataFrame:
             F.substring(record, payload_start, payload_bytes).alias("payload"),
         )
 
-    def halved(halves: Column) -> Column:
-        return let(_headers(halves[0]), lambda warc: fields(halves[0], warc, F.get(halves, 1)))
+    def from_heads(heads: Column) -> Column:
+        return let(_headers(heads[0]), lambda warc: fields(heads[0], warc, F.get(heads, 1)))
 
-    # Latin-1 has one character per byte, so offsets in this text are offsets in the record.
-    return rows.select(F.inline(F.array(let(F.split(F.decode(record, "ISO-8859-1"), _BLANK_LINE, 2), halved))))
+    # Only the two header blocks are decoded. Latin-1 has one character per byte, so their lengths are offsets.
+    both_heads = F.decode(F.substring_index(record.cast("string"), _BLANK_LINE, 2).cast("binary"), "ISO-8859-1")
+    return rows.select(F.inline(F.array(let(F.split(both_heads, _BLANK_LINE, 2), from_heads))))
 
 
 def header(headers: Column, name: str) -> Column:
@@ -64,13 +64,20 @@ def canonical_url(url: Column) -> Column:
     parameters are sorted, and percent escapes and dot segments are normalized as in RFC 3986. Spellings that a server
     may tell apart stay distinct: http and https, a leading www, a final slash, and the case of the path.
     """
-    scheme, host, port, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 6))
-    default_port = F.try_element_at(F.create_map(*map(F.lit, sum(DEFAULT_PORTS.items(), ()))), F.lower(scheme))
+    default_ports = F.create_map(*(F.lit(part) for entry in DEFAULT_PORTS.items() for part in entry))
     ignored = f"(?i)^(?:$|(?:{'|'.join(TRACKING_PARAMETERS)})(?:=|$))"
-    parameters = F.sort_array(F.filter(F.split(_normal_escapes(query), "&"), lambda pair: ~pair.rlike(ignored)))
-    authority = F.concat_ws(":", F.lower(host), F.nullif(F.nullif(port, default_port), F.lit("")))
-    resource = F.concat(F.lower(scheme), F.lit("://"), authority, _without_dots(_normal_escapes(path)))
-    return F.when(url.rlike(_URL), F.concat_ws("?", resource, F.nullif(F.array_join(parameters, "&"), F.lit(""))))
+
+    def from_parts(parts: Column) -> Column:
+        scheme, host, port, path, query = F.lower(parts[0]), F.lower(parts[1]), parts[2], parts[3], parts[4]
+        own_port = F.when((port != "") & ~port.eqNullSafe(default_ports[scheme]), port)
+        resource = F.concat(scheme, F.lit("://"), F.concat_ws(":", host, own_port), let(_escaped(path), _without_dots))
+        parameters = F.sort_array(F.filter(F.split(_escaped(query), "&"), lambda pair: ~pair.rlike(ignored)))
+        own_query = let(F.array_join(parameters, "&"), lambda joined: F.when(joined != "", joined))
+        return F.when(host != "", F.concat_ws("?", resource, F.when(query != "", own_query)))
+
+    # No part can hold a '#', so one match gives them all. Anything else gives five empty parts.
+    parts = F.regexp_replace(F.btrim(url, F.lit(" \t\r\n<>")), f"{_URL}|^.*+", "$1#$2#$3#$4#$5")
+    return let(F.split(parts, "#"), from_parts)
 
 
 def _headers(head: Column) -> Column:
@@ -84,7 +91,7 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, i: (i > 0) & line.contains(":")), field)
 
 
-def _normal_escapes(text: Column) -> Column:
+def _escaped(text: Column) -> Column:
     """Decode the escapes of letters, digits and -._~, and write all others in capitals."""
 
     def normal(part: Column) -> Column:
@@ -93,7 +100,7 @@ def _normal_escapes(text: Column) -> Column:
         start = escape.when(part.rlike(r"^%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(code)))
         return F.coalesce(F.concat(start, F.substring(part, 4, 2**31 - 1)), part)
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")).otherwise(text)
 
 
 def _without_dots(path: Column) -> Column:
@@ -103,4 +110,5 @@ def _without_dots(path: Column) -> Column:
 
     # A path that ends in a dot segment names a folder.
     segments = F.split(F.substring(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), 2, 2**31 - 1), "/")
-    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/"))
+    walked = F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/"))
+    return F.when(path.contains("/.") | (path == ""), walked).otherwise(path)
