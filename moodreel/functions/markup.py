@@ -4,7 +4,7 @@
 contain. The other functions work on such marked text, where a stray '<' or a quoted '>' can no longer mislead them.
 
 A regular expression cannot count depth. So where an element lies in another of its own name, `mark_tags` also pairs the
-page's tags, and writes a number before the name in both tags of each pair. An end tag is then found by that number.
+tags of that name, and writes a number before the name in both tags of a pair. An end tag is then found by that number.
 """
 
 import json
@@ -38,10 +38,14 @@ _WINDOWS_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(co
 
 def mark_tags(html: Column) -> Column:
     """A page as marked text. Comments, scripts and styles become empty tags, which still end a text node."""
-    same_name = r"\1"
-    nesting = f"(?i){_tag(_NAME)}{_content(same_name)}{_tag(same_name)}{_content(same_name)}{_tag('/' + same_name)}"
-    marked = F.regexp_replace(html, _MARKUP, f"{_OPEN}$2{_CLOSE}")
-    return let(marked, lambda page: F.when(page.rlike(nesting), _with_pair_numbers(page)).otherwise(page))
+    same = r"\1"
+    nesting = f"(?i){_tag(_NAME)}(?={_content(same)}{_tag(same)}{_content(same)}{_tag('/' + same)})"
+
+    def numbered(page: Column) -> Column:
+        nested = F.array_distinct(find_all(page, nesting, 1))
+        return let(nested, lambda names: F.when(F.size(names) > 0, _with_pair_numbers(page, names)).otherwise(page))
+
+    return let(F.regexp_replace(html, _MARKUP, f"{_OPEN}$2{_CLOSE}"), numbered)
 
 
 def elements(marked: Column, name: str, may_nest: bool = True) -> Column:
@@ -115,7 +119,7 @@ def _content(name: str, number: str = _ANY_NUMBER) -> str:
     return rf"(?:[^{_OPEN}]++|{_OPEN}(?!{number}/?{name}[\s/{_CLOSE}]))*+"
 
 
-def _with_pair_numbers(page: Column) -> Column:
+def _with_pair_numbers(page: Column, names: Column) -> Column:
     """Sorted by name and by depth among the tags of that name, each start tag stands right before its end tag."""
 
     def describe(piece: Column, place: Column) -> Column:
@@ -139,5 +143,7 @@ def _with_pair_numbers(page: Column) -> Column:
 
         return F.sort_array(F.transform(entries, with_number))["piece"]
 
-    by_name = F.sort_array(F.transform(F.split(page, _OPEN), describe))
+    any_name = F.array_join(F.transform(names, lambda name: F.regexp_replace(name, r"\p{Punct}", r"\\$0")), "|")
+    their_tags = F.concat(F.lit(f"(?i){_OPEN}(?=/?(?:"), any_name, F.lit(rf")[\s/{_CLOSE}])"))
+    by_name = F.sort_array(F.transform(F.split(page, their_tags), describe))
     return F.array_join(let(let(by_name, by_depth), numbered), _OPEN)
