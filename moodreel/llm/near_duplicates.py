@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from moodreel.llm.words import split_at_bytes, word_hashes
 from moodreel.sources.scratch import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
+MAX_REGISTERS = 252
+MAX_MISS_RATE = 5e-6
 
 _IDENTITY = ["id_hash", "text_hash"]
 _ENDS = ["one", "other"]
@@ -36,23 +39,38 @@ _ENDS = ["one", "other"]
 class Similarity:
     """When two documents are near duplicates, and how they are searched for.
 
-    With the defaults, a pair right at the threshold shares no band about once in a million times, and its estimate
+    With the defaults, a pair right at the threshold shares no band about three times in a million, and its estimate
     falls `margin` standard errors short still more rarely. Closer pairs are missed far less. No link is ever false.
-    `paired_members` and `tile_bytes` only divide the work.
+    Another threshold needs other bands, which `at_least` works out. `paired_members` and `tile_bytes` only divide
+    the work.
     """
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
-    n_bands: int = 36
-    band_registers: int = 7
+    n_bands: int = 42
+    band_registers: int = 6
     margin: float = 6.0
     paired_members: int = 8
     tile_bytes: int = 2**20
 
+    @classmethod
+    def at_least(cls, percent: int, max_miss_rate: float = MAX_MISS_RATE, max_registers: int = MAX_REGISTERS) -> Self:
+        """A threshold with the widest bands, and so the fewest false candidates, that keep to `max_miss_rate`."""
+        for width in range(max_registers, 0, -1):
+            similarity = cls(percent, n_bands=max_registers // width, band_registers=width)
+            if 0 < percent <= 100 and similarity.miss_rate <= max_miss_rate:
+                return similarity
+        raise ValueError(f"{max_registers} registers cannot find pairs of {percent}% at a miss rate of {max_miss_rate}")
+
     @property
     def n_registers(self) -> int:
         return self.n_bands * self.band_registers
 
+    @property
+    def miss_rate(self) -> float:
+        """The chance that a pair right at the threshold shares no band."""
+        return (1 - (self.percent / 100) ** self.band_registers) ** self.n_bands
+
     def shingles(self, text: bytes) -> set[bytes]:
         """The full set of a text."""
         words = text.lower().split()

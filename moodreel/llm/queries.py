@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodreel.llm import bpe, language, secrets, training_order
 from moodreel.llm.decontamination import find_contamination
-from moodreel.llm.near_duplicates import near_duplicate_groups
+from moodreel.llm.near_duplicates import Similarity, near_duplicate_groups
 from moodreel.llm.repeats import remove_repeats
 from moodreel.llm.tables import read_table
 from moodreel.operators.layout import spread
@@ -78,7 +78,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document under links of at least 85% shared five-word shingles, and whether it is kept."""
-    return near_duplicate_groups(_documents(spark, tables_dir))
+    return near_duplicate_groups(_documents(spark, tables_dir), Similarity.at_least(85))
 
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, corpus_dir,
     assert [path.name for path in tmp_path.glob("*/*")] == ["v000001"] * 5
 
 
+def test_near_copies_start_at_four_fifths_of_the_shingles(spark, corpus_dir):
+    shingle_counts = [("a", 100), ("a", 80), ("b", 100), ("b", 79)]
+    texts = [" ".join(f"{prefix}{number}" for number in range(count + 4)) for prefix, count in shingle_counts]
+    kept = corpus_pipeline.keep_one_per_group(spark, make_docs(spark, list(enumerate(texts))), corpus_dir)
+    assert column_of(kept, "doc_id", "doc_id") == [0, 2, 3]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stage_accepts_an_empty_table_and_rows_of_nulls(spark, corpus_dir, name):
     function = dict(corpus_pipeline.STAGES)[name]

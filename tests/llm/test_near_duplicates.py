@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,6 +15,8 @@ from moodreel.llm.components import connected_components
 from moodreel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import assert_same_tuples, make_docs, prose, with_clashes
 
+STRICT = Similarity.at_least(85)
+
 
 def sketches(sets, n_registers=252):
     hashes = scramble(np.concatenate(sets).astype(np.uint64))
@@ -28,15 +31,15 @@ def smallest_in_reach(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def groups_by_all_pairs(docs):
+def groups_by_all_pairs(docs, percent=85):
     sets = {}
     for doc_id, text in docs:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
         sets[doc_id] = {" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
 
     def is_linked(first, second):
-        shared = len(first & second) if 100 * len(first) >= 85 * len(second) else 0
-        return shared and 100 * shared >= 85 * (len(first) + len(second) - shared)
+        shared = len(first & second) if 100 * len(first) >= percent * len(second) else 0
+        return shared and 100 * shared >= percent * (len(first) + len(second) - shared)
 
     pairs = itertools.combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2)
     roots = smallest_in_reach(sets, [(one, other) for one, other in pairs if is_linked(sets[one], sets[other])])
@@ -93,10 +96,30 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert_same_tuples(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(paired_members=2, tile_bytes=12_000)])
+def test_bands_follow_from_the_threshold():
+    assert Similarity.at_least(80) == Similarity()
+    assert (STRICT.n_bands, STRICT.band_registers) == (36, 7)
+    for percent in (0, 1, 101):
+        with pytest.raises(ValueError):
+            Similarity.at_least(percent)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 70, 80, 90, 100])
+def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(percent):
+    similarity, own, starts = Similarity.at_least(percent), (100 - percent) // 2, np.arange(2000) * 1000
+    first, second = (
+        sketches([start + shift + np.arange(own + percent) for start in starts], similarity.n_registers)
+        for shift in (0, own)
+    )
+    assert (first == second).reshape(len(starts), similarity.n_bands, -1).all(axis=2).any(axis=1).all()
+    assert similarity.may_link(first, second, own + percent, own + percent).all()
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), STRICT, replace(STRICT, paired_members=2, tile_bytes=12_000)])
 def test_any_division_of_the_work_gives_the_groups_of_all_pairs(spark, similarity):
     docs = families()
-    assert_same_tuples(near_duplicate_groups(make_docs(spark, docs), similarity), groups_by_all_pairs(docs))
+    found = near_duplicate_groups(make_docs(spark, docs), similarity)
+    assert_same_tuples(found, groups_by_all_pairs(docs, similarity.percent))
 
 
 def test_links_that_no_leader_sees_are_found_in_the_tiles(spark):
@@ -104,7 +127,7 @@ def test_links_that_no_leader_sees_are_found_in_the_tiles(spark):
     text = " ".join(f"w{number}" for number in range(204))
     texts = [f"{text} {' '.join(f'p{pair}-{n}' for n in range(40))}{end}" for pair in range(40) for end in ("", " x")]
     docs = list(enumerate([text, *texts]))
-    crowding = Similarity(n_bands=4, band_registers=1, paired_members=2, tile_bytes=20_000)
+    crowding = replace(STRICT, n_bands=4, band_registers=1, paired_members=2, tile_bytes=20_000)
     assert len({row[2] for row in groups_by_all_pairs(docs)}) == 41
     assert_same_tuples(near_duplicate_groups(make_docs(spark, docs), crowding), groups_by_all_pairs(docs))
 
@@ -116,7 +139,7 @@ def test_threshold_case_and_short_texts(spark):
     texts = [counted("a", 104), counted("a", 89), counted("b", 104), counted("b", 88), "One  TWO", "one\vtwo\r\n"]
     docs = list(enumerate([*texts, "one two three", "É", "é", "one\xa0two", "x " * 5, "x " * 50, "x " * 4]))
     assert [row[2] for row in groups_by_all_pairs(docs)] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10, 10, 12]
-    assert_same_tuples(near_duplicate_groups(make_docs(spark, docs)), groups_by_all_pairs(docs))
+    assert_same_tuples(near_duplicate_groups(make_docs(spark, docs), STRICT), groups_by_all_pairs(docs))
 
 
 def test_odd_rows(spark):
