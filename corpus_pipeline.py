@@ -36,7 +36,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row with the smallest `doc_id`. Blank texts are no copies."""
+    """Of each group of copies and near copies, keep one row with the smallest `doc_id`. Blank texts are no copies.
+
+    Near copies have at least 80% of their five-word shingles in common, counted over those of both.
+    """
     return drop_near_duplicates(spread(docs))
 
 
