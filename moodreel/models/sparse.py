@@ -160,15 +160,3 @@ class SparseBatch:
         sums, is_filled = np.zeros((*cells.shape[:-1], self.n_rows)), self._lengths > 0
         sums[..., is_filled] = np.add.reduceat(cells, (np.cumsum(self._lengths) - self._lengths)[is_filled], axis=-1)
         return sums
-
-
-def _folded(documents: DataFrame, width: int) -> DataFrame:
-    document = documents.drop("cells").columns
-    cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
-    return (
-        documents.select(*document, F.inline_outer("cells"))
-        .groupBy(*document, (F.col("term_id") % width).alias("term_id"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*document)
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    )
