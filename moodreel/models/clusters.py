@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodreel.functions.values import array_sum
 from moodreel.models.sparse import DocumentVectors, SparseBatch
 from moodreel.models.term_weights import TermWeights, noise, squared_lengths
+from moodreel.operators.layout import cached
 from moodreel.operators.term_matrix import TermMatrix
 from moodreel.sources.scratch import materialize
 
@@ -35,19 +36,20 @@ def fit_centres(
 ) -> TermWeights:
     """The centres that Lloyd's algorithm reaches from the best of several starts."""
     centres = vectors.new_weights(lambda columns: _NUDGE * noise(seed, n_starts * n_clusters, columns))
-    for pass_no in range(1, max_passes + 1):
-        sums, tallies = vectors.sum_by_term(centres, partial(_cluster_totals, n_clusters, squared_lengths(centres)))
-        if not tallies:
-            return centres.map(lambda _, weights: weights[:n_clusters])
-        sizes, errors = (tally.reshape(-1, n_clusters) for tally in tallies)
-        moved = _member_means(sums, sizes, errors, seed, pass_no)
-        best = errors.sum(axis=1).argmin() * n_clusters + np.arange(n_clusters)
-        shifts = np.sqrt(moved.total(lambda new, old: np.square(new - old).sum(axis=1), centres))
-        is_done = pass_no == max_passes or shifts[best].max() <= tolerance
-        is_decided = moved.n_vectors > n_clusters and (is_done or pass_no == TRIAL_PASSES)
-        centres = moved.map(lambda _, weights: weights[best]) if is_decided else moved
-        if is_done:
-            break
+    with cached(vectors.rows):
+        for pass_no in range(1, max_passes + 1):
+            sums, tallies = vectors.sum_by_term(centres, partial(_cluster_totals, n_clusters, squared_lengths(centres)))
+            if not tallies:
+                return centres.map(lambda _, weights: weights[:n_clusters])
+            sizes, errors = (tally.reshape(-1, n_clusters) for tally in tallies)
+            moved = _member_means(sums, sizes, errors, seed, pass_no)
+            best = errors.sum(axis=1).argmin() * n_clusters + np.arange(n_clusters)
+            shifts = np.sqrt(moved.total(lambda new, old: np.square(new - old).sum(axis=1), centres))
+            is_done = pass_no == max_passes or shifts[best].max() <= tolerance
+            is_decided = moved.n_vectors > n_clusters and (is_done or pass_no == TRIAL_PASSES)
+            centres = moved.map(lambda _, weights: weights[best]) if is_decided else moved
+            if is_done:
+                break
     return centres
 
 

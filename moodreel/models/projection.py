@@ -1,6 +1,7 @@
 """Documents in the plane of their first two principal axes, found by subspace iteration as in `subspace`."""
 
 import warnings
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from moodreel.models.sparse import DocumentVectors, SparseBatch
 from moodreel.models.term_weights import TermWeights, noise
+from moodreel.operators.layout import cached
 
 # Carrying spare axes makes the first two settle within a few passes.
 BASIS_RANK = 24
@@ -28,20 +30,18 @@ def fit_plane(vectors: DocumentVectors, max_passes: int = 1000, seed: int = 0) -
     sums, _ = vectors.sum_by_term(vectors.new_weights(lambda columns: np.zeros((1, len(columns)))), _row_sum)
     mean = sums.map(lambda _, total: total / n_rows)
     spanning, leading = vectors.new_weights(lambda columns: noise(seed, BASIS_RANK, columns)), np.full(2, -1.0)
-    for _ in range(max_passes):
-        basis = _orthonormal(spanning)
-        origin = basis.total(lambda axes, centre: axes @ centre.T, mean)
-
-        def times_covariance(rows: SparseBatch, axes: np.ndarray) -> tuple[np.ndarray]:
-            return (np.stack([rows.weighted_sum(factors, axes.shape[1]) for factors in rows.dot(axes) - origin]),)
-
-        spanning, _ = vectors.sum_by_term(basis, times_covariance)
-        variances, rotation = np.linalg.eigh(spanning.total(lambda products, axes: products @ axes.T, basis) / n_rows)
-        previous, leading = leading, variances[:-3:-1]
-        if np.allclose(leading, previous, rtol=TOLERANCE, atol=_NO_VARIANCE):
-            break
-    else:
-        warnings.warn(f"The principal axes have not settled after {max_passes} passes", stacklevel=2)
+    with cached(vectors.rows):
+        for _ in range(max_passes):
+            basis = _orthonormal(spanning)
+            origin = basis.total(lambda axes, centre: axes @ centre.T, mean)
+            spanning, _ = vectors.sum_by_term(basis, partial(_times_covariance, origin))
+            covariance = spanning.total(lambda products, axes: products @ axes.T, basis) / n_rows
+            variances, rotation = np.linalg.eigh(covariance)
+            previous, leading = leading, variances[:-3:-1]
+            if np.allclose(leading, previous, rtol=TOLERANCE, atol=_NO_VARIANCE):
+                break
+        else:
+            warnings.warn(f"The principal axes have not settled after {max_passes} passes", stacklevel=2)
     turn = rotation.T[:-3:-1] * (leading > _NO_VARIANCE)[:, None]
     return Plane(basis.map(lambda _, axes: turn @ axes), turn @ origin)
 
@@ -56,6 +56,10 @@ def _row_sum(rows: SparseBatch, zeros: np.ndarray) -> tuple[np.ndarray]:
     return (rows.weighted_sum(np.ones(rows.n_rows), zeros.shape[1])[None],)
 
 
+def _times_covariance(origin: np.ndarray, rows: SparseBatch, axes: np.ndarray) -> tuple[np.ndarray]:
+    return (np.stack([rows.weighted_sum(factors, axes.shape[1]) for factors in rows.dot(axes) - origin]),)
+
+
 def _orthonormal(vectors: TermWeights) -> TermWeights:
     """Orthonormal vectors with the same span, and zeros in place of those that add nothing to it."""
     squares, rotation = np.linalg.eigh(vectors.total(lambda weights: weights @ weights.T))

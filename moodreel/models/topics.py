@@ -15,6 +15,7 @@ from moodreel.functions.matrices import to_lists
 from moodreel.functions.values import array_sum
 from moodreel.models.sparse import MAX_BROADCAST_WIDTH, DocumentVectors, SparseBatch
 from moodreel.models.term_weights import TermWeights, noise
+from moodreel.operators.layout import cached
 from moodreel.operators.ordering import order_groups
 from moodreel.operators.term_matrix import TermMatrix
 
@@ -70,11 +71,12 @@ def fit_topics(
 ) -> TopicModel:
     """Fit topics to counts, or to weights taken as fractional counts. A larger offset damps the online passes."""
     vectors = DocumentVectors.from_matrix(matrix, max_broadcast_width)
-    pseudo_counts = vectors.new_weights(lambda columns: 1 + START_SPREAD * noise(seed, n_topics, columns))
-    for step_size in [1.0] * WARM_UP_PASSES + [(learning_offset + n) ** -LEARNING_DECAY for n in range(passes)]:
-        assigned, _ = vectors.sum_by_term(_affinities(pseudo_counts), _assigned_weights)
-        pseudo_counts = pseudo_counts.map(lambda _, old, new: old + step_size * (1 / n_topics + new - old), assigned)
-    return TopicModel(pseudo_counts, matrix.terms, vectors)
+    counts = vectors.new_weights(lambda columns: 1 + START_SPREAD * noise(seed, n_topics, columns))
+    with cached(vectors.rows):
+        for step_size in [1.0] * WARM_UP_PASSES + [(learning_offset + n) ** -LEARNING_DECAY for n in range(passes)]:
+            assigned, _ = vectors.sum_by_term(_affinities(counts), _assigned_weights)
+            counts = counts.map(lambda _, old, new: old + step_size * (1 / n_topics + new - old), assigned)
+    return TopicModel(counts, matrix.terms, vectors)
 
 
 def heaviest_terms(term_weights: DataFrame, count: int = 10) -> DataFrame:

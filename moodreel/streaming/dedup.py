@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodreel.functions.times import HOUR
+from moodreel.operators.layout import cached
 from moodreel.operators.posts import first_per_key
 from moodreel.sources.tables import SCHEMAS
-from moodreel.streaming.batches import BatchWriter, cached, create_table, start_batches, to_event_time
+from moodreel.streaming.batches import BatchWriter, create_table, start_batches, to_event_time
 
 MEMORY_SECONDS = 3 * HOUR
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodreel.functions.times import MINUTE, floor_time
 from moodreel.operators import posts
+from moodreel.operators.layout import cached
 from moodreel.sources.tables import SCHEMAS
-from moodreel.streaming.batches import BatchWriter, cached, create_table, read_upserted, start_batches
+from moodreel.streaming.batches import BatchWriter, create_table, read_upserted, start_batches
 
 FEED_COUNTS_SCHEMA = "minute_start timestamp, n_received bigint, n_invalid bigint, n_tracked bigint, n_published bigint"
 
