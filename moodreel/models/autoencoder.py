@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from moodreel.functions import losses, pixels
 from moodreel.functions.matrices import to_lists, to_matrix
 from moodreel.functions.randomness import standard_normals
-from moodreel.models.arrays import Arrays, load_arrays, save_arrays, sum_over_partitions
+from moodreel.models.arrays import Arrays, count_partials, load_arrays, save_arrays, sum_over_partitions
 from moodreel.models.experiment import Experiment
 from moodreel.models.subspace import SubspaceStep, random_basis, subspace_step
 from moodreel.operators.picture_index import N_EPOCHS, TEST, TRAINING
-from moodreel.operators.pictures import map_pictures
+from moodreel.operators.pictures import map_pictures, with_warps
 
 CODE_SIZE = 64
 MIN_GAIN = 0.02
@@ -60,25 +60,33 @@ def train(
     after_epoch: Callable[[int, Autoencoder], None] | None = None,
     min_gain: float = MIN_GAIN,
     patience: int = 1,
+    augment: bool = False,
 ) -> None:
     """Fit to the training pictures, going on from the last logged epoch. Test pictures only enter the logged loss.
 
     The logged losses are means per picture, before clipping: the squared error, plus the divergence if variational.
     Training ends early once `patience` epochs in a row have each lowered the training loss by no more than the share
     `min_gain`. The gains of subspace iteration shrink steadily, so one such epoch is usually enough.
+
+    With `augment`, each epoch sees the training pictures newly sheared, zoomed and flipped.
     """
-    spark = experiment.spark
-    pictures = files.select("split", *pixels.PICTURE_COLUMNS)
+
+    def pictures(epoch: int) -> DataFrame:
+        if augment:
+            return with_warps(files, seed, epoch).select("split", *pixels.PICTURE_COLUMNS, *pixels.WARP_COLUMNS)
+        return files.select("split", *pixels.PICTURE_COLUMNS)
+
+    spark, n_partials = experiment.spark, count_partials(files)
     finished = len(experiment.history)
     if finished:
         state = load_arrays(spark, experiment.model_folder(finished))
     else:
-        state = _first_guess(pictures, code_size, seed)
+        state = _first_guess(pictures(0), code_size, seed, n_partials)
     for epoch in range(finished + 1, max_epochs + 1):
         if experiment.has_stalled("loss", min_gain, patience):
             break
         basis = state["next_basis"]
-        totals = sum_over_partitions(pictures, _moments, {"centre": state["mean"], "basis": basis})
+        totals = sum_over_partitions(pictures(epoch), _moments, {"centre": state["mean"], "basis": basis}, n_partials)
         step = _step(basis, totals)
         model = _from_axes(state["mean"], step, variational)
         state = {**model._asdict(), "next_basis": step.next_basis.astype(np.float32)}
@@ -143,17 +151,19 @@ def sample_pictures(spark: SparkSession, model: Autoencoder, count: int, seed: i
     return codes.mapInArrow(decode, "sample_no int, code array<double>, pixels array<float>")
 
 
-def _first_guess(pictures: DataFrame, code_size: int, seed: int) -> Arrays:
+def _first_guess(pictures: DataFrame, code_size: int, seed: int, n_partials: int) -> Arrays:
     """The mean training picture, and a random basis that one pass has turned towards the data."""
     grey = np.full(pixels.N_VALUES, 0.5, np.float32)
     basis = random_basis(code_size, pixels.N_VALUES, seed).astype(np.float32)
     training = pictures.where(F.col("split") == TRAINING)
-    step = _step(basis, sum_over_partitions(training, _moments, {"centre": grey, "basis": basis}))
+    step = _step(basis, sum_over_partitions(training, _moments, {"centre": grey, "basis": basis}, n_partials))
     return {"mean": (grey + step.mean).astype(np.float32), "next_basis": step.next_basis.astype(np.float32)}
 
 
 def _moments(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
     for rows, pictures in pixels.picture_batches(batches, 256):
+        if set(pixels.WARP_COLUMNS) <= set(rows.column_names):
+            pictures = pixels.warp(pictures, rows)
         splits = rows["split"].to_numpy(zero_copy_only=False)
         for split in set(splits):
             centred = pixels.to_values(pictures[splits == split]) - shared["centre"]

@@ -166,6 +166,17 @@ def test_autoencoder_resumes_and_ignores_test_pictures(spark, image_files, tmp_p
     assert [record.loss for record in resumed.history] == pytest.approx([record.loss for record in alone.history], 1e-4)
 
 
+def test_augmented_training_copes_better_with_unseen_poses(image_files, tmp_path):
+    warped = pictures.augment(picture_index.usable_files(image_files).where("split = 'Training'"), seed=7)
+    values = np.stack(warped.select("pixels").toArrow()["pixels"].to_numpy())
+
+    def error(augment):
+        model = autoencoder.load_best(jobs.train_autoencoder(image_files, f"{tmp_path}/{augment}", 16, augment))
+        return np.square(model.decode(model.encode(values)) - values).sum()
+
+    assert error(augment=True) < error(augment=False)
+
+
 def test_variational_autoencoder_beats_the_mean_picture(spark, tables_dir, prepared):
     result = to_pandas(queries.train_variational_autoencoder(spark, tables_dir), "file_path")
     assert list(result["file_path"]) == list(prepared)
