@@ -13,7 +13,8 @@ DOCS = [(number, f"{prose(number % 7, 120)} {number % 3}") for number in range(4
 
 
 def test_near_duplicate_groups(spark):
-    assert_same_tuples(near_duplicate_groups(failing_once(make_docs(spark, DOCS))), groups_by_all_pairs(DOCS))
+    found = near_duplicate_groups(failing_once(make_docs(spark, DOCS)))
+    assert_same_tuples(found, groups_by_all_pairs(DOCS, percent=80))
 
 
 def test_repeats(spark):
