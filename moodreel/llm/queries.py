@@ -26,7 +26,7 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     shapes = [shape.kind for shape in secrets.SHAPES]
-    return secrets.find_secrets(_documents(spark, tables_dir)).select(
+    return secrets.find_secrets(_documents(spark, tables_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),

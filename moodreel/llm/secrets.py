@@ -77,11 +77,13 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the spans (`kind`, `start`, `end`) in code points of each whole `text`, by start and then kind.
 
     Matches of one shape are leftmost and do not overlap, but different kinds may. The allow list suppresses only
-    what entropy finds, never a shape.
+    what entropy finds, never a shape. A span covers just the secret, which suits redaction. With `whole_matches` it
+    covers all that its shape matched, so an assignment starts at its name.
 
     Null and empty texts have no spans, and the work grows about in proportion to a text's length. Every row is
     scanned on its own, repeated or not. A column called `secrets` is replaced, and an empty table gives no rows.
@@ -97,7 +99,7 @@ def find_secrets(
         rules.append((runs, is_random(characters)))
 
     def all_spans(text: Column) -> Column:
-        found = F.sort_array(F.concat(*(_spans(text, rank, *rule) for rank, rule in enumerate(rules))))
+        found = F.sort_array(F.concat(*(_spans(text, rank, *rule, whole_matches) for rank, rule in enumerate(rules))))
         return F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
     return compute_once(docs.drop("secrets"), "secrets", let(whole_text(), all_spans))
@@ -137,12 +139,13 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(numbered, least_sum) / (window * _UNITS_PER_BIT)
 
 
-def _spans(text: Column, rank: int, shape: Shape, accepts: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, rank: int, shape: Shape, accepts: Callable[[Column], Column], whole_matches: bool) -> Column:
     """Spark's regular expressions give no offsets, so those are summed from the matches and the gaps between them."""
     pattern, nothing = F.lit(shape.pattern), F.array().cast(_SPANS)
 
-    def span(value: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(value), "rank": F.lit(rank), "kind": F.lit(shape.kind), "end": end}
+    def span(match: Column, value: Column, end: Column) -> Column:
+        start = end - F.length(match if whole_matches else value)
+        fields = {"start": start, "rank": F.lit(rank), "kind": F.lit(shape.kind), "end": end}
         is_secret = (F.length(value) >= shape.min_chars) & accepts(value)
         return F.when(is_secret, F.struct(*(field.alias(name) for name, field in fields.items())))
 
@@ -150,7 +153,9 @@ def _spans(text: Column, rank: int, shape: Shape, accepts: Callable[[Column], Co
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, pattern, shape.group) if shape.group else matches
-        return F.when(F.size(matches) > 0, F.filter(F.zip_with(values, ends, span), F.isnotnull)).otherwise(nothing)
+        parts = F.arrays_zip(matches, values, ends).cast("array<struct<match: string, value: string, end: bigint>>")
+        spans = F.transform(parts, lambda part: span(part["match"], part["value"], part["end"]))
+        return F.when(F.size(matches) > 0, F.filter(spans, F.isnotnull)).otherwise(nothing)
 
     has_cue = F.exists(F.lit(list(shape.cues)), lambda cue: F.contains(text, cue))
     return F.when(has_cue, let(F.regexp_extract_all(text, pattern, 0), located)).otherwise(nothing)
