@@ -1,13 +1,14 @@
 """Picture preparation against pixel-by-pixel arithmetic, and the quality of the autoencoders."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from moodreel.jobs import pictures as jobs
-from moodreel.models import autoencoder, conv_network
+from moodreel.models import autoencoder, conv_autoencoder, conv_network
 from moodreel.models.experiment import Experiment
 from moodreel.operators import latents, picture_index, pictures
 from moodreel.operators.class_means import cross_entropy_to_class_mean
@@ -251,6 +252,15 @@ def test_convolution_gradient_matches_finite_differences():
         assert (higher - lower) / 2 == pytest.approx(gradient @ nudge, rel=1e-3, abs=1e-15)
 
 
+def test_kernels_are_prepared_once_for_a_group_of_pictures(monkeypatch):
+    group = np.random.default_rng(0).integers(0, 256, (5, 100, 100, 3), np.uint8)
+    weights = conv_network.initial_weights(0)
+    alone = [conv_autoencoder._with_reconstructions(picture[None], weights)[1][0] for picture in group]
+    monkeypatch.setattr(conv_network, "_by_layer", unpacked := Mock(wraps=conv_network._by_layer))
+    assert np.array_equal(conv_autoencoder._with_reconstructions(group, weights)[1], alone)
+    assert unpacked.call_count == 1
+
+
 def test_convolutional_autoencoder_learns(spark, tables_dir, prepared):
     history = to_pandas(queries.train_convolutional_autoencoder(spark, tables_dir), "epoch")
     assert list(history["epoch"]) == list(range(1, len(history) + 1))
