@@ -12,15 +12,20 @@ from pyspark.sql.types import BinaryType
 from moodreel.operators.ordering import order_groups
 from moodreel.sources import files
 from moodreel.sources.listing import copy_files, list_files, read_files
-from moodreel.sources.scratch import scratch_folder
+from moodreel.sources.scratch import materialize, scratch_folder
 
 # The paths that Spark's readers pass over.
 _HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
 def read_subtitle_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A download folder as `(file_name, file_bytes)`."""
-    return read_files(list_files(spark, folder, recursive=False), folder).withColumnRenamed("file_path", "file_name")
+    """A download folder as a stored table of `(file_name, file_bytes)`.
+
+    Spark cannot push a filter into the reading of the files, so without that table every use would open all of them
+    again, and keep a Python worker for it beside those of later steps.
+    """
+    contents = read_files(list_files(spark, folder, recursive=False), folder)
+    return materialize(contents.withColumnRenamed("file_path", "file_name"), "downloads")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:

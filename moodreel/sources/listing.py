@@ -2,13 +2,19 @@
 
 Spark's own listing is gathered in one place, passes over names that start with `_` or `.`, and its scans never open
 an empty file. Tasks reach the files through PyArrow, which supports local folders, HDFS, S3 and GCS.
+
+A local or mounted folder is listed entry by entry, so its size does not matter for a task's memory. For the other
+stores, PyArrow hands over the entries of one folder at once.
 """
 
-from collections.abc import Iterable, Iterator
+import os
+import re
+from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from moodreel.sources import files
@@ -17,6 +23,7 @@ from moodreel.sources.scratch import materialize
 # What Spark's writers keep for themselves beside the data, besides a checksum `.name.crc` for each file.
 BOOKKEEPING_NAMES = ("_SUCCESS", "_temporary", "_spark_metadata")
 
+_CHECKSUM = re.compile(r"(?s)\.(?!\.{1,2}\.crc\Z)(.+)\.crc")
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, is_folder boolean"
 # Folders this near the root are dealt out anew; below them a task walks on by itself.
 _DEALT_LEVELS = 2
@@ -93,14 +100,33 @@ def _walk(store: FileSystem, base: str, folder: str, to_the_bottom: bool) -> Ite
     if not folder and (root := store.get_file_info(base)).is_file:
         yield "", root.size, False
         return
-    for entry in _without_bookkeeping(store.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))):
-        path = f"{folder}/{entry.base_name}".lstrip("/")
-        if entry.is_file:
-            yield path, entry.size, False
-        elif entry.type == FileType.Directory:
-            yield from _walk(store, base, path, True) if to_the_bottom else [(path, 0, True)]
-
-
-def _without_bookkeeping(entries: list[FileInfo]) -> Iterable[FileInfo]:
-    unwanted = {f".{entry.base_name}.crc" for entry in entries}.union(BOOKKEEPING_NAMES)
-    return (entry for entry in entries if entry.base_name not in unwanted)
+    parent = f"{base}/{folder}".rstrip("/")
+    for name, n_bytes, is_folder in _entries(store, parent):
+        if not _is_bookkeeping(store, parent, name):
+            path = f"{folder}/{name}".lstrip("/")
+            yield from _walk(store, base, path, True) if is_folder and to_the_bottom else [(path, n_bytes, is_folder)]
+
+
+def _entries(store: FileSystem, folder: str) -> Iterator[tuple[str, int, bool]]:
+    """The name and size of each file and folder in a folder, and whether it is a folder. Links are followed."""
+    if not isinstance(store, LocalFileSystem):
+        for info in store.get_file_info(FileSelector(folder)):
+            if info.type in (FileType.File, FileType.Directory):
+                yield info.base_name, info.size if info.is_file else 0, not info.is_file
+        return
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            # A file may vanish while its folder is listed, and a link may lead nowhere.
+            with suppress(FileNotFoundError):
+                if entry.is_symlink() and not os.path.exists(entry):
+                    continue
+                if entry.is_file():
+                    yield entry.name.decode(), entry.stat().st_size, False
+                elif entry.is_dir():
+                    yield entry.name.decode(), 0, True
+
+
+def _is_bookkeeping(store: FileSystem, folder: str, name: str) -> bool:
+    if checksum := _CHECKSUM.fullmatch(name):
+        return store.get_file_info(f"{folder}/{checksum[1]}").type != FileType.NotFound
+    return name in BOOKKEEPING_NAMES

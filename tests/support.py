@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -133,6 +134,15 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def with_peak_memory(work):
+    """The result of `work()`, and the most bytes that Python and NumPy held for it at a time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _sort_key(row):
     values = [value.timestamp() if isinstance(value, datetime) else value for _, value in sorted(row.items())]
     exact = [None if isinstance(value, float) else [value] for value in values]

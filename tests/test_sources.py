@@ -7,16 +7,26 @@ import zlib
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodreel.operators.subtitles import read_contents
 from moodreel.plans import feed
 from moodreel.plans.sql import statement
-from moodreel.sources import files, folders, scratch, stored
+from moodreel.sources import files, folders, listing, scratch, stored
 from moodreel.sources.labeled_csv import read_labeled_csv, write_labeled_csv
 from moodreel.sources.tables import read_table
-from tests.support import assert_same_rows, column_of, make_table, rows_of, run_sql, tuples_of
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    make_table,
+    physical_plan,
+    rows_of,
+    run_sql,
+    tuples_of,
+    with_peak_memory,
+)
 
 
 def write_files(root, contents):
@@ -147,3 +157,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "example")
+
+
+def test_listing_does_not_hold_a_whole_folder(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.txt").write_bytes(b"ab")
+    entries = listing._walk(LocalFileSystem(), str(tmp_path), "", False)
+    total, n_bytes = with_peak_memory(lambda: sum(size for _, size, _ in entries))
+    assert total == 10_000
+    assert n_bytes < 100_000
+
+
+def test_download_folder_is_read_once(spark, tmp_path):
+    write_files(tmp_path, {"1.txt": b"one", "2.gz": gzip.compress(b"two")})
+    contents = read_contents(folders.read_subtitle_folder(spark, str(tmp_path)))
+    assert "MapInArrow" not in physical_plan(contents)
+    assert column_of(contents, "content", "film_id") == ["one", "two"]
+
+
+def test_listing_leaves_out_only_bookkeeping(tmp_path):
+    kept = {"é.txt": b"a", ".lone.crc": b"bc", "...crc": b"", "_hidden": b"", "sub/x": b"def"}
+    write_files(tmp_path, {**kept, ".é.txt.crc": b"", ".sub.crc": b"", "_SUCCESS": b"", "_temporary/y": b""})
+    (tmp_path / "link").symlink_to("sub/x")
+    (tmp_path / "broken").symlink_to("nowhere")
+    expected = [("link", 3, False), *((name, len(data), False) for name, data in kept.items())]
+    assert sorted(listing._walk(LocalFileSystem(), str(tmp_path), "", True)) == sorted(expected)
+    other_store = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    assert sorted(listing._walk(other_store, tmp_path.name, "", True)) == sorted(expected)
