@@ -9,6 +9,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodreel.jobs import text_generation
@@ -17,6 +18,7 @@ from moodreel.models.experiment import Experiment
 from moodreel.models.ngrams import DISCOUNT, NGrams
 from moodreel.operators import characters
 from moodreel.plans import characters as queries
+from moodreel.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, assert_shares, rows_of, tuples_of
 
@@ -229,3 +231,31 @@ def test_corpus_can_be_limited_to_one_cluster(spark):
     transcripts = spark.createDataFrame([("1", "Snow"), ("2", "Cake")], "film_id string, transcript string")
     clusters = spark.createDataFrame([("1", 4), ("1", 4), ("2", 6)], "film_id string, cluster int")
     assert tuples_of(text_generation.corpus_texts(transcripts, clusters, 4)) == [("1", "snow")]
+
+
+@pytest.fixture(scope="module")
+def varied_model(spark):
+    """A model of some 400,000 n-grams, counted in made-up random letters."""
+    text = "".join(random.Random(0).choices("abcdefghijklmnopqrst", k=110_000))
+    grams = Counter(text[end - size : end] for end in range(7, len(text)) for size in range(1, 8))
+    counts = {"context": [gram[:-1] for gram in grams], "next_char": [gram[-1] for gram in grams]}
+    table = spark.createDataFrame(pa.table({**counts, "n": list(grams.values())}))
+    return char_model.CharModel(np.array(sorted(map(ord, set(text)))), materialize(table, "counts"), 6)
+
+
+def forbid_in_tasks(monkeypatch, name):
+    original = getattr(NGrams, name)
+
+    def guarded(*arguments):
+        if TaskContext.get():
+            raise RuntimeError(f"A task ran {name}")
+        return original(*arguments)
+
+    monkeypatch.setattr(NGrams, name, guarded)
+
+
+def test_tasks_do_not_smooth_a_broadcast_model(spark, varied_model, monkeypatch):
+    windows = spark.createDataFrame([("abcdef", "g"), ("t", "t"), ("zz", "a")], ["context", "next_char"])
+    joined = rows_of(char_model.predict(windows, replace(varied_model, max_broadcast_ngrams=0)), "context")
+    forbid_in_tasks(monkeypatch, "_next_level")
+    assert rows_of(char_model.predict(windows, varied_model), "context") == joined
