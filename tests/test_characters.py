@@ -20,7 +20,7 @@ from moodreel.operators import characters
 from moodreel.plans import characters as queries
 from moodreel.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, assert_shares, rows_of, tuples_of
+from tests.support import assert_same_rows, assert_shares, rows_of, tuples_of, with_peak_memory
 
 
 @pytest.fixture(scope="module")
@@ -259,3 +259,18 @@ def test_tasks_do_not_smooth_a_broadcast_model(spark, varied_model, monkeypatch)
     joined = rows_of(char_model.predict(windows, replace(varied_model, max_broadcast_ngrams=0)), "context")
     forbid_in_tasks(monkeypatch, "_next_level")
     assert rows_of(char_model.predict(windows, varied_model), "context") == joined
+
+
+def test_tasks_do_not_temper_a_broadcast_model(spark, varied_model, monkeypatch):
+    seeds = spark.createDataFrame([(1, "abcdef"), (2, "zz"), (3, None)], ["key", "seed_text"])
+    joined = rows_of(char_model.generate(seeds, "key", replace(varied_model, max_broadcast_ngrams=0), length=2), "key")
+    forbid_in_tasks(monkeypatch, "_temper")
+    assert rows_of(char_model.generate(seeds, "key", varied_model, length=2), "key") == joined
+
+
+def test_decoding_takes_little_more_memory_than_its_texts():
+    model = NGrams(np.array([ord("a"), ord("b")]), pa.table({"context": [""], "next_char": ["a"], "n": [1]}))
+    ids = np.repeat(np.arange(4000, dtype=np.int32)[:, None] % 2, 1000, axis=1)
+    texts, n_bytes = with_peak_memory(lambda: model.decode(ids))
+    assert texts == ["a" * 1000, "b" * 1000] * 2000
+    assert n_bytes < 2 * ids.size
