@@ -22,11 +22,14 @@ from moodreel.models.experiment import Experiment
 from moodreel.models.subspace import SubspaceStep, random_basis, subspace_step
 from moodreel.operators.picture_index import N_EPOCHS, TEST, TRAINING
 from moodreel.operators.pictures import map_pictures, with_warps
+from moodreel.session import default_setting
 
 CODE_SIZE = 64
 MIN_GAIN = 0.02
 # A summed squared error is the negative log-likelihood of normal pixel noise with this variance.
 NOISE_VARIANCE = 0.5
+# Pictures and partial sums are wide rows. Batches of this size are full at once, so a task's memory stays level.
+BATCH_BYTES = 2 * 2**20
 
 
 class Autoencoder(NamedTuple):
@@ -86,7 +89,7 @@ def train(
         if experiment.has_stalled("loss", min_gain, patience):
             break
         basis = state["next_basis"]
-        totals = sum_over_partitions(pictures(epoch), _moments, {"centre": state["mean"], "basis": basis}, n_partials)
+        totals = _sum_moments(pictures(epoch), state["mean"], basis, n_partials)
         step = _step(basis, totals)
         model = _from_axes(state["mean"], step, variational)
         state = {**model._asdict(), "next_basis": step.next_basis.astype(np.float32)}
@@ -156,25 +159,36 @@ def _first_guess(pictures: DataFrame, code_size: int, seed: int, n_partials: int
     grey = np.full(pixels.N_VALUES, 0.5, np.float32)
     basis = random_basis(code_size, pixels.N_VALUES, seed).astype(np.float32)
     training = pictures.where(F.col("split") == TRAINING)
-    step = _step(basis, sum_over_partitions(training, _moments, {"centre": grey, "basis": basis}, n_partials))
+    step = _step(basis, _sum_moments(training, grey, basis, n_partials))
     return {"mean": (grey + step.mean).astype(np.float32), "next_basis": step.next_basis.astype(np.float32)}
 
 
+def _sum_moments(pictures: DataFrame, centre: np.ndarray, basis: np.ndarray, n_partials: int) -> Arrays:
+    with default_setting(pictures.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        return sum_over_partitions(pictures, _moments, {"centre": centre, "basis": basis}, n_partials)
+
+
 def _moments(batches: Iterator[pa.RecordBatch], shared: Arrays) -> Iterator[Arrays]:
-    for rows, pictures in pixels.picture_batches(batches, 256):
+    for rows, pictures in pixels.full_groups(batches, 256):
         if set(pixels.WARP_COLUMNS) <= set(rows.column_names):
             pictures = pixels.warp(pictures, rows)
         splits = rows["split"].to_numpy(zero_copy_only=False)
         for split in set(splits):
-            centred = pixels.to_values(pictures[splits == split]) - shared["centre"]
-            coordinates = centred @ shared["basis"].T
-            yield {
-                f"{split} count": np.array(len(centred)),
-                f"{split} squares": np.square(centred).sum(dtype=np.float64),
-                f"{split} coordinates": coordinates.T.astype(np.float64) @ coordinates,
-            }
-            if split == TRAINING:
-                yield {"row_sum": centred.sum(axis=0, dtype=np.float64), "product": coordinates.T @ centred}
+            yield _split_moments(split, pictures[splits == split], shared)
+
+
+def _split_moments(split: str, pictures: np.ndarray, shared: Arrays) -> Arrays:
+    """Only one matrix of pixel values exists at a time: it is centred, and in the end squared, in place."""
+    centred = pixels.to_values(pictures)
+    centred -= shared["centre"]
+    coordinates = centred @ shared["basis"].T
+    moments = {
+        f"{split} count": np.array(len(centred)),
+        f"{split} coordinates": coordinates.T.astype(np.float64) @ coordinates,
+    }
+    if split == TRAINING:
+        moments |= {"row_sum": centred.sum(axis=0, dtype=np.float64), "product": coordinates.T @ centred}
+    return moments | {f"{split} squares": np.square(centred, out=centred).sum(dtype=np.float64)}
 
 
 def _step(basis: np.ndarray, totals: Arrays) -> SubspaceStep:

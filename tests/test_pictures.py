@@ -4,6 +4,7 @@ import math
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from moodreel.plans import pictures as queries
 from moodreel.plans.sql import statement
 from moodreel.sources.stored import load_table
 from moodreel.sources.tables import read_table
-from tests.support import apply, assert_shares, make_table, rows_of, run_sql, table_rows, tuples_of
+from tests.support import apply, assert_shares, make_table, rows_of, run_sql, table_rows, tuples_of, with_peak_memory
 
 
 @pytest.fixture(scope="module")
@@ -224,6 +225,37 @@ def test_new_pictures_resemble_the_training_set(spark, tables_dir, prepared):
     assert 0.25 <= samples.var(axis=0).mean() / training.var(axis=0).mean() <= 2
 
 
+def test_training_tasks_get_their_pictures_in_small_batches(spark, image_files, tmp_path, monkeypatch):
+    moments = autoencoder._moments
+
+    def checked(batch):
+        if batch.nbytes > 4 * 2**20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(autoencoder, "_moments", lambda batches, shared: moments(map(checked, batches), shared))
+    files = picture_index.usable_files(image_files).withColumn("copy", F.explode(F.lit([1, 2, 3, 4]))).coalesce(1)
+    experiment = Experiment(spark, str(tmp_path))
+    autoencoder.train(experiment, files, code_size=4, max_epochs=1)
+    assert experiment.history[0].loss > 0
+
+
+def test_moments_take_little_memory_and_do_not_depend_on_batches():
+    random, n = np.random.default_rng(0), 600
+    shapes = {"height": [4] * n, "width": [5] * n, "channels": [3] * n}
+    rows = pa.table({"split": ["Training"] * n, **shapes, "pixel_bytes": [random.bytes(60) for _ in range(n)]})
+    shared = {"centre": np.full(30_000, 0.5, np.float32), "basis": random.random((2, 30_000), np.float32)}
+
+    def products(batch_rows):
+        parts = autoencoder._moments(iter(rows.to_batches(batch_rows)), shared)
+        return [part["product"] for part in parts if "product" in part]
+
+    in_pieces = products(70)
+    whole, n_bytes = with_peak_memory(lambda: products(n))
+    assert np.array_equal(in_pieces, whole)
+    assert n_bytes < 64 * 2**20
+
+
 def test_network_equals_plain_enlarging_and_convolving():
     random = np.random.default_rng(0)
     values = batch = random.random((2, 20, 20, 3))
